@@ -11,8 +11,8 @@ from flowglass.schema import BENIGN, MEASURES
 
 FALSE_ALARM_RATE = 0.01
 
-# Measures span many orders of magnitude and can be negative, so they are compared on this scale.
-_SIGNED_LOG = "signum({0}) * log1p(abs(double({0})))"
+# The ninth root tames many orders of magnitude as a logarithm does, and it takes zero and negative values.
+_COMPRESSED = "cbrt(cbrt({0}))"
 # A measure that benign flows hardly vary in is given this deviation, so that it cannot drown the others.
 _MIN_DEVIATION = 0.1
 _MAX_Z = 50.0
@@ -20,7 +20,7 @@ _MAX_Z = 50.0
 
 @dataclass(frozen=True)
 class BenignBaseline:
-    """The mean and deviation of each measure among benign flows, and the score above which a flow is odd."""
+    """The mean and deviation of each compressed measure among benign flows, and the score above which a flow is odd."""
 
     scales: Mapping[str, tuple[float, float]]
     cutoff: float
@@ -29,11 +29,12 @@ class BenignBaseline:
     def learn(cls, flows: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> "BenignBaseline":
         """Learn from the benign flows among those given, so that ``false_alarm_rate`` of them are anomalies."""
         benign = flows.where(F.col("label") == BENIGN)
-        value = F.expr(_SIGNED_LOG.format("value"))
-        per_measure = melt_measures(benign, MEASURES).dropna().groupBy("measure").agg(F.avg(value), F.stddev_pop(value))
-        scales = {MEASURES[index]: (mean, max(std, _MIN_DEVIATION)) for index, mean, std in sorted(per_measure.collect())}
+        values = melt_measures(benign, MEASURES).withColumn("value", F.expr(_COMPRESSED.format("value")))
+        per_measure = values.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+        rows = sorted(per_measure.dropna().collect())
+        scales = {MEASURES[row.measure]: (row.mean, max(row.std, _MIN_DEVIATION)) for row in rows}
         scores = benign.select(_strangeness(scales).alias("score"))
-        cutoff = scores.agg(F.percentile_approx("score", 1 - false_alarm_rate)).first()[0]
+        cutoff = scores.agg(F.percentile_approx("score", 1 - false_alarm_rate, 2000)).first()[0]
         return cls(scales, cutoff or 0.0)
 
     def score(self, flows: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ class BenignBaseline:
 
 def _strangeness(scales: Mapping[str, tuple[float, float]]) -> Column:
     """Null and NaN measures count as typical, and infinite ones as very far off."""
-    z_scores = (f"({_SIGNED_LOG.format(name)} - ({mean!r}D)) / {std!r}D" for name, (mean, std) in scales.items())
+    z_scores = (f"({_COMPRESSED.format(name)} - ({mean!r}D)) / {std!r}D" for name, (mean, std) in scales.items())
     square = f"least(nanvl(coalesce(z * z, 0D), 0D), {_MAX_Z**2}D)"
     squares = f"aggregate(array({', '.join([*z_scores, '0D'])}), 0D, (total, z) -> total + {square})"
     return F.expr(f"sqrt({squares} / {len(MEASURES)})")

@@ -35,8 +35,8 @@ class AttackClassifier:
         )
         target = as_target(F.array_position(F.lit(labels), F.col("label")) - 1, len(labels))
         rows = sum(row.flow_count for row in classes)
-        with training_set(flows.where(F.col("label").isin(labels)), rows, measure_features(), target) as examples:
-            return cls(labels, fit_forest(learner, examples))
+        examples = training_set(flows.where(F.col("label").isin(labels)), rows, measure_features(), target)
+        return cls(labels, fit_forest(learner, examples))
 
     def predict(self, flows: DataFrame) -> DataFrame:
         """Add ``predicted_label``, which is null only if there was no labelled flow to learn from."""

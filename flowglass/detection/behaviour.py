@@ -27,8 +27,8 @@ def behaviour_groups(flows: DataFrame, groups: int = 8, seed: int = SEED) -> Dat
     placed = usable.withColumn("point", F.array(*standardized))
     if not any(scale[f"{name}_std"] for name in DIMENSIONS):
         return placed.withColumn("group_id", F.lit(0))
-    with training_set(placed, scale.flow_count, as_features(F.col("point"), len(DIMENSIONS))) as points:
-        centres = KMeans(k=groups, maxIter=100, tol=0.01, seed=seed).fit(points).clusterCenters()
+    points = training_set(placed, scale.flow_count, as_features(F.col("point"), len(DIMENSIONS)))
+    centres = KMeans(k=groups, maxIter=100, tol=0.01, seed=seed).fit(points).clusterCenters()
     distances = F.array(*map(_squared_distance, centres))
     return placed.withColumn("group_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 

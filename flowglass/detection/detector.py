@@ -46,8 +46,8 @@ class Detector:
         learner = RandomForestClassifier(
             labelCol="target", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=2, seed=seed
         )
-        with training_set(labelled, rows, measure_features(), as_target(F.col("is_malicious"))) as examples:
-            return cls(fit_forest(learner, examples), malicious / rows)
+        examples = training_set(labelled, rows, measure_features(), as_target(F.col("is_malicious")))
+        return cls(fit_forest(learner, examples), malicious / rows)
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``score``, which depends only on a flow's measures. Works on streams too."""

@@ -33,8 +33,7 @@ def odds_model(flows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     if 0 < malicious < rows:
         inputs = F.concat(array_of(MAGNITUDES, "log1p({0})"), array_of(TCP_FLAGS, "double({0} > 0)"))
         learner = LogisticRegression(labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500)
-        with training_set(usable, rows, as_features(inputs, len(INPUTS)), as_target(F.col("is_malicious"))) as examples:
-            model = learner.fit(examples)
+        model = learner.fit(training_set(usable, rows, as_features(inputs, len(INPUTS)), as_target(F.col("is_malicious"))))
         coefficients = [*model.coefficients.toArray(), model.intercept]
     terms = pa.table({"term": [*INPUTS, "intercept"], "coefficient": pa.array(coefficients, pa.float64())})
     return flows.sparkSession.createDataFrame(terms).withColumn("flow_count", F.lit(rows).cast("bigint"))
@@ -48,8 +47,7 @@ def learn_rules(flows: DataFrame, max_conditions: int = 4) -> list[str]:
         return ["TRUE"]
     learner = DecisionTreeClassifier(labelCol="target", maxDepth=max_conditions, maxBins=64, seed=SEED)
     features = as_features(array_of(INPUTS), len(INPUTS))
-    with training_set(usable, rows, features, as_target(F.col("is_malicious"))) as examples:
-        tree = learner.fit(examples)
+    tree = learner.fit(training_set(usable, rows, features, as_target(F.col("is_malicious"))))
     return _leaf_conditions(tree.toDebugString)
 
 

@@ -1,24 +1,19 @@
 """Turning flows into model input."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import array_of
 from flowglass.schema import MEASURES
+from flowglass.workspace import materialize
 
 SEED = 42
 TEST_EVERY = 5
 MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 100_000
 
-# Trees only compare values. A missing value sorts below all real ones and NaN or infinity at the
-# extremes, where a split can single them out.
-_TREE_INPUT = "least(greatest(double({0}), -1e30D), 1e30D)"
+_EXTREME = 1e30
 
 
 def with_data_split(flows: DataFrame, test_every: int = TEST_EVERY) -> DataFrame:
@@ -39,22 +34,23 @@ def as_target(index: Column, classes: int = 2) -> Column:
 
 
 def measure_features() -> Column:
-    """All 78 measures as features for a tree model. No value is too broken for it."""
-    return as_features(array_of(MEASURES, _TREE_INPUT), len(MEASURES))
+    """All 78 measures as features for a tree model. No value is too broken for it.
+
+    Trees only compare values. Null goes below all real values and NaN above, where a split can single them out.
+    """
+    bounded = F.transform(array_of(MEASURES), lambda value: F.least(F.greatest(value, F.lit(-_EXTREME)), F.lit(_EXTREME)))
+    return as_features(bounded, len(MEASURES))
 
 
-@contextmanager
-def training_set(flows: DataFrame, rows: int, *columns: Column) -> Iterator[DataFrame]:
-    """The columns for ``rows`` flows, cached while a model makes its many passes over them.
+def training_set(flows: DataFrame, rows: int, *columns: Column) -> DataFrame:
+    """The columns for all ``rows`` flows, laid out for training.
 
-    MLlib seeds its random choices per partition. Laying the rows out by ``flow_id`` makes a model
-    depend on the flows alone, and not on the files or the order in which they came.
+    A large set is read where it lies, and MLlib caches its own compact form of it. A small one is dealt
+    over the cores by ``flow_id``. MLlib seeds its random choices per partition, so that also makes the
+    model independent of how the flows were filed.
     """
     cores = flows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
-    examples = flows.repartition(tasks, "flow_id").sortWithinPartitions("flow_id").select(*columns)
-    examples.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
+    if rows > cores * MAX_ROWS_PER_TASK:
+        return flows.select(*columns)
+    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK))
+    return materialize(flows.repartition(tasks, "flow_id").sortWithinPartitions("flow_id").select(*columns))

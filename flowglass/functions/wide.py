@@ -1,7 +1,8 @@
 """Expressions over many columns at once.
 
 They are written as SQL text because every ``Column`` call crosses from Python to the JVM, which adds
-up to seconds for 78 measures.
+up to seconds for 78 measures. Logic that applies to each value belongs in a loop over the array, not in
+the template: repeated 78 times, it makes a generated method too long for the JVM to compile.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FINITE_OR_NULL = "IF(abs(double({0})) < double('Infinity'), double({0}), NULL)"
-
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from flowglass.functions.times import utc_day
 from flowglass.operators.joins import join_lookup
-from flowglass.operators.ordering import first_places
 from flowglass.schema import FLOW_SCHEMA
 from flowglass.sources import filesystem
 from flowglass.sources.stored_table import Batch, StoredTable
-from flowglass.workspace import new_folder, snapshot
+from flowglass.workspace import new_folder, run_concurrently, snapshot
 
 DELIVERY = ("file_id", "file_name", "delivered_at")
 LEDGER_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, batch string"
 STORED_SCHEMA = f"{FLOW_SCHEMA}, file_name string, delivered_at timestamp, batch string"
 
 
+def _replaced_deliveries(ledger: DataFrame, batch: str) -> DataFrame:
+    """Among all deliveries of the file names in a batch, those that are not the latest. Ties go to the larger id."""
+    names = ledger.groupBy("file_name").agg(
+        F.max(F.struct("delivered_at", "file_id")).alias("latest"), F.bool_or(F.col("batch") == batch).alias("in_batch")
+    )
+    return ledger.join(names, "file_name").where("in_batch AND file_id != latest.file_id").select("file_id", "batch")
+
+
 class DeliveredFlows:
     """The flows of the latest delivery of every file name, stored under ``path``.
 
@@ -36,19 +43,17 @@ class DeliveredFlows:
         if self.flows.has_finished(batch):
             return
         arrived = delivered.withColumn("batch", F.lit(name))
-        self.ledger.append(batch, arrived.select(*DELIVERY, "batch").distinct())
-        replaced = snapshot(self._replaced_deliveries(name), batches=F.collect_set("batch"))
+        deliveries = arrived.select(*DELIVERY, "batch").distinct()
+        losers = _replaced_deliveries(self.ledger.read().unionByName(deliveries), name)
+        replaced, _ = run_concurrently(
+            arrived.sparkSession,
+            lambda: snapshot(losers, batches=F.collect_set("batch")),
+            lambda: self.ledger.append(batch, deliveries),
+        )
         rewritten = replaced.metrics["batches"]
         candidates = self.flows.read(rewritten).unionByName(arrived)
         self.flows.commit(batch, join_lookup(candidates, replaced, ["file_id"], "left_anti"), F.col("batch"), rewritten)
 
-    def _replaced_deliveries(self, name: str) -> DataFrame:
-        """Among all deliveries of the file names in a batch, those that are not the latest."""
-        ledger = self.ledger.read()
-        rivals = ledger.join(ledger.where(F.col("batch") == name).select("file_name"), "file_name", "left_semi")
-        latest = first_places(rivals, [F.desc("delivered_at"), F.desc("file_id")], 1, by=["file_name"])
-        return rivals.join(latest.select("file_id"), "file_id", "left_anti").select("file_id", "batch")
-
     def catch_up(self, flows: DataFrame, cards: DataFrame) -> DataFrame:
         """Apply one batch per UTC day of delivery and return the table. Days must be complete.
 

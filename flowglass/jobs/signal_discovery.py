@@ -124,10 +124,11 @@ def _publish_signals(lines: DataFrame, header: str, output: str) -> DataFrame:
     )
     table = signals.round_signals(signals.signals(flows, {name: F.col(name) for name in measures}), measures)
     ranked = materialize(signals.rank_signals(signals.flag_outliers(table)))
+    printed = signals.format_signals(ranked, measures)
     run_concurrently(
         spark,
-        partial(write_table, ranked.select(*table.columns), f"{output}/signals", TAB),
-        partial(write_table, ranked.drop("place"), f"{output}/signals_outliers", TAB),
-        partial(write_table, ranked.orderBy("place").select(*table.columns), f"{output}/signals_ranked", TAB),
+        partial(write_table, printed.select(*table.columns), f"{output}/signals", TAB),
+        partial(write_table, printed.drop("place"), f"{output}/signals_outliers", TAB),
+        partial(write_table, printed.orderBy("place").select(*table.columns), f"{output}/signals_ranked", TAB),
     )
     return ranked

@@ -65,15 +65,15 @@ def threshold_edges_by_substring(edges: DataFrame, min_edges: int = MIN_CLUSTER_
     ``matched_keys`` counts the different such entities. Instead of testing each text against each key,
     this lists the integers inside each distinct entity and token and looks those up.
     """
-    entities = materialize(cluster_sizes(edges, min_edges=1))
-    keys = snapshot(entities.where(F.col("cluster_size") >= min_edges).selectExpr("string(entity) AS key"))
+    entities = snapshot(cluster_sizes(edges, min_edges=1))
+    keys = snapshot(entities.frame.where(F.col("cluster_size") >= min_edges).selectExpr("string(entity) AS key"))
 
     def keys_inside(values: DataFrame, column: str) -> DataFrame:
         return join_lookup(_integers_inside(values, column), keys, ["key"], "left_semi")
 
     def keys_per_entity() -> DataFrame:
         # A 64-bit integer has at most 210 substrings, which bounds the set.
-        found = keys_inside(entities.select("entity"), "entity")
+        found = keys_inside(entities.spread("entity"), "entity")
         return found.groupBy("entity").agg(F.collect_set(F.col("key").cast("bigint")).alias("entity_keys"))
 
     def keys_per_token() -> DataFrame:

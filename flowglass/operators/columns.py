@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowglass.functions.numbers import finite_or_null
@@ -60,6 +60,11 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
+def every_index(spark: SparkSession, count: int, name: str = "index") -> DataFrame:
+    """The indexes 0 to ``count - 1``, so that a report per column has all its rows even for an empty table."""
+    return spark.range(count, numPartitions=1).selectExpr(f"int(id) AS {name}")
+
+
 def melt_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and measure: ``keep``, the ``measure``'s index and its ``value``, finite or null.
 

@@ -1,14 +1,16 @@
 """Densely linked communities of a two-sided network, found by raising its modularity.
 
 As in the Louvain method, nodes first pick the neighbouring community that suits them best, and whole
-communities are then merged. The two sides pick in turn, so no node reacts to one that moves with it.
+communities are then merged. At the end, nodes pick once more among the merged communities. The two sides
+pick in turn, so no node reacts to one that moves with it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowglass.operators.graph import SIDES
 from flowglass.operators.joins import join_lookup
-from flowglass.workspace import Snapshot, materialize, snapshot
+from flowglass.workspace import Snapshot, materialize, snapshot, write_out
 
 
 def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
@@ -18,39 +20,44 @@ def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     token from which it grew. Merging stops once a pass adds less than ``min_gain`` to the modularity.
     """
     links = snapshot(links.select("entity", "token"))
-    tokens = links.frame.groupBy("token").agg(F.expr("count(1) AS neighbour_count"), F.expr("token AS community"))
-    entities = _pick_community(links, "entity", tokens.withColumnRenamed("neighbour_count", "volume"), "token")
-    tokens = _pick_community(links, "token", _with_volume(entities.frame), "entity")
+    degrees = {side: snapshot(links.frame.groupBy(side).agg(F.count("*").alias("neighbour_count"))) for side in SIDES}
+
+    def pick_in_turn(tokens: DataFrame) -> tuple[Snapshot, Snapshot]:
+        entities = _pick_community(links, "entity", degrees["entity"], "token", snapshot(tokens))
+        return entities, _pick_community(links, "token", degrees["token"], "entity", entities)
+
+    entities, tokens = pick_in_turn(degrees["token"].frame.withColumn("community", F.col("token")))
+    entities, tokens = pick_in_turn(_merge_communities(links, entities, tokens, min_gain))
     nodes = entities.frame.selectExpr("'entity' AS side", "entity AS node", "neighbour_count", "community")
     nodes = nodes.union(tokens.frame.selectExpr("'token'", "token", "neighbour_count", "community"))
-
-    ends = join_lookup(links.frame, entities, ["entity"]).selectExpr("token", "community AS partner")
-    ties = join_lookup(ends, tokens, ["token"]).selectExpr(
-        "stack(2, community, partner, partner, community) AS (community, partner)", "1 AS links"
-    )
-    while links.rows:
-        ties = snapshot(ties.groupBy("community", "partner").agg(F.sum("links").alias("links")), as_table=True).frame
-        mergers = snapshot(_mergers(ties, links.rows), gain=F.zeroifnull(F.sum("gain")))
-        nodes = _relabel(nodes, mergers, "community")
-        if mergers.metrics["gain"] <= min_gain:
-            break
-        ties = _relabel(_relabel(ties, mergers, "community"), mergers, "partner")
     sizes = nodes.groupBy("community").agg(F.count("*").alias("community_nodes"))
     return join_lookup(nodes, sizes, ["community"])
 
 
-def _with_volume(nodes: DataFrame) -> DataFrame:
-    volumes = nodes.groupBy("community").agg(F.sum("neighbour_count").alias("volume"))
-    return join_lookup(nodes, volumes, ["community"]).drop("neighbour_count")
-
-
-def _pick_community(links: Snapshot, side: str, neighbours: DataFrame, other_side: str) -> Snapshot:
+def _pick_community(links: Snapshot, side: str, degrees: Snapshot, other_side: str, neighbours: Snapshot) -> Snapshot:
     """Put each node of one side where it has the most links beyond what chance would give it."""
-    offers = join_lookup(links.frame, neighbours, [other_side]).groupBy(side, "community", "volume").count()
-    degrees = links.frame.groupBy(side).agg(F.count("*").alias("neighbour_count"))
+    volumes = neighbours.frame.groupBy("community").agg(F.sum("neighbour_count").alias("volume"))
+    offers = join_lookup(links.frame, neighbours, [other_side]).groupBy(side, "community").count()
+    offers = join_lookup(join_lookup(offers, volumes, ["community"]), degrees, [side])
     surplus = F.col("count") - F.col("neighbour_count") * (F.col("volume") / links.rows)
     best = F.max_by("community", F.struct(surplus, "community")).alias("community")
-    return snapshot(join_lookup(offers, degrees, [side]).groupBy(side, "neighbour_count").agg(best))
+    return snapshot(offers.groupBy(side, "neighbour_count").agg(best))
+
+
+def _merge_communities(links: Snapshot, entities: Snapshot, tokens: Snapshot, min_gain: float) -> DataFrame:
+    """The tokens with their merged communities. Merging works on the link counts between communities alone."""
+    ends = join_lookup(links.frame, entities, ["entity"]).selectExpr("entity", "token", "community AS partner")
+    ties = join_lookup(ends, tokens, ["token"]).selectExpr(
+        "stack(2, community, partner, partner, community) AS (community, partner)", "1 AS links"
+    )
+    merged = tokens.frame
+    while True:
+        ties = write_out(ties.groupBy("community", "partner").agg(F.sum("links").alias("links")))
+        mergers = snapshot(_mergers(ties, links.rows), gain=F.zeroifnull(F.sum("gain")))
+        merged = _relabel(merged, mergers, "community")
+        if mergers.metrics["gain"] <= min_gain:
+            return merged
+        ties = _relabel(_relabel(ties, mergers, "community"), mergers, "partner")
 
 
 def _mergers(ties: DataFrame, link_count: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.operators.joins import join_lookup
-from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot
+from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot, write_out
 
 SIDES = ("entity", "token")
 DAMPING = 0.85
@@ -47,7 +47,7 @@ def _smallest_reachable(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which shorten even a long chain in a logarithmic number of steps.
     """
     while True:
-        edges = snapshot(edges, as_table=True).frame
+        edges = write_out(edges)
         both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         nodes = both_ways.groupBy("node").agg(
             F.expr("least(node, min(neighbour)) AS smallest"),

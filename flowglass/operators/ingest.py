@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowglass.functions import text
 from flowglass.functions.numbers import FLOAT, parse_float, parse_integer
 from flowglass.functions.text import COMMA
-from flowglass.operators.columns import NOT_A_NAME_CHARACTER, UNNAMED_COLUMN, with_computed
+from flowglass.operators.columns import NOT_A_NAME_CHARACTER, UNNAMED_COLUMN, every_index, with_computed
 from flowglass.operators.lines import header_lines, with_fields, with_flow_columns
 from flowglass.schema import FIELD_COUNT, MEASURE_TYPES, POSITION
 
@@ -54,7 +54,7 @@ def infer_column_types(lines: DataFrame, delimiter: str = COMMA, width: int = FI
         .otherwise(3)
     )
     counts = values.groupBy("index", kind.alias("kind")).count()
-    every_position = lines.sparkSession.range(width, numPartitions=1).selectExpr("int(id)", "0", "0L")
+    every_position = every_index(lines.sparkSession, width).selectExpr("index", "0", "0L")
     profile = (
         counts.union(every_position)
         .groupBy("index")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import quoted
-from flowglass.workspace import Snapshot, snapshot
+from flowglass.workspace import Snapshot, materialize, snapshot
 
 BROADCAST_SETTING = "spark.flowglass.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
-# A key with more than this share of the rows is hot, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
+MAX_SLICES = 8192
+BUCKETS_PER_SLICE = 16
 
 
 def fits_broadcast(lookup: Snapshot) -> bool:
@@ -50,12 +50,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false")
-    salts = max(16, rows.sparkSession.sparkContext.defaultParallelism)
-    own_salt = F.when(is_hot, F.expr(f"pmod(hash(*), {salts})")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    """Hash the keys into buckets, and cut each bucket that exceeds a fair slice of the rows into several."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slices = min(4 * tasks, MAX_SLICES)
+    bucket = F.pmod(F.xxhash64(*map(quoted, on)), F.lit(BUCKETS_PER_SLICE * slices))
+    sizes = rows.groupBy(bucket.alias("_bucket")).count()
+    salts = sizes.selectExpr("_bucket", f"int(ceil({slices} * count / sum(count) OVER ())) AS _salts")
+    # Fewer than ``slices`` buckets can exceed a slice, which bounds the broadcast.
+    hot = F.broadcast(materialize(salts.where("_salts > 1")))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna({"_salts": 1})
+        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+
     # The hint keeps Spark from broadcasting, on a guess, a side that was just measured as too large.
-    copies = lookup.withColumn("_salt", every_salt).hint("merge")
-    return join_null_safe(rows.withColumn("_salt", own_salt), copies, [*on, "_salt"], how).drop("_salt")
+    copies = salted(lookup, "explode(sequence(0, _salts - 1))").hint("merge")
+    return join_null_safe(salted(rows, "pmod(hash(*), _salts)"), copies, [*on, "_salt"], how).drop("_salt")

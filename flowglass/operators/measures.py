@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowglass.functions.statistics import class_correlation, moments, z_score
 from flowglass.functions.wide import name_at
-from flowglass.operators.columns import melt_measures
+from flowglass.operators.columns import every_index, melt_measures
 from flowglass.schema import MEASURES
 
 
@@ -22,7 +22,7 @@ def _named(table: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _for_every_measure(table: DataFrame, measures: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Name the measures, and give those without any value a row in which the ``counts`` are 0."""
-    every_measure = table.sparkSession.range(len(measures), numPartitions=1).selectExpr("int(id) AS measure")
+    every_measure = every_index(table.sparkSession, len(measures), "measure")
     return _named(every_measure.join(table, "measure", "left").fillna(0, list(counts)), measures)
 
 
@@ -52,16 +52,17 @@ def class_separation(flows: DataFrame, measures: Sequence[str] = MEASURES) -> Da
 def area_under_curve(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``auc``: the exact chance that a malicious row outscores a benign one, ties counting half.
 
-    Rows are counted per distinct score and the scores are cut into ranges. Wins inside a range are
-    counted where the range lies; wins across ranges follow from one subtotal per range.
+    Rows are counted per distinct score. The scores are cut into cells: by magnitude, which makes sorting
+    cheap, and by sampled ranges, which bounds a cell however close its scores lie. Wins inside a cell are
+    counted where it lies; wins across cells follow from one subtotal per cell.
     """
     scored = df.where(F.col(score).isNotNull())
     counts = scored.groupBy(*by, score).agg(
         F.expr("count_if(is_malicious = 0) AS benign"), F.expr("count_if(is_malicious = 1) AS malicious")
     )
 
-    def add_up(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def add_up(parts: DataFrame, group: Sequence[str], *order: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         placed = parts.withColumn("benign_below", F.sum("benign").over(earlier) - F.col("benign"))
         return placed.groupBy(*group).agg(
             F.expr("sum(wins + double(malicious) * benign_below) AS wins"),
@@ -69,9 +70,13 @@ def area_under_curve(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataF
             F.expr("coalesce(sum(malicious), 0) AS malicious"),
         )
 
-    ranged = counts.repartitionByRange(*by, score)
-    ties = ranged.selectExpr("*", "spark_partition_id() AS score_range", "double(malicious) * benign / 2 AS wins")
-    totals = add_up(add_up(ties, [*by, "score_range"], score), by, "score_range")
+    cells = counts.repartitionByRange(*by, score).selectExpr(
+        "*",
+        "spark_partition_id() AS score_range",
+        f"floor(signum({score}) * log1p(abs({score})) * 1024) AS magnitude",
+        "double(malicious) * benign / 2 AS wins",
+    )
+    totals = add_up(add_up(cells, ["magnitude", *by, "score_range"], score), by, "score_range", "magnitude")
     return totals.selectExpr(
         *by,
         "benign AS benign_count",

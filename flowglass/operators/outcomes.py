@@ -16,7 +16,9 @@ from flowglass.operators.joins import join_lookup, join_null_safe
 from flowglass.operators.ordering import exact_medians, with_places
 from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot
 
-SEARCH_FANOUT = 64
+# Each search step looks at this many parts per link. Few links are served best by few steps, many by cheap ones.
+WIDE_FANOUT, NARROW_FANOUT = 128, 12
+FEW_LINKS_PER_CORE = 2_000
 
 
 def direct_outcomes(edges: DataFrame, outcome: str, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
@@ -39,11 +41,15 @@ def join_outcomes(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def token_outcomes(links: DataFrame, outcomes: DataFrame, fanout: int = SEARCH_FANOUT) -> DataFrame:
+def token_outcomes(links: DataFrame, outcomes: DataFrame, fanout: int | None = None) -> DataFrame:
     """Per entity: its size and the count, mean and exact median of the outcomes joined to its edges by token.
 
-    ``outcomes`` comes from :func:`count_outcomes`. Both inputs are read several times.
+    ``outcomes`` comes from :func:`count_outcomes`. It is read several times.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    measured = snapshot(links)
+    links = measured.spread("entity")
+    fanout = fanout or (WIDE_FANOUT if measured.rows < cores * FEW_LINKS_PER_CORE else NARROW_FANOUT)
 
     def summarize() -> DataFrame:
         per_entity = join_outcomes(links, outcomes).groupBy("entity")

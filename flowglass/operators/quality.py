@@ -13,7 +13,7 @@ from flowglass.functions import text
 from flowglass.functions.numbers import is_finite, parse_decimal
 from flowglass.functions.times import MICROS_PER_SECOND
 from flowglass.functions.wide import name_at, quoted
-from flowglass.operators.columns import with_computed
+from flowglass.operators.columns import every_index, with_computed
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import with_fields
 from flowglass.schema import BACKWARD_BYTES, BENIGN, DATA_COLUMNS, FORWARD_BYTES, MEASURES, POSITION
@@ -142,17 +142,31 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def missing_values(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Per column, the number of null, blank, NaN and infinite values."""
-    defects = ("null_count", "blank_count", "nan_count", "infinite_count")
-    floating = "WHEN isnan({0}) THEN 2 WHEN abs({0}) = double('Infinity') THEN 3"
-    tests = {"string": r"WHEN {0} NOT RLIKE r'\S' THEN 1", "double": floating, "float": floating}
-    types = dict(df.dtypes)
-    codes = (f"CASE WHEN {{0}} IS NULL THEN 0 {tests.get(types[name], '')} END".format(quoted(name)) for name in columns)
-    counts = df.selectExpr(f"posexplode(array({', '.join(codes)})) AS (index, defect)").groupBy("index", "defect").count()
-    every_column = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "int(NULL)", "0L")
-    profile = counts.union(every_column).groupBy(name_at(columns, F.col("index")).alias("column_name"))
-    return profile.agg(
-        F.sum("count").alias("total_rows"),
-        *(F.expr(f"sum(IF(defect = {code}, count, 0)) AS {name}") for code, name in enumerate(defects)),
+    is_text = {name: kind == "string" for name, kind in df.dtypes}
+    # Text joins the numbers as one: null if null, NaN if blank, else 0.
+    as_number = {True: r"IF({0} RLIKE r'\S', 0, length({0}) * double('NaN'))", False: "double({0})"}
+    numbers = ", ".join(as_number[is_text[name]].format(quoted(name)) for name in columns)
+    values = df.selectExpr(f"posexplode(array({numbers})) AS (index, value)")
+    # Sound values need no counting, except in the first column, which gives the number of rows.
+    counted = values.where("index = 0 OR value IS NULL OR abs(value) >= double('Infinity')").selectExpr("*", "1 AS rows")
+    profile = (
+        counted.union(every_index(df.sparkSession, len(columns)).selectExpr("index", "0D", "0"))
+        .groupBy("index")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr("count_if(value IS NULL) AS null_count"),
+            F.expr("count_if(isnan(value)) AS nans"),
+            F.expr("count_if(abs(value) = double('Infinity')) AS infinite_count"),
+        )
+    )
+    in_text = F.col("index").isin([index for index, name in enumerate(columns) if is_text[name]])
+    return profile.select(
+        name_at(columns, F.col("index")).alias("column_name"),
+        F.expr("max(rows) OVER () AS total_rows"),
+        "null_count",
+        F.when(in_text, F.col("nans")).otherwise(0).alias("blank_count"),
+        F.when(in_text, 0).otherwise(F.col("nans")).alias("nan_count"),
+        "infinite_count",
     )
 
 

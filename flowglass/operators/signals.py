@@ -45,10 +45,18 @@ def merge_signals(parts: DataFrame, names: Iterable[str], by: Sequence[str]) ->
     return parts.groupBy(*by).agg(F.sum("flow_count").alias("flow_count"), *statistics)
 
 
+def _decimals(names: Iterable[str]) -> dict[str, int]:
+    return {f"{name}_{moment}": places for name in names for moment, places in PUBLISHED_DECIMALS.items()}
+
+
 def round_signals(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Cut the statistics to their published decimals, halves away from zero."""
-    decimals = {f"{name}_{moment}": places for name in names for moment, places in PUBLISHED_DECIMALS.items()}
-    return table.withColumns({column: F.round(column, places) for column, places in decimals.items()})
+    return table.withColumns({column: F.round(column, places) for column, places in _decimals(names).items()})
+
+
+def format_signals(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The statistics as text with their published decimals, and never with an exponent."""
+    return table.withColumns({name: F.format_string(f"%.{places}f", name) for name, places in _decimals(names).items()})
 
 
 def flag_outliers(table: DataFrame, name: str = "bytes_s", z: float = OUTLIER_Z) -> DataFrame:

@@ -1,5 +1,6 @@
 """Estimates from summaries of bounded size, for questions whose exact answer would shuffle every value."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from flowglass.functions.numbers import finite_or_null
 from flowglass.functions.times import utc_day
-from flowglass.functions.wide import quoted
+from flowglass.functions.wide import array_of, name_at
 from flowglass.operators.clusters import MIN_CLUSTER_EDGES
+from flowglass.operators.columns import every_index
 from flowglass.schema import DATA_COLUMNS
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -20,11 +22,16 @@ PERCENT_LEVELS = (25, 50, 75, 95, 99)
 
 def distinct_profile(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Per column: the exact ``value_count`` and a ``distinct_estimate`` of its non-null values."""
-    hashes = ", ".join(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns))
-    values = df.selectExpr(f"struct({hashes}) AS hashes").select("hashes.*").unpivot([], None, "column_name", "hash")
-    return values.groupBy("column_name").agg(
-        F.count("hash").alias("value_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", REGISTER_BITS)).alias("distinct_estimate"),
+    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {REGISTER_BITS})"
+    summaries = array_of(columns, f"struct(count({{0}}) AS value_count, {sketch} AS sketch)").alias("summaries")
+    # Merging in two steps keeps the sketches of all scan tasks from meeting in one.
+    merger = F.spark_partition_id() % df.sparkSession.sparkContext.defaultParallelism
+    parts = df.withColumn("_merger", merger).groupBy("_merger").agg(summaries)
+    per_column = parts.select(F.posexplode("summaries").alias("index", "summary")).select("index", "summary.*")
+    complete = per_column.unionByName(every_index(df.sparkSession, len(columns)), allowMissingColumns=True)
+    return complete.groupBy(name_at(columns, F.col("index")).alias("column_name")).agg(
+        F.zeroifnull(F.sum("value_count")).alias("value_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_estimate"),
     )
 
 
@@ -58,17 +65,19 @@ def cluster_medians(edges: DataFrame, outcome: str, min_edges: int = MIN_CLUSTER
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.002) -> DataFrame:
-    """The values of an integer column that fill at least ``min_share`` of its non-null rows.
+    """The values that fill at least ``min_share`` of a column's non-null rows.
 
-    A frequent-items summary names at most ``2 / min_share`` candidates and cannot miss such a value.
-    A second pass counts only the candidates, so ``count_estimate`` is in fact exact.
+    A first pass counts rows in a fixed number of hash buckets. A heavy value makes its bucket heavy, and
+    at most ``1 / min_share`` buckets can be. A second pass counts only the values in those, about 3% of
+    the distinct ones at worst, so ``count_estimate`` is in fact exact.
     """
-    values = df.select(F.col(column).alias("value")).dropna()
-    candidates = values.freqItems(["value"], min_share / 2).first()[0]
-    listed = ", ".join(f"{value}L" for value in candidates) or "NULL"
-    counts = values.groupBy(F.expr(f"IF(value IN ({listed}), value, NULL)").alias(column)).count()
-    totals = counts.selectExpr(quoted(column), "count AS count_estimate", "sum(count) OVER () AS total_flows")
-    return totals.where(F.col(column).isNotNull() & (F.col("count_estimate") / F.col("total_flows") >= min_share))
+    bucket = F.pmod(F.xxhash64(column), F.lit(math.ceil(32 / min_share))).alias("_bucket")
+    values = df.where(F.col(column).isNotNull()).select(column, bucket)
+    is_heavy = F.col("count") / F.col("total_flows") >= min_share
+    buckets = values.groupBy("_bucket").count().selectExpr("*", "sum(count) OVER () AS total_flows")
+    candidates = values.join(F.broadcast(buckets.where(is_heavy).drop("count")), "_bucket")
+    heavy = candidates.groupBy(column, "total_flows").count().where(is_heavy)
+    return heavy.select(column, F.col("count").alias("count_estimate"), "total_flows")
 
 
 def daily_sketches(flows: DataFrame, columns: Sequence[str]) -> DataFrame:

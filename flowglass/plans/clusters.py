@@ -9,7 +9,7 @@ from flowglass.plans import sql
 from flowglass.schema import FORWARD_BYTES
 from flowglass.sources.delimited import write_table
 from flowglass.sources.tables import load_table
-from flowglass.workspace import materialize, new_folder, run_concurrently
+from flowglass.workspace import materialize, new_folder
 
 
 def _edges(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -193,12 +193,8 @@ FROM ({THRESHOLD_EDGES_SQL}) links JOIN (
 def cluster_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster, the count, mean and exact median payload of the flows joined to its edges by label."""
     edges = _edges(spark, data_dir, FORWARD_BYTES)
-    links, payloads = run_concurrently(
-        spark,
-        lambda: materialize(clusters.cluster_links(edges)),
-        lambda: materialize(outcomes.count_outcomes(edges, FORWARD_BYTES)),
-    )
-    return outcomes.token_outcomes(links, payloads)
+    payloads = materialize(outcomes.count_outcomes(edges, FORWARD_BYTES))
+    return outcomes.token_outcomes(clusters.cluster_links(edges), payloads)
 
 
 CLUSTER_OUTCOMES_SQL = sql.joined_outcomes(

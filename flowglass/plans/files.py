@@ -10,7 +10,7 @@ from flowglass.operators.lines import data_lines
 from flowglass.operators.quality import quality_filter
 from flowglass.plans import sql
 from flowglass.schema import DATA_COLUMNS, DATA_SCHEMA, MEASURES
-from flowglass.sources.delimited import read_table, write_table
+from flowglass.sources.delimited import read_raw_table, read_table, write_table
 from flowglass.sources.lines import read_line_table, restore_files, write_formatted
 from flowglass.sources.tables import load_table
 from flowglass.workspace import new_folder
@@ -58,7 +58,7 @@ SCAN_GZIP_SQL = f"SELECT {_CORE_AS_READ_BACK} FROM flows"
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files under clean names: the port, the byte rate and the two columns that share a header."""
-    table = read_table(spark, restore_files(load_table(spark, data_dir, "flow_csv_lines")))
+    table = read_raw_table(spark, restore_files(load_table(spark, data_dir, "flow_csv_lines")))
     return columns.select_positions(columns.normalize_headers(table), [1, 15, 35, 56])
 
 

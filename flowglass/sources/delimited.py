@@ -1,8 +1,4 @@
-"""Headed CSV and TSV tables, read and written with Spark's CSV format.
-
-This is the way in and out for well-formed tables. Raw deliveries, where one broken line must not stop
-a job, are read through :mod:`flowglass.sources.lines`.
-"""
+"""Headed CSV and TSV files as tables."""
 
 import csv
 
@@ -10,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowglass.functions.text import COMMA, TAB
-from flowglass.sources.lines import read_header
+from flowglass.operators.lines import with_fields
+from flowglass.sources.lines import read_data_lines, read_header
 
 
 def header_names(spark: SparkSession, path: str, delimiter: str = COMMA) -> list[str]:
@@ -18,6 +15,16 @@ def header_names(spark: SparkSession, path: str, delimiter: str = COMMA) -> list
     return next(csv.reader([read_header(spark, path).replace("\r", "")], delimiter=delimiter))
 
 
+def read_raw_table(spark: SparkSession, path: str, delimiter: str = COMMA) -> DataFrame:
+    """Read raw deliveries as text columns named exactly as in the header. An empty or absent field is null.
+
+    Unlike :func:`read_table`, this does not end a line at a stray carriage return or fail on an overlong one.
+    """
+    names = header_names(spark, path, delimiter)
+    lines = with_fields(read_data_lines(spark, path), delimiter, first=len(names))
+    return lines.selectExpr(*(f"nullif(get(fields, {index}), '')" for index in range(len(names)))).toDF(*names)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -25,7 +32,7 @@ def read_table(
     schema: StructType | str | None = None,
     infer: bool = False,
 ) -> DataFrame:
-    """Read headed delimited files, plain or compressed by suffix. An empty field is null.
+    """Read well-formed headed files, plain or compressed by suffix. An empty field is null.
 
     A ``schema`` applies by position. Without one, columns are named exactly as in the header and are
     text, unless ``infer`` spends an extra pass on finding their types.

@@ -40,7 +40,8 @@ def update_table(
     """Call ``update`` with each micro-batch and the stored table under ``output``.
 
     Without an ``interval`` such as ``"1 minute"``, the stream works off what has arrived and ends.
-    Starting again with the same ``output`` goes on where the last run stopped.
+    Starting again with the same ``output`` goes on where the last run stopped. That may repeat the last
+    call, which the stored tables that already have the batch ignore.
     """
     spark = stream.sparkSession
 
@@ -52,8 +53,7 @@ def update_table(
         if current.has_finished(batch):
             # The table has this batch, but Spark saves its own state only if the rows are consumed.
             rows.write.format("noop").mode("append").save()
-        else:
-            update(current, batch, rows)
+        update(current, batch, rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return RunningStream(_start(spark, writer, output, interval, large_state), lambda: table().read())

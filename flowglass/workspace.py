@@ -23,6 +23,8 @@ from flowglass.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+WORTH_SPREADING_ROWS = 5_000
+ROWS_PER_PACKED_TASK = 200_000
 
 _folder_lock = threading.Lock()
 
@@ -55,6 +57,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_out(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops that join a result with itself.
+
+    A checkpoint inherits the size estimate of its plan. Each self-join squares that number, until planning
+    stalls on it. A written table starts from its real size.
+    """
+    return store_table(df, new_folder(df.sparkSession, "step"))
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A materialized DataFrame with what was measured while it was written."""
@@ -64,31 +75,30 @@ class Snapshot:
     size_bytes: int
     metrics: dict[str, Any]
 
+    def spread(self, key: str) -> DataFrame:
+        """The rows on all cores, for a step that multiplies them. Spark packs a small result into few tasks."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        packed = WORTH_SPREADING_ROWS < self.rows < cores * ROWS_PER_PACKED_TASK
+        return self.frame.repartition(cores, key) if packed else self.frame
+
     def renamed(self, *columns: str) -> "Snapshot":
         """The same rows under other column names."""
         return replace(self, frame=self.frame.toDF(*columns))
 
 
-def snapshot(df: DataFrame, *, as_table: bool = False, **metrics: Column) -> Snapshot:
-    """Materialize ``df`` and take its size and the given aggregates in the same pass.
-
-    A checkpoint inherits the size estimate of its plan, and a self-join squares that estimate.
-    Loops that join a result with itself therefore pass ``as_table``, which writes Parquet instead.
-    """
+def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
+    """Materialize ``df`` and take its size and the given aggregates in the same pass."""
     row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
-    aggregates = [
+    observed = df.observe(
+        "snapshot",
         F.expr("count(1) AS _rows"),
         F.expr(f"coalesce(sum(16L + {row_bytes}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ]
-    if as_table:
-        frame = store_table(df, new_folder(df.sparkSession, "snapshot"))
-        measured = frame.agg(*aggregates).first().asDict()
-    else:
-        # An Observation would wait for the listener bus, which drops events under load. The executed plan has them too.
-        observed = df.observe("snapshot", *aggregates)
-        frame = materialize(observed)
-        measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("snapshot").json())
+    )
+    frame = materialize(observed)
+    # Read from the executed plan. Once an Observation object has been used, Spark 4.1 can no longer
+    # serialize the MLlib models of that session.
+    measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("snapshot").json())
     return Snapshot(frame, measured.pop("_rows"), measured.pop("_bytes"), measured)
 
 
