@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from flowglass.operators.joins import BROADCAST_SETTING
 from flowglass.session import build_session
+from tests.builders import awkward_tables, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,28 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small tables take the paths of large ones: no broadcast lookups, and orders cut into several ranges."""
+    settings = {
+        BROADCAST_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
