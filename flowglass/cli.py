@@ -62,7 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    def file_job(name: str, action: Callable, documented: object = None, **options: Callable) -> argparse.ArgumentParser:
+    def file_job(
+        name: str, action: Callable, documented: object = None, **options: Callable
+    ) -> argparse.ArgumentParser:
         added = command(name, action, _summary(documented or action))
         added.add_argument("source", help="input file, folder or pattern")
         added.add_argument("output", help="folder under which results are written")

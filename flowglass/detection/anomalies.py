@@ -1,18 +1,22 @@
-"""A picture of benign traffic, for catching attacks of which there are no examples."""
+"""A picture of benign traffic, for catching attacks of which there are no examples.
+
+Measures span many orders of magnitude and can be negative, so they are compared as sign(x) * ln(1 + |x|).
+"""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowglass.functions.numbers import signed_log
+from flowglass.functions.wide import array_of
 from flowglass.operators.columns import melt_measures
 from flowglass.schema import BENIGN, MEASURES
 
 FALSE_ALARM_RATE = 0.01
 
-# The ninth root tames many orders of magnitude as a logarithm does, and it takes zero and negative values.
-_COMPRESSED = "cbrt(cbrt({0}))"
 # A measure that benign flows hardly vary in is given this deviation, so that it cannot drown the others.
 _MIN_DEVIATION = 0.1
 _MAX_Z = 50.0
@@ -20,32 +24,42 @@ _MAX_Z = 50.0
 
 @dataclass(frozen=True)
 class BenignBaseline:
-    """The mean and deviation of each compressed measure among benign flows, and the score above which a flow is odd."""
+    """The mean and deviation of each measure among benign flows, and the score above which a flow is odd."""
 
-    scales: Mapping[str, tuple[float, float]]
+    means: np.ndarray
+    deviations: np.ndarray
     cutoff: float
 
     @classmethod
     def learn(cls, flows: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> "BenignBaseline":
         """Learn from the benign flows among those given, so that ``false_alarm_rate`` of them are anomalies."""
         benign = flows.where(F.col("label") == BENIGN)
-        values = melt_measures(benign, MEASURES).withColumn("value", F.expr(_COMPRESSED.format("value")))
-        per_measure = values.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
-        rows = sorted(per_measure.dropna().collect())
-        scales = {MEASURES[row.measure]: (row.mean, max(row.std, _MIN_DEVIATION)) for row in rows}
-        scores = benign.select(_strangeness(scales).alias("score"))
+        values = melt_measures(benign, MEASURES).withColumn("value", signed_log(F.col("value")))
+        scales = values.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+        means, deviations = np.full((2, len(MEASURES)), np.nan)
+        for measure, mean, deviation in scales.dropna().collect():
+            means[measure], deviations[measure] = mean, max(deviation, _MIN_DEVIATION)
+        scores = benign.select(_strangeness(means, deviations).alias("score"))
         cutoff = scores.agg(F.percentile_approx("score", 1 - false_alarm_rate, 2000)).first()[0]
-        return cls(scales, cutoff or 0.0)
+        return cls(means, deviations, cutoff or 0.0)
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, the root mean square of a flow's z-scores, and ``is_anomaly``."""
-        scored = flows.withColumn("anomaly_score", _strangeness(self.scales))
+        scored = flows.withColumn("anomaly_score", _strangeness(self.means, self.deviations))
         return scored.withColumn("is_anomaly", F.col("anomaly_score") > self.cutoff)
 
 
-def _strangeness(scales: Mapping[str, tuple[float, float]]) -> Column:
-    """Null and NaN measures count as typical, and infinite ones as very far off."""
-    z_scores = (f"({_COMPRESSED.format(name)} - ({mean!r}D)) / {std!r}D" for name, (mean, std) in scales.items())
-    square = f"least(nanvl(coalesce(z * z, 0D), 0D), {_MAX_Z**2}D)"
-    squares = f"aggregate(array({', '.join([*z_scores, '0D'])}), 0D, (total, z) -> total + {square})"
-    return F.expr(f"sqrt({squares} / {len(MEASURES)})")
+def _strangeness(means: np.ndarray, deviations: np.ndarray) -> Column:
+    """Null and NaN measures count as typical, and infinite ones as very far off.
+
+    NumPy does this twice as fast as the JVM, which can only interpret so long an expression.
+    """
+
+    @F.arrow_udf("double")
+    def root_mean_square(rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means))
+        z_scores = (np.sign(values) * np.log1p(np.abs(values)) - means) / deviations
+        bounded = np.clip(np.nan_to_num(z_scores), -_MAX_Z, _MAX_Z)
+        return pa.array(np.sqrt(np.square(bounded).mean(axis=1)))
+
+    return root_mean_square(array_of(MEASURES))

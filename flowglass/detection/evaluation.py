@@ -41,7 +41,7 @@ def leave_one_day_out(flows: DataFrame) -> DataFrame:
 
     A day's ``score`` is null if the other days lack one of the two classes.
     """
-    dated = labelled_flows(flows.where("captured_at IS NOT NULL")).withColumn("capture_day", utc_day(F.col("captured_at")))
+    dated = labelled_flows(flows).withColumn("capture_day", utc_day(F.col("captured_at"))).dropna(subset="captured_at")
     days = [row.capture_day for row in dated.select("capture_day").distinct().collect()]
 
     def unscored(rows: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.detection.detector import class_counts
 from flowglass.detection.features import SEED, as_features, as_target, training_set
 from flowglass.functions.wide import all_finite, array_of
-from flowglass.operators.quality import labelled_flows
+from flowglass.operators.quality import all_of, labelled_flows
 from flowglass.schema import TCP_FLAGS
 
 MAGNITUDES = ("flow_duration", "flow_packets_s")
@@ -21,6 +22,24 @@ INPUTS = (*MAGNITUDES, *TCP_FLAGS)
 _BRANCH = re.compile(r"  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 
+class Condition(NamedTuple):
+    """``column > threshold`` if ``above``, else ``column <= threshold``."""
+
+    column: str
+    above: bool
+    threshold: float
+
+    def holds(self) -> Column:
+        """The condition as a filter."""
+        return (F.col(self.column) > self.threshold) == self.above
+
+    def __str__(self) -> str:
+        return f"{self.column} {'>' if self.above else '<='} {np.format_float_positional(self.threshold, trim='-')}"
+
+
+Rule = tuple[Condition, ...]
+
+
 def odds_model(flows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """The ``coefficient`` of each ``term`` in a logistic regression for being malicious.
 
@@ -32,43 +51,45 @@ def odds_model(flows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     coefficients = [None] * (len(INPUTS) + 1)
     if 0 < malicious < rows:
         inputs = F.concat(array_of(MAGNITUDES, "log1p({0})"), array_of(TCP_FLAGS, "double({0} > 0)"))
-        learner = LogisticRegression(labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500)
-        model = learner.fit(training_set(usable, rows, as_features(inputs, len(INPUTS)), as_target(F.col("is_malicious"))))
+        examples = training_set(usable, rows, as_features(inputs, len(INPUTS)), as_target(F.col("is_malicious")))
+        learner = LogisticRegression(
+            labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+        )
+        model = learner.fit(examples)
         coefficients = [*model.coefficients.toArray(), model.intercept]
     terms = pa.table({"term": [*INPUTS, "intercept"], "coefficient": pa.array(coefficients, pa.float64())})
     return flows.sparkSession.createDataFrame(terms).withColumn("flow_count", F.lit(rows).cast("bigint"))
 
 
-def learn_rules(flows: DataFrame, max_conditions: int = 4) -> list[str]:
-    """The leaves of a decision tree as SQL conditions. Each flow with finite inputs meets exactly one."""
+def learn_rules(flows: DataFrame, max_conditions: int = 4) -> list[Rule]:
+    """The paths to the leaves of a decision tree. Each flow with finite inputs meets exactly one."""
     usable = labelled_flows(flows).where(all_finite(INPUTS))
     rows, malicious = class_counts(usable)
     if not 0 < malicious < rows:
-        return ["TRUE"]
+        return [()]
     learner = DecisionTreeClassifier(labelCol="target", maxDepth=max_conditions, maxBins=64, seed=SEED)
     features = as_features(array_of(INPUTS), len(INPUTS))
     tree = learner.fit(training_set(usable, rows, features, as_target(F.col("is_malicious"))))
     return _leaf_conditions(tree.toDebugString)
 
 
-def _leaf_conditions(outline: str) -> list[str]:
+def _leaf_conditions(outline: str) -> list[Rule]:
     """Read the paths from MLlib's outline of a tree, which indents a branch by two spaces plus its depth."""
     rules, path = [], []
     for line in outline.splitlines():
         if branch := _BRANCH.fullmatch(line):
             indent, feature, comparison, threshold = branch.groups()
-            number = np.format_float_positional(float(threshold), trim="-")
-            path[len(indent) :] = [f"{INPUTS[int(feature)]} {comparison} {number}"]
+            path[len(indent) :] = [Condition(INPUTS[int(feature)], comparison == ">", float(threshold))]
         elif line.lstrip().startswith("Predict"):
-            rules.append(" AND ".join(path) or "TRUE")
+            rules.append(tuple(path))
     return rules
 
 
-def evaluate_rules(flows: DataFrame, rules: Sequence[str]) -> DataFrame:
+def evaluate_rules(flows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Count the flows and the malicious flows that meet each rule as written, and predict its majority."""
     usable = labelled_flows(flows).where(all_finite(INPUTS))
-    rule_text = F.coalesce(*(F.when(F.expr(rule), rule) for rule in rules))
-    counts = usable.groupBy(rule_text.alias("rule_text")).agg(
+    texts = (F.when(all_of(map(Condition.holds, rule)), " AND ".join(map(str, rule)) or "TRUE") for rule in rules)
+    counts = usable.groupBy(F.coalesce(*texts).alias("rule_text")).agg(
         F.count("*").alias("flow_count"), F.sum("is_malicious").alias("malicious_count")
     )
     return counts.selectExpr("*", "int(2 * malicious_count > flow_count) AS predicted")

@@ -38,7 +38,8 @@ def measure_features() -> Column:
 
     Trees only compare values. Null goes below all real values and NaN above, where a split can single them out.
     """
-    bounded = F.transform(array_of(MEASURES), lambda value: F.least(F.greatest(value, F.lit(-_EXTREME)), F.lit(_EXTREME)))
+    lowest, highest = F.lit(-_EXTREME), F.lit(_EXTREME)
+    bounded = F.transform(array_of(MEASURES), lambda value: F.least(F.greatest(value, lowest), highest))
     return as_features(bounded, len(MEASURES))
 
 

@@ -59,6 +59,11 @@ def floor_divide(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
+def signed_log(number: Column) -> Column:
+    """sign(x) * ln(1 + |x|): a logarithmic scale that keeps the order of all numbers, 0 and negative ones too."""
+    return F.when(number == 0, 0.0).otherwise(F.signum(number) * F.log1p(F.abs(number)))
+
+
 def decimal_exponent(number: Column) -> Column:
     """The whole number k with 10^k <= number < 10^(k+1), for a positive double."""
     estimate = F.floor(F.log10(number))

@@ -66,5 +66,6 @@ class DeliveredFlows:
         delivered.withColumn("day", utc_day(F.col("delivered_at"))).write.partitionBy("day").parquet(backlog)
         for folder in filesystem.list_names(spark, backlog):
             if folder.startswith("day="):
-                self.apply(folder.removeprefix("day="), spark.read.schema(delivered.schema).parquet(f"{backlog}/{folder}"))
+                batch = spark.read.schema(delivered.schema).parquet(f"{backlog}/{folder}")
+                self.apply(folder.removeprefix("day="), batch)
         return self.flows.read()

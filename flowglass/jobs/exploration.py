@@ -39,7 +39,7 @@ def run(
     ``matching_header``: the header, if it contains ``header_word`` in any case.
     ``preview``: the first five data lines whose port is not 0.
     """
-    table, header = run_concurrently(spark, partial(read_line_table, spark, source), partial(read_header, spark, source))
+    table, header = run_concurrently(spark, lambda: read_line_table(spark, source), lambda: read_header(spark, source))
     lines = filled_lines(table)
 
     def write_sample() -> None:

@@ -40,7 +40,8 @@ def detect_malicious(flows: DataFrame, output: str) -> DataFrame:
     log.info("Saved the detector at %s", model_path)
     scored = Detector.load(spark, model_path).score(flows)
     verdicts = scored.select("flow_id", "data_split", is_malicious(F.col("label")).alias("is_malicious"), "score")
-    verdicts = store_table(verdicts.withColumn("predicted", (F.col("score") >= ALERT_SCORE).cast("int")), f"{output}/flows")
+    verdicts = verdicts.withColumn("predicted", (F.col("score") >= ALERT_SCORE).cast("int"))
+    verdicts = store_table(verdicts, f"{output}/flows")
     held_out = verdicts.where("data_split = 'test'")
     _report(output, confusion=evaluation.confusion_counts(held_out), auc=area_under_curve(held_out, "score"))
     return verdicts

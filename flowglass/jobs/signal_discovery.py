@@ -15,7 +15,7 @@ from flowglass.operators.lines import before_and_after, data_lines, filled_lines
 from flowglass.operators.quality import quality_filter_lines
 from flowglass.schema import BACKWARD_BYTES, FORWARD_BYTES
 from flowglass.sources.delimited import write_table
-from flowglass.sources.lines import read_data_lines, read_header, read_line_table, write_formatted, write_lines
+from flowglass.sources.lines import read_header, read_line_table, write_formatted, write_lines
 from flowglass.workspace import materialize, run_concurrently
 
 TOP_LABELS = 10
@@ -36,10 +36,12 @@ def run(spark: SparkSession, source: str, output: str, realign: bool = False) ->
     ``filtered``: the raw lines that pass the quality rules.
     ``signals``, ``signals_outliers``, ``signals_ranked``: from the filtered lines.
     """
-    lines, header = run_concurrently(spark, partial(read_line_table, spark, source), partial(read_header, spark, source))
+    lines, header = run_concurrently(spark, lambda: read_line_table(spark, source), lambda: read_header(spark, source))
+    filtered = quality_filter_lines(data_lines(lines).select("line_text"))
     return run_concurrently(
         spark,
-        partial(_publish_signals, lines, header, output),
+        partial(_publish_signals, filtered, output),
+        partial(write_lines, filtered, f"{output}/filtered", header),
         partial(_publish_cleaned, lines, realign, output),
         partial(_publish_profiles, lines, output),
     )[0]
@@ -112,11 +114,10 @@ def _publish_profiles(lines: DataFrame, output: str) -> None:
     )
 
 
-def _publish_signals(lines: DataFrame, header: str, output: str) -> DataFrame:
-    spark = lines.sparkSession
-    write_lines(quality_filter_lines(data_lines(lines)).select("line_text"), f"{output}/filtered", header)
+def _publish_signals(filtered: DataFrame, output: str) -> DataFrame:
+    spark = filtered.sparkSession
     measures = signals.TRAFFIC_MEASURES
-    fields = with_flow_columns(read_data_lines(spark, f"{output}/filtered"), TAB, list(measures.values()))
+    fields = with_flow_columns(filtered, TAB, list(measures.values()))
     flows = with_computed(
         fields,
         label=text.drop_final_cr(F.substring_index("line_text", TAB, -1)),

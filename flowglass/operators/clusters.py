@@ -136,7 +136,8 @@ def token_overlap(links: DataFrame, slices: int = 8) -> DataFrame:
     several tasks work on an entity that very many tokens share.
     """
     bit = F.expr("shiftleft(1L, int(entity & 63))")
-    words = materialize(links.groupBy("token", F.shiftright("entity", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word = F.shiftright("entity", 6).alias("word")
+    words = materialize(links.groupBy("token", word).agg(F.bit_or(bit).alias("bits")))
     totals = words.groupBy("token").agg(F.sum(F.bit_count("bits")).alias("entities"))
     words = join_lookup(words, totals, ["token"])
 

@@ -4,7 +4,6 @@ Each task condenses its rows to one matrix of co-moments with NumPy, and those m
 Their size depends only on the number of measures.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -13,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowglass.functions.wide import quoted
+from flowglass.functions.wide import array_of
 from flowglass.schema import MEASURES
 
 MERGING_TASKS = 64
@@ -46,7 +45,7 @@ def correlate(df: DataFrame, measures: Sequence[str] = MEASURES) -> Correlations
         return pa.record_batch({"rows": [rows], "mean": [mean], "scatter": [scatter]})
 
     def describe(batch: pa.RecordBatch) -> tuple:
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
         values = values[np.isfinite(values).all(axis=1)]
         if not len(values):
             return (0,)
@@ -62,9 +61,9 @@ def correlate(df: DataFrame, measures: Sequence[str] = MEASURES) -> Correlations
         columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
         yield as_batch(*merge(part for batch in columns for part in zip(*batch)))
 
-    parts = df.selectExpr(*(f"double({quoted(name)})" for name in measures)).mapInArrow(condense_rows, schema)
-    tasks = min(MERGING_TASKS, math.isqrt(df.sparkSession.sparkContext.defaultParallelism))
-    rows, _, scatter = merge(parts.repartition(tasks).mapInArrow(condense_parts, schema).collect())
+    parts = df.select(array_of(measures).alias("values")).mapInArrow(condense_rows, schema)
+    few_parts = parts.hint("rebalance").coalesce(MERGING_TASKS).mapInArrow(condense_parts, schema)
+    rows, _, scatter = merge(few_parts.collect())
     scatter = scatter.reshape(width, width)
     spread = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan))
     return Correlations(rows, np.clip(scatter / np.outer(spread, spread), -1.0, 1.0))

@@ -5,10 +5,10 @@ row per node: its ``side`` and the ``node`` itself. Each step aggregates before
 :func:`flowglass.operators.joins.join_lookup` so that a hub cannot overload a task, and is checkpointed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowglass.operators.joins import join_lookup
+from flowglass.operators.joins import fits_broadcast, join_lookup
 from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot, write_out
 
 SIDES = ("entity", "token")
@@ -76,45 +76,33 @@ def hub_scores(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.
     stretch, radius = 2 / (2 - damping**2), damping**2 / (2 - damping**2)
     momentum, next_momentum = 1.0, 2 / (2 - radius**2)
     while True:
-        entities = snapshot(_entity_scores(links, tokens, damping))
+        scored = _with_entity_scores(links, tokens, damping)
+        receipts = scored.groupBy("token", "degree", "score", "earlier").agg(
+            (1 - damping + damping * F.expr("sum(entity_score * edge_count / entity_degree)")).alias("received"),
+            ((1 - damping) * (1 + damping * F.expr("sum(edge_count / entity_degree)"))).alias("floor"),
+        )
         move = F.col("received") - F.col("score")
         extrapolated = F.col("earlier") + momentum * (F.col("score") + stretch * move - F.col("earlier"))
-        updated = _token_receipts(links, entities, tokens, damping).select(
-            "token",
-            "degree",
-            extrapolated.alias("score"),
-            F.col("score").alias("earlier"),
-            "received",
-            (F.abs(move) / F.col("floor")).alias("error"),
-        )
-        tokens = snapshot(updated, error=F.zeroifnull(F.max("error")))
+        step = {"score": extrapolated, "earlier": F.col("score"), "error": F.abs(move) / F.col("floor")}
+        tokens = snapshot(receipts.withColumns(step), error=F.zeroifnull(F.max("error")))
         if tokens.metrics["error"] <= tolerance:
-            share = f"received / {entities.rows + tokens.rows} AS hub_score"
-            return _as_nodes(entities.frame, tokens.frame, share)
+            break
         momentum, next_momentum = next_momentum, 4 / (4 - radius**2 * next_momentum)
-
-
-def _entity_scores(links: DataFrame, tokens: Snapshot, damping: float) -> DataFrame:
-    received = 1 - damping + damping * F.expr("sum(edge_count * score / degree)")
-    per_entity = join_lookup(links, tokens, ["token"]).groupBy("entity")
-    return per_entity.agg(F.sum("edge_count").alias("entity_degree"), received.alias("received"))
-
-
-def _token_receipts(links: DataFrame, entities: Snapshot, tokens: Snapshot, damping: float) -> DataFrame:
-    """Each token's last two scores, what it has ``received`` from the entities, and the ``floor`` of that."""
-    inflow = join_lookup(links, entities, ["entity"]).selectExpr(
-        "token", "edge_count / entity_degree AS share", "received * edge_count / entity_degree AS inflow"
-    )
-    own = tokens.frame.select("token", "degree", "score", "earlier")
-    return (
-        inflow.unionByName(own, allowMissingColumns=True)
-        .groupBy("token")
-        .agg(
-            *(F.max(name).alias(name) for name in ("degree", "score", "earlier")),
-            (1 - damping + damping * F.sum("inflow")).alias("received"),
-            ((1 - damping) * (1 + damping * F.sum("share"))).alias("floor"),
-        )
-    )
+    entities = snapshot(scored.groupBy("entity").agg(F.max("entity_score").alias("received")))
+    return _as_nodes(entities.frame, tokens.frame, f"received / {entities.rows + tokens.rows} AS hub_score")
+
+
+def _with_entity_scores(links: DataFrame, tokens: Snapshot, damping: float) -> DataFrame:
+    """Each link with the columns of its token, and the degree and score that follow for its entity."""
+    scored = join_lookup(links, tokens, ["token"])
+    sums = {"entity_degree": F.sum("edge_count"), "inflow": F.sum(F.expr("edge_count * score / degree"))}
+    if fits_broadcast(tokens):
+        # An entity has at most one link per token, so its links fit in a task as well.
+        scored = scored.withColumns({name: total.over(Window.partitionBy("entity")) for name, total in sums.items()})
+    else:
+        entities = scored.groupBy("entity").agg(*(total.alias(name) for name, total in sums.items()))
+        scored = join_lookup(scored, write_out(entities), ["entity"])
+    return scored.withColumn("entity_score", 1 - damping + damping * F.col("inflow"))
 
 
 def dense_core(links: DataFrame, min_neighbours: int = 3) -> DataFrame:

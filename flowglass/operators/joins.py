@@ -26,7 +26,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Snapshot, on: Sequence[str]
 
     The lookup is materialized and measured. A small one is broadcast, which leaves ``rows`` where they
     are. A large one is joined by shuffle, with the rows of each hot key dealt out over the cluster by
-    their content; identical rows should therefore be counted first or carry an id.
+    their other columns, floats aside. Rows that are alike in those should be counted first or carry an id.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -66,4 +66,7 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     # The hint keeps Spark from broadcasting, on a guess, a side that was just measured as too large.
     copies = salted(lookup, "explode(sequence(0, _salts - 1))").hint("merge")
-    return join_null_safe(salted(rows, "pmod(hash(*), _salts)"), copies, [*on, "_salt"], how).drop("_salt")
+    # A row must get the same salt when a lost task is run again, but a sum of floats may then end in other digits.
+    stable = [quoted(name) for name, kind in rows.dtypes if name in on or kind not in ("double", "float")]
+    dealt = salted(rows, f"pmod(hash({', '.join(stable)}), _salts)")
+    return join_null_safe(dealt, copies, [*on, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowglass.functions.numbers import signed_log
 from flowglass.functions.statistics import class_correlation, moments, z_score
 from flowglass.functions.wide import name_at
 from flowglass.operators.columns import every_index, melt_measures
@@ -70,11 +71,11 @@ def area_under_curve(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataF
             F.expr("coalesce(sum(malicious), 0) AS malicious"),
         )
 
-    cells = counts.repartitionByRange(*by, score).selectExpr(
+    cells = counts.repartitionByRange(*by, score).select(
         "*",
-        "spark_partition_id() AS score_range",
-        f"floor(signum({score}) * log1p(abs({score})) * 1024) AS magnitude",
-        "double(malicious) * benign / 2 AS wins",
+        F.spark_partition_id().alias("score_range"),
+        F.floor(signed_log(F.col(score)) * 1024).alias("magnitude"),
+        F.expr("double(malicious) * benign / 2 AS wins"),
     )
     totals = add_up(add_up(cells, ["magnitude", *by, "score_range"], score), by, "score_range", "magnitude")
     return totals.selectExpr(

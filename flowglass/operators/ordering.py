@@ -18,6 +18,8 @@ Order = Sequence[Column | str]
 
 MIN_ROWS_PER_BLOCK = 100_000
 MAX_ROWS_PER_BLOCK = 4_000_000
+# Part files are numbered with five digits. With more, their names would no longer sort in order.
+MAX_BLOCKS = 100_000
 
 
 def with_running_totals(
@@ -86,6 +88,7 @@ def expand_in_order(counts: DataFrame, order: Order, copies: str, rows_per_block
     rows = placed.metrics["rows"] or 1
     fair_share = math.ceil(rows / counts.sparkSession.sparkContext.defaultParallelism)
     size = rows_per_block or min(max(fair_share, MIN_ROWS_PER_BLOCK), MAX_ROWS_PER_BLOCK)
+    size = max(size, math.ceil(rows / MAX_BLOCKS))
     first, last, block = F.col("_last") - F.col(copies) + 1, F.col("_last"), F.col("_block")
     blocks = F.sequence(floor_divide(first - 1, size), floor_divide(last - 1, size))
     places = F.sequence(F.greatest(first, block * size + 1), F.least(last, (block + 1) * size))

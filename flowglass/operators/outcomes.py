@@ -80,7 +80,8 @@ def _joined_medians(links: DataFrame, outcomes: DataFrame, fanout: int) -> DataF
 
     def rows_per_part(width: int) -> Snapshot:
         span, part = floor_divide(F.col("rank"), width * parts), floor_divide(F.col("rank"), width)
-        return snapshot(ranked.groupBy("token", span.alias("span"), part.alias("part")).agg(F.sum("rows").alias("rows")))
+        groups = ranked.groupBy("token", span.alias("span"), part.alias("part"))
+        return snapshot(groups.agg(F.sum("rows").alias("rows")))
 
     widths = [parts**step for step in reversed(range(steps))]
     levels = run_concurrently(links.sparkSession, *(lambda width=width: rows_per_part(width) for width in widths))

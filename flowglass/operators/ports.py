@@ -41,7 +41,8 @@ def top_ports_per_label(flows: DataFrame, k: int = TOP_PORTS) -> DataFrame:
 
 def attack_profile(flows: DataFrame) -> DataFrame:
     """Per port: its malicious share, its number of attack labels, the commonest one and the mean duration."""
-    per_label = flows.groupBy(PORT, "label").agg(F.expr("count(1) AS flows"), F.expr("sum(double(flow_duration)) AS time"))
+    time = F.sum(F.col("flow_duration").cast("double"))
+    per_label = flows.groupBy(PORT, "label").agg(F.count("*").alias("flows"), time.alias("time"))
     per_port = flag_malicious(per_label).groupBy(PORT)
     return per_port.agg(
         F.expr("sum(flows) AS flow_count"),

@@ -22,24 +22,25 @@ from flowglass.schema import BACKWARD_BYTES, BENIGN, DATA_COLUMNS, FORWARD_BYTES
 RATE_TOLERANCE = 0.001
 
 
-def _all(conditions: Iterable[Column]) -> Column:
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition is."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def non_empty(df: DataFrame, columns: Iterable[str]) -> Column:
     """True where none of the columns is null or empty text. A lone space is not empty."""
     types = dict(df.dtypes)
-    return _all(F.col(name) != "" if types[name] == "string" else F.col(name).isNotNull() for name in columns)
+    return all_of(F.col(name) != "" if types[name] == "string" else F.col(name).isNotNull() for name in columns)
 
 
 def non_negative(columns: Iterable[str]) -> Column:
     """True where every column is a number of at least 0. Null and NaN fail."""
-    return _all((F.col(name) >= 0) & ~F.isnan(name) for name in columns)
+    return all_of((F.col(name) >= 0) & ~F.isnan(name) for name in columns)
 
 
 def at_most(limits: Mapping[str, float]) -> Column:
     """True where every column is a number within its limit. Null and NaN fail."""
-    return _all(F.col(name) <= limit for name, limit in limits.items())
+    return all_of(F.col(name) <= limit for name, limit in limits.items())
 
 
 def lacks_word(columns: Iterable[str], word: str) -> Column:
@@ -80,7 +81,7 @@ RECORD_RULES = QualityRules(
 
 def quality_filter(df: DataFrame, rules: QualityRules = FLOW_RULES) -> DataFrame:
     """Keep the rows that pass every rule. Works on streams too."""
-    return df.where(_all(rules.checks(df).values()))
+    return df.where(all_of(rules.checks(df).values()))
 
 
 def quality_filter_lines(lines: DataFrame, rules: QualityRules = FLOW_RULES, delimiter: str = text.TAB) -> DataFrame:
@@ -148,7 +149,8 @@ def missing_values(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Data
     numbers = ", ".join(as_number[is_text[name]].format(quoted(name)) for name in columns)
     values = df.selectExpr(f"posexplode(array({numbers})) AS (index, value)")
     # Sound values need no counting, except in the first column, which gives the number of rows.
-    counted = values.where("index = 0 OR value IS NULL OR abs(value) >= double('Infinity')").selectExpr("*", "1 AS rows")
+    unsound = "value IS NULL OR abs(value) >= double('Infinity')"
+    counted = values.where(f"index = 0 OR {unsound}").selectExpr("*", "1 AS rows")
     profile = (
         counted.union(every_index(df.sparkSession, len(columns)).selectExpr("index", "0D", "0"))
         .groupBy("index")
@@ -198,7 +200,9 @@ def repeated_flows(flows: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     themselves, so flows that merely share a fingerprint never share a group.
     """
     listed = ", ".join(map(quoted, measures))
-    marked = flows.selectExpr("flow_id", "file_id", "label", f"xxhash64({listed}) AS mark", f"struct({listed}) AS content")
+    marked = flows.selectExpr(
+        "flow_id", "file_id", "label", f"xxhash64({listed}) AS mark", f"struct({listed}) AS content"
+    )
     shared_marks = marked.groupBy("mark").count().where("count > 1").select("mark")
     groups = join_lookup(marked, shared_marks, ["mark"], "left_semi").groupBy("content")
     return (

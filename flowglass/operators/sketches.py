@@ -17,6 +17,7 @@ from flowglass.schema import DATA_COLUMNS
 REGISTER_BITS = 14
 # A quantile's place is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 1000
+MERGING_TASKS = 128
 PERCENT_LEVELS = (25, 50, 75, 95, 99)
 
 
@@ -25,7 +26,7 @@ def distinct_profile(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Da
     sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {REGISTER_BITS})"
     summaries = array_of(columns, f"struct(count({{0}}) AS value_count, {sketch} AS sketch)").alias("summaries")
     # Merging in two steps keeps the sketches of all scan tasks from meeting in one.
-    merger = F.spark_partition_id() % df.sparkSession.sparkContext.defaultParallelism
+    merger = F.spark_partition_id() % MERGING_TASKS
     parts = df.withColumn("_merger", merger).groupBy("_merger").agg(summaries)
     per_column = parts.select(F.posexplode("summaries").alias("index", "summary")).select("index", "summary.*")
     complete = per_column.unionByName(every_index(df.sparkSession, len(columns)), allowMissingColumns=True)

@@ -103,7 +103,8 @@ UNION ALL SELECT 'token', token, count(*), count(DISTINCT [entity]) FROM kept GR
 
 def _top_tokens_sql(edges: str) -> str:
     return f"""
-SELECT token, count(*) AS flow_count, row_number() OVER (ORDER BY count(*) DESC, token DESC NULLS LAST)::INTEGER AS place
+SELECT token, count(*) AS flow_count,
+    row_number() OVER (ORDER BY count(*) DESC, token DESC NULLS LAST)::INTEGER AS place
 FROM {edges} GROUP BY token QUALIFY place <= 30
 """
 
@@ -133,7 +134,8 @@ def top_tokens_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_TOKENS_COMPARISON_SQL = f"""
 WITH inside AS ({TOP_TOKENS_CLUSTERS_SQL}), overall AS ({TOP_TOKENS_OVERALL_SQL})
-SELECT coalesce(inside.token, overall.token) AS token, inside.place AS cluster_place, inside.flow_count AS cluster_flows,
+SELECT coalesce(inside.token, overall.token) AS token,
+    inside.place AS cluster_place, inside.flow_count AS cluster_flows,
     overall.place AS overall_place, overall.flow_count AS overall_flows, overall.place IS NULL AS only_in_clusters
 FROM inside FULL JOIN overall ON inside.token IS NOT DISTINCT FROM overall.token
 """
@@ -144,7 +146,9 @@ def top_tokens_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_tokens_comparison(spark, data_dir).where("only_in_clusters").select("token")
 
 
-TOP_TOKENS_DIFF_SQL = f"SELECT token FROM ({TOP_TOKENS_CLUSTERS_SQL}) EXCEPT SELECT token FROM ({TOP_TOKENS_OVERALL_SQL})"
+TOP_TOKENS_DIFF_SQL = f"""
+SELECT token FROM ({TOP_TOKENS_CLUSTERS_SQL}) EXCEPT SELECT token FROM ({TOP_TOKENS_OVERALL_SQL})
+"""
 
 
 def label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +189,8 @@ def join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_OUTCOMES_SQL = f"""
 SELECT links.*, edge_count * payloads AS pair_count, edge_count * payload_sum AS outcome_sum
 FROM ({THRESHOLD_EDGES_SQL}) links JOIN (
-    SELECT label, count(total_length_of_fwd_packets) AS payloads, sum(total_length_of_fwd_packets::DOUBLE) AS payload_sum
+    SELECT label, count(total_length_of_fwd_packets) AS payloads,
+        sum(total_length_of_fwd_packets::DOUBLE) AS payload_sum
     FROM flows GROUP BY label) ON token IS NOT DISTINCT FROM label
 """
 

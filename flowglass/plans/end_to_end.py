@@ -1,8 +1,11 @@
 """The four file-to-file jobs, run on files restored from the line tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowglass.functions.statistics import MOMENTS
 from flowglass.functions.text import TAB
 from flowglass.jobs import cluster_discovery, exploration, signal_discovery, traffic_summary
 from flowglass.plans import sql
@@ -15,19 +18,18 @@ def traffic_summary_job(spark: SparkSession, data_dir: str, output: str | None =
     """Label counts, the top 20 ports, durations per class and their correlation, as one table of reports."""
     source = restore_files(load_table(spark, data_dir, "flow_csv_lines"))
     summary = traffic_summary.run(spark, source, output or new_folder(spark, "traffic-summary"))
-    correlation = spark.range(1, numPartitions=1).select(
-        F.lit("correlation").alias("report"),
-        F.lit("all").alias("item"),
-        F.lit(summary.correlation).cast("double").alias("correlation"),
+    correlation = spark.range(1, numPartitions=1).withColumn("correlation", F.lit(summary.correlation).cast("double"))
+
+    def report(name: str, table: DataFrame, item: str, *columns: str) -> DataFrame:
+        return table.selectExpr(f"'{name}' AS report", f"string({item}) AS item", *columns)
+
+    reports = (
+        report("freq_label", summary.freq_label, "label", "flow_count"),
+        report("top_ports", summary.top_ports, "destination_port", "flow_count", "port_rank"),
+        report("flow_summary", summary.flow_summary, "is_malicious", *(f"duration_{moment}" for moment in MOMENTS)),
+        report("correlation", correlation, "'all'", "correlation"),
     )
-    reports = summary.freq_label.selectExpr("'freq_label' AS report", "label AS item", "flow_count")
-    for report in (
-        summary.top_ports.selectExpr("'top_ports' AS report", "string(destination_port) AS item", "flow_count", "port_rank"),
-        summary.flow_summary.selectExpr("'flow_summary' AS report", "string(is_malicious) AS item", "* EXCEPT (is_malicious)"),
-        correlation,
-    ):
-        reports = reports.unionByName(report, allowMissingColumns=True)
-    return reports
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports)
 
 
 TRAFFIC_SUMMARY_JOB_SQL = f"""
@@ -38,7 +40,7 @@ SELECT 'top_ports' AS report, port::VARCHAR AS item, count(*) AS flow_count,
     row_number() OVER (ORDER BY count(*) DESC, port) AS port_rank
 FROM valid GROUP BY port QUALIFY port_rank <= 20
 UNION ALL BY NAME
-SELECT 'flow_summary' AS report, {sql.CLASS}::VARCHAR AS item, count(*) AS flow_count, avg(duration) AS duration_mean,
+SELECT 'flow_summary' AS report, {sql.CLASS}::VARCHAR AS item, avg(duration) AS duration_mean,
     stddev_samp(duration) AS duration_std, min(duration) AS duration_min, max(duration) AS duration_max
 FROM valid GROUP BY item
 UNION ALL BY NAME
@@ -89,7 +91,8 @@ WITH numbers AS (
         {sql.zero_filled("raw_duration")} AS duration, {sql.zero_filled("raw_rate")} AS bytes_s
     FROM {sql.QUALITY_TSV_LINES}),
 signals AS (
-    SELECT label, count(*) AS flow_count, {sql.moments("duration", rounded=True)}, {sql.moments("bytes_s", rounded=True)}
+    SELECT label, count(*) AS flow_count,
+        {sql.moments("duration", rounded=True)}, {sql.moments("bytes_s", rounded=True)}
     FROM numbers GROUP BY label)
 SELECT *, if(bytes_s_std > 0 AND (bytes_s_max - bytes_s_mean) / bytes_s_std > 3, 'YES', 'NO') AS outlier_flag,
     row_number() OVER (ORDER BY bytes_s_mean DESC, label) AS place

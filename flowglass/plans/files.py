@@ -1,4 +1,4 @@
-"""Tables as delimited files. Each query writes files and returns what reading them back gives."""
+"""Converting and publishing delimited files. Each query returns what a reader of its files would find."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,52 +9,12 @@ from flowglass.operators.frequency import COUNT_LINE, Ties, frequency
 from flowglass.operators.lines import data_lines
 from flowglass.operators.quality import quality_filter
 from flowglass.plans import sql
-from flowglass.schema import DATA_COLUMNS, DATA_SCHEMA, MEASURES
+from flowglass.schema import CORE_COLUMNS
 from flowglass.sources.delimited import read_raw_table, read_table, write_table
 from flowglass.sources.lines import read_line_table, restore_files, write_formatted
 from flowglass.sources.tables import load_table
 from flowglass.workspace import new_folder
 
-# The columns that the analyses address by name.
-CORE_COLUMNS = (*MEASURES[:6], "flow_bytes_s", "flow_packets_s", "label")
-
-_CORE_AS_READ_BACK = f"{', '.join(CORE_COLUMNS[:-1])}, nullif(label, '') AS label"
-
-
-def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows' core columns from headed CSV files, with types inferred from the text."""
-    folder = new_folder(spark, "csv")
-    write_table(load_table(spark, data_dir, "flows").select("flow_id", *CORE_COLUMNS), folder)
-    return read_table(spark, folder, infer=True)
-
-
-SCAN_CSV_INFERRED_SQL = f"SELECT flow_id, {_CORE_AS_READ_BACK} FROM flows"
-
-
-def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connection records from headed, semicolon-separated files, with every field as text."""
-    folder = new_folder(spark, "delimited")
-    records = load_table(spark, data_dir, "service_records")
-    write_table(records.select("record_id", "duration", "service", "label"), folder, delimiter=";")
-    return read_table(spark, folder, delimiter=";")
-
-
-SCAN_DELIMITED_SQL = """
-SELECT record_id::VARCHAR AS record_id, duration::VARCHAR AS duration, nullif(service, '') AS service,
-    nullif(label, '') AS label
-FROM service_records
-"""
-
-
-def scan_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows' core columns from gzipped 79-column CSV files, typed by position."""
-    folder = new_folder(spark, "gzip")
-    write_table(load_table(spark, data_dir, "flows", spread=True).selectExpr(*DATA_COLUMNS), folder, compression="gzip")
-    return read_table(spark, folder, schema=DATA_SCHEMA).select(*CORE_COLUMNS)
-
-
-SCAN_GZIP_SQL = f"SELECT {_CORE_AS_READ_BACK} FROM flows"
-
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files under clean names: the port, the byte rate and the two columns that share a header."""
@@ -100,7 +60,9 @@ def sink_tsv(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     return read_table(spark, path, TAB, table.schema)
 
 
-SINK_TSV_SQL = f"SELECT flow_id, {_CORE_AS_READ_BACK} FROM flows WHERE {sql.QUALITY_FLOW}"
+SINK_TSV_SQL = f"""
+SELECT flow_id, {", ".join(CORE_COLUMNS[:-1])}, nullif(label, '') AS label FROM flows WHERE {sql.QUALITY_FLOW}
+"""
 
 
 def sink_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

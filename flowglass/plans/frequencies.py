@@ -113,7 +113,8 @@ SKINNY_SORTED_SQL = f"""
 SELECT row_number() OVER (ORDER BY port, label) AS place, *
 FROM (
     SELECT {sql.tidy("f[1]")} AS port, {sql.tidy("f[-1]")} AS label
-    FROM (SELECT string_split(replace(line_text, chr(13), ''), chr(9)) AS f FROM flow_tsv_lines WHERE {sql.FILLED_LINE}))
+    FROM (
+        SELECT string_split(replace(line_text, chr(13), ''), chr(9)) AS f FROM flow_tsv_lines WHERE {sql.FILLED_LINE}))
 """
 
 

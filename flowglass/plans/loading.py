@@ -55,10 +55,12 @@ WITH names AS (
     SELECT file_id, generate_subscripts(f, 1)::INTEGER AS field_position, unnest(f) AS raw_name
     FROM (SELECT file_id, {_HEADER_FIELDS} AS f FROM flow_csv_lines WHERE line_no = 1)),
 cleaned AS (
-    SELECT *, coalesce(nullif(array_to_string(regexp_extract_all(raw_name, '[A-Za-z0-9]+'), '_'), ''), 'column') AS name,
+    SELECT *, array_to_string(regexp_extract_all(raw_name, '[A-Za-z0-9]+'), '_') AS words,
+        coalesce(nullif(words, ''), 'column') AS name,
         row_number() OVER (PARTITION BY file_id, lower(name) ORDER BY field_position) AS occurrence
     FROM names)
-SELECT file_id, field_position, raw_name, regexp_replace(raw_name, '^{sql.SPACE}+|{sql.SPACE}+$', '', 'g') AS stripped_name,
+SELECT file_id, field_position, raw_name,
+    regexp_replace(raw_name, '^{sql.SPACE}+|{sql.SPACE}+$', '', 'g') AS stripped_name,
     lower(name) || if(occurrence > 1, '_' || occurrence, '') AS column_name
 FROM cleaned
 """
@@ -75,7 +77,8 @@ def typed_flow_load(spark: SparkSession, data_dir: str, output: str | None = Non
 TYPED_FLOW_LOAD_SQL = f"""
 WITH checked AS (
     SELECT line_id, f, list_position(list_transform({list(MEASURE_TYPES.values())}, lambda kind, i:
-            trim(f[i], ' ') = '' OR if(kind = 'bigint', {sql.integer("f[i]")} IS NOT NULL, regexp_full_match(f[i], {_FLOAT}))
+            trim(f[i], ' ') = ''
+            OR if(kind = 'bigint', {sql.integer("f[i]")} IS NOT NULL, regexp_full_match(f[i], {_FLOAT}))
         ), false) AS unfit,
         CASE WHEN len(f) <> 79 THEN 'field_count' WHEN unfit > 0 THEN 'bad_number' ELSE 'ok' END AS status,
         if(status = 'ok', f, NULL) AS ok
@@ -159,7 +162,8 @@ def signal_table_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 
 SIGNAL_TABLE_MERGE_SQL = f"""
-SELECT {sql.CAPTURE_DAY} AS capture_day, label, count(*) AS flow_count, {sql.moments("duration")}, {sql.moments("bytes_s")}
+SELECT {sql.CAPTURE_DAY} AS capture_day, label, count(*) AS flow_count,
+    {sql.moments("duration")}, {sql.moments("bytes_s")}
 FROM (SELECT *, {sql.zero_filled("flow_duration")} AS duration, {sql.zero_filled("flow_bytes_s")} AS bytes_s FROM flows)
 GROUP BY ALL
 """

@@ -83,7 +83,8 @@ def service_family_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERVICE_FAMILY_RATIOS_SQL = f"""
 SELECT {_lower_sql("split_part(coalesce(service, ''), '-', 1)")} AS family, count(*) AS record_count,
-    avg(ratio) AS ratio_mean, count(*) FILTER (bucket = 'ZERO') AS zero_count, count(*) FILTER (bucket = 'LO') AS lo_count,
+    avg(ratio) AS ratio_mean,
+    count(*) FILTER (bucket = 'ZERO') AS zero_count, count(*) FILTER (bucket = 'LO') AS lo_count,
     count(*) FILTER (bucket = 'MID') AS mid_count, count(*) FILTER (bucket = 'HI') AS hi_count
 FROM (
     SELECT DISTINCT record_id, service, coalesce(src_bytes, 0) / coalesce(nullif(dst_bytes, 0), 1) AS ratio,

@@ -73,14 +73,15 @@ def outlier_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTLIER_FLOWS_SQL = f"""
-SELECT flow_id, label, bytes_s, (bytes_s - avg(bytes_s) OVER peers) / nullif(stddev_pop(bytes_s) OVER peers, 0) AS z_score
+SELECT flow_id, label, bytes_s,
+    (bytes_s - avg(bytes_s) OVER peers) / nullif(stddev_pop(bytes_s) OVER peers, 0) AS z_score
 FROM {_KEPT_FLOWS} WINDOW peers AS (PARTITION BY label) QUALIFY z_score > 3 + 1e-9
 """
 
 
 def clipped_label_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's normal byte rate, found by removing high outliers up to ten times."""
-    rates = load_table(spark, data_dir, "flows").selectExpr("label", "flow_bytes_s AS bytes_s")
+    rates = load_table(spark, data_dir, "flows").selectExpr("flow_id", "label", "flow_bytes_s AS bytes_s")
     return signals.clipped_signals(rates, "bytes_s").selectExpr(
         "label", "flow_count", "kept_count", "clips AS rounds", "bytes_s_mean", "bytes_s_std", "bytes_s_max"
     )

@@ -10,7 +10,8 @@ from flowglass.sources.tables import load_table
 
 _VALID = f"(SELECT *, {sql.CLASS} AS is_malicious FROM flows WHERE {sql.VALID_FLOW})"
 _DURATION_SUMMARY = """count(*) AS flow_count, avg(flow_duration) AS duration_mean,
-    stddev_samp(flow_duration) AS duration_std, min(flow_duration) AS duration_min, max(flow_duration) AS duration_max"""
+    stddev_samp(flow_duration) AS duration_std,
+    min(flow_duration) AS duration_min, max(flow_duration) AS duration_max"""
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def top_ports_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PORTS_RANKED_SQL = f"""
-SELECT destination_port, count(*) AS flow_count, dense_rank() OVER (ORDER BY count(*) DESC, destination_port) AS port_rank
+SELECT destination_port, count(*) AS flow_count,
+    dense_rank() OVER (ORDER BY count(*) DESC, destination_port) AS port_rank
 FROM {_VALID} GROUP BY destination_port QUALIFY port_rank <= 20
 """
 

@@ -97,6 +97,9 @@ FORWARD_BYTES = "total_length_of_fwd_packets"
 BACKWARD_BYTES = "total_length_of_bwd_packets"
 TCP_FLAGS = tuple(name for name in MEASURES if name.endswith("_flag_count"))
 
+# The columns that most analyses address by name.
+CORE_COLUMNS = (*MEASURES[:6], "flow_bytes_s", "flow_packets_s", "label")
+
 DATA_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DATA_TYPES.items())
 FLOW_SCHEMA = f"flow_id bigint, file_id bigint, captured_at timestamp, {DATA_SCHEMA}"
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, line_text string"

@@ -1,8 +1,10 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """The files behind a DataFrame in name order, each as a path that reads just that file."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in sorted(df.inputFiles())]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

@@ -5,8 +5,6 @@ A *line table* has one row per line: ``line_id``, ``file_id``, ``line_no`` (1 is
 decompressed by suffix, and a missing path raises.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +14,13 @@ from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import data_lines, header_lines
 from flowglass.operators.ordering import with_running_totals
 from flowglass.schema import DATA_COLUMNS
-from flowglass.sources.tables import batch_limit
+from flowglass.sources import filesystem
+from flowglass.sources.tables import landing_options
 from flowglass.workspace import new_folder
 
 LINES_PER_PIECE = 2_000_000
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 # Spark numbers the rows of task n from n * 2**33 upwards.
 _IDS_PER_TASK = 2**33
 # A delimiter and a quote that no line can hold make the CSV reader a line reader that skips headers.
@@ -37,24 +37,30 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     A first pass counts the lines of each file split. Lines then get their numbers from those counts
     where they are read, so that a large file is never gathered in one task.
     """
-    lines = _read_text(spark, path).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("line_text"),
+    # Both passes must cut the files alike, but by default the cuts follow the number of live executors.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    lines = _read_text(spark, path).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS offset",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS split_id",
+        "monotonically_increasing_id() AS scan_id",
+        "value AS line_text",
+    )
+    splits = lines.groupBy("path", "offset", "split_id").agg(
+        F.count("*").alias("lines"), F.max("scan_id").alias("last_scan_id")
     )
-    split = ["path", "offset"]
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("scan_id").alias("last_scan_id"))
     opens_file = (F.col("offset") == 0).cast("int")
-    splits = with_running_totals(splits, split, {"file_id": opens_file, "last_line_id": F.col("lines")})
-    splits = splits.withColumn("last_line_no", F.expr("sum(lines) OVER (PARTITION BY path ORDER BY offset)"))
-    split_id = F.xxhash64(*split).alias("split_id")
-    splits = splits.select(split_id, "file_id", "last_scan_id", "last_line_id", "last_line_no")
-    lines_after = F.col("last_scan_id") - F.col("scan_id")
-    return join_lookup(lines.select(split_id, "scan_id", "line_text", "path"), splits, ["split_id"]).select(
-        (F.col("last_line_id") - lines_after).alias("line_id"),
+    splits = with_running_totals(splits, ["path", "offset"], {"file_id": opens_file, "last_line_id": F.col("lines")})
+    last_line_no = F.expr("sum(lines) OVER (PARTITION BY path ORDER BY offset) AS last_line_no")
+    splits = splits.select("split_id", "file_id", "lines", "last_scan_id", "last_line_id", last_line_no)
+    distance = F.col("last_scan_id") - F.col("scan_id")
+    recut = F.raise_error(f"The files in {path} are no longer split as they were when their lines were counted.")
+    lines_after = F.when((distance >= 0) & (distance < F.col("lines")), distance).otherwise(recut)
+    return join_lookup(lines, splits, ["split_id"], "left").select(
+        (F.zeroifnull("last_line_id") - lines_after).alias("line_id"),
         "file_id",
-        (F.col("last_line_no") - lines_after).alias("line_no"),
+        (F.zeroifnull("last_line_no") - lines_after).alias("line_no"),
         "line_text",
         "path",
     )
@@ -67,14 +73,14 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_data_lines`, for the files that land in a folder."""
-    options = {**_WHOLE_LINES, **batch_limit(spark, files_per_batch)}
+    options = {**_WHOLE_LINES, **landing_options(spark, files_per_batch)}
     return spark.readStream.schema("line_text string").options(**options).csv(folder)
 
 
 def read_header(spark: SparkSession, path: str) -> str:
     """The first line of the first file, in name order, that has one."""
-    for file in sorted(_read_text(spark, path).inputFiles()):
-        line = _read_text(spark, unquote(file)).first()
+    for file in filesystem.input_files(_read_text(spark, path)):
+        line = _read_text(spark, file).first()
         if line is not None:
             return line.value
     raise FileNotFoundError(f"No headed file in {path}")

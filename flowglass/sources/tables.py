@@ -25,10 +25,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if not spread or len(table.inputFiles()) >= cores:
-        return table
-    few_row_groups = WORTH_SPREADING_BYTES < filesystem.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES / 2
-    return table.repartition(cores, table.columns[0]) if few_row_groups else table
+    is_small = spread and WORTH_SPREADING_BYTES < filesystem.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES / 2
+    return table.repartition(cores, table.columns[0]) if is_small and len(table.inputFiles()) < cores else table
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
@@ -44,11 +42,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # A file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, file_name = posixpath.split(path)
         path = f"{folder}/{{{file_name}}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark, files_per_batch)).parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**landing_options(spark, files_per_batch)).parquet(path)
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+def landing_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
     """File source options that work off a backlog in steps, by default of a few scan tasks per core."""
+    # Spark would otherwise ignore a file that lands with a modification time over a week old.
+    any_age = {"maxFileAge": "36500d"}
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": 8 * spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES}
+        return any_age | {"maxFilesPerTrigger": files_per_batch}
+    return any_age | {"maxBytesPerTrigger": 8 * spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES}

@@ -91,4 +91,5 @@ def rate_alerts(flows: DataFrame, baseline_path: str, output: str, interval: str
     def update(alerts: StoredTable, batch: Batch, rows: DataFrame) -> None:
         alerts.append(batch, beyond_baseline(rows, baseline, RATE, [PORT]))
 
-    return update_table(_with_port_and_rate(flows).select("flow_id", PORT, RATE), output, ALERT_SCHEMA, update, interval)
+    rates = _with_port_and_rate(flows).select("flow_id", PORT, RATE)
+    return update_table(rates, output, ALERT_SCHEMA, update, interval)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowglass.operators.joins import join_null_safe
 from flowglass.sources.stored_table import Batch, StoredTable
+from flowglass.workspace import is_local
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,7 +74,9 @@ def upsert_rows(
     return update_table(aggregates, output, aggregates.schema.toDDL(), update, interval)
 
 
-def append_rows(stream: DataFrame, output: str, interval: str | None = None, large_state: bool = False) -> RunningStream:
+def append_rows(
+    stream: DataFrame, output: str, interval: str | None = None, large_state: bool = False
+) -> RunningStream:
     """Store every row exactly once through Spark's Parquet sink."""
     spark, path = stream.sparkSession, f"{output}/table"
     query = _start(spark, stream.writeStream.format("parquet").option("path", path), output, interval, large_state)
@@ -83,8 +86,10 @@ def append_rows(stream: DataFrame, output: str, interval: str | None = None, lar
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None, large_state: bool
 ) -> StreamingQuery:
-    # The number of state partitions is fixed at the first start and cannot adapt later.
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {}
+    if is_local(spark):
+        # Spark never merges state partitions, and its default of 200 only slows one machine down.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if large_state:
         defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
         defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"

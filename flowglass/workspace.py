@@ -29,6 +29,11 @@ ROWS_PER_PACKED_TASK = 200_000
 _folder_lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -40,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         if current and (not configured or urlparse(configured).path in current):
             return current
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flowglass-"))
         return context.getCheckpointDir()

@@ -24,8 +24,8 @@ _ARROW_TYPES = {
 _LABELS = [
     *["BENIGN"] * 12,
     *["Flood"] * 5,
-    *["Sweep-Comb", "Relay, Stage 38", 'Beacon "Moth"', "Load Test", "conTESTed", "Marée 3", "\U0001f600", "￮"],
-    *[None, "", " ", "benign", "BENIGN ", "BENIGN ", "two  spaces", '"quoted"', "back\\slash", "#hash", "-7"],
+    *["Sweep-Comb", "Relay, Stage 38", 'Beacon "Moth"', "Load Test", "conTESTed", "Marée 3", "\U0001f600", "\uffee"],
+    *[None, "", " ", "benign", "BENIGN ", "BENIGN\u00a0", "two  spaces", '"quoted"', "back\\slash", "#hash", "-7"],
 ]
 _ODD_TEXT = [
     *["", " ", " 80", "80 ", "007", "+9", "-0", "12.5", "1e3", ".5", "5.", "1,204", "n/a", "40ms", "1d", "0x10"],
@@ -56,7 +56,7 @@ def write_data_dir(data_dir: Path, tables: dict[str, Sequence[dict]], files: int
 
 def flows(*overrides: dict) -> list[dict]:
     """Unremarkable benign flows, numbered from 1, each changed by its overrides."""
-    plain = {**dict.fromkeys(MEASURES, 1), "file_id": 1, "captured_at": START, "destination_port": 80, "label": "BENIGN"}
+    plain = dict.fromkeys(MEASURES, 1) | {"file_id": 1, "captured_at": START, "destination_port": 80, "label": "BENIGN"}
     return [{**plain, "flow_id": number, **changes} for number, changes in enumerate(overrides, start=1)]
 
 
@@ -106,7 +106,7 @@ def awkward_flows(count: int = 400) -> list[dict]:
             **{name: rng.randrange(5) for name in MEASURES[6:40]},
             **{name: rng.choice([0] * 20 + [1] * 8 + [2, -1, None]) for name in TCP_FLAGS},
             "file_id": rng.choice([1, 1, 1, 2, 3, 4, 5, 6, 99]),
-            "captured_at": rng.choice([None, *(START + timedelta(days=day, minutes=rng.randrange(40)) for day in (0, 0, 3))]),
+            "captured_at": rng.choice([None, *(START + timedelta(day, 60 * rng.randrange(40)) for day in (0, 0, 3))]),
             "destination_port": rng.choice([80] * 9 + [0, -1, 65535, 65536, 10**6, 10**6 + 1, None, *range(1, 60, 2)]),
             "flow_duration": rng.choice([3] * 6 + [0, -7, 38, 10, 1000, None, rng.randrange(99), rng.randrange(10**8)]),
             "total_fwd_packets": rng.choice([1, 1, 1, 2, 10, 0, None]),
@@ -118,7 +118,8 @@ def awkward_flows(count: int = 400) -> list[dict]:
         }
 
     originals = [changes() for _ in range(count)]
-    copies = [{**row, "file_id": rng.randrange(1, 4), "label": rng.choice(_LABELS)} for row in rng.choices(originals, k=60)]
+    repeated = rng.choices(originals, k=60)
+    copies = [{**row, "file_id": rng.randrange(1, 4), "label": rng.choice(_LABELS)} for row in repeated]
     return flows(*originals, *copies)
 
 
@@ -130,7 +131,8 @@ def _awkward_files(delimiter: str, first_id: int) -> dict[int, list[str | None]]
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
     def line() -> str:
-        values = [str(rng.randrange(9)) if kind == "bigint" else f"{rng.random():.3f}" for kind in MEASURE_TYPES.values()]
+        kinds = MEASURE_TYPES.values()
+        values = [str(rng.randrange(9)) if kind == "bigint" else f"{rng.random():.3f}" for kind in kinds]
         values.append(rng.choice(_LABELS) or "")
         if rng.random() < 0.6:
             values[rng.choice([0, 0, 1, 2, 3, 4, 5, 14, 77])] = rng.choice(_ODD_TEXT)
@@ -139,10 +141,11 @@ def _awkward_files(delimiter: str, first_id: int) -> dict[int, list[str | None]]
         return delimiter.join(map(spell, values))
 
     header = delimiter.join(HEADER_NAMES)
-    oddities = ["", "  ", "\t", " \r", delimiter * 78, header, f" 0{delimiter}1", f"00{delimiter}1", "  \x0b a \x0c b\r c "]
+    blanks = ["", "  ", "\t", " \r", delimiter * 78]
+    oddities = [*blanks, header, f" 0{delimiter}1", f"00{delimiter}1", "  \x0b a \x0c b\r c "]
     return {
         first_id: [header, *(line() for _ in range(150)), *oddities, flow_line(delimiter, label="in\rner\r\r")],
-        first_id + 1: [text + "\r" for text in ["﻿" + header.upper(), *(line() for _ in range(40)), header]],
+        first_id + 1: [text + "\r" for text in ["\ufeff" + header.upper(), *(line() for _ in range(40)), header]],
         first_id + 2: [None, *(line() for _ in range(10))],
         first_id + 3: [delimiter.join(["", "a", " A ", "/", "é", "a_2"]), line()],
         first_id + 4: [header],
@@ -183,7 +186,7 @@ def awkward_cards() -> list[dict]:
 def awkward_records(count: int = 300) -> list[dict]:
     """Connection records with odd service codes, some of them delivered again."""
     rng = random.Random(11)
-    services = [None, "", " ", "-", "-a", "a-", "Ab-1-X", "aB-1-x", "abcd", "abcde", "a" * 10, "a" * 11, "É–1", "İ-ΟΔΟΣ"]
+    services = [None, "", " ", "-", "-a", "a-", "Ab-1-X", "aB-1-x", *("a" * n for n in (4, 5, 10, 11)), "É–1", "İ-ΟΔΟΣ"]
     records = [
         {
             "record_id": number,

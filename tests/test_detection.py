@@ -54,7 +54,8 @@ def test_detector_separates_held_out_flows_and_says_so(spark, data_dir, flows, t
 def test_held_out_labels_and_row_order_never_affect_a_score(spark, tmp_path):
     def scores(test_label, layout):
         rows = (
-            {**dict.fromkeys(MEASURES[:30], n * 7 % 31), "label": test_label if n % 5 == 0 else ["BENIGN", "Flood"][n % 31 > 9]}
+            dict.fromkeys(MEASURES[:30], n * 7 % 31)
+            | {"label": test_label if n % 5 == 0 else ["BENIGN", "Flood"][n % 31 > 9]}
             for n in range(1, 200)
         )
         return by_flow(models.detect_malicious(layout(flow_frame(spark, *rows)), str(tmp_path))).score
@@ -88,7 +89,8 @@ def test_a_day_is_unscored_if_the_other_days_hold_one_class(spark):
 
 def test_first_day_detector_carries_over(spark, data_dir, flows):
     scored = by_flow(streams.stream_flow_scoring(spark, data_dir))
-    assert scored.in_training.equals(flows.label.notna() & (flows.captured_at.dt.date == flows.captured_at.min().date()))
+    on_first_day = flows.captured_at.dt.date == flows.captured_at.min().date()
+    assert scored.in_training.equals(flows.label.notna() & on_first_day)
     later = flows.label.notna() & ~scored.in_training
     assert auc(flows.label[later] != "BENIGN", scored.score[later]) > 0.9
 
@@ -131,7 +133,8 @@ def test_rules_partition_the_flows_as_written(spark, data_dir, flows):
     met, right = [], 0
     for rule in rules:
         malicious = usable.query(rule.rule_text.replace(" AND ", " and ")).label != "BENIGN"
-        assert rule[1:] == (len(malicious), malicious.sum(), malicious.mean() > 0.5) and rule.rule_text.count(" AND ") < 4
+        assert rule[1:] == (len(malicious), malicious.sum(), malicious.mean() > 0.5)
+        assert rule.rule_text.count(" AND ") < 4
         met += list(malicious.index)
         right += (malicious == rule.predicted).sum()
     assert len(rules) <= 16 and sorted(met) == list(usable.index) and right / len(usable) > 0.85

@@ -43,7 +43,8 @@ def test_sample_is_exact_uniform_and_written_whole(spark, folder, flows, tmp_pat
 
 def test_line_sample_holds_only_data_lines(spark, data_dir):
     drawn = frequencies.sample_exact(spark, data_dir).collect()
-    assert len(set(drawn) & set(rows_of(run_sql("FROM flow_csv_lines WHERE line_no > 1", data_dir)))) == len(drawn) == 1000
+    data_lines = rows_of(run_sql("FROM flow_csv_lines WHERE line_no > 1", data_dir))
+    assert len(set(drawn) & set(data_lines)) == len(drawn) == 1000
 
 
 def test_sample_depends_on_the_seed_and_not_on_the_layout(spark):
@@ -64,15 +65,18 @@ def test_every_label_is_sampled(spark, folder, flows):
 
 
 def test_distinct_estimates(spark, folder):
-    [counts] = rows_of(run_sql(f"SELECT {', '.join(f'[count({c}), count(DISTINCT {c})]' for c in DATA_COLUMNS)} FROM flows", folder))
+    exact = ", ".join(f"[count({name}), count(DISTINCT {name})]" for name in DATA_COLUMNS)
+    [counts] = rows_of(run_sql(f"SELECT {exact} FROM flows", folder))
     profile = {row.column_name: row[1:] for row in estimates.approx_distinct_profile(spark, folder).collect()}
-    assert profile == {name: (n, pytest.approx(distinct, rel=0.05)) for name, (n, distinct) in zip(DATA_COLUMNS, counts)}
+    expected = [(values, pytest.approx(distinct, rel=0.05)) for values, distinct in counts]
+    assert profile == dict(zip(DATA_COLUMNS, expected))
 
 
 def test_distinct_estimates_of_special_values(spark):
     rows = [(value, None, 7) for value in (0.0, -0.0, math.nan, -math.nan, math.inf, -math.inf, None)]
     table = spark.createDataFrame(rows, "rate double, unused string, constant int")
-    assert sorted(sketches.distinct_profile(table, table.columns).collect()) == [("constant", 7, 1), ("rate", 6, 4), ("unused", 0, 0)]
+    profile = sketches.distinct_profile(table, table.columns)
+    assert sorted(profile.collect()) == [("constant", 7, 1), ("rate", 6, 4), ("unused", 0, 0)]
 
 
 def test_quantile_estimates(spark, folder, flows):
@@ -89,13 +93,15 @@ def test_quantile_estimates(spark, folder, flows):
 
 
 def test_median_estimates(spark, folder):
-    statement = """SELECT flow_duration, list(total_length_of_fwd_packets) FILTER (total_length_of_fwd_packets IS NOT NULL)
+    statement = """
+        SELECT flow_duration, list(total_length_of_fwd_packets) FILTER (total_length_of_fwd_packets IS NOT NULL)
         FROM flows GROUP BY flow_duration HAVING count(*) >= 3"""
     payloads = dict(rows_of(run_sql(statement, folder)))
     rows = estimates.approx_cluster_medians(spark, folder).collect()
-    assert {row.entity: row.outcome_count for row in rows} == {entity: len(known or []) for entity, known in payloads.items()}
+    assert dict(row[:2] for row in rows) == {entity: len(known or []) for entity, known in payloads.items()}
     for entity, count, estimate in rows:
-        assert place_error(payloads[entity], estimate, (count + 1) / 2) <= 0.01 * count + 0.5 if count else estimate is None
+        assert (estimate is None) == (count == 0)
+        assert count == 0 or place_error(payloads[entity], estimate, (count + 1) / 2) <= 0.01 * count + 0.5
 
 
 def test_daily_pair_estimates(spark, folder, flows):
@@ -105,7 +111,9 @@ def test_daily_pair_estimates(spark, folder, flows):
     def about_distinct(chosen):
         return pytest.approx(len(pairs[chosen].drop_duplicates()), rel=0.05)
 
-    expected = [(day, sum(days == day), about_distinct(days == day), about_distinct(days <= day)) for day in sorted(set(days))]
+    expected = [
+        (day, sum(days == day), about_distinct(days == day), about_distinct(days <= day)) for day in sorted(set(days))
+    ]
     assert sorted(estimates.approx_daily_distinct_pairs(spark, folder).collect()) == expected
 
 
@@ -116,11 +124,13 @@ def test_correlation_matrix(spark, folder, flows):
     assert len({row[:2] for row in rows}) == len(rows) == 3003
     for first, second, count, correlation in rows:
         assert MEASURES.index(first) < MEASURES.index(second) and count == len(complete)
-        assert correlation == (None if np.isnan(exact[first][second]) else pytest.approx(exact[first][second], abs=1e-9))
+        expected = exact[first][second]
+        assert correlation == (None if np.isnan(expected) else pytest.approx(expected, abs=1e-9))
 
 
 def test_correlation_of_constant_tiny_and_offset_measures(spark):
-    table = spark.range(30_000, numPartitions=5).selectExpr("id", "0.1D AS constant", "id * 1e-20D AS tiny", "1e12D - id AS offset")
+    columns = ("id", "0.1D AS constant", "id * 1e-20D AS tiny", "1e12D - id AS offset")
+    table = spark.range(30_000, numPartitions=5).selectExpr(*columns)
     rows, matrix = correlations.correlate(table, table.columns)
     assert rows == 30_000 and list(matrix[0]) == pytest.approx([1, math.nan, 1, -1], nan_ok=True)
 

@@ -4,7 +4,7 @@ import gzip
 import math
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from flowglass.sources import delimited, lines
 from tests.builders import line_frame, written_lines, written_parts
@@ -20,7 +20,7 @@ def tiny_splits(spark):
 
 def test_lines_are_numbered_across_splits_files_and_compression(spark, tmp_path, tiny_splits, as_if_large):
     long_file = ["head", *(f"line {number}\r" for number in range(200)), "", "x" * 1000, "in\rner", "\x00\x01"]
-    (tmp_path / "a b%20.csv").write_bytes("\n".join(long_file).encode())
+    (tmp_path / "a [b]%20.csv").write_bytes("\n".join(long_file).encode())
     (tmp_path / "b.csv").write_bytes(b"")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"other\nlast\n"))
     table = lines.read_line_table(spark, str(tmp_path)).orderBy("line_id").collect()
@@ -30,6 +30,14 @@ def test_lines_are_numbered_across_splits_files_and_compression(spark, tmp_path,
     assert lines.read_header(spark, str(tmp_path)) == "head"
 
 
+def test_a_change_in_how_files_are_split_raises_instead_of_misnumbering(spark, tmp_path, tiny_splits):
+    (tmp_path / "a.csv").write_text("line\n" * 200)
+    table = lines.read_line_table(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    with pytest.raises(SparkRuntimeException, match="no longer split"):
+        table.where("line_no > 1").collect()
+
+
 def test_data_lines_come_unchanged(spark, tmp_path, tiny_splits):
     body = [' a\rb ,"x,y"\r', '"unclosed', "#hash", '\\"', "\x00nul\x00", "," * 30_000, "head"]
     (tmp_path / "a.csv").write_bytes("\n".join(["head", *body, " \t", ""]).encode())
@@ -70,7 +78,7 @@ def test_tables_survive_writing_and_reading(spark, tmp_path, delimiter, compress
 
 
 def test_raw_tables_keep_repeated_names_and_ragged_lines(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('﻿ A, A,"B"\r\n1\r\n1,,"x,y",surplus\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes('\ufeff A, A,"B"\r\n1\r\n1,,"x,y",surplus\r\n'.encode())
     table = delimited.read_raw_table(spark, str(tmp_path))
     assert table.columns == [" A", " A", "B"]
     assert table.collect() == [("1", None, None), ("1", None, "x,y")]

@@ -26,7 +26,8 @@ def check(spark, function, cases, kind="string"):
 @pytest.mark.parametrize("delimiter", [",", "|", ";"])
 def test_split_fields_undoes_csv_writing(spark, delimiter):
     rng = random.Random(3)
-    rows = [["".join(rng.choices('a ",|;\\$é', k=rng.randrange(5))) for _ in range(rng.randrange(1, 6))] for _ in range(500)]
+    fields = ["".join(rng.choices('a ",|;\\$é', k=rng.randrange(5))) for _ in range(1500)]
+    rows = [rng.choices(fields, k=rng.randrange(1, 6)) for _ in range(500)]
     written = io.StringIO()
     csv.writer(written, delimiter=delimiter).writerows(rows)
     lines = written.getvalue().split("\n")[:-1]
@@ -43,16 +44,18 @@ def test_tabs_have_no_quoting_and_only_one_final_carriage_return_goes(spark):
 
 
 def test_collapsing_white_space_realigns_but_loses_empty_fields(spark):
-    cases = {" a\t b \r": "a\tb", "a\t\tb": "a\tb", "a  b": "a\tb", "a b": "a b", " \t": "", " a \r b": " a\tb"}
+    cases = {" a\t b \r": "a\tb", "a\t\tb": "a\tb", "a  b": "a\tb", "a b": "a b", " \t": ""}
+    cases["\u00a0a \r b"] = "\u00a0a\tb"
     check(spark, text.collapse_white_space, cases)
 
 
 def test_tidying_keeps_every_tab(spark):
-    check(spark, text.tidy_tab_fields, {" a  b \t\t \x0b\tc\r": "a b\t\t\tc", "\t \t": "\t\t", "a ": "a "})
+    check(spark, text.tidy_tab_fields, {" a  b \t\t \x0b\tc\r": "a b\t\t\tc", "\t \t": "\t\t", "a\u00a0": "a\u00a0"})
 
 
 def test_length_classes_count_code_points(spark):
-    cases = {None: "EMPTY", "": "EMPTY", "\U0001f600" * 4: "SHORT", "a" * 5: "MEDIUM", "a" * 10: "MEDIUM", "a" * 11: "LONG"}
+    classes = {0: "EMPTY", 4: "SHORT", 5: "MEDIUM", 10: "MEDIUM", 11: "LONG"}
+    cases = {None: "EMPTY"} | {"\U0001f600" * length: name for length, name in classes.items()}
     check(spark, text.length_bucket, cases)
 
 
@@ -76,7 +79,8 @@ def test_leading_number_falls_back_to_zero(spark):
 
 
 def test_ratio_buckets(spark):
-    cases = {(0, 0): "ZERO", (None, 3): "ZERO", (-1, 4): "LO", (1, 2): "MID", (1, None): "MID", (2, 1): "HI", (12, 0): "HI"}
+    cases = {(0, 0): "ZERO", (-1, 4): "LO", (1, 2): "MID", (2, 1): "HI", (12, 0): "HI"}
+    cases |= {(None, 3): "ZERO", (1, None): "MID"}
     check(spark, lambda pair: numbers.ratio_bucket(numbers.safe_ratio(pair[0], pair[1])), cases, "array<bigint>")
 
 

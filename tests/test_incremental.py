@@ -35,7 +35,7 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
 @pytest.fixture
 def delivery_batches(spark):
     def batch(day, *rows):
-        flows = flow_frame(spark, *({"flow_id": flow_id, "file_id": file_id, "label": name} for flow_id, file_id, name in rows))
+        flows = flow_frame(spark, *(dict(zip(("flow_id", "file_id", "label"), row)) for row in rows))
         return flows.withColumns({"file_name": F.col("label"), "delivered_at": F.lit(START + timedelta(days=day))})
 
     return {"early": batch(0, (1, 9, "resent"), (2, 9, "resent"), (3, 2, "kept")), "late": batch(1, (4, 3, "resent"))}

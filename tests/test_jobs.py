@@ -35,9 +35,12 @@ def test_summary_reports_the_load_and_a_rerun_replaces_it(tmp_path, caplog):
 
 def test_exploration_of_a_gzipped_file_with_another_delimiter(tmp_path):
     header = ";".join(HEADER_NAMES)
-    data = [flow_line(";", destination_port=port, flow_duration=n) for n, port in enumerate([0, 9, 53, 53, 10, 80, 7, 0])]
-    out = run_job("explore", tmp_path, "a.csv.gz", [header, *data], "--delimiter", ";", "--sample-size", "3", "--top-ports", "3")
-    assert written_lines(out / "freq_dst_port") == [f"      {line}" for line in ("2 53", "2 0", "1 9", "1 80", "1 7", "1 10")]
+    ports = [0, 9, 53, 53, 10, 80, 7, 0]
+    data = [flow_line(";", destination_port=port, flow_duration=n) for n, port in enumerate(ports)]
+    options = ["--delimiter", ";", "--sample-size", "3", "--top-ports", "3"]
+    out = run_job("explore", tmp_path, "a.csv.gz", [header, *data], *options)
+    counts = ("2 53", "2 0", "1 9", "1 80", "1 7", "1 10")
+    assert written_lines(out / "freq_dst_port") == [f"      {line}" for line in counts]
     assert written_lines(out / "top_dst_port") == ["      2 53", "      2 0", "      1 9"]
     assert written_lines(out / "freq_total_bwd_pkts") == ["      8 1"]
     assert written_lines(out / "port_packet_pairs") == ["0;1", "10;1", "53;1", "7;1", "80;1", "9;1"]
@@ -89,7 +92,8 @@ def test_loading_twice_leaves_each_line_once(spark, tmp_path):
     for _ in range(2):
         out = run_job("load", tmp_path, "a.csv", [CSV_HEADER, *data, " "])
     [flow] = spark.read.parquet(str(out / "flows")).drop("line_id", "file_id", "line_no").collect()
-    assert (len(flow), flow.flow_bytes_s, flow.idle_max, flow.idle_min, flow.label) == (79, float("-inf"), 1, None, None)
+    assert len(flow) == 79
+    assert (flow.flow_bytes_s, flow.idle_max, flow.idle_min, flow.label) == (float("-inf"), 1, None, None)
     quarantine = spark.read.parquet(str(out / "quarantine")).select("status", "bad_field", "line_text")
     assert sorted(quarantine.collect()) == [("bad_number", 78, data[1]), ("field_count", None, data[2])]
 
@@ -115,12 +119,14 @@ def test_named_queries_can_be_listed_and_stored(spark, data_dir, tmp_path, capsy
     main(["list"])
     assert "class_summary" in capsys.readouterr().out
     main(["query", "ratio_summary", data_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == len(written_lines(tmp_path / "ratio_summary", headed=True))
+    report = written_lines(tmp_path / "ratio_summary", headed=True)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(report)
 
 
 def test_sorted_outputs_follow_their_order_across_files(spark, data_dir, tmp_path, as_if_large):
     extract = frequencies.sorted_port_label_extract(spark, data_dir, str(tmp_path)).orderBy("place").collect()
-    assert written_lines(tmp_path / "port_label_pairs", headed=True) == [f"{row.port_text}\t{row.label}" for row in extract]
+    pairs = [f"{row.port_text}\t{row.label}" for row in extract]
+    assert written_lines(tmp_path / "port_label_pairs", headed=True) == pairs
 
     clusters.thresholded_edges(spark, data_dir, str(tmp_path))
     entities = [line.split("\t")[1] for line in written_lines(tmp_path / "edges_thresholded", headed=True)]
@@ -128,5 +134,6 @@ def test_sorted_outputs_follow_their_order_across_files(spark, data_dir, tmp_pat
     assert entities == sorted(entities, key=lambda entity: float(entity or "-inf"))
 
     cleaned = cleaning.clean_lines(spark, data_dir, str(tmp_path))
-    in_order = spark.read.parquet(f"{data_dir}/flow_tsv_lines.parquet").join(cleaned, "line_id").orderBy("file_id", "line_no")
+    raw = spark.read.parquet(f"{data_dir}/flow_tsv_lines.parquet")
+    in_order = raw.join(cleaned, "line_id").orderBy("file_id", "line_no")
     assert written_lines(tmp_path / "cleaned") == [row.cleaned_text for row in in_order.collect()]

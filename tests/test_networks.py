@@ -78,7 +78,7 @@ def chain_and_star():
     """A shuffled chain of 120 nodes with uneven weights, a star and a lone link."""
     rng = random.Random(2)
     entities = rng.sample(range(-30, 30), 60)
-    chain = [(entity, place + step, rng.choice([1, 1, 900])) for place, entity in enumerate(entities) for step in (0, 1)]
+    chain = [(entity, n + step, rng.choice([1, 1, 900])) for n, entity in enumerate(entities) for step in (0, 1)]
     return chain + [(entity, 500, 3) for entity in range(100, 130)] + [(200, 200, 1)]
 
 
@@ -97,18 +97,27 @@ def test_hub_scores_of_the_sample_network(spark, data_dir, label_links):
 
 
 def test_hub_scores_of_a_slowly_mixing_network(spark, chain_and_star):
-    scores = {(side, node): score for side, node, score in graph.hub_scores(link_frame(spark, chain_and_star)).collect()}
+    result = graph.hub_scores(link_frame(spark, chain_and_star)).collect()
+    scores = {(side, node): score for side, node, score in result}
     assert scores == pytest.approx(expected_hub_scores(chain_and_star), rel=0.001)
 
 
+def test_hub_scores_with_too_many_tokens_to_broadcast(spark, as_if_large):
+    links = [(1, 1, 3), (1, 2, 1), (2, 2, 2), (3, 3, 1)]
+    result = graph.hub_scores(link_frame(spark, links), tolerance=0.02).collect()
+    assert {(side, node): score for side, node, score in result} == pytest.approx(expected_hub_scores(links), rel=0.02)
+
+
 def test_core_of_the_sample_network(spark, data_dir, port_links):
-    assert sorted(networks.duration_port_core(spark, data_dir).collect()) == expected_core(port_links, ("duration", "port"))
+    result = networks.duration_port_core(spark, data_dir)
+    assert sorted(result.collect()) == expected_core(port_links, ("duration", "port"))
 
 
 def test_removals_cascade_until_only_the_core_is_left(spark, as_if_large):
     solid = [(entity, token, 1) for entity in range(3) for token in range(3)]
     unravelling = [(entity, entity - step, 1) for entity in range(3, 9) for step in range(3)]
-    assert sorted(graph.dense_core(link_frame(spark, solid + unravelling)).collect()) == expected_core(solid + unravelling)
+    result = graph.dense_core(link_frame(spark, solid + unravelling))
+    assert sorted(result.collect()) == expected_core(solid + unravelling)
 
 
 def test_communities_of_the_sample_network_are_modular(spark, data_dir, port_links):
@@ -122,7 +131,7 @@ def test_communities_of_the_sample_network_are_modular(spark, data_dir, port_lin
 
 def test_communities_recover_planted_blocks(spark):
     rng = random.Random(4)
-    blocks = [(100 * block + entity, 100 * block + token, 1) for block in range(4) for entity in range(20) for token in range(6)]
+    blocks = [(at + entity, at + token, 1) for at in range(0, 400, 100) for entity in range(20) for token in range(6)]
     bridges = [(100 * block, 100 * block + 100, 1) for block in range(3)]
     rows = communities(link_frame(spark, [link for link in blocks if rng.random() < 0.7] + bridges)).collect()
     assert len({row.community for row in rows}) == len({(row.node // 100, row.community) for row in rows}) == 4

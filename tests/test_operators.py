@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowglass.operators import clusters, codes, columns, outcomes, quality, signals, traffic
 from flowglass.operators.frequency import Ties, frequency, top_values
+from flowglass.schema import FORWARD_BYTES
 from tests.builders import flow_frame
 from tests.comparison import assert_same_rows
 
@@ -19,7 +20,8 @@ def values(df, column):
 
 def test_header_names_become_unique_snake_case():
     raw = [" Flow Bytes/s", " Fwd Header Length", "FWD  header length ", "?", ""]
-    assert columns.clean_names(raw) == ["flow_bytes_s", "fwd_header_length", "fwd_header_length_2", "column", "column_2"]
+    cleaned = ["flow_bytes_s", "fwd_header_length", "fwd_header_length_2", "column", "column_2"]
+    assert columns.clean_names(raw) == cleaned
     assert columns.clean_names([" Label ", "Label"], snake_case=False) == ["Label", "Label_2"]
 
 
@@ -43,13 +45,14 @@ def test_ties_decide_the_order_and_the_top_list(spark, ties, order):
 
 
 def test_valid_ports_include_both_ends_and_negative_durations_pass(spark):
-    flows = flow_frame(spark, *({"destination_port": port, "flow_duration": -1} for port in (-1, 0, 65535, 65536, None)))
+    ports = (-1, 0, 65535, 65536, None)
+    flows = flow_frame(spark, *({"destination_port": port, "flow_duration": -1} for port in ports))
     assert values(quality.valid_flows(flows), "destination_port") == [0, 65535]
 
 
 def test_each_quality_rule_rejects_on_its_own(spark):
-    passing = [{"flow_duration": 10**9}, {"destination_port": 10**6}, {"total_length_of_fwd_packets": 10**8}, {"label": None}]
-    failing = [{"total_fwd_packets": None}, {"destination_port": -1}, {"destination_port": 10**6 + 1}, {"label": "laTESt"}]
+    passing = [{"flow_duration": 10**9}, {"destination_port": 10**6}, {FORWARD_BYTES: 10**8}, {"label": None}]
+    failing = [{"total_fwd_packets": None}, {FORWARD_BYTES: -1}, {"destination_port": 10**6 + 1}, {"label": "laTESt"}]
     assert values(quality.quality_filter(flow_frame(spark, *passing, *failing)), "flow_id") == [1, 2, 3, 4]
 
 
@@ -87,8 +90,9 @@ def test_outlier_flag_is_strict_and_one_sided(spark):
 
 
 def test_clipping_stops_at_its_limit(spark):
-    table = spark.createDataFrame([("a", x) for x in [0.0] * 50 + [10.0**power for power in (3, 6, 9)]], "label string, x double")
-    assert signals.clipped_signals(table, "x", max_clips=2).select("clips", "kept_count", "x_max").collect() == [(2, 51, 1e3)]
+    table = spark.createDataFrame([("a", x) for x in [0.0] * 50 + [1e3, 1e6, 1e9]], "label string, x double")
+    limited = signals.clipped_signals(table, "x", max_clips=2)
+    assert limited.select("clips", "kept_count", "x_max").collect() == [(2, 51, 1e3)]
     assert signals.clipped_signals(table, "x").select("clips", "kept_count", "x_max").collect() == [(3, 50, 0.0)]
 
 
@@ -123,5 +127,5 @@ def test_median_search_equals_the_full_join(spark):
     joined = {}
     for entity, token, _ in rows:
         joined.setdefault(entity, []).extend(payload for _, other, payload in rows if other == token)
-    expected = [(entity, len(pairs), statistics.mean(pairs), statistics.median(pairs)) for entity, pairs in joined.items()]
+    expected = [(entity, len(xs), statistics.mean(xs), statistics.median(xs)) for entity, xs in joined.items()]
     assert_same_rows(result.drop("cluster_size").collect(), [*expected, (99, 0, None, None)])

@@ -1,5 +1,7 @@
 """Streams fed in several batches, stopped and restarted, against the SQL for all their input at once."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -62,7 +64,8 @@ def test_redeliveries_are_recognized_after_a_restart(spark, tmp_path):
     rows = awkward_records()
     for part in (rows[:200], rows[150:]):
         add_file(tmp_path, "service_records", part)
-        stored = records.passing_records(stream_table(spark, str(tmp_path), "service_records"), str(tmp_path / "out")).result()
+        arriving = stream_table(spark, str(tmp_path), "service_records")
+        stored = records.passing_records(arriving, str(tmp_path / "out")).result()
     assert "urgent" in stored.columns
     stored = stored.select("record_id", "logged_at", "service", "src_bytes", "dst_bytes", "label")
     assert_matches_sql(stored, streams.STREAM_QUALITY_FILTER_SQL, str(tmp_path))
@@ -82,12 +85,13 @@ def test_each_alert_is_raised_once(spark, tmp_path):
     assert run().collect() == [(2, 80, 6.0, 4.0)]
 
 
-def test_a_running_stream_picks_up_new_files_and_outlives_broken_lines(spark, tmp_path):
+def test_a_running_stream_picks_up_files_of_any_age_and_outlives_broken_lines(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def land(name, *lines):
+    def land(name, modified, *lines):
         (tmp_path / name).write_text("\n".join([",".join(HEADER_NAMES), *lines]))
+        os.utime(tmp_path / name, (modified, modified))
         (tmp_path / name).rename(landing / name)
         running.query.processAllAvailable()
         return sorted(running.read().collect())
@@ -95,8 +99,9 @@ def test_a_running_stream_picks_up_new_files_and_outlives_broken_lines(spark, tm
     running = summaries.label_counts(stream_data_lines(spark, str(landing)), str(tmp_path / "out"), "100 milliseconds")
     try:
         # The overlong and the unclosed line are made up.
-        assert land("a.csv", flow_line(), "," * 30_000, '"unclosed') == [("BENIGN", 1, 0)]
-        assert land("b.csv", flow_line(), flow_line(label="Flood")) == [("BENIGN", 2, 0), ("Flood", 1, 1)]
+        assert land("a.csv", time.time(), flow_line(), "," * 30_000, '"unclosed') == [("BENIGN", 1, 0)]
+        long_ago = START.timestamp()
+        assert land("b.csv", long_ago, flow_line(), flow_line(label="Flood")) == [("BENIGN", 2, 0), ("Flood", 1, 1)]
     finally:
         running.query.stop()
 
@@ -109,6 +114,7 @@ def test_scoring_goes_on_with_the_saved_model(spark, tmp_path):
     first_day = flows(*({"label": "Flood" if n > 20 else "BENIGN", "flow_duration": n} for n in range(40)))
     earlier_day = START - timedelta(days=2)
     before = score(first_day)
-    after = score([{**row, "flow_id": row["flow_id"] + 100, "captured_at": earlier_day, "label": "X"} for row in first_day])
+    changes = {"captured_at": earlier_day, "label": "X"}
+    after = score([{**row, **changes, "flow_id": row["flow_id"] + 100} for row in first_day])
     assert after[:40] == before and all(row.in_training for row in before)
     assert [(row.in_training, row.score) for row in after[40:]] == [(False, row.score) for row in before]
