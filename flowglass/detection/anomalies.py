@@ -1,6 +1,7 @@
 """A picture of benign traffic, for catching attacks of which there are no examples.
 
-Measures span many orders of magnitude and can be negative, so they are compared as sign(x) * ln(1 + |x|).
+Measures span many orders of magnitude and can be negative, so their signed eighth roots are compared.
+That serves as well as a logarithm, at a fraction of the cost.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowglass.functions.numbers import signed_log
 from flowglass.functions.wide import array_of
 from flowglass.operators.columns import melt_measures
 from flowglass.schema import BENIGN, MEASURES
@@ -34,7 +34,8 @@ class BenignBaseline:
     def learn(cls, flows: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> "BenignBaseline":
         """Learn from the benign flows among those given, so that ``false_alarm_rate`` of them are anomalies."""
         benign = flows.where(F.col("label") == BENIGN)
-        values = melt_measures(benign, MEASURES).withColumn("value", signed_log(F.col("value")))
+        root = F.expr("signum(value) * sqrt(sqrt(sqrt(abs(value))))")
+        values = melt_measures(benign, MEASURES).withColumn("value", root)
         scales = values.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
         means, deviations = np.full((2, len(MEASURES)), np.nan)
         for measure, mean, deviation in scales.dropna().collect():
@@ -58,7 +59,7 @@ def _strangeness(means: np.ndarray, deviations: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def root_mean_square(rows: pa.Array) -> pa.Array:
         values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means))
-        z_scores = (np.sign(values) * np.log1p(np.abs(values)) - means) / deviations
+        z_scores = (np.sign(values) * np.sqrt(np.sqrt(np.sqrt(np.abs(values)))) - means) / deviations
         bounded = np.clip(np.nan_to_num(z_scores), -_MAX_Z, _MAX_Z)
         return pa.array(np.sqrt(np.square(bounded).mean(axis=1)))
 

@@ -63,7 +63,8 @@ class DeliveredFlows:
         spark = flows.sparkSession
         delivered = join_lookup(flows, cards.select(*DELIVERY), ["file_id"])
         backlog = new_folder(spark, "backlog")
-        delivered.withColumn("day", utc_day(F.col("delivered_at"))).write.partitionBy("day").parquet(backlog)
+        by_day = delivered.withColumn("day", utc_day(F.col("delivered_at"))).write.partitionBy("day")
+        by_day.option("parquet.enable.dictionary", False).parquet(backlog)
         for folder in filesystem.list_names(spark, backlog):
             if folder.startswith("day="):
                 batch = spark.read.schema(delivered.schema).parquet(f"{backlog}/{folder}")

@@ -13,12 +13,14 @@ from flowglass.workspace import new_folder
 
 def malicious_flow_detector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A score and a verdict for every flow, from a detector learned on four fifths of the labelled ones."""
-    return models.detect_malicious(load_table(spark, data_dir, "flows"), output or new_folder(spark, "detector"))
+    flows = load_table(spark, data_dir, "flows", spread=True)
+    return models.detect_malicious(flows, output or new_folder(spark, "detector"))
 
 
 def attack_type_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A proposed label for every flow, unlabelled ones too."""
-    return models.name_attacks(load_table(spark, data_dir, "flows"), output or new_folder(spark, "attack-types"))
+    flows = load_table(spark, data_dir, "flows", spread=True)
+    return models.name_attacks(flows, output or new_folder(spark, "attack-types"))
 
 
 def detector_day_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

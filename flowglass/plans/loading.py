@@ -144,7 +144,8 @@ FROM loaded FULL JOIN (FROM capture_files WHERE stored_in = 'flow_csv_lines') US
 def delivery_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored flow table after each day's deliveries were merged in and resent files replaced earlier ones."""
     table = DeliveredFlows(spark, output or new_folder(spark, "delivered-flows"))
-    stored = table.catch_up(load_table(spark, data_dir, "flows"), load_table(spark, data_dir, "capture_files"))
+    flows = load_table(spark, data_dir, "flows", spread=True)
+    stored = table.catch_up(flows, load_table(spark, data_dir, "capture_files"))
     return stored.select("flow_id", "file_id", "file_name", "captured_at", "destination_port", "label")
 
 

@@ -4,13 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM does not compile longer methods, and a stage over 79 columns easily exceeds this. Told so, Spark
+# splits the generated code instead of running it at half the speed.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame reads from it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile longer methods. Spark then splits the code of a stage instead of running it slowly.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("flowglass").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings that the session has no value of its own for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -14,13 +14,13 @@ from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import data_lines, header_lines
 from flowglass.operators.ordering import with_running_totals
 from flowglass.schema import DATA_COLUMNS
+from flowglass.session import fill_in_settings
 from flowglass.sources import filesystem
 from flowglass.sources.tables import landing_options
 from flowglass.workspace import new_folder
 
 LINES_PER_PIECE = 2_000_000
 
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 # Spark numbers the rows of task n from n * 2**33 upwards.
 _IDS_PER_TASK = 2**33
 # A delimiter and a quote that no line can hold make the CSV reader a line reader that skips headers.
@@ -38,8 +38,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     where they are read, so that a large file is never gathered in one task.
     """
     # Both passes must cut the files alike, but by default the cuts follow the number of live executors.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    fill_in_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
     lines = _read_text(spark, path).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS offset",

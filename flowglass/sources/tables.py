@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from flowglass.schema import TABLE_SCHEMAS
+from flowglass.session import WIDE_TABLE_SETTINGS, fill_in_settings
 from flowglass.sources import filesystem
 
 ROW_GROUP_BYTES = 128 * 1024**2
@@ -22,6 +23,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Spark cannot split a Parquet row group, so a table of a few small files keeps most cores idle.
     Work that is heavy per row asks to ``spread`` such a table. A large table is never shuffled.
     """
+    fill_in_settings(spark, WIDE_TABLE_SETTINGS)
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism

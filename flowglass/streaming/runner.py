@@ -15,7 +15,13 @@ from flowglass.operators.joins import join_null_safe
 from flowglass.sources.stored_table import Batch, StoredTable
 from flowglass.workspace import is_local
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that could outgrow the executors' memory, unless the session chooses otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class RunningStream(NamedTuple):
@@ -86,26 +92,26 @@ def append_rows(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None, large_state: bool
 ) -> StreamingQuery:
-    defaults = {}
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items() if large_state}
     if is_local(spark):
-        # Spark never merges state partitions, and its default of 200 only slows one machine down.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if large_state:
-        defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
-        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        # Spark never merges state partitions, and more of them than cores only slow one machine down.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _unless_configured(spark, defaults):
+    with _starting_with(spark, settings):
         return writer.option("checkpointLocation", f"{output}/progress").start()
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A starting stream takes its own copy of them."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A starting stream takes its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
