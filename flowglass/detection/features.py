@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowglass.functions.wide import array_of
 from flowglass.schema import MEASURES
-from flowglass.workspace import materialize
+from flowglass.workspace import checkpoint
 
 SEED = 42
 TEST_EVERY = 5
@@ -54,4 +54,4 @@ def training_set(flows: DataFrame, rows: int, *columns: Column) -> DataFrame:
     if rows > cores * MAX_ROWS_PER_TASK:
         return flows.select(*columns)
     tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK))
-    return materialize(flows.repartition(tasks, "flow_id").sortWithinPartitions("flow_id").select(*columns))
+    return checkpoint(flows.repartition(tasks, "flow_id").sortWithinPartitions("flow_id").select(*columns))

@@ -8,7 +8,7 @@ row per node: its ``side`` and the ``node`` itself. Each step aggregates before
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowglass.operators.joins import fits_broadcast, join_lookup
+from flowglass.operators.joins import join_lookup
 from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot, write_out
 
 SIDES = ("entity", "token")
@@ -96,7 +96,7 @@ def _with_entity_scores(links: DataFrame, tokens: Snapshot, damping: float) -> D
     """Each link with the columns of its token, and the degree and score that follow for its entity."""
     scored = join_lookup(links, tokens, ["token"])
     sums = {"entity_degree": F.sum("edge_count"), "inflow": F.sum(F.expr("edge_count * score / degree"))}
-    if fits_broadcast(tokens):
+    if tokens.fits_broadcast:
         # An entity has at most one link per token, so its links fit in a task as well.
         scored = scored.withColumns({name: total.over(Window.partitionBy("entity")) for name, total in sums.items()})
     else:

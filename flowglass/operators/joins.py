@@ -8,19 +8,10 @@ from pyspark.sql import functions as F
 from flowglass.functions.wide import quoted
 from flowglass.workspace import Snapshot, materialize, snapshot
 
-BROADCAST_SETTING = "spark.flowglass.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024**2
-
 MAX_SLICES = 8192
 BUCKETS_PER_SLICE = 16
 
 
-def fits_broadcast(lookup: Snapshot) -> bool:
-    """True if the measured size is within the session's ``spark.flowglass.broadcastBytes``."""
-    limit = lookup.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return lookup.size_bytes <= int(limit)
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame | Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named and typed keys, with null equal to null, however skewed ``rows`` is.
 
@@ -34,7 +25,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Snapshot, on: Sequence[str]
         raise ValueError(f"Unsupported lookup join: {how}")
     if not isinstance(lookup, Snapshot):
         lookup = snapshot(lookup)
-    if fits_broadcast(lookup):
+    if lookup.fits_broadcast:
         return join_null_safe(rows, F.broadcast(lookup.frame), on, how)
     return _join_salted(rows, lookup.frame, on, how)
 

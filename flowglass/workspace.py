@@ -22,9 +22,12 @@ from flowglass.functions.wide import quoted
 from flowglass.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 8
+BROADCAST_SETTING = "spark.flowglass.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+# Below this size, shuffling a result takes longer than working through it.
+ONE_TASK_BYTES = 4 * 1024**2
 WORTH_SPREADING_ROWS = 5_000
-ROWS_PER_PACKED_TASK = 200_000
+CONCURRENT_ACTIONS = 8
 
 _folder_lock = threading.Lock()
 
@@ -56,14 +59,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, now, so that several results can read it."""
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it, partitioned as it is, in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
 def write_out(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops that join a result with itself.
+    """Like :func:`checkpoint`, for loops that join a result with itself.
 
     A checkpoint inherits the size estimate of its plan. Each self-join squares that number, until planning
     stalls on it. A written table starts from its real size.
@@ -80,10 +83,15 @@ class Snapshot:
     size_bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """True if the measured size is within the session's ``spark.flowglass.broadcastBytes``."""
+        return self.size_bytes <= int(self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
     def spread(self, key: str) -> DataFrame:
-        """The rows on all cores, for a step that multiplies them. Spark packs a small result into few tasks."""
+        """The rows on all cores, for a step that multiplies them. A small result lies in few tasks."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        packed = WORTH_SPREADING_ROWS < self.rows < cores * ROWS_PER_PACKED_TASK
+        packed = self.rows > WORTH_SPREADING_ROWS and self.size_bytes < 4 * cores * ONE_TASK_BYTES
         return self.frame.repartition(cores, key) if packed else self.frame
 
     def renamed(self, *columns: str) -> "Snapshot":
@@ -92,7 +100,10 @@ class Snapshot:
 
 
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
-    """Materialize ``df`` and take its size and the given aggregates in the same pass."""
+    """Checkpoint ``df`` and take its size and the given aggregates in the same pass.
+
+    A result that measures only a few megabytes is kept in one partition, so later steps on it need no shuffle.
+    """
     row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
     observed = df.observe(
         "snapshot",
@@ -100,11 +111,18 @@ def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
         F.expr(f"coalesce(sum(16L + {row_bytes}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    frame = materialize(observed)
+    frame = checkpoint(observed)
     # Read from the executed plan. Once an Observation object has been used, Spark 4.1 can no longer
     # serialize the MLlib models of that session.
     measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("snapshot").json())
-    return Snapshot(frame, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    result = Snapshot(frame, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    is_tiny = result.size_bytes <= ONE_TASK_BYTES and result.fits_broadcast
+    return replace(result, frame=frame.coalesce(1)) if is_tiny else result
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, now, so that several results can read it."""
+    return snapshot(df).frame
 
 
 def _value_bytes(column: str, kind: T.DataType) -> str:

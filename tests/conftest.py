@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from flowglass.operators.joins import BROADCAST_SETTING
 from flowglass.session import build_session
+from flowglass.workspace import BROADCAST_SETTING
 from tests.builders import awkward_tables, write_data_dir
 
 
