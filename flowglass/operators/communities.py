@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowglass.operators.graph import SIDES
 from flowglass.operators.joins import join_lookup
-from flowglass.workspace import Snapshot, materialize, snapshot, write_out
+from flowglass.workspace import Snapshot, materialize, snapshot
 
 
 def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
@@ -52,7 +52,7 @@ def _merge_communities(links: Snapshot, entities: Snapshot, tokens: Snapshot, mi
     )
     merged = tokens.frame
     while True:
-        ties = write_out(ties.groupBy("community", "partner").agg(F.sum("links").alias("links")))
+        ties = materialize(ties.groupBy("community", "partner").agg(F.sum("links").alias("links")))
         mergers = snapshot(_mergers(ties, links.rows), gain=F.zeroifnull(F.sum("gain")))
         merged = _relabel(merged, mergers, "community")
         if mergers.metrics["gain"] <= min_gain:

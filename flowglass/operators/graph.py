@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowglass.operators.joins import join_lookup
-from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot, write_out
+from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot
 
 SIDES = ("entity", "token")
 DAMPING = 0.85
@@ -47,7 +47,7 @@ def _smallest_reachable(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which shorten even a long chain in a logarithmic number of steps.
     """
     while True:
-        edges = write_out(edges)
+        edges = materialize(edges)
         both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         nodes = both_ways.groupBy("node").agg(
             F.expr("least(node, min(neighbour)) AS smallest"),
@@ -101,7 +101,7 @@ def _with_entity_scores(links: DataFrame, tokens: Snapshot, damping: float) -> D
         scored = scored.withColumns({name: total.over(Window.partitionBy("entity")) for name, total in sums.items()})
     else:
         entities = scored.groupBy("entity").agg(*(total.alias(name) for name, total in sums.items()))
-        scored = join_lookup(scored, write_out(entities), ["entity"])
+        scored = join_lookup(scored, entities, ["entity"])
     return scored.withColumn("entity_score", 1 - damping + damping * F.col("inflow"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import quoted
-from flowglass.workspace import Snapshot, materialize, snapshot
+from flowglass.workspace import Snapshot, snapshot
 
+SLICES_PER_TASK = 16
 MAX_SLICES = 8192
 BUCKETS_PER_SLICE = 16
 
@@ -44,12 +45,12 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Hash the keys into buckets, and cut each bucket that exceeds a fair slice of the rows into several."""
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = min(4 * tasks, MAX_SLICES)
+    slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
     bucket = F.pmod(F.xxhash64(*map(quoted, on)), F.lit(BUCKETS_PER_SLICE * slices))
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
     salts = sizes.selectExpr("_bucket", f"int(ceil({slices} * count / sum(count) OVER ())) AS _salts")
-    # Fewer than ``slices`` buckets can exceed a slice, which bounds the broadcast.
-    hot = F.broadcast(materialize(salts.where("_salts > 1")))
+    # Fewer than ``slices`` buckets can exceed a slice, which bounds what is fetched and broadcast.
+    hot = F.broadcast(spark.createDataFrame(salts.where("_salts > 1").toArrow()))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna({"_salts": 1})

@@ -4,6 +4,7 @@ Everything here lives in the shared folder that the cluster names in ``spark.che
 """
 
 import json
+import re
 import tempfile
 import threading
 import uuid
@@ -29,6 +30,8 @@ ONE_TASK_BYTES = 4 * 1024**2
 WORTH_SPREADING_ROWS = 5_000
 CONCURRENT_ACTIONS = 8
 
+# An estimate of 10^1000 bytes or more.
+_ABSURD_ESTIMATE = re.compile(r"E\+\d{4}")
 _folder_lock = threading.Lock()
 
 
@@ -60,18 +63,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and keep it, partitioned as it is, in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` now and keep it in the shared folder.
 
-
-def write_out(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, for loops that join a result with itself.
-
-    A checkpoint inherits the size estimate of its plan. Each self-join squares that number, until planning
-    stalls on it. A written table starts from its real size.
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop that
+    number grows until planning stalls on it. So once it is absurd, the rows also go through a written
+    table, which starts again from its real size.
     """
-    return store_table(df, new_folder(df.sparkSession, "step"))
+    spark = df.sparkSession
+    shared_folder(spark)
+    kept = df.checkpoint()
+    if _ABSURD_ESTIMATE.search(df._jdf.queryExecution().optimizedPlan().stats().simpleString()):
+        return store_table(kept, new_folder(spark, "step"))
+    return kept
 
 
 @dataclass(frozen=True)

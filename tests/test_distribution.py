@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from types import SimpleNamespace
 
@@ -48,6 +49,15 @@ def test_snapshot_measures_text_by_its_length(spark):
     assert 10_000 < measured.size_bytes < 11_000
 
 
+def test_a_long_loop_of_self_joins_keeps_its_size_estimate_in_bounds(spark, capsys):
+    table = spark.range(3)
+    for _ in range(10):
+        table = snapshot(table.join(table, "id").join(table, "id")).frame
+    table.explain("cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d{4}", capsys.readouterr().out)
+    assert sorted(table.collect()) == [(0,), (1,), (2,)]
+
+
 def test_running_totals_cross_ranges_and_spread_a_hot_group(skewed, as_if_large):
     result = with_running_totals(skewed, [F.desc("id")], {"sum": F.col("id")}, by=["key"])
     groups = {}

@@ -86,7 +86,7 @@ def test_components_of_the_sample_network(spark, data_dir, label_links):
     assert sorted(networks.cluster_components(spark, data_dir).collect()) == expected_components(label_links)
 
 
-def test_components_follow_a_long_chain(spark, chain_and_star):
+def test_components_follow_a_long_chain(spark, chain_and_star, as_if_large):
     result = graph.connected_components(link_frame(spark, chain_and_star))
     assert sorted(result.collect()) == expected_components(chain_and_star)
 
@@ -96,18 +96,12 @@ def test_hub_scores_of_the_sample_network(spark, data_dir, label_links):
     assert scores == pytest.approx(expected_hub_scores(label_links), rel=0.001)
 
 
-def test_hub_scores_of_a_slowly_mixing_network(spark, chain_and_star):
+def test_hub_scores_of_a_slowly_mixing_network(spark, chain_and_star, as_if_large):
     result = graph.hub_scores(link_frame(spark, chain_and_star)).collect()
     scores = {(side, node): score for side, node, score in result}
     assert scores == pytest.approx(expected_hub_scores(chain_and_star), rel=0.001)
 
 
-def test_hub_scores_with_too_many_tokens_to_broadcast(spark, as_if_large):
-    links = [(1, 1, 3), (1, 2, 1), (2, 2, 2), (3, 3, 1)]
-    result = graph.hub_scores(link_frame(spark, links), tolerance=0.02).collect()
-    assert {(side, node): score for side, node, score in result} == pytest.approx(expected_hub_scores(links), rel=0.02)
-
-
 def test_core_of_the_sample_network(spark, data_dir, port_links):
     result = networks.duration_port_core(spark, data_dir)
     assert sorted(result.collect()) == expected_core(port_links, ("duration", "port"))
@@ -129,7 +123,7 @@ def test_communities_of_the_sample_network_are_modular(spark, data_dir, port_lin
     assert modularity(neighbours, {(row.side, row.node): row.community for row in rows}) > 0.85
 
 
-def test_communities_recover_planted_blocks(spark):
+def test_communities_recover_planted_blocks(spark, as_if_large):
     rng = random.Random(4)
     blocks = [(at + entity, at + token, 1) for at in range(0, 400, 100) for entity in range(20) for token in range(6)]
     bridges = [(100 * block, 100 * block + 100, 1) for block in range(3)]
