@@ -12,6 +12,7 @@ from flowglass.jobs import cluster_discovery, exploration, loading, signal_disco
 from flowglass.plans import catalog
 from flowglass.session import build_session
 from flowglass.sources.delimited import write_table
+from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_line_table, stream_data_lines
 from flowglass.sources.tables import store_table
 from flowglass.streaming import summaries
@@ -30,11 +31,13 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 def archive_lines(spark: SparkSession, source: str, output: str) -> None:
     """Store text files as the line table OUTPUT/lines.parquet, the form in which a data folder keeps raw files."""
+    require_outside(spark, source, output)
     store_table(read_line_table(spark, source), f"{output}/lines.parquet")
 
 
 def report_types(spark: SparkSession, source: str, output: str, **options: str) -> None:
     """Infer each column's type from all values in headed flow files, and write OUTPUT/column_types."""
+    require_outside(spark, source, output)
     types = loading.infer_types(spark, source, **options).orderBy("field_position")
     write_table(types, f"{output}/column_types", single_file=True)
 

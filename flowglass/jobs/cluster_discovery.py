@@ -15,6 +15,7 @@ from flowglass.operators.ordering import expand_in_order
 from flowglass.operators.outcomes import count_outcomes, token_outcomes
 from flowglass.schema import FIELD_COUNT, FORWARD_BYTES, POSITION
 from flowglass.sources.delimited import write_table
+from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_data_lines, write_formatted, write_lines
 from flowglass.workspace import materialize, run_concurrently
 
@@ -38,6 +39,7 @@ def run(
     ``top_tokens_clusters``, ``top_tokens_overall``, ``top_tokens_only_in_clusters``: the top 30 tokens.
     ``cluster_outcomes``: count, mean and median outcome of the lines that share a token with an edge.
     """
+    require_outside(spark, source, output)
     fields = F.col("fields")
     lines = with_fields(read_data_lines(spark, source)).where(F.size(fields) >= min_fields)
     edges = with_computed(lines, number=parse_decimal(field_at(fields, outcome_field))).select(

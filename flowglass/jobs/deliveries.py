@@ -37,7 +37,7 @@ class DeliveredFlows:
     def apply(self, name: str, delivered: DataFrame) -> None:
         """Merge flows that carry their card's ``file_name`` and ``delivered_at``.
 
-        ``name`` is a plain word or date. Batches may come in any order, and a name is applied only once.
+        Batches may come in any order, and a ``name`` is applied only once.
         """
         batch = Batch(name)
         if self.flows.has_finished(batch):

@@ -10,6 +10,7 @@ from flowglass.operators.frequency import COUNT_LINE, Ties, count_values, distin
 from flowglass.operators.lines import filled_lines, preview, with_flow_columns, without_port_zero
 from flowglass.operators.sampling import SAMPLE_SIZE, SEED, sample_exact
 from flowglass.sources.delimited import write_table
+from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_header, read_line_table, write_formatted, write_lines
 from flowglass.workspace import materialize, run_concurrently
 
@@ -39,6 +40,7 @@ def run(
     ``matching_header``: the header, if it contains ``header_word`` in any case.
     ``preview``: the first five data lines whose port is not 0.
     """
+    require_outside(spark, source, output)
     table, header = run_concurrently(spark, lambda: read_line_table(spark, source), lambda: read_header(spark, source))
     lines = filled_lines(table)
 

@@ -11,6 +11,7 @@ from flowglass.operators import ingest
 from flowglass.operators.frequency import count_values
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import convert_to_tsv, data_lines, drop_repeated_headers, filled_lines, with_fields
+from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_line_table, write_bundled, write_per_file
 from flowglass.sources.tables import store_table
 from flowglass.workspace import run_concurrently, snapshot
@@ -34,11 +35,13 @@ def store_typed(lines: DataFrame, output: str, delimiter: str = COMMA) -> tuple[
 
 def load_typed(spark: SparkSession, source: str, output: str, delimiter: str = COMMA) -> None:
     """Load headed flow files into the typed table ``flows`` and set unfit lines aside in ``quarantine``."""
+    require_outside(spark, source, output)
     store_typed(read_line_table(spark, source), output, delimiter)
 
 
 def convert_files(spark: SparkSession, source: str, output: str, delimiter: str = COMMA) -> None:
     """Convert delimited files to unquoted TSV files in the folder ``tsv``, file by file and line by line."""
+    require_outside(spark, source, output)
     write_per_file(convert_to_tsv(read_line_table(spark, source), delimiter), f"{output}/tsv")
 
 

@@ -15,6 +15,7 @@ from flowglass.operators.lines import before_and_after, data_lines, filled_lines
 from flowglass.operators.quality import quality_filter_lines
 from flowglass.schema import BACKWARD_BYTES, FORWARD_BYTES
 from flowglass.sources.delimited import write_table
+from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_header, read_line_table, write_formatted, write_lines
 from flowglass.workspace import materialize, run_concurrently
 
@@ -36,6 +37,7 @@ def run(spark: SparkSession, source: str, output: str, realign: bool = False) ->
     ``filtered``: the raw lines that pass the quality rules.
     ``signals``, ``signals_outliers``, ``signals_ranked``: from the filtered lines.
     """
+    require_outside(spark, source, output)
     lines, header = run_concurrently(spark, lambda: read_line_table(spark, source), lambda: read_header(spark, source))
     filtered = quality_filter_lines(data_lines(lines).select("line_text"))
     return run_concurrently(

@@ -16,6 +16,7 @@ from flowglass.operators.quality import flag_malicious
 from flowglass.operators.signals import merge_signals
 from flowglass.operators.traffic import as_duration_summary, duration_moments
 from flowglass.sources.delimited import header_names, write_table
+from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_data_lines
 from flowglass.workspace import run_concurrently, snapshot
 
@@ -38,6 +39,7 @@ def run(spark: SparkSession, source: str, output: str, top_ports: int = TOP_PORT
 
     The files are read once, into duration moments per label and port; every result follows from those.
     """
+    require_outside(spark, source, output)
     flows = key_fields(read_data_lines(spark, source))
     valid = is_valid_flow(F.col("label"), F.col("destination_port"), F.col("flow_duration")).alias("valid")
     loaded = snapshot(duration_moments(flows, valid, "label", "destination_port"), rows=F.sum("flow_count"))

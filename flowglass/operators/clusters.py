@@ -128,7 +128,7 @@ def compare_top_tokens(in_clusters: DataFrame, overall: DataFrame) -> DataFrame:
     return both.withColumn("only_in_clusters", F.col("overall_place").isNull())
 
 
-def token_overlap(links: DataFrame, slices: int = 8) -> DataFrame:
+def token_overlap(links: DataFrame, slices: int = 16) -> DataFrame:
     """For each two tokens with an integer entity in common: ``shared_entities`` and their Jaccard index.
 
     Each token's entities are packed into 64-bit words, and overlaps are counted by intersecting words,
@@ -137,13 +137,16 @@ def token_overlap(links: DataFrame, slices: int = 8) -> DataFrame:
     """
     bit = F.expr("shiftleft(1L, int(entity & 63))")
     word = F.shiftright("entity", 6).alias("word")
-    words = materialize(links.groupBy("token", word).agg(F.bit_or(bit).alias("bits")))
-    totals = words.groupBy("token").agg(F.sum(F.bit_count("bits")).alias("entities"))
-    words = join_lookup(words, totals, ["token"])
+    packed = snapshot(links.groupBy("token", word).agg(F.bit_or(bit).alias("bits")))
+    totals = packed.frame.groupBy("token").agg(F.sum(F.bit_count("bits")).alias("entities"))
+    words = join_lookup(packed.frame, totals, ["token"])
+    cores = links.sparkSession.sparkContext.defaultParallelism
 
     def side(name: str, token_slice: Column) -> DataFrame:
         renamed = (F.col(column).alias(f"{column}_{name}") for column in ("token", "bits", "entities"))
-        return words.select("word", token_slice.alias("slice"), *renamed)
+        sliced = words.select("word", token_slice.alias("slice"), *renamed)
+        # Spark would join few words in one task, however many overlaps they have.
+        return sliced.repartition(cores, "word", "slice") if packed.fits_broadcast else sliced
 
     own_slice = F.pmod(F.hash("token"), F.lit(slices))
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))

@@ -16,6 +16,7 @@ from flowglass.workspace import snapshot
 
 Order = Sequence[Column | str]
 
+ROWS_PER_EXPLOSION = 2_000
 MIN_ROWS_PER_BLOCK = 100_000
 MAX_ROWS_PER_BLOCK = 4_000_000
 # Part files are numbered with five digits. With more, their names would no longer sort in order.
@@ -89,15 +90,19 @@ def expand_in_order(counts: DataFrame, order: Order, copies: str, rows_per_block
     fair_share = math.ceil(rows / counts.sparkSession.sparkContext.defaultParallelism)
     size = rows_per_block or min(max(fair_share, MIN_ROWS_PER_BLOCK), MAX_ROWS_PER_BLOCK)
     size = max(size, math.ceil(rows / MAX_BLOCKS))
-    first, last, block = F.col("_last") - F.col(copies) + 1, F.col("_last"), F.col("_block")
-    blocks = F.sequence(floor_divide(first - 1, size), floor_divide(last - 1, size))
-    places = F.sequence(F.greatest(first, block * size + 1), F.least(last, (block + 1) * size))
-    return (
-        placed.frame.withColumn("_block", F.explode(blocks))
-        .repartitionById(math.ceil(rows / size), block.cast("int"))
-        .sortWithinPartitions("_last")
-        .select(F.explode(places).alias("place"), *counts.drop(copies).columns)
-    )
+    runs = placed.frame.withColumn("_first", F.col("_last") - F.col(copies) + 1)
+    blocks = _cut_runs(runs, size).repartitionById(math.ceil(rows / size), F.col("_piece").cast("int"))
+    # Spark holds everything that one row explodes into in memory, so runs are shortened before the sort.
+    short_runs = _cut_runs(blocks, ROWS_PER_EXPLOSION).sortWithinPartitions("_first")
+    return short_runs.select(F.explode(F.sequence("_first", "_last")).alias("place"), *counts.drop(copies).columns)
+
+
+def _cut_runs(runs: DataFrame, size: int) -> DataFrame:
+    """Cut each run of places, ``_first`` to ``_last``, at the multiples of ``size``."""
+    first, last, piece = F.col("_first"), F.col("_last"), F.col("_piece")
+    pieces = F.explode(F.sequence(floor_divide(first - 1, size), floor_divide(last - 1, size)))
+    ends = {"_first": F.greatest(first, piece * size + 1), "_last": F.least(last, (piece + 1) * size)}
+    return runs.withColumn("_piece", pieces).withColumns(ends)
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -18,6 +18,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def require_outside(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an input that lies in the output folder, where a job could replace it while reading it."""
+    inner, outer = (
+        filesystem.makeQualified(location).toString().rstrip("/") + "/"
+        for filesystem, location in (_locate(spark, source), _locate(spark, output))
+    )
+    if inner.startswith(outer):
+        raise ValueError(f"The input {source} must not lie in the output folder {output}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     filesystem, location = _locate(spark, path)

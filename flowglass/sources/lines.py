@@ -91,8 +91,8 @@ def read_header(spark: SparkSession, path: str) -> str:
 
 def first_header(lines: DataFrame, delimiter: str = COMMA) -> str:
     """The header of the first file in a line table that has one, else the flow column names."""
-    header = header_lines(lines).where(F.col("line_text").rlike(r"\w")).orderBy("file_id", "line_id").first()
-    return header.line_text if header else delimiter.join(DATA_COLUMNS)
+    headers = header_lines(lines).where(F.col("line_text").rlike(r"\w"))
+    return headers.agg(F.min_by("line_text", "file_id")).first()[0] or delimiter.join(DATA_COLUMNS)
 
 
 def write_lines(lines: DataFrame, path: str, header: str | None = None, compression: str = "none") -> None:

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,12 @@ class Batch(NamedTuple):
 
 
 def partition_name(value: Column) -> Column:
-    """The name of the partition for a number, a date or a plain word."""
+    """The name of the partition for a number, a date or non-empty text."""
     return F.coalesce(value.cast("string"), F.lit("none"))
 
 
 def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
-    """A partitioning that spreads keys evenly over a fixed number of partitions."""
+    """A partitioning that spreads keys evenly over a number of partitions that a table must keep for life."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
@@ -114,4 +115,4 @@ class StoredTable:
     def _partitions_in(self, folder: str) -> dict[str, str]:
         names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
         mark = f"{PARTITION}="
-        return {name.removeprefix(mark): f"{folder}/{name}" for name in names if name.startswith(mark)}
+        return {unquote(name.removeprefix(mark)): f"{folder}/{name}" for name in names if name.startswith(mark)}

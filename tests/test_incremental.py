@@ -12,6 +12,8 @@ from flowglass.sources.stored_table import Batch, StoredTable
 from tests.builders import START, flow_frame
 from tests.failures import Stopped, stopping_at_commit
 
+EARLY, LATE = "north/08:00", "north/09:00"
+
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
@@ -38,10 +40,10 @@ def delivery_batches(spark):
         flows = flow_frame(spark, *(dict(zip(("flow_id", "file_id", "label"), row)) for row in rows))
         return flows.withColumns({"file_name": F.col("label"), "delivered_at": F.lit(START + timedelta(days=day))})
 
-    return {"early": batch(0, (1, 9, "resent"), (2, 9, "resent"), (3, 2, "kept")), "late": batch(1, (4, 3, "resent"))}
+    return {EARLY: batch(0, (1, 9, "resent"), (2, 9, "resent"), (3, 2, "kept")), LATE: batch(1, (4, 3, "resent"))}
 
 
-@pytest.mark.parametrize("order", [("early", "late", "early"), ("late", "late", "early")])
+@pytest.mark.parametrize("order", [(EARLY, LATE, EARLY), (LATE, LATE, EARLY)])
 def test_the_latest_delivery_wins_in_any_order(spark, tmp_path, delivery_batches, order):
     for name in order:
         DeliveredFlows(spark, str(tmp_path)).apply(name, delivery_batches[name])
@@ -53,11 +55,11 @@ def test_an_interrupted_delivery_leaves_the_table_whole_and_can_be_repeated(spar
     def stored_ids():
         return sorted(row.flow_id for row in DeliveredFlows(spark, str(tmp_path)).flows.read().collect())
 
-    DeliveredFlows(spark, str(tmp_path)).apply("early", delivery_batches["early"])
+    DeliveredFlows(spark, str(tmp_path)).apply(EARLY, delivery_batches[EARLY])
     with stopping_at_commit("flows"), pytest.raises(Stopped):
-        DeliveredFlows(spark, str(tmp_path)).apply("late", delivery_batches["late"])
+        DeliveredFlows(spark, str(tmp_path)).apply(LATE, delivery_batches[LATE])
     assert stored_ids() == [1, 2, 3]
-    DeliveredFlows(spark, str(tmp_path)).apply("late", delivery_batches["late"])
+    DeliveredFlows(spark, str(tmp_path)).apply(LATE, delivery_batches[LATE])
     assert stored_ids() == [3, 4]
 
 

@@ -115,6 +115,14 @@ def test_missing_input_fails_before_anything_is_written(tmp_path, command):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_job_never_replaces_its_own_input(tmp_path):
+    (tmp_path / "cleaned").mkdir()
+    (tmp_path / "cleaned" / "a.tsv").write_text(TSV_HEADER)
+    with pytest.raises(ValueError, match="must not lie in the output"):
+        main(["signals", str(tmp_path / "cleaned"), tmp_path.as_uri()])
+    assert (tmp_path / "cleaned" / "a.tsv").read_text() == TSV_HEADER
+
+
 def test_named_queries_can_be_listed_and_stored(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "class_summary" in capsys.readouterr().out
