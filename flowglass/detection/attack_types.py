@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowglass.detection.detector import fit_forest
+from flowglass.detection.detector import fit_forest, forest_learner
 from flowglass.detection.features import SEED, as_target, measure_features, training_set
 from flowglass.operators.frequency import top_values
 
@@ -30,9 +30,7 @@ class AttackClassifier:
         labels = [row.label for row in classes]
         if len(labels) < 2:
             return cls(labels, None)
-        learner = RandomForestClassifier(
-            labelCol="target", numTrees=trees, maxDepth=max_depth, impurity="entropy", minInstancesPerNode=2, seed=seed
-        )
+        learner = forest_learner(trees, max_depth, seed).setImpurity("entropy")
         target = as_target(F.array_position(F.lit(labels), F.col("label")) - 1, len(labels))
         rows = sum(row.flow_count for row in classes)
         examples = training_set(flows.where(F.col("label").isin(labels)), rows, measure_features(), target)

@@ -24,11 +24,24 @@ def class_counts(labelled: DataFrame) -> tuple[int, int]:
     return tuple(labelled.selectExpr("count(1)", "count_if(is_malicious = 1)").first())
 
 
+def forest_learner(trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> RandomForestClassifier:
+    """The detector's learner, for rows with ``features`` and a ``target``."""
+    return RandomForestClassifier(
+        labelCol="target", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=2, seed=seed
+    )
+
+
 def fit_forest(learner: RandomForestClassifier, examples: DataFrame) -> RandomForestClassificationModel:
     """Fit a forest. Its copy lacks the training summary, which would send the whole session along to every task."""
     return learner.fit(examples).copy()
 
 
+def with_score(forest: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+    """Add ``score``, the forest's probability that a row with these ``features`` is malicious."""
+    scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    return scored.drop("rawPrediction", "probability", "prediction")
+
+
 @dataclass(frozen=True)
 class Detector:
     """Scores flows from 0 to 1. Without both classes to learn from, every flow scores the ``base_rate``."""
@@ -37,24 +50,20 @@ class Detector:
     base_rate: float
 
     @classmethod
-    def learn(cls, flows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> "Detector":
-        """Learn from all labelled flows among those given."""
+    def learn(cls, flows: DataFrame, **settings: int) -> "Detector":
+        """Learn from all labelled flows among those given. For ``settings`` see :func:`forest_learner`."""
         labelled = labelled_flows(flows)
         rows, malicious = class_counts(labelled)
         if not 0 < malicious < rows:
             return cls(None, float(malicious > 0))
-        learner = RandomForestClassifier(
-            labelCol="target", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=2, seed=seed
-        )
         examples = training_set(labelled, rows, measure_features(), as_target(F.col("is_malicious")))
-        return cls(fit_forest(learner, examples), malicious / rows)
+        return cls(fit_forest(forest_learner(**settings), examples), malicious / rows)
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``score``, which depends only on a flow's measures. Works on streams too."""
         if self.forest is None:
             return flows.withColumn("score", F.lit(self.base_rate))
-        predicted = self.forest.transform(flows.select("*", measure_features()))
-        return predicted.withColumn("score", vector_to_array("probability")[1]).selectExpr(*flows.columns, "score")
+        return with_score(self.forest, flows.select("*", measure_features())).drop("features")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each measure's ``importance``, its share of the impurity that the forest removes, and its rank."""

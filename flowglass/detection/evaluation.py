@@ -2,10 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowglass.detection.detector import Detector
+from flowglass.detection.detector import fit_forest, forest_learner, with_score
+from flowglass.detection.features import as_target, measure_features, training_set
 from flowglass.functions.times import utc_day
 from flowglass.operators.frequency import count_values
 from flowglass.operators.quality import labelled_flows
@@ -42,15 +43,19 @@ def leave_one_day_out(flows: DataFrame) -> DataFrame:
     A day's ``score`` is null if the other days lack one of the two classes.
     """
     dated = labelled_flows(flows).withColumn("capture_day", utc_day(F.col("captured_at"))).dropna(subset="captured_at")
-    days = [row.capture_day for row in dated.select("capture_day").distinct().collect()]
-
-    def unscored(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("score", F.lit(None).cast("double"))
-
-    def score_day(day) -> DataFrame:
-        on_day = F.col("capture_day") == day
-        detector = Detector.learn(dated.where(~on_day))
-        return detector.score(dated.where(on_day)) if detector.forest else unscored(dated.where(on_day))
-
-    scored = run_concurrently(flows.sparkSession, *(partial(score_day, day) for day in days)) or [unscored(dated)]
-    return reduce(DataFrame.union, (day.select("flow_id", "capture_day", "is_malicious", "score") for day in scored))
+    days = dated.groupBy("capture_day").agg(F.expr("count(1) AS rows"), F.expr("sum(is_malicious) AS malicious"))
+    days = days.collect()
+    rows, malicious = sum(day.rows for day in days), sum(day.malicious for day in days)
+    kept = ("flow_id", "capture_day", "is_malicious")
+    examples = training_set(dated, rows, *map(F.col, kept), measure_features(), as_target(F.col("is_malicious")))
+    unscored = dated.select(*kept, F.lit(None).cast("double").alias("score"))
+
+    def score_day(day: Row) -> DataFrame:
+        on_day = F.col("capture_day") == day.capture_day
+        if not 0 < malicious - day.malicious < rows - day.rows:
+            return unscored.where(on_day)
+        forest = fit_forest(forest_learner(), examples.where(~on_day))
+        return with_score(forest, examples.where(on_day)).select(*unscored.columns)
+
+    scored = run_concurrently(flows.sparkSession, *(partial(score_day, day) for day in days))
+    return reduce(DataFrame.union, scored or [unscored])

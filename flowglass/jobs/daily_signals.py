@@ -7,7 +7,7 @@ from flowglass.functions.statistics import MOMENTS
 from flowglass.functions.times import utc_day
 from flowglass.operators.signals import TRAFFIC_MEASURES, merge_signals, signals, zero_filled
 from flowglass.sources.stored_table import Batch, StoredTable
-from flowglass.workspace import snapshot
+from flowglass.workspace import materialize, snapshot
 
 KEY = ("capture_day", "label")
 SCHEMA = "capture_day date, label string, flow_count bigint, " + ", ".join(
@@ -29,13 +29,19 @@ class DailySignals:
 
     def apply(self, name: str, flows: DataFrame) -> None:
         """Merge in a batch of flows, unless one of that name is in already. Late flows count on their own day."""
-        self._merge(name, _daily_signals(flows))
+        batch_signals = snapshot(_daily_signals(flows), flows=F.zeroifnull(F.sum("flow_count")))
+        self._merge(name, batch_signals.frame, batch_signals.metrics["flows"])
+
+    def _merge(self, name: str, batch_signals: DataFrame, flow_count: int) -> None:
+        # Merged flows cannot be taken out again, so a changed batch can neither be applied nor ignored.
+        merged_count = self.table.last_number(name)
+        if merged_count not in (-1, flow_count):
+            raise ValueError(f"Batch {name} was merged with {merged_count} flows and now has {flow_count}")
 
-    def _merge(self, name: str, batch_signals: DataFrame) -> None:
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return merge_signals(stored.unionByName(new), TRAFFIC_MEASURES, KEY)
 
-        self.table.merge(Batch(name), batch_signals, F.col("capture_day"), combine)
+        self.table.merge(Batch(name, flow_count), batch_signals, F.col("capture_day"), combine)
 
     def catch_up(self, flows: DataFrame, cards: DataFrame) -> DataFrame:
         """Merge one batch per UTC day of delivery, then the flows without a card, and return the table.
@@ -45,7 +51,7 @@ class DailySignals:
         delivered = _daily_signals(flows, "file_id").join(cards.select("file_id", "delivered_at"), "file_id", "left")
         batch = F.coalesce(utc_day(F.col("delivered_at")).cast("string"), F.lit(UNANNOUNCED))
         backlog = merge_signals(delivered.withColumn("batch", batch), TRAFFIC_MEASURES, [*KEY, "batch"])
-        backlog = snapshot(backlog, batches=F.collect_set("batch"))
-        for name in sorted(backlog.metrics["batches"]):
-            self._merge(name, backlog.frame.where(F.col("batch") == name).drop("batch"))
+        backlog = materialize(backlog)
+        for name, flow_count in sorted(backlog.groupBy("batch").sum("flow_count").collect()):
+            self._merge(name, backlog.where(F.col("batch") == name).drop("batch"), flow_count)
         return self.table.read()

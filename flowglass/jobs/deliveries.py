@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from flowglass.functions.times import utc_day
 from flowglass.operators.joins import join_lookup
 from flowglass.schema import FLOW_SCHEMA
-from flowglass.sources import filesystem
 from flowglass.sources.stored_table import Batch, StoredTable
 from flowglass.workspace import new_folder, run_concurrently, snapshot
 
@@ -34,12 +33,13 @@ class DeliveredFlows:
         self.flows = StoredTable(spark, f"{path}/flows", STORED_SCHEMA)
         self.ledger = StoredTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
 
-    def apply(self, name: str, delivered: DataFrame) -> None:
+    def apply(self, name: str, delivered: DataFrame, revision: int = 0) -> None:
         """Merge flows that carry their card's ``file_name`` and ``delivered_at``.
 
-        Batches may come in any order, and a ``name`` is applied only once.
+        Batches may come in any order. A ``name`` is applied only once, unless it comes again with a
+        higher ``revision``, which must hold the earlier deliveries as well as the added ones.
         """
-        batch = Batch(name)
+        batch = Batch(name, revision)
         if self.flows.has_finished(batch):
             return
         arrived = delivered.withColumn("batch", F.lit(name))
@@ -51,11 +51,11 @@ class DeliveredFlows:
             lambda: self.ledger.append(batch, deliveries),
         )
         rewritten = replaced.metrics["batches"]
-        candidates = self.flows.read(rewritten).unionByName(arrived)
+        candidates = self.flows.read(set(rewritten) - {name}).unionByName(arrived)
         self.flows.commit(batch, join_lookup(candidates, replaced, ["file_id"], "left_anti"), F.col("batch"), rewritten)
 
     def catch_up(self, flows: DataFrame, cards: DataFrame) -> DataFrame:
-        """Apply one batch per UTC day of delivery and return the table. Days must be complete.
+        """Apply one batch per UTC day of delivery and return the table. A day that has grown is applied anew.
 
         Flows without a card are left out. The backlog is split by day in one pass, so that each batch
         reads only its own rows.
@@ -63,10 +63,9 @@ class DeliveredFlows:
         spark = flows.sparkSession
         delivered = join_lookup(flows, cards.select(*DELIVERY), ["file_id"])
         backlog = new_folder(spark, "backlog")
-        by_day = delivered.withColumn("day", utc_day(F.col("delivered_at"))).write.partitionBy("day")
-        by_day.option("parquet.enable.dictionary", False).parquet(backlog)
-        for folder in filesystem.list_names(spark, backlog):
-            if folder.startswith("day="):
-                batch = spark.read.schema(delivered.schema).parquet(f"{backlog}/{folder}")
-                self.apply(folder.removeprefix("day="), batch)
+        dated = delivered.withColumn("day", utc_day(F.col("delivered_at")))
+        dated.write.partitionBy("day").option("parquet.enable.dictionary", False).parquet(backlog)
+        staged = spark.read.schema(dated.schema).parquet(backlog)
+        for day, flow_count in sorted(staged.groupBy("day").count().collect()):
+            self.apply(str(day), staged.where(F.col("day") == day).drop("day"), revision=flow_count)
         return self.flows.read()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowglass.functions.numbers import finite_or_null
+from flowglass.functions.text import tidy_field
 from flowglass.functions.wide import array_of, quoted
 
 NOT_A_NAME_CHARACTER = "[^A-Za-z0-9]+"
@@ -50,6 +51,12 @@ def select_matching(df: DataFrame, pattern: str = "destination", keep: Sequence[
     return df.select(*map(quoted, [*keep, *matching]))
 
 
+def tidy_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Trim the given columns, by default all text columns, and shorten inner white space to one space."""
+    chosen = [name for name, kind in df.dtypes if kind == "string"] if columns is None else columns
+    return df.withColumns({name: tidy_field(F.col(quoted(name))) for name in chosen})
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, so that each is evaluated once per row.
 

@@ -83,15 +83,16 @@ def payload_by_duration(flows: DataFrame) -> DataFrame:
 
 def payload_regression(flows: DataFrame, by: str = "label") -> DataFrame:
     """Per group, the least-squares line of forward payload on duration in seconds; null if durations are equal."""
-    seconds, payload = F.col("flow_duration") / MICROS_PER_SECOND, F.col(FORWARD_BYTES)
-    fitted = F.when(varies(payload), F.try_divide(F.covar_pop(seconds, payload), F.var_pop(seconds))).otherwise(0.0)
-    slope = F.when(varies(seconds), fitted)
+    # Fitted on whole microseconds, which doubles hold exactly.
+    micros, payload = F.col("flow_duration"), F.col(FORWARD_BYTES)
+    fitted = F.when(varies(payload), F.try_divide(F.covar_pop(micros, payload), F.var_pop(micros))).otherwise(0.0)
+    slope = F.when(varies(micros), fitted)
     groups = _with_duration_and_payload(flows).groupBy(by)
     return groups.agg(
         F.count("*").alias("flow_count"),
-        slope.alias("slope"),
-        (F.avg(payload) - slope * F.avg(seconds)).alias("intercept"),
-        F.pow(pearson(seconds, payload), 2).alias("r_squared"),
+        (slope * MICROS_PER_SECOND).alias("slope"),
+        (F.avg(payload) - slope * F.avg(micros)).alias("intercept"),
+        F.pow(pearson(micros, payload), 2).alias("r_squared"),
     )
 
 

@@ -81,10 +81,10 @@ def payload_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 PAYLOAD_DURATION_REGRESSION_SQL = """
-SELECT label, count(*) AS flow_count, if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
+SELECT label, count(*) AS flow_count, if(min(x) < max(x), 1e6 * regr_slope(y, x), NULL) AS slope,
     if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept,
     if(min(x) < max(x) AND min(y) < max(y), regr_r2(y, x), NULL) AS r_squared
-FROM (SELECT label, flow_duration / 1e6 AS x, total_length_of_fwd_packets AS y FROM flows)
+FROM (SELECT label, flow_duration AS x, total_length_of_fwd_packets AS y FROM flows)
 WHERE x >= 0 AND y >= 0 GROUP BY label
 """
 

@@ -48,9 +48,13 @@ class StoredTable:
         if commits:
             self._state = json.loads(filesystem.read_text(spark, f"{path}/commits/{commits[-1]}"))
 
+    def last_number(self, source: str) -> int:
+        """The number of a source's latest finished batch; -1 if it has none."""
+        return self._state["finished"].get(source, -1)
+
     def has_finished(self, batch: Batch) -> bool:
         """True if the batch is already part of the table."""
-        return self._state["finished"].get(batch.source, -1) >= batch.number
+        return self.last_number(batch.source) >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of the whole table."""

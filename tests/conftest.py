@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Far from UTC and off the full hour, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -1,5 +1,7 @@
-"""Stopping a job at the worst moment."""
+"""Failures at the worst moment."""
 
+import threading
+from contextlib import contextmanager
 from unittest.mock import patch
 
 from flowglass.sources import filesystem
@@ -21,3 +23,24 @@ def stopping_at_commit(table: str, after: bool = False):
             raise Stopped(path)
 
     return patch.object(filesystem, "publish_text", publish_or_stop)
+
+
+@contextmanager
+def losing_shuffle_output(spark, times: int = 20, every_seconds: float = 0.15):
+    """Keep making Spark forget all shuffle output, as it does when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose_repeatedly():
+        for _ in range(times):
+            if done.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()

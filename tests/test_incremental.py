@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from flowglass.jobs.daily_signals import DailySignals
 from flowglass.jobs.deliveries import DeliveredFlows
+from flowglass.plans import loading
 from flowglass.sources.stored_table import Batch, StoredTable
+from flowglass.sources.tables import load_table
 from tests.builders import START, flow_frame
+from tests.comparison import assert_matches_sql
 from tests.failures import Stopped, stopping_at_commit
 
 EARLY, LATE = "north/08:00", "north/09:00"
@@ -63,6 +66,19 @@ def test_an_interrupted_delivery_leaves_the_table_whole_and_can_be_repeated(spar
     assert stored_ids() == [3, 4]
 
 
+def test_catching_up_again_takes_in_files_that_were_added_to_a_day(spark, tmp_path, awkward_dir):
+    flows, cards = (load_table(spark, awkward_dir, name) for name in ("flows", "capture_files"))
+    DeliveredFlows(spark, str(tmp_path)).catch_up(flows, cards.where("file_id IN (2, 4)"))
+    stored = loading.delivery_upsert(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(stored, loading.DELIVERY_UPSERT_SQL, awkward_dir)
+
+
+def test_daily_signals_refuse_a_batch_that_has_changed(spark, tmp_path):
+    DailySignals(spark, str(tmp_path)).apply("monday", flow_frame(spark, {}))
+    with pytest.raises(ValueError, match="merged with 1 flows and now has 2"):
+        DailySignals(spark, str(tmp_path)).apply("monday", flow_frame(spark, {}, {}))
+
+
 def test_daily_signals_take_late_flows_and_count_a_batch_once(spark, tmp_path):
     first = flow_frame(spark, {"flow_duration": 1}, {"flow_duration": 5})
     second = flow_frame(spark, {"flow_duration": None}, {"flow_duration": 7, "captured_at": START + timedelta(days=1)})

@@ -34,6 +34,11 @@ def test_columns_are_chosen_by_position_pattern_and_type(spark):
         columns.select_positions(table, [4])
 
 
+def test_only_text_columns_are_tidied(spark):
+    table = spark.createDataFrame([("\ta  b ", "", None, 1)], "a string, b string, c string, d int")
+    assert columns.tidy_columns(table).collect() == [("a b", "", None, 1)]
+
+
 @pytest.mark.parametrize(
     ("ties", "order"),
     [(Ties.ASCENDING, [7, 9, 10, 80]), (Ties.TEXT_ASCENDING, [7, 10, 80, 9]), (Ties.TEXT_DESCENDING, [7, 9, 80, 10])],

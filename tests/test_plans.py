@@ -4,6 +4,7 @@ import pytest
 
 from flowglass.plans import catalog
 from tests.comparison import assert_matches_sql, sql_of
+from tests.failures import losing_shuffle_output
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -54,6 +55,12 @@ def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name, rows):
     assert len(QUERIES[name](spark, empty_dir).collect()) == rows
 
 
+@pytest.mark.parametrize("name", ["thresholded_edges", "duration_threshold_sweep", "convert_delimiter"])
+def test_results_survive_lost_shuffle_output(spark, data_dir, as_if_large, name):
+    with losing_shuffle_output(spark):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     QUERIES["class_summary"](spark, data_dir).explain("formatted")
     plan = capsys.readouterr().out
