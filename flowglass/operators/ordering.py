@@ -71,7 +71,7 @@ def first_places(df: DataFrame, order: Order, k: int, by: Sequence[str] = (), na
     Up to Spark's group limit threshold, each task keeps only its own first ``k`` rows per group before
     the shuffle. A larger ``k`` takes the way over ranges.
     """
-    if k >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         placed = with_places(df, order, by, name)
     else:
         leading = df if by else df.orderBy(*order).limit(k)

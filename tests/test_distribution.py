@@ -78,6 +78,11 @@ def test_first_places_for_small_and_large_limits(skewed, as_if_large, k):
     assert sorted(hot) == [(place, 2 * place - 2) for place in range(1, k + 1)]
 
 
+def test_first_places_are_cut_before_the_shuffle_up_to_the_threshold(skewed, capsys):
+    first_places(skewed, ["id"], 1000, by=["key"]).explain()
+    assert re.search(r"WindowGroupLimit .*1000, Partial", capsys.readouterr().out)
+
+
 def test_expansion_cuts_a_hot_row_into_ordered_blocks(spark, as_if_large):
     counts = spark.createDataFrame([("b", 95), ("a", 3), ("c", 4)], "text string, copies bigint")
     expanded = expand_in_order(counts, ["text"], "copies", rows_per_block=10)
