@@ -12,7 +12,7 @@ from flowglass.operators.columns import with_computed
 from flowglass.operators.frequency import COUNT_LINE, Ties, commonest_first
 from flowglass.operators.lines import with_fields
 from flowglass.operators.ordering import expand_in_order
-from flowglass.operators.outcomes import count_outcomes, token_outcomes
+from flowglass.operators.outcomes import count_links_and_outcomes, token_outcomes
 from flowglass.schema import FIELD_COUNT, FORWARD_BYTES, POSITION
 from flowglass.sources.delimited import write_table
 from flowglass.sources.filesystem import require_outside
@@ -47,11 +47,8 @@ def run(
         field_at(fields, token_field).alias("token"),
         finite_or_null(F.col("number")).alias("outcome"),
     )
-    edges = materialize(edges)
-    links, outcomes = run_concurrently(
-        spark, lambda: materialize(clusters.count_links(edges)), lambda: materialize(count_outcomes(edges, "outcome"))
-    )
-    kept = materialize(clusters.threshold_edges(links, min_edges, "edge_count").select(*links.columns))
+    links, outcomes = count_links_and_outcomes(edges, "outcome")
+    kept = materialize(clusters.threshold_links(links, min_edges))
 
     def publish_outcomes() -> DataFrame:
         summary = materialize(token_outcomes(kept, outcomes))

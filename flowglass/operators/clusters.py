@@ -44,14 +44,19 @@ def size_histogram(sizes: DataFrame) -> DataFrame:
     return sizes.groupBy("cluster_size").agg(F.count("*").alias("cluster_count"))
 
 
-def threshold_edges(edges: DataFrame, min_edges: int = MIN_CLUSTER_EDGES, weight: str | None = None) -> DataFrame:
-    """The edges, or links, of significant entities, each with its ``cluster_size``."""
-    return join_lookup(edges, cluster_sizes(edges, min_edges, weight), ["entity"])
+def threshold_edges(edges: DataFrame, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
+    """The edges of significant entities, each with its ``cluster_size``."""
+    return join_lookup(edges, cluster_sizes(edges, min_edges), ["entity"])
+
+
+def threshold_links(links: DataFrame, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
+    """The links of significant entities."""
+    return join_lookup(links, cluster_sizes(links, min_edges, "edge_count"), ["entity"], "left_semi")
 
 
 def cluster_links(edges: DataFrame, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
     """The links of significant entities, from one pass over the edges."""
-    return threshold_edges(materialize(count_links(edges)), min_edges, "edge_count").drop("cluster_size")
+    return threshold_links(materialize(count_links(edges)), min_edges)
 
 
 def cluster_network(edges: DataFrame, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:

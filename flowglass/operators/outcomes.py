@@ -27,10 +27,15 @@ def direct_outcomes(edges: DataFrame, outcome: str, min_edges: int = MIN_CLUSTER
     return summary.where(F.col("cluster_size") >= min_edges)
 
 
-def count_outcomes(edges: DataFrame, outcome: str) -> DataFrame:
-    """How many ``rows`` have each ``token`` and non-null ``outcome``."""
-    known = edges.select("token", F.col(outcome).cast("double").alias("outcome")).where("outcome IS NOT NULL")
-    return known.groupBy("token", "outcome").agg(F.count("*").alias("rows"))
+def count_links_and_outcomes(edges: DataFrame, outcome: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the links, and how many ``rows`` have each ``token`` and non-null ``outcome``."""
+    values = edges.select("entity", "token", F.col(outcome).cast("double").alias("outcome"))
+    groups = values.groupingSets([["entity", "token"], ["token", "outcome"]], *values.columns)
+    counts = materialize(groups.agg(F.count("*").alias("rows"), (F.grouping("outcome") == 1).alias("is_link")))
+    return (
+        counts.where("is_link").selectExpr("entity", "token", "rows AS edge_count"),
+        counts.where("outcome IS NOT NULL").select("token", "outcome", "rows"),
+    )
 
 
 def join_outcomes(links: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def join_outcomes(links: DataFrame, outcomes: DataFrame) -> DataFrame:
 def token_outcomes(links: DataFrame, outcomes: DataFrame, fanout: int | None = None) -> DataFrame:
     """Per entity: its size and the count, mean and exact median of the outcomes joined to its edges by token.
 
-    ``outcomes`` comes from :func:`count_outcomes`. It is read several times.
+    ``outcomes`` comes from :func:`count_links_and_outcomes`.
     """
     cores = links.sparkSession.sparkContext.defaultParallelism
     measured = snapshot(links)

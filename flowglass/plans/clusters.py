@@ -128,7 +128,7 @@ TOP_TOKENS_OVERALL_SQL = _top_tokens_sql(f"({EDGE_LIST_SQL})")
 def top_tokens_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 commonest labels inside clusters beside the 30 commonest overall."""
     links = materialize(clusters.count_links(_edges(spark, data_dir)))
-    clustered = clusters.threshold_edges(links, weight="edge_count")
+    clustered = clusters.threshold_links(links)
     return clusters.compare_top_tokens(clusters.top_tokens(clustered), clusters.top_tokens(links))
 
 
@@ -180,10 +180,14 @@ FROM {sql.KEPT_EDGES} GROUP BY ALL
 """
 
 
+def _cluster_links_and_payloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    links, payloads = outcomes.count_links_and_outcomes(_edges(spark, data_dir, FORWARD_BYTES), FORWARD_BYTES)
+    return clusters.threshold_links(links), payloads
+
+
 def join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster edges joined to all flows of the same label, as a pair count and payload sum per distinct edge."""
-    edges = _edges(spark, data_dir, FORWARD_BYTES)
-    return outcomes.join_outcomes(clusters.cluster_links(edges), outcomes.count_outcomes(edges, FORWARD_BYTES))
+    return outcomes.join_outcomes(*_cluster_links_and_payloads(spark, data_dir))
 
 
 JOIN_OUTCOMES_SQL = f"""
@@ -197,9 +201,7 @@ FROM ({THRESHOLD_EDGES_SQL}) links JOIN (
 
 def cluster_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster, the count, mean and exact median payload of the flows joined to its edges by label."""
-    edges = _edges(spark, data_dir, FORWARD_BYTES)
-    payloads = materialize(outcomes.count_outcomes(edges, FORWARD_BYTES))
-    return outcomes.token_outcomes(clusters.cluster_links(edges), payloads)
+    return outcomes.token_outcomes(*_cluster_links_and_payloads(spark, data_dir))
 
 
 CLUSTER_OUTCOMES_SQL = sql.joined_outcomes(

@@ -113,7 +113,8 @@ def test_the_two_readings_of_threshold_and_outcome(spark):
     assert sorted(values(clusters.threshold_edges(edges), "payload")) == [10, 20, 30]
     assert sorted(values(clusters.threshold_edges_by_substring(edges), "payload")) == [10, 20, 30, 40]
     assert outcomes.direct_outcomes(edges, "payload").collect() == [(3, 3, 3, 20.0, 20.0)]
-    joined = outcomes.token_outcomes(clusters.cluster_links(edges), outcomes.count_outcomes(edges, "payload"))
+    links, payloads = outcomes.count_links_and_outcomes(edges, "payload")
+    joined = outcomes.token_outcomes(clusters.threshold_links(links), payloads)
     assert joined.collect() == [(3, 3, 8, 27.5, 25.0)]
 
 
@@ -128,7 +129,7 @@ def test_median_search_equals_the_full_join(spark):
     rng = random.Random(9)
     rows = [(rng.randrange(25), rng.choice(["a", "a", "b", "c", None]), rng.randrange(60)) for _ in range(120)]
     edges = spark.createDataFrame([*rows, (99, "none", None)], "entity int, token string, payload int")
-    result = outcomes.token_outcomes(clusters.count_links(edges), outcomes.count_outcomes(edges, "payload"), fanout=3)
+    result = outcomes.token_outcomes(*outcomes.count_links_and_outcomes(edges, "payload"), fanout=3)
     joined = {}
     for entity, token, _ in rows:
         joined.setdefault(entity, []).extend(payload for _, other, payload in rows if other == token)
