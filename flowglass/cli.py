@@ -78,8 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
     file_job("summarize", traffic_summary.run, traffic_summary, top_ports=int)
     file_job("explore", exploration.run, exploration, delimiter=_delimiter, sample_size=int, seed=int, top_ports=int)
     fields = dict.fromkeys(["entity_field", "token_field", "outcome_field", "min_edges", "min_fields"], int)
-    file_job("clusters", cluster_discovery.run, cluster_discovery, **fields)
-    file_job("signals", signal_discovery.run, signal_discovery).add_argument("--realign", action="store_true")
+    clusters = file_job("clusters", cluster_discovery.run, cluster_discovery, **fields)
+    clusters.add_argument("--substring", action="store_true", help="keep edges that contain a significant entity")
+    signals = file_job("signals", signal_discovery.run, signal_discovery)
+    signals.add_argument("--realign", action="store_true", help="clean by turning runs of white space into tabs")
     file_job("load", loading.load_typed, delimiter=_delimiter)
     file_job("convert", loading.convert_files, delimiter=_delimiter)
     file_job("infer-types", report_types, delimiter=_delimiter)

@@ -29,10 +29,12 @@ def run(
     outcome_field: int = POSITION[FORWARD_BYTES],
     min_edges: int = clusters.MIN_CLUSTER_EDGES,
     min_fields: int = FIELD_COUNT,
+    substring: bool = False,
 ) -> DataFrame:
     """Replace the folders below under ``output`` and return the cluster outcomes.
 
     Each line with at least ``min_fields`` fields is an edge between two of them, compared as text.
+    With ``substring``, an edge is also kept if its text merely contains a significant entity.
 
     ``edges``, ``edges_thresholded``: all edges and those of significant entities, sorted by entity.
     ``entity_counts``, ``significant_entities``, ``cluster_sizes``: the edges per entity.
@@ -48,7 +50,8 @@ def run(
         finite_or_null(F.col("number")).alias("outcome"),
     )
     links, outcomes = count_links_and_outcomes(edges, "outcome")
-    kept = materialize(clusters.threshold_links(links, min_edges))
+    threshold = clusters.threshold_links_by_substring if substring else clusters.threshold_links
+    kept = materialize(threshold(links, min_edges))
 
     def publish_outcomes() -> DataFrame:
         summary = materialize(token_outcomes(kept, outcomes))
@@ -60,7 +63,8 @@ def run(
         publish_outcomes,
         partial(_publish_edges, links, f"{output}/edges"),
         partial(_publish_edges, kept, f"{output}/edges_thresholded"),
-        partial(_publish_sizes, links, min_edges, output),
+        partial(_publish_entities, links, min_edges, output),
+        partial(write_table, _largest_first(kept), f"{output}/cluster_sizes", TAB),
         partial(_publish_top_tokens, links, kept, output),
     )[0]
 
@@ -69,13 +73,15 @@ def _publish_edges(links: DataFrame, path: str) -> None:
     write_formatted(expand_in_order(links, ["entity", "token"], "edge_count"), path, "%s\t%s", "entity", "token")
 
 
-def _publish_sizes(links: DataFrame, min_edges: int, output: str) -> None:
-    counts = clusters.cluster_sizes(links, 1, "edge_count")
-    counts = materialize(counts.orderBy(*commonest_first("entity", Ties.TEXT_DESCENDING, "cluster_size")))
-    significant = counts.where(F.col("cluster_size") >= min_edges)
+def _largest_first(links: DataFrame) -> DataFrame:
+    sizes = clusters.cluster_sizes(links, 1, "edge_count")
+    return sizes.orderBy(*commonest_first("entity", Ties.TEXT_DESCENDING, "cluster_size"))
+
+
+def _publish_entities(links: DataFrame, min_edges: int, output: str) -> None:
+    counts = materialize(_largest_first(links).withColumnRenamed("cluster_size", "edge_count"))
     write_table(counts, f"{output}/entity_counts", TAB)
-    write_lines(significant.select("entity"), f"{output}/significant_entities")
-    write_table(significant, f"{output}/cluster_sizes", TAB)
+    write_lines(counts.where(F.col("edge_count") >= min_edges).select("entity"), f"{output}/significant_entities")
 
 
 def _publish_top_tokens(links: DataFrame, kept: DataFrame, output: str) -> None:

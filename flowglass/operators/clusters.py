@@ -107,6 +107,27 @@ def _integers_inside(values: DataFrame, column: str) -> DataFrame:
     )
 
 
+def threshold_links_by_substring(links: DataFrame, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
+    """The links whose entity or token, both non-null text, contains any significant entity.
+
+    Each distinct text is cut into its substrings of the lengths that significant entities have.
+    """
+    significant = cluster_sizes(links, min_edges, "edge_count").selectExpr("entity AS key")
+    keys = snapshot(significant, lengths=F.collect_set(F.length("key")))
+    pieces = (
+        links.selectExpr("explode(array(entity, token)) AS text")
+        .distinct()
+        .withColumn("width", F.explode(F.lit(keys.metrics["lengths"]).cast("array<int>")))
+        .where("width <= length(text)")
+        .withColumn("start", F.expr("explode(sequence(1, length(text) - width + 1))"))
+        .selectExpr("text", "substring(text, start, width) AS key")
+    )
+    hits = snapshot(join_lookup(pieces, keys, ["key"], "left_semi").selectExpr("text", "true AS hit").distinct())
+    marked = join_lookup(links, hits.renamed("entity", "in_entity"), ["entity"], "left")
+    marked = join_lookup(marked, hits.renamed("token", "in_token"), ["token"], "left")
+    return marked.where("in_entity OR in_token").select(*links.columns)
+
+
 def node_degrees(links: DataFrame) -> DataFrame:
     """Per ``side`` and ``node``, as text: its edges and its different neighbours."""
     ends = links.selectExpr("edge_count", "string(entity) AS entity", "string(token) AS token")

@@ -65,6 +65,20 @@ def test_cluster_discovery_writes_every_stage(tmp_path):
     assert written_lines(out / "cluster_outcomes", headed=True) == ["3\t3\t8\t27.5\t25.0"]
 
 
+def test_cluster_discovery_on_other_fields_by_substring(tmp_path):
+    data = ["a,ab,1", "a,ab,2", "b,cabc,3", "xab,z,4", "a,ba,6", "c,a,7"]
+    fields = ["--entity-field", "2", "--token-field", "1", "--outcome-field", "-1", "--min-fields", "3"]
+    out = run_job("clusters", tmp_path, "a.csv", ["token,entity,x", *data], *fields, "--min-edges", "2", "--substring")
+    assert written_lines(out / "edges_thresholded") == ["ab\ta", "ab\ta", "cabc\tb", "z\txab"]
+    assert written_lines(out / "cluster_sizes", headed=True) == ["ab\t2", "z\t1", "cabc\t1"]
+    assert written_lines(out / "cluster_outcomes", headed=True)[0] == "ab\t2\t6\t3.0\t2.0"
+
+
+def test_realigning_splits_a_label_at_a_double_space(tmp_path):
+    out = run_job("signals", tmp_path, "a.tsv", [TSV_HEADER, flow_line("\t", label="Slow  Drip")], "--realign")
+    assert written_lines(out / "freq_label", headed=True) == ["Drip\t1"]
+
+
 def test_signal_discovery_uses_cleaned_raw_and_filtered_lines(tmp_path):
     data = [
         flow_line("\t", label=" Slow  Drip", flow_bytes_s="0.25kb", total_length_of_fwd_packets=0) + "\r",
