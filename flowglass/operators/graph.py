@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     anchored = join_lookup(links, tokens, ["token"])
     entities = snapshot(anchored.groupBy("entity").agg(F.min("anchor").alias("low")))
     ties = join_lookup(anchored, entities, ["entity"]).selectExpr("anchor AS high", "low").where("high != low")
-    roots = _smallest_reachable(ties.distinct()).toDF("anchor", "root")
+    roots = smallest_reachable(ties.distinct()).toDF("anchor", "root")
     nodes = _as_nodes(entities.frame.withColumnRenamed("low", "anchor"), tokens.frame, "anchor")
     nodes = join_lookup(nodes, roots, ["anchor"], "left")
     nodes = nodes.select("side", "node", F.coalesce("root", "anchor").alias("component"))
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return join_lookup(nodes, sizes, ["component"])
 
 
-def _smallest_reachable(edges: DataFrame) -> DataFrame:
+def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Turn edges (``high``, ``low``) into one edge from each node to the smallest node that it can reach.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in

@@ -18,16 +18,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Spark cannot split a Parquet row group, so a table of a few small files keeps most cores idle.
-    Work that is heavy per row asks to ``spread`` such a table. A large table is never shuffled.
-    """
+    """Read a table with its declared schema. Work that is heavy per row asks to ``spread`` it."""
     fill_in_settings(spark, WIDE_TABLE_SETTINGS)
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spread_small(table, path) if spread else table
+
+
+def spread_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table that was read from ``path`` out over all cores, if it is only a few small files.
+
+    Spark cannot split a Parquet row group, so such a table keeps most cores idle. A large table is never shuffled.
+    """
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = spread and WORTH_SPREADING_BYTES < filesystem.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES / 2
+    is_small = WORTH_SPREADING_BYTES < filesystem.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES / 2
     return table.repartition(cores, table.columns[0]) if is_small and len(table.inputFiles()) < cores else table
 
 
