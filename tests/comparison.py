@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from flowglass.schema import TABLE_SCHEMAS
-
 
 def sql_of(query: Callable) -> str | None:
     """The statement that stands beside a query, if it has one."""
@@ -18,11 +16,9 @@ def sql_of(query: Callable) -> str | None:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
