@@ -33,7 +33,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Snapshot, on: Sequence[str]
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A plain join on equally named keys, with null equal to null. Each key appears once in the result."""
-    twins = {key: f"_right_{index}" for index, key in enumerate(on)}
+    twins = {key: free_name(f"_right_{index}", left, right) for index, key in enumerate(on)}
     condition = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)
     if how == "full":
@@ -41,24 +41,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def free_name(name: str, *tables: DataFrame) -> str:
+    """A name for a helper column, with underscores added until none of the tables has it."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Hash the keys into buckets, and cut each bucket that exceeds a fair slice of the rows into several."""
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
     bucket = F.pmod(F.xxhash64(*map(quoted, on)), F.lit(BUCKETS_PER_SLICE * slices))
-    sizes = rows.groupBy(bucket.alias("_bucket")).count()
-    salts = sizes.selectExpr("_bucket", f"int(ceil({slices} * count / sum(count) OVER ())) AS _salts")
+    in_bucket, salts, salt = (free_name(name, rows, lookup) for name in ("_bucket", "_salts", "_salt"))
+    sizes = rows.groupBy(bucket.alias(in_bucket)).count()
+    shares = sizes.selectExpr(in_bucket, f"int(ceil({slices} * count / sum(count) OVER ())) AS {salts}")
     # Fewer than ``slices`` buckets can exceed a slice, which bounds what is fetched and broadcast.
-    hot = F.broadcast(spark.createDataFrame(salts.where("_salts > 1").toArrow()))
+    hot = F.broadcast(spark.createDataFrame(shares.where(f"{salts} > 1").toArrow()))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna({"_salts": 1})
-        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        marked = side.withColumn(in_bucket, bucket).join(hot, in_bucket, "left")
+        marked = marked.withColumn(salts, F.coalesce(salts, F.lit(1)))
+        return marked.selectExpr(*map(quoted, side.columns), f"{value} AS {salt}")
 
     # The hint keeps Spark from broadcasting, on a guess, a side that was just measured as too large.
-    copies = salted(lookup, "explode(sequence(0, _salts - 1))").hint("merge")
+    copies = salted(lookup, f"explode(sequence(0, {salts} - 1))").hint("merge")
     # A row must get the same salt when a lost task is run again, but a sum of floats may then end in other digits.
-    stable = [quoted(name) for name, kind in rows.dtypes if name in on or kind not in ("double", "float")]
-    dealt = salted(rows, f"pmod(hash({', '.join(stable)}), _salts)")
-    return join_null_safe(dealt, copies, [*on, "_salt"], how).drop("_salt")
+    # Maps cannot be hashed.
+    stable = [name for name, kind in rows.dtypes if name in on or not (kind in ("double", "float") or "map<" in kind)]
+    dealt = salted(rows, f"pmod(hash({', '.join(map(quoted, stable))}), {salts})")
+    return join_null_safe(dealt, copies, [*on, salt], how).drop(salt)
