@@ -5,7 +5,7 @@ per kind, calibrated on held-out examples, selects. Base spans, which are certai
 Applying a model needs no shuffle.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +21,9 @@ from flowglass.llm.documents import chunked_function, text_of
 from flowglass.llm.pii_candidates import KINDS, WORTH_SCANNING, Span, base_spans, candidates, context_words, span_features
 from flowglass.llm.pii_examples import Example
 
-CUE_WORDS = 96
+# A word is a cue if it stands before this many candidates, and this share of them are one thing.
+LEAST_CUE_USES = 20
+LEAST_CUE_SHARE = 0.9
 # Every fourth example is kept from the trees and calibrates the thresholds.
 CALIBRATION_STRIDE = 4
 # Leaving personal data in counts as much as this many needless redactions.
@@ -33,9 +35,9 @@ _SPANS = "array<struct<kind: string, start: long, end: long, is_base: boolean>>"
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The context words that the trees know, the trees, and the least probability that selects a span of each kind."""
+    """What some context words announce, the trees, and the least probability that selects a span of each kind."""
 
-    cues: dict[str, int]
+    cues: dict[str, str | None]
     trees: BoostedTrees
     thresholds: dict[str, float]
 
@@ -66,8 +68,7 @@ def fit_pii(examples: Sequence[Example]) -> PiiModel:
     A candidate is right only if it is exactly such a span. A kind without examples is never selected.
     """
     proposed = [(text, span, number) for number, (text, _) in enumerate(examples) for span in candidates(text)]
-    common = Counter(word for text, span, _ in proposed for word in context_words(text, span)).most_common(CUE_WORDS)
-    cues = {word: column for column, (word, _) in enumerate(common)}
+    cues = _learn_cues((text, span, examples[number][1]) for text, span, number in proposed)
     features = _features(((text, span) for text, span, _ in proposed), cues)
     labels = np.array([span in examples[number][1] for _, span, number in proposed], bool)
     is_held_out = np.array([number % CALIBRATION_STRIDE == 0 for _, _, number in proposed], bool)
@@ -96,7 +97,18 @@ def redact_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> Data
     return docs.withColumn(text_col, F.coalesce(redacted, F.col(quoted(text_col))))
 
 
-def _features(spans: Iterable[tuple[str, Span]], cues: dict[str, int]) -> np.ndarray:
+def _learn_cues(proposed: Iterable[tuple[str, Span, Sequence[Span]]]) -> dict[str, str | None]:
+    """From candidates with the true spans of their texts, the words that nearly always announce the same."""
+    follows = defaultdict(Counter)
+    for text, span, true_spans in proposed:
+        kind = next((true.kind for true in true_spans if true.start < span.end and span.start < true.end), None)
+        for word in context_words(text, span):
+            follows[word][kind] += 1
+    usual = {word: kinds.most_common(1)[0] for word, kinds in follows.items() if kinds.total() >= LEAST_CUE_USES}
+    return {word: kind for word, (kind, uses) in usual.items() if uses >= LEAST_CUE_SHARE * follows[word].total()}
+
+
+def _features(spans: Iterable[tuple[str, Span]], cues: dict[str, str | None]) -> np.ndarray:
     width = len(span_features("", Span(KINDS[0], 0, 0), cues))
     rows = (np.minimum(span_features(text, span, cues), LEVELS - 1) for text, span in spans)
     return np.fromiter(rows, np.dtype((np.uint8, width)))

@@ -25,6 +25,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT = r"(?: ?@ ?| ?[(\[]at[)\]] ?| at (?=[\w-]{1,63} dot ))"
 _DOT = r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
+_ASSIGNED = r"""[:=] {0,3}["']?([^\s"':=]{8,200}={0,2})"""
 # The generators: a kind, a quick test for texts that can hold a match, and the pattern. Its last group, if it has
 # one, is the span.
 _GENERATORS = tuple(
@@ -40,13 +41,15 @@ _GENERATORS = tuple(
         ("national_id", r"[0-9]{4}", r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
         ("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
         ("secret", r"[0-9]", r"(?a)(?<![\w+/-])(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+[0-9])[\w+/-]++={0,2}"),
-        ("secret", r"[:=]", r"""[:=] {0,3}["']?([^\s"':=]{8,200})"""),
+        ("secret", r"[:=]", _ASSIGNED),
+        ("secret", r"[:=]", rf"{_ASSIGNED}(?<![.,;!?)])"),
     )
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
 _GROUP = re.compile(r"[^\W_]+")
-_COUNTED = tuple(map(re.compile, ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", " ", "-", r"\.", "/", ":", "[()]", "@", "[_+=]")))
+_YEAR = r"\b(?:19|20)[0-9]{2}\b"
+_COUNTED = tuple(map(re.compile, ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", *" -/:@", "[.]", "[()]", "[_+=]", _YEAR)))
 _NEIGHBOURS = (" \n", "0123456789", ".,", "\"'", "=:", "-/", "#$")
 
 
@@ -110,16 +113,17 @@ def context_words(text: str, span: Span) -> list[str]:
     return _WORD.findall(text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start].lower())[-CONTEXT_WORDS:]
 
 
-def span_features(text: str, span: Span, cues: Mapping[str, int]) -> list[int]:
-    """Small counts and flags for a span's format, the characters around it and the ``cues`` among its context words."""
+def span_features(text: str, span: Span, cues: Mapping[str, str | None]) -> list[int]:
+    """Small counts and flags for a span's format, the characters around it, and what its context words announce.
+
+    ``cues`` maps a word to the kind that follows it, or to None if what follows is harmless.
+    """
     value = text[span.start : span.end]
     groups = _GROUP.findall(value) or [""]
     code = "".join(groups)
     is_code = len(code) <= 34 and code.isascii() and code.isalnum()
     around = (text[max(span.start - 1, 0) : span.start], text[span.end : span.end + 1], text[span.end + 1 : span.end + 2])
-    seen = [0] * len(cues)
-    for word in cues.keys() & context_words(text, span):
-        seen[cues[word]] = 1
+    announced = {cues[word] for word in context_words(text, span) if word in cues}
     return [
         *(span.kind == kind for kind in KINDS),
         *(len(pattern.findall(value)) for pattern in _COUNTED),
@@ -129,5 +133,5 @@ def span_features(text: str, span: Span, cues: Mapping[str, int]) -> list[int]:
         is_code and iban_remainder(code) == 1,
         _are_octets(value),
         *(character in members and character != "" for character in around for members in _NEIGHBOURS),
-        *seen,
+        *(kind in announced for kind in (span.kind, None, *KINDS)),
     ]

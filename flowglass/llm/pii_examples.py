@@ -1,6 +1,6 @@
 """Training examples for a corpus without annotations: made-up values planted in its own passages.
 
-Half the values are personal data and half only look like it. None of them is real.
+Some values are personal data and the others only look like it. None of them is real.
 """
 
 import random
@@ -52,7 +52,7 @@ _TEMPLATES = (
 
 
 def planted_examples(docs: DataFrame, count: int = EXAMPLES, seed: int = 0, text_col: str = "text") -> list[Example]:
-    """``count`` short texts, each with the span of its planted value if that is personal data.
+    """``count`` short texts, each with the spans of those planted values that are personal data.
 
     The words around a value come from at most ``BACKGROUND_TEXTS`` documents, drawn by hash.
     """
@@ -64,20 +64,25 @@ def planted_examples(docs: DataFrame, count: int = EXAMPLES, seed: int = 0, text
 
 
 def _example(words: list[str], chance: random.Random) -> Example:
-    kind, templates, leads = chance.choice(_TEMPLATES)
+    """A passage with one value in it, or now and then with two in a row."""
+    place = chance.randrange(len(words) + 1)
+    text, spans = " ".join([*words[:place], ""]), []
+    for kind, templates, leads in chance.choices(_TEMPLATES, k=chance.choice((1, 1, 2))):
+        lead, value = chance.choice(leads), _value(kind, chance.choice(templates), words, chance)
+        text += lead + value
+        spans += [Span(kind, len(text) - len(value), len(text))] if kind else []
+        text += f"{lead[-1]} " if lead.endswith(("'", '"')) else chance.choice((*"    ", ". ", ", ", "! ", ") ", ".\n"))
+    text = (text + " ".join(words[place:])).rstrip()
+    return text.upper() if text.isascii() and chance.random() < 0.1 else text, spans
+
+
+def _value(kind: str | None, template: str, words: list[str], chance: random.Random) -> str:
     alphabets = _ALPHABETS | {"~": [word.strip(",.").lower() for word in words]}
-    value = "".join(chance.choice(alphabets.get(character, character)) for character in chance.choice(templates))
+    value = "".join(chance.choice(alphabets.get(character, character)) for character in template)
     if kind == "iban":
-        value = f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
+        return f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
     # A mistyped card number fails its checksum and is personal data all the same.
     if kind == "card" and chance.random() < 0.5:
         digits = "".join(filter(str.isdigit, value[:-1]))
-        value = value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
-
-    place, lead = chance.randrange(len(words) + 1), chance.choice(leads)
-    before = " ".join([*words[:place], lead])
-    closing = lead[-1] if lead.endswith(("'", '"')) else chance.choice(("", "", "", ".", ",", "!", ")", ".\n"))
-    text = " ".join([before + value + closing, *words[place:]])
-    if text.isascii() and chance.random() < 0.1:
-        text = text.upper()
-    return text, [Span(kind, len(before), len(before) + len(value))] if kind else []
+        return value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
+    return value
