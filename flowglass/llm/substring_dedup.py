@@ -58,8 +58,14 @@ def repeated_windows(
     buckets = buckets_for(texts)
     # In a fixed order, a task that is run again forms the same chunks and so sends the same records.
     packed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(partial(_send_windows, window, buckets), PACKED)
-    repeats = buckets.group(packed, _WINDOW).applyInArrow(_repeats_in_bucket, "doc_id long, hashes array<long>")
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+
+    def send_repeats(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        repeats = _repeats_among(unpack(rows, _WINDOW))
+        repeats["bucket"] = mix(repeats["doc_id"]) % buckets.count
+        return buckets.pack(repeats, key[0].as_py())
+
+    returned = buckets.group(packed, _WINDOW).applyInArrow(send_repeats, PACKED)
+    return buckets.group(returned, _WINDOW).applyInArrow(_list_by_document, "doc_id long, hashes array<long>")
 
 
 def _count_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +98,15 @@ def _send_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatc
             yield from buckets.pack(records.compress(is_distinct), int(mix(ids)[0])).to_batches()
 
 
-def _repeats_in_bucket(rows: pa.Table) -> pa.Table:
-    records = unpack(rows, _WINDOW)
-    is_repeat = records["is_repeat"].copy()
-    is_open = ~is_repeat
-    is_repeat[is_open] = _count_holders(records["hash"][is_open], records["doc_id"][is_open])[1]
-    repeats = records.compress(is_repeat)
+def _repeats_among(records: np.ndarray) -> np.ndarray:
+    is_open = ~records["is_repeat"]
+    records["is_repeat"][is_open] = _count_holders(records["hash"][is_open], records["doc_id"][is_open])[1]
+    repeats = records.compress(records["is_repeat"])
+    return repeats.take(np.argsort(repeats["doc_id"]))
+
+
+def _list_by_document(rows: pa.Table) -> pa.Table:
+    repeats = unpack(rows, _WINDOW)
     repeats = repeats.take(np.lexsort((repeats["hash"], repeats["doc_id"])))
     repeats = repeats.compress(changes(repeats["doc_id"], repeats["hash"]))
     bounds = runs(repeats["doc_id"])
