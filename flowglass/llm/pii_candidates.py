@@ -47,6 +47,7 @@ _GENERATORS = tuple(
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
+_OTHER_VALUE = re.compile(r"[0-9][^\s:=]*+\s(?!=)")
 _GROUP = re.compile(r"[^\W_]+")
 _YEAR = r"\b(?:19|20)[0-9]{2}\b"
 _COUNTED = tuple(map(re.compile, ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", *" -/:@", "[.]", "[()]", "[_+=]", _YEAR)))
@@ -109,8 +110,9 @@ def candidates(text: str) -> list[Span]:
 
 
 def context_words(text: str, span: Span) -> list[str]:
-    """The last few words before a span, in lower case."""
-    return _WORD.findall(text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start].lower())[-CONTEXT_WORDS:]
+    """The last few words before a span, in lower case. Words ahead of another value belong to that one."""
+    before = _OTHER_VALUE.split(text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start])[-1]
+    return _WORD.findall(before.lower())[-CONTEXT_WORDS:]
 
 
 def span_features(text: str, span: Span, cues: Mapping[str, str | None]) -> list[int]:
