@@ -7,33 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.detection.detector import fit_forest, forest_learner
-from flowglass.detection.features import SEED, as_target, measure_features, training_set
-from flowglass.operators.frequency import top_values
+from flowglass.detection.features import MAX_TRAINING_ROWS, SEED, as_target, is_drawn, measure_features, training_set
+from flowglass.operators.frequency import count_values
 
-# Labels are free text with a long tail of misspellings, and a forest's cost grows with its classes.
-MAX_CLASSES = 48
+MIN_DEPTH = 8
 
 
 @dataclass(frozen=True)
 class AttackClassifier:
-    """Proposes one of ``labels``, the commonest ones among the flows learned from."""
+    """Proposes one of ``labels``, which are all those of the flows learned from."""
 
     labels: list[str]
     forest: RandomForestClassificationModel | None
 
     @classmethod
     def learn(
-        cls, flows: DataFrame, max_classes: int = MAX_CLASSES, trees: int = 10, max_depth: int = 8, seed: int = SEED
+        cls, flows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, trees: int = 10, seed: int = SEED
     ) -> "AttackClassifier":
-        """Learn to tell the ``max_classes`` commonest labels apart."""
-        classes = top_values(flows.where("label IS NOT NULL"), "label", max_classes).collect()
-        labels = [row.label for row in classes]
+        """Learn to tell all labels apart, from up to ``max_rows`` flows of each. More labels get deeper trees."""
+        counts = dict(sorted(count_values(flows.where("label IS NOT NULL"), "label").collect()))
+        labels = list(counts)
         if len(labels) < 2:
             return cls(labels, None)
-        learner = forest_learner(trees, max_depth, seed).setImpurity("entropy")
-        target = as_target(F.array_position(F.lit(labels), F.col("label")) - 1, len(labels))
-        rows = sum(row.flow_count for row in classes)
-        examples = training_set(flows.where(F.col("label").isin(labels)), rows, measure_features(), target)
+        learner = forest_learner(trees, max(MIN_DEPTH, len(labels).bit_length() + 2), seed).setImpurity("entropy")
+        index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("int")
+        drawn = flows.where(index.isNotNull() & is_drawn(F.lit(list(counts.values()))[index], max_rows))
+        rows = sum(min(count, max_rows) for count in counts.values())
+        examples = training_set(drawn, rows, measure_features(), as_target(index, len(labels)))
         return cls(labels, fit_forest(learner, examples))
 
     def predict(self, flows: DataFrame) -> DataFrame:

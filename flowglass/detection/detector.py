@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowglass.detection.features import SEED, as_target, measure_features, training_set
+from flowglass.detection.features import MAX_TRAINING_ROWS, SEED, as_target, measure_features, training_set
 from flowglass.operators.quality import labelled_flows
 from flowglass.schema import MEASURES
 from flowglass.sources import filesystem
@@ -50,13 +50,13 @@ class Detector:
     base_rate: float
 
     @classmethod
-    def learn(cls, flows: DataFrame, **settings: int) -> "Detector":
-        """Learn from all labelled flows among those given. For ``settings`` see :func:`forest_learner`."""
+    def learn(cls, flows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, **settings: int) -> "Detector":
+        """Learn from up to ``max_rows`` of the labelled flows. For ``settings`` see :func:`forest_learner`."""
         labelled = labelled_flows(flows)
         rows, malicious = class_counts(labelled)
         if not 0 < malicious < rows:
             return cls(None, float(malicious > 0))
-        examples = training_set(labelled, rows, measure_features(), as_target(F.col("is_malicious")))
+        examples = training_set(labelled, rows, measure_features(), as_target(F.col("is_malicious")), max_rows=max_rows)
         return cls(fit_forest(forest_learner(**settings), examples), malicious / rows)
 
     def score(self, flows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowglass.detection.detector import fit_forest, forest_learner, with_score
-from flowglass.detection.features import as_target, measure_features, training_set
+from flowglass.detection.features import MAX_TRAINING_ROWS, as_target, is_drawn, measure_features, training_set
 from flowglass.functions.times import utc_day
 from flowglass.operators.frequency import count_values
 from flowglass.operators.quality import labelled_flows
@@ -37,17 +37,19 @@ def precision_and_recall(predicted: DataFrame) -> DataFrame:
     )
 
 
-def leave_one_day_out(flows: DataFrame) -> DataFrame:
+def leave_one_day_out(flows: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Score the labelled flows of each UTC ``capture_day`` with a detector learned from all other days.
 
-    A day's ``score`` is null if the other days lack one of the two classes.
+    The detectors share one draw of up to ``max_rows`` flows, and all flows are scored. A day's ``score`` is null if
+    the other days lack one of the two classes.
     """
     dated = labelled_flows(flows).withColumn("capture_day", utc_day(F.col("captured_at"))).dropna(subset="captured_at")
-    days = dated.groupBy("capture_day").agg(F.expr("count(1) AS rows"), F.expr("sum(is_malicious) AS malicious"))
-    days = days.collect()
+    drawn, target = is_drawn(dated.count(), max_rows), F.col("is_malicious")
+    days = dated.groupBy("capture_day").agg(F.count_if(drawn), F.count_if(drawn & (target == 1)))
+    days = days.toDF("capture_day", "rows", "malicious").collect()
     rows, malicious = sum(day.rows for day in days), sum(day.malicious for day in days)
+    examples = training_set(dated.where(drawn), rows, F.col("capture_day"), measure_features(), as_target(target))
     kept = ("flow_id", "capture_day", "is_malicious")
-    examples = training_set(dated, rows, *map(F.col, kept), measure_features(), as_target(F.col("is_malicious")))
     unscored = dated.select(*kept, F.lit(None).cast("double").alias("score"))
 
     def score_day(day: Row) -> DataFrame:
@@ -55,7 +57,7 @@ def leave_one_day_out(flows: DataFrame) -> DataFrame:
         if not 0 < malicious - day.malicious < rows - day.rows:
             return unscored.where(on_day)
         forest = fit_forest(forest_learner(), examples.where(~on_day))
-        return with_score(forest, examples.where(on_day)).select(*unscored.columns)
+        return with_score(forest, dated.where(on_day).select(*kept, measure_features())).select(*unscored.columns)
 
     scored = run_concurrently(flows.sparkSession, *(partial(score_day, day) for day in days))
     return reduce(DataFrame.union, scored or [unscored])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.detection.detector import class_counts
-from flowglass.detection.features import SEED, as_features, as_target, training_set
+from flowglass.detection.features import MAX_TRAINING_ROWS, SEED, as_features, as_target, training_set
 from flowglass.functions.wide import all_finite, array_of
 from flowglass.operators.quality import all_of, labelled_flows
 from flowglass.schema import TCP_FLAGS
@@ -51,7 +51,7 @@ def odds_model(flows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     coefficients = [None] * (len(INPUTS) + 1)
     if 0 < malicious < rows:
         inputs = F.concat(array_of(MAGNITUDES, "log1p({0})"), array_of(TCP_FLAGS, "double({0} > 0)"))
-        examples = training_set(usable, rows, as_features(inputs, len(INPUTS)), as_target(F.col("is_malicious")))
+        examples = usable.select(as_features(inputs, len(INPUTS)), as_target(F.col("is_malicious")))
         learner = LogisticRegression(
             labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
         )
@@ -61,15 +61,15 @@ def odds_model(flows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     return flows.sparkSession.createDataFrame(terms).withColumn("flow_count", F.lit(rows).cast("bigint"))
 
 
-def learn_rules(flows: DataFrame, max_conditions: int = 4) -> list[Rule]:
-    """The paths to the leaves of a decision tree. Each flow with finite inputs meets exactly one."""
+def learn_rules(flows: DataFrame, max_conditions: int = 4, max_rows: int = MAX_TRAINING_ROWS) -> list[Rule]:
+    """The paths to the leaves of a tree grown on up to ``max_rows`` flows. Each flow with finite inputs meets one."""
     usable = labelled_flows(flows).where(all_finite(INPUTS))
     rows, malicious = class_counts(usable)
     if not 0 < malicious < rows:
         return [()]
     learner = DecisionTreeClassifier(labelCol="target", maxDepth=max_conditions, maxBins=64, seed=SEED)
     features = as_features(array_of(INPUTS), len(INPUTS))
-    tree = learner.fit(training_set(usable, rows, features, as_target(F.col("is_malicious"))))
+    tree = learner.fit(training_set(usable, rows, features, as_target(F.col("is_malicious")), max_rows=max_rows))
     return _leaf_conditions(tree.toDebugString)
 
 

@@ -1,5 +1,7 @@
 """Turning flows into model input."""
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from flowglass.workspace import checkpoint
 
 SEED = 42
 TEST_EVERY = 5
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 100_000
+# A tree model learns from about this many labelled flows at most. Trees this shallow gain nothing from more.
+MAX_TRAINING_ROWS = 5_000_000
 
 _EXTREME = 1e30
+_ROWS_FOR_ONE_TASK = 600
 
 
 def with_data_split(flows: DataFrame, test_every: int = TEST_EVERY) -> DataFrame:
@@ -43,15 +46,18 @@ def measure_features() -> Column:
     return as_features(bounded, len(MEASURES))
 
 
-def training_set(flows: DataFrame, rows: int, *columns: Column) -> DataFrame:
-    """The columns for all ``rows`` flows, laid out for training.
+def is_drawn(rows: Column | int, max_rows: int) -> Column:
+    """True for about ``max_rows`` of so many flows, chosen by a hash of ``flow_id``, and for all if they are fewer."""
+    return F.pmod(F.xxhash64(F.lit(SEED), "flow_id"), F.greatest(F.lit(rows), F.lit(1))) < max_rows
+
+
+def training_set(flows: DataFrame, rows: int, *columns: Column, max_rows: int | None = None) -> DataFrame:
+    """The columns for all ``rows`` flows, or for ``max_rows`` drawn from them, laid out for training.
 
-    A large set is read where it lies, and MLlib caches its own compact form of it. A small one is dealt
-    over the cores by ``flow_id``. MLlib seeds its random choices per partition, so that also makes the
-    model independent of how the flows were filed.
+    MLlib seeds its random choices per partition. So flows are dealt out and ordered by ``flow_id``, over a number of
+    tasks that follows from their count alone, and a model depends neither on how they were filed nor on the cluster.
     """
-    cores = flows.sparkSession.sparkContext.defaultParallelism
-    if rows > cores * MAX_ROWS_PER_TASK:
-        return flows.select(*columns)
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK))
+    if max_rows is not None:
+        flows, rows = flows.where(is_drawn(rows, max_rows)), min(rows, max_rows)
+    tasks = math.isqrt(rows // _ROWS_FOR_ONE_TASK) + 1
     return checkpoint(flows.repartition(tasks, "flow_id").sortWithinPartitions("flow_id").select(*columns))

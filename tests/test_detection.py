@@ -6,12 +6,14 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flowglass.detection import evaluation, explanations
 from flowglass.detection.anomalies import BenignBaseline
 from flowglass.detection.attack_types import AttackClassifier
 from flowglass.detection.behaviour import DIMENSIONS, behaviour_groups
 from flowglass.detection.detector import Detector
+from flowglass.detection.features import training_set
 from flowglass.jobs import models
 from flowglass.plans import detection, streams
 from flowglass.schema import MEASURES, TCP_FLAGS
@@ -63,6 +65,25 @@ def test_held_out_labels_and_row_order_never_affect_a_score(spark, tmp_path):
     assert scores("BENIGN", lambda table: table).equals(scores("Flood", lambda table: table.repartition(3)))
 
 
+def test_a_bounded_training_set_is_the_same_for_any_layout(spark):
+    def partitions(table):
+        examples = training_set(table.toDF("flow_id"), 1_000_000, F.col("flow_id"), max_rows=20_000)
+        return examples.select(F.spark_partition_id(), "flow_id").toArrow()
+
+    drawn = partitions(spark.range(1_000_000, numPartitions=3))
+    assert drawn.equals(partitions(spark.range(999_999, -1, -1, numPartitions=11)))
+    assert len(drawn) == pytest.approx(20_000, rel=0.05)
+
+
+def test_the_rarest_of_many_labels_is_predicted(spark):
+    def attack(number):
+        return {name: number >> (place % 7) & 1 for place, name in enumerate(MEASURES)} | {"label": f"Attack {number}"}
+
+    table = flow_frame(spark, *(attack(number) for number in range(120) for _ in range(30 if number else 8)))
+    predicted = by_flow(AttackClassifier.learn(table, max_rows=20).predict(table))
+    assert predicted.predicted_label.equals(predicted.label)
+
+
 def test_attack_types(spark, data_dir, flows, tmp_path):
     predicted = by_flow(detection.attack_type_classifier(spark, data_dir, str(tmp_path)))
     test = predicted[held_out(flows)]
