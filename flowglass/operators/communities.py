@@ -13,11 +13,11 @@ from flowglass.operators.joins import join_lookup
 from flowglass.workspace import Snapshot, materialize, snapshot
 
 
-def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """One row per ``side`` and ``node`` with its ``neighbour_count``, ``community`` and ``community_nodes``.
 
     ``links`` holds distinct pairs of an integer ``entity`` and ``token``. A community is named after the
-    token from which it grew. Merging stops once a pass adds less than ``min_gain`` to the modularity.
+    token from which it grew. Merging goes on until no merger would raise the modularity.
     """
     links = snapshot(links.select("entity", "token"))
     degrees = {side: snapshot(links.frame.groupBy(side).agg(F.count("*").alias("neighbour_count"))) for side in SIDES}
@@ -27,7 +27,7 @@ def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
         return entities, _pick_community(links, "token", degrees["token"], "entity", entities)
 
     entities, tokens = pick_in_turn(degrees["token"].frame.withColumn("community", F.col("token")))
-    entities, tokens = pick_in_turn(_merge_communities(links, entities, tokens, min_gain))
+    entities, tokens = pick_in_turn(_merge_communities(links, entities, tokens))
     nodes = entities.frame.selectExpr("'entity' AS side", "entity AS node", "neighbour_count", "community")
     nodes = nodes.union(tokens.frame.selectExpr("'token'", "token", "neighbour_count", "community"))
     sizes = nodes.groupBy("community").agg(F.count("*").alias("community_nodes"))
@@ -44,7 +44,7 @@ def _pick_community(links: Snapshot, side: str, degrees: Snapshot, other_side: s
     return snapshot(offers.groupBy(side, "neighbour_count").agg(best))
 
 
-def _merge_communities(links: Snapshot, entities: Snapshot, tokens: Snapshot, min_gain: float) -> DataFrame:
+def _merge_communities(links: Snapshot, entities: Snapshot, tokens: Snapshot) -> DataFrame:
     """The tokens with their merged communities. Merging works on the link counts between communities alone."""
     ends = join_lookup(links.frame, entities, ["entity"]).selectExpr("entity", "token", "community AS partner")
     ties = join_lookup(ends, tokens, ["token"]).selectExpr(
@@ -53,10 +53,10 @@ def _merge_communities(links: Snapshot, entities: Snapshot, tokens: Snapshot, mi
     merged = tokens.frame
     while True:
         ties = materialize(ties.groupBy("community", "partner").agg(F.sum("links").alias("links")))
-        mergers = snapshot(_mergers(ties, links.rows), gain=F.zeroifnull(F.sum("gain")))
-        merged = _relabel(merged, mergers, "community")
-        if mergers.metrics["gain"] <= min_gain:
+        mergers = snapshot(_mergers(ties, links.rows))
+        if not mergers.rows:
             return merged
+        merged = materialize(_relabel(merged, mergers, "community"))
         ties = _relabel(_relabel(ties, mergers, "community"), mergers, "partner")
 
 
@@ -69,10 +69,10 @@ def _mergers(ties: DataFrame, link_count: int) -> DataFrame:
     offer = F.struct(gain.alias("gain"), "partner_volume", "partner")
     best = sized.where("community != partner").groupBy("community", "volume").agg(F.max(offer).alias("best"))
     wishes = best.where("best.gain > 0 AND array(volume, community) < array(best.partner_volume, best.partner)")
-    wishes = materialize(wishes.selectExpr("community", "best.partner AS target", "best.gain"))
+    wishes = materialize(wishes.selectExpr("community", "best.partner AS target"))
     return join_lookup(wishes, wishes.selectExpr("community AS target"), ["target"], "left_anti")
 
 
 def _relabel(df: DataFrame, mergers: Snapshot, column: str) -> DataFrame:
-    moved = join_lookup(df, mergers.renamed(column, "target", "gain"), [column], "left")
+    moved = join_lookup(df, mergers.renamed(column, "target"), [column], "left")
     return moved.withColumn(column, F.coalesce("target", column)).select(*df.columns)
