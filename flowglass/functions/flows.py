@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowglass.functions.numbers import decimal_exponent, is_finite
+from flowglass.functions.numbers import decimal_exponent, is_finite, is_text, parse_integer
 from flowglass.schema import BENIGN, MAX_PORT, TCP_FLAGS
 
 
@@ -18,8 +18,14 @@ def is_valid_port(port: Column) -> Column:
 
 
 def is_valid_flow(label: Column, port: Column, duration: Column) -> Column:
-    """True for a flow with a label, a duration and an addressable port. Negative durations pass."""
-    return label.isNotNull() & duration.isNotNull() & port.isNotNull() & is_valid_port(port)
+    """True for a flow with a label, a duration and an addressable port.
+
+    Negative durations pass. A port or duration given as text must be an integer.
+    """
+    spelled_port, spelled_duration = parse_integer(port.cast("string")), parse_integer(duration.cast("string"))
+    has_duration = F.when(is_text(duration), spelled_duration.isNotNull()).otherwise(duration.isNotNull())
+    has_port = F.when(is_text(port), spelled_port.isNotNull() & is_valid_port(spelled_port))
+    return label.isNotNull() & has_duration & has_port.otherwise(port.isNotNull() & is_valid_port(port))
 
 
 def tcp_flag_pattern() -> Column:

@@ -5,6 +5,7 @@ against a pattern before it is cast.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,22 @@ def leading_number(text: Column) -> Column:
     return finite_or_zero(F.nullif(digits, F.lit("")).try_cast("double"))
 
 
+def is_text(value: Column) -> Column:
+    """True for a text column. Spark settles this while it plans, so a filter on numbers still reaches the scan."""
+    return F.typeof(value).startswith("string")
+
+
+def as_number(value: Column) -> Column:
+    """A number or text as a finite double: text counts by its leading number, and anything unusable as 0."""
+    return F.when(is_text(value), leading_number(value.cast("string"))).otherwise(finite_or_zero(value))
+
+
+def holds_as_number(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """A condition on a number, or on text that is a decimal number between white space. Other text gives null."""
+    parsed = parse_decimal(value.cast("string"), padding=r"\s")
+    return F.when(is_text(value), condition(parsed)).otherwise(condition(value))
+
+
 def floor_divide(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over all 64 bits."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
@@ -77,9 +94,9 @@ def power_of_ten_below(number: Column) -> Column:
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """A ratio in which a missing number counts as 0 and a denominator of 0 counts as 1."""
-    denominator = finite_or_zero(denominator)
-    return finite_or_zero(numerator) / F.when(denominator == 0, 1.0).otherwise(denominator)
+    """A ratio of two values read by :func:`as_number`, in which a denominator of 0 counts as 1."""
+    denominator = as_number(denominator)
+    return as_number(numerator) / F.when(denominator == 0, 1.0).otherwise(denominator)
 
 
 def ratio_bucket(ratio: Column, bounds: tuple[float, float] = RATIO_BOUNDS) -> Column:

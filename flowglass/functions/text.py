@@ -54,10 +54,19 @@ def split_fields(line: Column, delimiter: str = COMMA, first: int | None = None)
     if delimiter == TAB:
         return plain
     # A line holds no line feed, so one can mark the delimiters that stand outside quotes.
-    field_start = rf'{separator}(?:"((?:[^"]++|"")*+)"(?={separator}|\z))?'
-    marked = F.regexp_replace(F.concat(F.lit(delimiter), line), field_start, "\n$1")
-    unquoted = _replace(F.substr(marked, F.lit(2)), '""', '"')
-    return F.when(line.contains('"'), F.split(unquoted, "\n", limit)).otherwise(plain)
+    inside, field_end = '(?:[^"]++|"")*+', rf"(?={separator}|\z)"
+
+    def cut(quoted_field: str) -> Column:
+        marked = F.regexp_replace(F.concat(F.lit(delimiter), line), f"{separator}(?:{quoted_field}{field_end})?", "\n$1")
+        return F.split(F.substr(marked, F.lit(2)), "\n", limit)
+
+    def unquote(field: Column) -> Column:
+        content = _replace(F.substr(field, F.lit(2), F.length(field) - 2), '""', '"')
+        return F.when(field.rlike(rf'\A"{inside}"\z'), content).otherwise(field)
+
+    # Only a line with doubled quotes needs a look at each field, to see whether they stand inside quotes.
+    quoted = F.when(line.contains('""'), F.transform(cut(f'("{inside}")'), unquote)).otherwise(cut(f'"({inside})"'))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def field_at(fields: Column, position: int) -> Column:

@@ -1,7 +1,7 @@
 """Naming, choosing and reshaping columns."""
 
+import itertools
 import re
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +16,12 @@ UNNAMED_COLUMN = "column"
 
 
 def clean_names(names: Sequence[str], snake_case: bool = True) -> list[str]:
-    """Trimmed, by default snake-cased names. The n-th use of a name gets the suffix ``_n``."""
-    seen = Counter()
+    """Trimmed, by default snake-cased, unique names. A repeated name gets the first free suffix from ``_2`` on."""
+    plain = [re.sub(NOT_A_NAME_CHARACTER, "_", raw).strip("_").lower() if snake_case else raw.strip() for raw in names]
     cleaned = []
-    for raw in names:
-        name = re.sub(NOT_A_NAME_CHARACTER, "_", raw).strip("_").lower() if snake_case else raw.strip()
-        name = name or UNNAMED_COLUMN
-        seen[name] += 1
-        cleaned.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+    for name in (name or UNNAMED_COLUMN for name in plain):
+        numbered = (f"{name}_{use}" for use in itertools.count(2))
+        cleaned.append(next(other for other in numbered if other not in cleaned + plain) if name in cleaned else name)
     return cleaned
 
 

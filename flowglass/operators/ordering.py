@@ -105,13 +105,15 @@ def _cut_runs(runs: DataFrame, size: int) -> DataFrame:
     return runs.withColumn("_piece", pieces).withColumns(ends)
 
 
-def exact_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_medians(df: DataFrame, by: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
     """Per group: ``row_count``, and the count, mean and exact median of its non-null values.
 
     The last three are called ``<name>_count``, ``<name>_mean`` and ``<name>_median``. An even count
     averages the middle two. Unlike Spark's ``median``, this never holds a group's values in memory.
+    Rows that are already one per group and value name their ``weight``.
     """
-    counts = df.groupBy(*by, F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
+    keys = (*by, F.col(value).alias("_value"))
+    counts = (df.select(*keys, weight) if weight else df.groupBy(*keys).count()).toDF(*by, "_value", "_rows")
     number = F.col("_value").cast("double")
     present = F.when(number.isNotNull(), F.col("_rows")).otherwise(0)
     placed = with_running_totals(counts, ["_value"], {"_through": present}, by)

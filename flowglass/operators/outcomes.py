@@ -3,6 +3,7 @@
 A cluster's outcomes are either those of its own rows, or those of all rows that share a token with one
 of its edges, once per edge. The second is a many-to-many join that is quadratic in the number of rows.
 It is never built here: edges and outcomes are counted separately and the counts are multiplied.
+Numbers of pairs are 38-digit decimals, since a few billion rows already have more than 64 bits can count.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowglass.functions.numbers import floor_divide
-from flowglass.operators.clusters import MIN_CLUSTER_EDGES
+from flowglass.operators.clusters import MIN_CLUSTER_EDGES, cluster_sizes
 from flowglass.operators.joins import join_lookup, join_null_safe
 from flowglass.operators.ordering import exact_medians, with_places
 from flowglass.workspace import Snapshot, materialize, run_concurrently, snapshot
@@ -20,11 +21,13 @@ from flowglass.workspace import Snapshot, materialize, run_concurrently, snapsho
 WIDE_FANOUT, NARROW_FANOUT = 128, 12
 FEW_LINKS_PER_CORE = 2_000
 
+_PAIRS = "CAST(edge_count AS DECIMAL(38, 0)) * {rows}"
+
 
 def direct_outcomes(edges: DataFrame, outcome: str, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
     """Per significant entity: its size and the count, mean and exact median of its own edges' outcomes."""
-    summary = exact_medians(edges, ["entity"], outcome, "outcome").withColumnRenamed("row_count", "cluster_size")
-    return summary.where(F.col("cluster_size") >= min_edges)
+    counts = join_lookup(edges.groupBy("entity", outcome).count(), cluster_sizes(edges, min_edges), ["entity"], "left_semi")
+    return exact_medians(counts, ["entity"], outcome, "outcome", "count").withColumnRenamed("row_count", "cluster_size")
 
 
 def count_links_and_outcomes(edges: DataFrame, outcome: str) -> tuple[DataFrame, DataFrame]:
@@ -42,18 +45,18 @@ def join_outcomes(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The join of edges to outcomes by token, with one row per link: its ``pair_count`` and ``outcome_sum``."""
     totals = outcomes.groupBy("token").agg(F.expr("sum(rows) AS _rows"), F.expr("sum(rows * outcome) AS _sum"))
     return join_lookup(links, totals, ["token"], "left").selectExpr(
-        *links.columns, "edge_count * coalesce(_rows, 0) AS pair_count", "edge_count * _sum AS outcome_sum"
+        *links.columns, _PAIRS.format(rows="coalesce(_rows, 0)") + " AS pair_count", "edge_count * _sum AS outcome_sum"
     )
 
 
-def token_outcomes(links: DataFrame, outcomes: DataFrame, fanout: int | None = None) -> DataFrame:
+def token_outcomes(links: DataFrame | Snapshot, outcomes: DataFrame, fanout: int | None = None) -> DataFrame:
     """Per entity: its size and the count, mean and exact median of the outcomes joined to its edges by token.
 
     ``outcomes`` comes from :func:`count_links_and_outcomes`.
     """
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    measured = snapshot(links)
+    measured = links if isinstance(links, Snapshot) else snapshot(links)
     links = measured.spread("entity")
+    cores = links.sparkSession.sparkContext.defaultParallelism
     fanout = fanout or (WIDE_FANOUT if measured.rows < cores * FEW_LINKS_PER_CORE else NARROW_FANOUT)
 
     def summarize() -> DataFrame:
@@ -102,7 +105,7 @@ def _narrow(searching: DataFrame, level: Snapshot) -> DataFrame:
     parts = (
         join_lookup(searching, level, ["token", "span"])
         .groupBy("entity", "span", "below", "total", "part")
-        .agg(F.expr("sum(edge_count * rows) AS pairs"))
+        .agg(F.sum(F.expr(_PAIRS.format(rows="rows"))).alias("pairs"))
     )
     span = Window.partitionBy("entity", "span").orderBy("part")
     whole_span = span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

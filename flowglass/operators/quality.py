@@ -3,14 +3,14 @@
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.functions import flows as flow
 from flowglass.functions import text
-from flowglass.functions.numbers import is_finite, parse_decimal
+from flowglass.functions.numbers import holds_as_number, is_finite, parse_decimal
 from flowglass.functions.times import MICROS_PER_SECOND
 from flowglass.functions.wide import name_at, quoted
 from flowglass.operators.columns import every_index, with_computed
@@ -34,13 +34,13 @@ def non_empty(df: DataFrame, columns: Iterable[str]) -> Column:
 
 
 def non_negative(columns: Iterable[str]) -> Column:
-    """True where every column is a number of at least 0. Null and NaN fail."""
-    return all_of((F.col(name) >= 0) & ~F.isnan(name) for name in columns)
+    """True where every column is a number of at least 0. Null, NaN and text that is no number fail."""
+    return all_of(holds_as_number(F.col(name), lambda number: (number >= 0) & ~F.isnan(number)) for name in columns)
 
 
 def at_most(limits: Mapping[str, float]) -> Column:
-    """True where every column is a number within its limit. Null and NaN fail."""
-    return all_of(F.col(name) <= limit for name, limit in limits.items())
+    """True where every column is a number within its limit. Null, NaN and text that is no number fail."""
+    return all_of(holds_as_number(F.col(name), partial(operator.ge, limit)) for name, limit in limits.items())
 
 
 def lacks_word(columns: Iterable[str], word: str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowglass.functions.numbers import finite_or_zero, is_finite
+from flowglass.functions.numbers import as_number, is_finite
 from flowglass.functions.statistics import OUTLIER_Z, STRICT_OUTLIER_Z, merged_moments, moments, z_score
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.ordering import with_places
@@ -29,8 +29,8 @@ PUBLISHED_DECIMALS = {"mean": 3, "std": 3, "min": 1, "max": 1}
 
 
 def zero_filled(columns: Mapping[str, str]) -> dict[str, Column]:
-    """Measures from ``{name: column}`` in which null, NaN and infinite values count as 0."""
-    return {name: finite_or_zero(F.col(column)) for name, column in columns.items()}
+    """Measures from ``{name: column}`` in which null, NaN, infinite values and text without a number count as 0."""
+    return {name: as_number(F.col(column)) for name, column in columns.items()}
 
 
 def signals(df: DataFrame, measures: Mapping[str, Column], by: Sequence[str | Column] = ("label",)) -> DataFrame:

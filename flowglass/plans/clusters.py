@@ -191,7 +191,7 @@ def join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_OUTCOMES_SQL = f"""
-SELECT links.*, edge_count * payloads AS pair_count, edge_count * payload_sum AS outcome_sum
+SELECT links.*, (edge_count::HUGEINT * payloads)::DECIMAL(38, 0) AS pair_count, edge_count * payload_sum AS outcome_sum
 FROM ({THRESHOLD_EDGES_SQL}) links JOIN (
     SELECT label, count(total_length_of_fwd_packets) AS payloads,
         sum(total_length_of_fwd_packets::DOUBLE) AS payload_sum

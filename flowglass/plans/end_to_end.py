@@ -67,14 +67,19 @@ GROUP BY report, field_value
 
 
 def cluster_discovery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Per significant duration in the CSV files, the forward payload of the flows that share a label with it."""
+    """Per significant duration in the CSV files, the forward payload of the flows that share a label with it.
+
+    An ``outcome_count`` beyond 64 bits is null here; the written report has it in full.
+    """
     source = restore_files(load_table(spark, data_dir, "flow_csv_lines"))
-    return cluster_discovery.run(spark, source, output or new_folder(spark, "cluster-discovery"))
+    outcomes = cluster_discovery.run(spark, source, output or new_folder(spark, "cluster-discovery"))
+    return outcomes.withColumn("outcome_count", F.col("outcome_count").try_cast("bigint"))
 
 
-CLUSTER_DISCOVERY_JOB_SQL = sql.joined_outcomes(f"""(
+_CSV_EDGES = f"""(
     SELECT f[2] AS entity, f[79] AS token, {sql.decimal("f[5]")} AS outcome
-    FROM (SELECT {sql.csv_fields()} AS f FROM flow_csv_lines WHERE line_no <> 1) WHERE len(f) >= 79)""")
+    FROM (SELECT {sql.csv_fields()} AS f FROM flow_csv_lines WHERE line_no <> 1) WHERE len(f) >= 79)"""
+CLUSTER_DISCOVERY_JOB_SQL = sql.joined_outcomes(_CSV_EDGES, count_type="BIGINT")
 
 
 def signal_discovery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

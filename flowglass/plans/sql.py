@@ -63,7 +63,7 @@ def moments(name: str, rounded: bool = False) -> str:
     )
 
 
-def joined_outcomes(edges: str) -> str:
+def joined_outcomes(edges: str, count_type: str = "DECIMAL(38, 0)") -> str:
     """Per significant entity, the statistics of the outcomes that are joined to its edges by token."""
     return f"""
 WITH edges AS {edges},
@@ -77,7 +77,7 @@ pairs AS (
         sum(weight) OVER (PARTITION BY entity) AS total
     FROM links LEFT JOIN outcomes ON links.token IS NOT DISTINCT FROM outcomes.token
     GROUP BY entity, cluster_size, outcome)
-SELECT entity, cluster_size, coalesce(sum(weight), 0)::BIGINT AS outcome_count,
+SELECT entity, cluster_size, coalesce(sum(weight), 0)::{count_type} AS outcome_count,
     sum(weight * outcome) / sum(weight) AS outcome_mean,
     (min(outcome) FILTER (through >= (total + 1) // 2) + min(outcome) FILTER (through > total // 2)) / 2
         AS outcome_median

@@ -7,11 +7,15 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from flowglass.operators import clusters, codes, columns, outcomes, quality, signals, traffic
+from flowglass.operators import clusters, codes, columns, outcomes, quality, ratios, signals, traffic
 from flowglass.operators.frequency import Ties, frequency, top_values
 from flowglass.schema import FORWARD_BYTES
+from flowglass.sources.delimited import read_raw_table
+from flowglass.sources.lines import restore_files
+from flowglass.sources.tables import load_table
 from tests.builders import flow_frame
 from tests.comparison import assert_same_rows
+from tests.recording import recording
 
 
 def values(df, column):
@@ -23,6 +27,7 @@ def test_header_names_become_unique_snake_case():
     cleaned = ["flow_bytes_s", "fwd_header_length", "fwd_header_length_2", "column", "column_2"]
     assert columns.clean_names(raw) == cleaned
     assert columns.clean_names([" Label ", "Label"], snake_case=False) == ["Label", "Label_2"]
+    assert columns.clean_names(["a", "a", "a_2", "a"]) == ["a", "a_3", "a_2", "a_4"]
 
 
 def test_columns_are_chosen_by_position_pattern_and_type(spark):
@@ -66,6 +71,27 @@ def test_nan_is_neither_non_negative_nor_within_a_limit(spark):
     assert table.select(quality.non_negative(["x"]), quality.at_most({"x": 1e8})).collect() == [(False, False)]
 
 
+def test_rules_reject_text_that_is_no_number_and_measures_take_its_leading_number(spark):
+    texts = ["12.5", " 7\t", "-3", "1e3", "1,204", "40ms", "n/a", "NaN", "-", "", None]
+    table = spark.createDataFrame([(text, "2 packets", "all") for text in texts], "x string, y string, label string")
+    assert values(table.where(quality.non_negative(["x"])), "x") == ["12.5", " 7\t", "1e3"]
+    assert values(table.where(quality.at_most({"x": 100})), "x") == ["12.5", " 7\t", "-3"]
+    assert values(ratios.with_ratio(table, "x", "y"), "ratio") == [6.25, 3.5, -1.5, 500, 0.5, 20, 0, 0, 0, 0, 0]
+    assert values(ratios.with_ratio(table, "y", "x"), "ratio")[4:] == [2, 0.05, 2, 2, 2, 2, 2]
+    [summary] = signals.signals(table, signals.zero_filled({"x": "x"})).collect()
+    assert (summary.flow_count, summary.x_mean, summary.x_min) == (11, pytest.approx(1057.5 / 11), -3)
+    ports = spark.createDataFrame([("80", " -1"), ("80", "1.5"), ("n/a", "1"), ("65536", "1")], "port string, time string")
+    assert quality.valid_flows(ports, "port", "port", "time").collect() == [("80", " -1")]
+
+
+def test_table_operators_run_on_raw_deliveries(spark, data_dir):
+    raw = columns.normalize_headers(read_raw_table(spark, restore_files(load_table(spark, data_dir, "flow_csv_lines"))))
+    kept = ratios.with_ratio(quality.quality_filter(raw))
+    table = signals.signals(kept, signals.zero_filled(signals.TRAFFIC_MEASURES), by=["bucket"]).collect()
+    assert len(table) == 4 and 0.8 < sum(row.flow_count for row in table) / raw.count() < 1
+    assert all(math.isfinite(value) for row in table for value in row[1:])
+
+
 def test_repeats_compare_values_and_not_fingerprints(spark):
     flows = flow_frame(
         spark,
@@ -135,3 +161,18 @@ def test_median_search_equals_the_full_join(spark):
         joined.setdefault(entity, []).extend(payload for _, other, payload in rows if other == token)
     expected = [(entity, len(xs), statistics.mean(xs), statistics.median(xs)) for entity, xs in joined.items()]
     assert_same_rows(result.drop("cluster_size").collect(), [*expected, (99, 0, None, None)])
+
+
+@pytest.mark.parametrize("edges", [10**9, 2 * 10**11])
+def test_pair_counts_may_exceed_64_bits(spark, edges):
+    links = spark.createDataFrame([(1, "a", edges), (1, "b", edges)], "entity int, token string, edge_count bigint")
+    rows = [("a", 10.0, 25 * 10**8), ("b", 20.0, 10**9), ("b", 40.0, 15 * 10**8)]
+    payloads = spark.createDataFrame(rows, "token string, outcome double, rows bigint")
+    assert_same_rows(outcomes.token_outcomes(links, payloads, fanout=2).collect(), [(1, 2 * edges, 5 * 10**9 * edges, 21.0, 15.0)])
+
+
+def test_only_significant_entities_are_sorted_for_their_median(spark, tmp_path):
+    edges = spark.range(1000).selectExpr("IF(id < 4, -1, id) AS entity", "id AS payload")
+    with recording(spark, tmp_path) as recorded:
+        assert outcomes.direct_outcomes(edges, "payload").collect() == [(-1, 4, 4, 1.5, 1.5)]
+    assert recorded.rows_from("Exchange", "rangepartitioning") == 4
