@@ -1,8 +1,9 @@
 """Converting and publishing delimited files. Each query returns what a reader of its files would find."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowglass.functions.text import TAB
+from flowglass.functions.text import TAB, as_text
 from flowglass.jobs.loading import convert_files
 from flowglass.operators import columns
 from flowglass.operators.frequency import COUNT_LINE, Ties, frequency
@@ -10,7 +11,7 @@ from flowglass.operators.lines import data_lines
 from flowglass.operators.quality import quality_filter
 from flowglass.plans import sql
 from flowglass.schema import CORE_COLUMNS
-from flowglass.sources.delimited import read_raw_table, read_table, write_table
+from flowglass.sources.delimited import NULL_MARKER, read_raw_table, read_table, write_table
 from flowglass.sources.lines import read_line_table, restore_files, write_formatted
 from flowglass.sources.tables import load_table
 from flowglass.workspace import new_folder
@@ -43,13 +44,13 @@ SELECT array_to_string({sql.csv_fields()}, chr(9)) AS line_text FROM flow_csv_li
 
 def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The label frequency table as published in a single headed CSV file."""
-    table = frequency(load_table(spark, data_dir, "flows").where("label != ''"), "label")
+    table = frequency(load_table(spark, data_dir, "flows"), "label")
     path = f"{output or new_folder(spark, 'report')}/freq_label"
-    write_table(table, path, single_file=True)
-    return read_table(spark, path, schema=table.schema)
+    write_table(table, path, single_file=True, null_marker=NULL_MARKER)
+    return read_table(spark, path, schema=table.schema, null_marker=NULL_MARKER)
 
 
-SINK_CSV_SQL = "SELECT label, count(*) AS flow_count FROM flows WHERE label <> '' GROUP BY label"
+SINK_CSV_SQL = "SELECT label, count(*) AS flow_count FROM flows GROUP BY label"
 
 
 def sink_tsv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ SELECT flow_id, {", ".join(CORE_COLUMNS[:-1])}, nullif(label, '') AS label FROM
 
 def sink_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The port frequency table as published in aligned text lines, with each line's place in the files."""
-    ports = load_table(spark, data_dir, "flows").where("destination_port IS NOT NULL")
+    ports = load_table(spark, data_dir, "flows").withColumn("destination_port", as_text(F.col("destination_port")))
     path = f"{output or new_folder(spark, 'report')}/freq_port"
     table = frequency(ports, "destination_port", Ties.TEXT_DESCENDING)
     write_formatted(table, path, COUNT_LINE, "flow_count", "destination_port")
@@ -75,7 +76,6 @@ def sink_text(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 SINK_TEXT_SQL = """
-SELECT row_number() OVER (ORDER BY count(*) DESC, destination_port::VARCHAR DESC) AS place,
-    printf('%7d %d', count(*), destination_port) AS report_line
-FROM flows WHERE destination_port IS NOT NULL GROUP BY destination_port
+SELECT row_number() OVER (ORDER BY count(*) DESC, port DESC) AS place, printf('%7d %s', count(*), port) AS report_line
+FROM (SELECT coalesce(destination_port::VARCHAR, '') AS port FROM flows) GROUP BY port
 """

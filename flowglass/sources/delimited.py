@@ -9,6 +9,8 @@ from flowglass.functions.text import COMMA, TAB
 from flowglass.operators.lines import with_fields
 from flowglass.sources.lines import read_data_lines, read_header
 
+NULL_MARKER = r"\N"
+
 
 def header_names(spark: SparkSession, path: str, delimiter: str = COMMA) -> list[str]:
     """The column names as they stand in the first file, padded and repeated ones included."""
@@ -31,14 +33,15 @@ def read_table(
     delimiter: str = COMMA,
     schema: StructType | str | None = None,
     infer: bool = False,
+    null_marker: str = "",
 ) -> DataFrame:
-    """Read well-formed headed files, plain or compressed by suffix. An empty field is null.
+    """Read well-formed headed files, plain or compressed by suffix. An empty field is null, as is ``null_marker``.
 
     A ``schema`` applies by position. Without one, columns are named exactly as in the header and are
     text, unless ``infer`` spends an extra pass on finding their types.
     """
     reader = spark.read.options(header=True, sep=delimiter, escape='"', recursiveFileLookup=True)
-    reader = reader.options(positiveInf="Infinity", negativeInf="-Infinity")
+    reader = reader.options(positiveInf="Infinity", negativeInf="-Infinity", nullValue=null_marker)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.csv(path, inferSchema=infer).toDF(*header_names(spark, path, delimiter))
@@ -51,11 +54,13 @@ def write_table(
     header: bool = True,
     single_file: bool = False,
     compression: str = "none",
+    null_marker: str = "",
 ) -> None:
     """Replace ``path`` with delimited files that keep the order of ``df`` and the padding of its values.
 
-    Null and empty text are both an empty field. Tab-separated values are quoted only where they could
-    not be read back otherwise. ``single_file`` writes through one task and is meant for short reports.
+    Null and empty text are both an empty field. To tell them apart, give writer and reader a ``null_marker``
+    that no value equals; empty text is then written as two quotes. Tab-separated values are quoted only where
+    they could not be read back otherwise. ``single_file`` writes through one task and is meant for short reports.
     """
     (df.coalesce(1) if single_file else df).write.csv(
         path,
@@ -65,7 +70,8 @@ def write_table(
         header=header,
         escape='"',
         escapeQuotes=delimiter != TAB,
-        emptyValue="",
+        nullValue=null_marker,
+        emptyValue='""' if null_marker else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
