@@ -75,7 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option.replace('_', '-')}", type=kind)
         return added
 
-    file_job("summarize", traffic_summary.run, traffic_summary, top_ports=int)
+    columns = dict.fromkeys(["label_column", "port_column", "duration_column"], str)
+    file_job("summarize", traffic_summary.run, traffic_summary, top_ports=int, **columns)
     file_job("explore", exploration.run, exploration, delimiter=_delimiter, sample_size=int, seed=int, top_ports=int)
     fields = dict.fromkeys(["entity_field", "token_field", "outcome_field", "min_edges", "min_fields"], int)
     clusters = file_job("clusters", cluster_discovery.run, cluster_discovery, **fields)

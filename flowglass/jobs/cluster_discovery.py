@@ -10,6 +10,7 @@ from flowglass.functions.text import TAB, field_at
 from flowglass.operators import clusters
 from flowglass.operators.columns import with_computed
 from flowglass.operators.frequency import COUNT_LINE, Ties, commonest_first
+from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import with_fields
 from flowglass.operators.ordering import expand_in_order
 from flowglass.operators.outcomes import count_links_and_outcomes, token_outcomes
@@ -17,7 +18,7 @@ from flowglass.schema import FIELD_COUNT, FORWARD_BYTES, POSITION
 from flowglass.sources.delimited import write_table
 from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_data_lines, write_formatted, write_lines
-from flowglass.workspace import materialize, run_concurrently
+from flowglass.workspace import materialize, run_concurrently, snapshot
 
 
 def run(
@@ -38,6 +39,7 @@ def run(
 
     ``edges``, ``edges_thresholded``: all edges and those of significant entities, sorted by entity.
     ``entity_counts``, ``significant_entities``, ``cluster_sizes``: the edges per entity.
+    ``cluster_size_histogram``, ``node_degrees``: the clusters of each size, and the hubs of the kept edges.
     ``top_tokens_clusters``, ``top_tokens_overall``, ``top_tokens_only_in_clusters``: the top 30 tokens.
     ``cluster_outcomes``: count, mean and median outcome of the lines that share a token with an edge.
     """
@@ -50,22 +52,33 @@ def run(
         finite_or_null(F.col("number")).alias("outcome"),
     )
     links, outcomes = count_links_and_outcomes(edges, "outcome")
-    threshold = clusters.threshold_links_by_substring if substring else clusters.threshold_links
-    kept = materialize(threshold(links, min_edges))
+    sizes = snapshot(clusters.cluster_sizes(links, 1, "edge_count"))
+    significant = snapshot(sizes.frame.where(F.col("cluster_size") >= min_edges))
+    if substring:
+        kept = snapshot(clusters.threshold_links_by_substring(links, min_edges))
+        kept_sizes = clusters.cluster_sizes(kept.frame, 1, "edge_count")
+    else:
+        kept, kept_sizes = snapshot(join_lookup(links, significant, ["entity"], "left_semi")), significant.frame
 
     def publish_outcomes() -> DataFrame:
         summary = materialize(token_outcomes(kept, outcomes))
         write_table(summary.orderBy("entity"), f"{output}/cluster_outcomes", TAB)
         return summary
 
+    tables = {
+        "entity_counts": _largest_first(sizes.frame).withColumnRenamed("cluster_size", "edge_count"),
+        "cluster_sizes": _largest_first(kept_sizes),
+        "cluster_size_histogram": clusters.size_histogram(kept_sizes).orderBy("cluster_size"),
+        "node_degrees": clusters.node_degrees(kept.frame).orderBy(F.desc("edge_count"), "side", "node"),
+    }
     return run_concurrently(
         spark,
         publish_outcomes,
         partial(_publish_edges, links, f"{output}/edges"),
-        partial(_publish_edges, kept, f"{output}/edges_thresholded"),
-        partial(_publish_entities, links, min_edges, output),
-        partial(write_table, _largest_first(kept), f"{output}/cluster_sizes", TAB),
-        partial(_publish_top_tokens, links, kept, output),
+        partial(_publish_edges, kept.frame, f"{output}/edges_thresholded"),
+        partial(_publish_top_tokens, links, kept.frame, output),
+        partial(write_lines, _largest_first(significant.frame).select("entity"), f"{output}/significant_entities"),
+        *(partial(write_table, table, f"{output}/{name}", TAB) for name, table in tables.items()),
     )[0]
 
 
@@ -73,17 +86,10 @@ def _publish_edges(links: DataFrame, path: str) -> None:
     write_formatted(expand_in_order(links, ["entity", "token"], "edge_count"), path, "%s\t%s", "entity", "token")
 
 
-def _largest_first(links: DataFrame) -> DataFrame:
-    sizes = clusters.cluster_sizes(links, 1, "edge_count")
+def _largest_first(sizes: DataFrame) -> DataFrame:
     return sizes.orderBy(*commonest_first("entity", Ties.TEXT_DESCENDING, "cluster_size"))
 
 
-def _publish_entities(links: DataFrame, min_edges: int, output: str) -> None:
-    counts = materialize(_largest_first(links).withColumnRenamed("cluster_size", "edge_count"))
-    write_table(counts, f"{output}/entity_counts", TAB)
-    write_lines(counts.where(F.col("edge_count") >= min_edges).select("entity"), f"{output}/significant_entities")
-
-
 def _publish_top_tokens(links: DataFrame, kept: DataFrame, output: str) -> None:
     tops = {"clusters": materialize(clusters.top_tokens(kept)), "overall": materialize(clusters.top_tokens(links))}
     for name, top in tops.items():

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from flowglass.functions.text import COMMA, contains_word
 from flowglass.operators.frequency import COUNT_LINE, Ties, count_values, distinct_values, frequency_reports, one_report
-from flowglass.operators.lines import filled_lines, preview, with_flow_columns, without_port_zero
-from flowglass.operators.sampling import SAMPLE_SIZE, SEED, sample_exact
+from flowglass.operators.lines import PREVIEW_LINES, with_flow_columns, without_blanks, without_port_zero
+from flowglass.operators.sampling import SAMPLE_SIZE, SEED, sample_in_one_pass
 from flowglass.sources.delimited import write_table
 from flowglass.sources.filesystem import require_outside
-from flowglass.sources.lines import read_header, read_line_table, write_formatted, write_lines
+from flowglass.sources.lines import (
+    as_lines,
+    read_first_lines,
+    read_header,
+    read_placed_lines,
+    write_formatted,
+    write_lines,
+)
 from flowglass.workspace import materialize, run_concurrently
 
 # Frequency reports and the columns that they count.
@@ -39,21 +46,26 @@ def run(
     ``port_packet_pairs``: the distinct pairs of port and forward packet count, sorted as text.
     ``matching_header``: the header, if it contains ``header_word`` in any case.
     ``preview``: the first five data lines whose port is not 0.
+
+    The input is read twice: once to count and once to draw the sample.
     """
     require_outside(spark, source, output)
-    table, header = run_concurrently(spark, lambda: read_line_table(spark, source), lambda: read_header(spark, source))
-    lines = filled_lines(table)
+    lines, header = without_blanks(read_placed_lines(spark, source)), read_header(spark, source)
 
     def write_sample() -> None:
-        sample = sample_exact(lines, "line_id", sample_size, seed)
-        write_lines(sample.select("line_text").coalesce(1), f"{output}/sample", header)
+        named = lines.withColumn("file_name", F.substring_index("path", "/", -1))
+        sample = sample_in_one_pass(named, ["file_name", "offset", "place", "line_text"], sample_size, seed)
+        write_lines(sample.select("line_text").repartition(1), f"{output}/sample", header)
 
     def write_matching_header() -> None:
-        line = spark.range(1, numPartitions=1).select(F.lit(header).alias("line_text"))
-        write_lines(line.where(contains_word(F.col("line_text"), header_word)), f"{output}/matching_header")
+        matching = as_lines(spark, [header]).where(contains_word(F.col("line_text"), header_word))
+        write_lines(matching, f"{output}/matching_header")
+
+    def shown(file_lines: DataFrame) -> DataFrame:
+        return without_port_zero(without_blanks(file_lines.where("NOT is_header")), delimiter)
 
     def write_preview() -> None:
-        write_lines(preview(without_port_zero(lines, delimiter)).select("line_text"), f"{output}/preview")
+        write_lines(as_lines(spark, read_first_lines(spark, source, PREVIEW_LINES, shown)), f"{output}/preview")
 
     count = partial(_publish_counts, lines, output, delimiter, top_ports)
     return run_concurrently(spark, count, write_sample, write_matching_header, write_preview)[0]

@@ -1,8 +1,9 @@
 """Clean, count, filter and profile flow TSV files, then publish per-label signals with outlier flags."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowglass.functions import text
@@ -11,12 +12,19 @@ from flowglass.functions.text import TAB
 from flowglass.operators import codes, ratios, signals
 from flowglass.operators.columns import with_computed
 from flowglass.operators.frequency import Ties, count_values, frequency_reports, one_report, sorted_as_text
-from flowglass.operators.lines import before_and_after, data_lines, filled_lines, ports_and_labels, with_flow_columns
+from flowglass.operators.lines import PREVIEW_LINES, ports_and_labels, with_flow_columns, without_blanks
 from flowglass.operators.quality import quality_filter_lines
 from flowglass.schema import BACKWARD_BYTES, FORWARD_BYTES
 from flowglass.sources.delimited import write_table
 from flowglass.sources.filesystem import require_outside
-from flowglass.sources.lines import read_header, read_line_table, write_formatted, write_lines
+from flowglass.sources.lines import (
+    as_lines,
+    read_first_lines,
+    read_header,
+    read_placed_lines,
+    write_formatted,
+    write_lines,
+)
 from flowglass.workspace import materialize, run_concurrently
 
 TOP_LABELS = 10
@@ -36,17 +44,21 @@ def run(spark: SparkSession, source: str, output: str, realign: bool = False) ->
     ``ratio_*``, ``code_*``: the byte ratios and the text profile of the raw lines.
     ``filtered``: the raw lines that pass the quality rules.
     ``signals``, ``signals_outliers``, ``signals_ranked``: from the filtered lines.
+
+    The input is read three times: to clean, to filter and to profile. The rest follows from the two copies.
     """
     require_outside(spark, source, output)
-    lines, header = run_concurrently(spark, lambda: read_line_table(spark, source), lambda: read_header(spark, source))
-    filtered = quality_filter_lines(data_lines(lines).select("line_text"))
-    return run_concurrently(
-        spark,
-        partial(_publish_signals, filtered, output),
-        partial(write_lines, filtered, f"{output}/filtered", header),
-        partial(_publish_cleaned, lines, realign, output),
-        partial(_publish_profiles, lines, output),
-    )[0]
+    lines, header = read_placed_lines(spark, source).select("line_text"), read_header(spark, source)
+
+    def publish_filtered() -> DataFrame:
+        write_lines(quality_filter_lines(lines), f"{output}/filtered", header)
+        return _publish_signals(read_placed_lines(spark, f"{output}/filtered").select("line_text"), output)
+
+    def publish_cleaned() -> None:
+        clean = text.collapse_white_space if realign else text.tidy_tab_fields
+        _publish_cleaned(lines, as_lines(spark, read_first_lines(spark, source, PREVIEW_LINES)), clean, output)
+
+    return run_concurrently(spark, publish_filtered, publish_cleaned, partial(_publish_profiles, lines, output))[0]
 
 
 def publish_frequencies(pairs: DataFrame, output: str, weight: str | None = None) -> DataFrame:
@@ -72,32 +84,29 @@ def write_ratio_report(profile: DataFrame, by: str, path: str) -> None:
     write_formatted(profile.orderBy(by), path, RATIO_LINE, *columns, header=TAB.join(columns))
 
 
-def _publish_cleaned(lines: DataFrame, realign: bool, output: str) -> None:
-    spark = lines.sparkSession
-    clean = text.collapse_white_space if realign else text.tidy_tab_fields
-    cleaned = lines.withColumn("line_text", clean(F.col("line_text")))
+def _publish_cleaned(lines: DataFrame, first_lines: DataFrame, clean: Callable[[Column], Column], output: str) -> None:
+    spark, cleaned = first_lines.sparkSession, clean(F.col("line_text"))
 
-    def write_copy() -> None:
-        first_lines = materialize(before_and_after(lines, clean))
-        write_lines(first_lines.select("line_text"), f"{output}/sample_before")
-        write_lines(first_lines.select("cleaned_text"), f"{output}/sample_after")
-        write_lines(data_lines(cleaned).select("line_text"), f"{output}/cleaned", first_lines.first().cleaned_text)
-
-    def write_counts() -> None:
-        # Cleaning keeps blank lines blank, so they are dropped before the cost of it.
-        filled = filled_lines(lines).withColumn("line_text", clean(F.col("line_text")))
-        pairs = materialize(count_values(ports_and_labels(filled), "port", "label"))
+    def write_copy_and_counts() -> None:
+        write_lines(lines.select(cleaned), f"{output}/cleaned", first_lines.select(cleaned).first()[0])
+        copy = without_blanks(read_placed_lines(spark, f"{output}/cleaned"))
+        pairs = materialize(count_values(ports_and_labels(copy), "port", "label"))
         run_concurrently(spark, partial(publish_frequencies, pairs, output, "flow_count"), partial(write_pairs, pairs))
 
     def write_pairs(pairs: DataFrame) -> None:
         rows = sorted_as_text(pairs, ["port", "label"], "flow_count").drop("place")
         write_table(rows, f"{output}/port_label_pairs", TAB)
 
-    run_concurrently(spark, write_copy, write_counts)
+    run_concurrently(
+        spark,
+        write_copy_and_counts,
+        partial(write_lines, first_lines, f"{output}/sample_before"),
+        partial(write_lines, first_lines.select(cleaned), f"{output}/sample_after"),
+    )
 
 
 def _publish_profiles(lines: DataFrame, output: str) -> None:
-    fields = with_flow_columns(data_lines(lines), TAB, [PROFILED_COLUMN, FORWARD_BYTES, BACKWARD_BYTES])
+    fields = with_flow_columns(lines, TAB, [PROFILED_COLUMN, FORWARD_BYTES, BACKWARD_BYTES])
     numbers = with_computed(
         fields, sent=leading_number(F.col(FORWARD_BYTES)), received=leading_number(F.col(BACKWARD_BYTES))
     )

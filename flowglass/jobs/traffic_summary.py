@@ -11,10 +11,12 @@ from flowglass.functions.statistics import class_correlation
 from flowglass.operators.columns import clean_names
 from flowglass.operators.frequency import frequency
 from flowglass.operators.ingest import key_fields
+from flowglass.operators.lines import with_columns_at
 from flowglass.operators.ports import TOP_PORTS, ranked_ports
 from flowglass.operators.quality import flag_malicious
 from flowglass.operators.signals import merge_signals
 from flowglass.operators.traffic import as_duration_summary, duration_moments
+from flowglass.schema import POSITION
 from flowglass.sources.delimited import header_names, write_table
 from flowglass.sources.filesystem import require_outside
 from flowglass.sources.lines import read_data_lines
@@ -34,13 +36,27 @@ class TrafficSummary(NamedTuple):
     correlation: float | None
 
 
-def run(spark: SparkSession, source: str, output: str, top_ports: int = TOP_PORTS) -> TrafficSummary:
+def run(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    top_ports: int = TOP_PORTS,
+    label_column: str | None = None,
+    port_column: str | None = None,
+    duration_column: str | None = None,
+) -> TrafficSummary:
     """Replace the folders ``freq_label``, ``top_ports`` and ``flow_summary`` with one headed CSV file each.
 
+    Label, port and duration are taken from their places in the 79-column schema. For another layout, name their
+    columns as the first file's header does; padding and case do not matter.
+
     The files are read once, into duration moments per label and port; every result follows from those.
     """
     require_outside(spark, source, output)
-    flows = key_fields(read_data_lines(spark, source))
+    names = clean_names(header_names(spark, source), snake_case=False)
+    chosen = {"label": label_column, "destination_port": port_column, "flow_duration": duration_column}
+    positions = {role: POSITION[role] if name is None else _position(name, names) for role, name in chosen.items()}
+    flows = key_fields(with_columns_at(read_data_lines(spark, source), positions))
     valid = is_valid_flow(F.col("label"), F.col("destination_port"), F.col("flow_duration")).alias("valid")
     loaded = snapshot(duration_moments(flows, valid, "label", "destination_port"), rows=F.sum("flow_count"))
     moments = loaded.frame.where("valid")
@@ -50,9 +66,8 @@ def run(spark: SparkSession, source: str, output: str, top_ports: int = TOP_PORT
         "top_ports": ranked_ports(moments, top_ports, weight="flow_count"),
         "flow_summary": as_duration_summary(classes).orderBy("is_malicious"),
     }
-    names, correlation, *_ = run_concurrently(
+    correlation, *_ = run_concurrently(
         spark,
-        lambda: clean_names(header_names(spark, source), snake_case=False),
         lambda: classes.agg(class_correlation("duration", "flow_count", "is_malicious")).first()[0],
         *(lambda name=name: write_table(tables[name], f"{output}/{name}", single_file=True) for name in tables),
     )
@@ -60,3 +75,10 @@ def run(spark: SparkSession, source: str, output: str, top_ports: int = TOP_PORT
     log.info("Loaded %d rows and %d columns from %s", summary.loaded_rows, len(names), source)
     log.info("Correlation of flow duration with being malicious: %s", correlation)
     return summary
+
+
+def _position(wanted: str, names: list[str]) -> int:
+    for position, name in enumerate(names, start=1):
+        if name.casefold() == wanted.strip().casefold():
+            return position
+    raise ValueError(f"The header has no column {wanted!r}, only: {', '.join(names)}")

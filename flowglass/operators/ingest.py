@@ -9,7 +9,7 @@ from flowglass.functions import text
 from flowglass.functions.numbers import FLOAT, parse_float, parse_integer
 from flowglass.functions.text import COMMA
 from flowglass.operators.columns import NOT_A_NAME_CHARACTER, UNNAMED_COLUMN, every_index, with_computed
-from flowglass.operators.lines import header_lines, with_fields, with_flow_columns
+from flowglass.operators.lines import header_lines, with_fields
 from flowglass.schema import FIELD_COUNT, MEASURE_TYPES, POSITION
 
 # Up to 18 digits always fit 64 bits, so text of this form needs no further check.
@@ -23,7 +23,7 @@ def _header_fields(delimiter: str) -> Column:
 def header_columns(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
     """One row per file and header field, with its raw, stripped and cleaned name.
 
-    Names are cleaned as by :func:`flowglass.operators.columns.clean_names`.
+    A cleaned name is in snake case, and its n-th use in a file gets the suffix ``_n``.
     """
     names = header_lines(lines).select("file_id", F.posexplode(_header_fields(delimiter)).alias("index", "raw_name"))
     snake_case = F.lower(F.btrim(F.regexp_replace("raw_name", NOT_A_NAME_CHARACTER, "_"), F.lit("_")))
@@ -69,9 +69,8 @@ def infer_column_types(lines: DataFrame, delimiter: str = COMMA, width: int = FI
     return profile.select((F.col("index") + 1).alias("field_position"), inferred_type.alias("inferred_type"), *kinds)
 
 
-def key_fields(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
-    """Each line's ``label``, ``destination_port`` and ``flow_duration``; null if empty or not an integer."""
-    fields = with_flow_columns(lines, delimiter, ["destination_port", "flow_duration", "label"])
+def key_fields(fields: DataFrame) -> DataFrame:
+    """From text columns: ``label``, ``destination_port`` and ``flow_duration``; null if empty or not an integer."""
     parsed = with_computed(
         fields, port=parse_integer(F.col("destination_port")), duration=parse_integer(F.col("flow_duration"))
     )

@@ -1,6 +1,6 @@
 """Selecting, splitting and cleaning the rows of a line table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def filled_lines(lines: DataFrame) -> DataFrame:
     """The data lines that hold more than white space."""
-    return data_lines(lines).where(~text.is_blank(F.col("line_text")))
+    return without_blanks(data_lines(lines))
+
+
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """Drop the lines that are empty or only white space."""
+    return lines.where(~text.is_blank(F.col("line_text")))
 
 
 def drop_repeated_headers(lines: DataFrame) -> DataFrame:
@@ -52,13 +57,18 @@ def with_fields(lines: DataFrame, delimiter: str = COMMA, first: int | None = No
     return with_computed(lines, fields=text.split_fields(F.col("line_text"), delimiter, first))
 
 
-def with_flow_columns(lines: DataFrame, delimiter: str = COMMA, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Add flow columns as text, taken by their position in the 79-column schema. An absent field is empty."""
-    split = with_fields(lines, delimiter, first=max(POSITION[name] for name in columns))
-    picked = (f"coalesce(get(fields, {POSITION[name] - 1}), '') AS {name}" for name in columns)
+def with_columns_at(lines: DataFrame, positions: Mapping[str, int], delimiter: str = COMMA) -> DataFrame:
+    """Add the fields at ``{name: position}``, counted from 1, as text. An absent field is empty."""
+    split = with_fields(lines, delimiter, first=max(positions.values()))
+    picked = (f"coalesce(get(fields, {position - 1}), '') AS {name}" for name, position in positions.items())
     return split.selectExpr(*lines.columns, *picked)
 
 
+def with_flow_columns(lines: DataFrame, delimiter: str = COMMA, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """Add flow columns as text, taken by their position in the 79-column schema."""
+    return with_columns_at(lines, {name: POSITION[name] for name in columns}, delimiter)
+
+
 def convert_to_tsv(lines: DataFrame, delimiter: str = COMMA) -> DataFrame:
     """Unquote the fields of each line and join them by tabs; ``field_count`` says how many there are."""
     converted = {"line_text": F.array_join("fields", TAB), "field_count": F.size("fields")}

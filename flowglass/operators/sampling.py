@@ -1,46 +1,58 @@
 """Uniform samples of an exact size that do not depend on how the input is ordered or split.
 
-Each row draws a number by hashing its unique key with the seed, and the smallest draws are the sample.
-Only draws below a cut-off are sorted. If too few lie below it, the cut-off is raised, so it never
-changes which rows are chosen.
+Each row draws a number by hashing its unique, non-null key with the seed, and the smallest draws are the sample.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from flowglass.functions.wide import quoted
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.ordering import first_places
-from flowglass.workspace import snapshot
+from flowglass.workspace import materialize, snapshot
 
 SAMPLE_SIZE = 1000
 SEED = 42
+# Up to this many drawn keys are named in a filter.
+MAX_LISTED_KEYS = 10_000
+
+
+def _draw(seed: int, *keys: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
+
+
+def sample_in_one_pass(df: DataFrame, keys: Sequence[str], size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` rows without replacement, or all if there are fewer. This suits text, which is read whole."""
+    return first_places(df, [_draw(seed, *keys), *keys], size, name="_place").drop("_place")
 
 
 def sample_exact(df: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all if there are fewer."""
-    rows = df.count()
-    return _smallest_draws(df, key, size, seed, by=(), group_rows=F.lit(rows), expected=min(size, rows))
+    """:func:`sample_in_one_pass` for a columnar table: draw on the key alone, then fetch those rows.
+
+    Integer keys are fetched by a filter, with which the scan skips the parts of the table that hold none of them.
+    """
+    drawn = sample_in_one_pass(df.select(key), [key], size, seed)
+    if size > MAX_LISTED_KEYS or not isinstance(df.schema[key].dataType, IntegralType):
+        return materialize(join_lookup(df, drawn, [key], "left_semi"))
+    listed = ", ".join(str(row[key]) for row in drawn.collect())
+    return materialize(df.where(f"{quoted(key)} IN ({listed})" if listed else "false"))
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], key: str, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` rows of each group, or all if it has fewer, with the group's size as ``group_rows``."""
+    """Exactly ``size`` rows of each group, or all if it has fewer, with the group's size as ``group_rows``.
+
+    Only draws below a cut-off are sorted. If too few lie below it, it is raised, so it never changes the choice.
+    """
     sizes = df.groupBy(*by).agg(F.count("*").alias("group_rows"))
     sizes = snapshot(sizes, expected=F.zeroifnull(F.sum(F.least("group_rows", F.lit(size)))))
-    sized = join_lookup(df, sizes, by)
-    return _smallest_draws(sized, key, size, seed, by, F.col("group_rows"), sizes.metrics["expected"])
-
-
-def _smallest_draws(
-    df: DataFrame, key: str, size: int, seed: int, by: Sequence[str], group_rows: Column, expected: int
-) -> DataFrame:
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
-    drawn = df.withColumn("_draw", uniform)
+    drawn = join_lookup(df, sizes, by).withColumn("_draw", _draw(seed, key))
     wanted = 2.0 * size + 32
     while True:
-        candidates = drawn.where(F.col("_draw") * group_rows < wanted)
+        candidates = drawn.where(F.col("_draw") * F.col("group_rows") < wanted)
         sample = snapshot(first_places(candidates, ["_draw", key], size, by, "_place").drop("_draw", "_place"))
-        if sample.rows >= expected:
+        if sample.rows >= sizes.metrics["expected"]:
             return sample.frame
         wanted *= 8

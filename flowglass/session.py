@@ -27,6 +27,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which leaves other users of the original undisturbed."""
+    derived = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - derived.conf.getAll.items()) | dict(settings)).items():
+        derived.conf.set(key, value)
+    return derived
+
+
 def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those settings that the session has no value of its own for."""
     for key, value in settings.items():

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,14 +59,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name in one step. What is there already is never replaced."""
     filesystem, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, location = _locate(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    publish(spark, draft, path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is removed again, with its content, after use."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)

@@ -5,6 +5,10 @@ A *line table* has one row per line: ``line_id``, ``file_id``, ``line_no`` (1 is
 decompressed by suffix, and a missing path raises.
 """
 
+import uuid
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +17,13 @@ from flowglass.functions.text import COMMA
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import data_lines, header_lines
 from flowglass.schema import DATA_COLUMNS
-from flowglass.session import fill_in_settings
+from flowglass.session import derived_session, fill_in_settings
 from flowglass.sources import filesystem
 from flowglass.sources.tables import landing_options
-from flowglass.workspace import new_folder
+from flowglass.workspace import new_folder, snapshot
 
 LINES_PER_PIECE = 2_000_000
+MIN_SPLIT_BYTES = 4 * 1024**2
 
 # Spark numbers the rows of task n from n * 2**33 upwards.
 _IDS_PER_TASK = 2**33
@@ -74,21 +79,60 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(path)
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read every line below a header, blank ones too, in a single pass and without numbering the lines of a file.
+
+    Beside ``line_text``, the file's ``path``, the ``offset`` of the split and the ``place`` in it name each line.
+    """
+    size = int(_read_text(spark, path)._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    fair_share = max(size // spark.sparkContext.defaultParallelism + 1, MIN_SPLIT_BYTES)
+    split_bytes = str(min(fair_share, spark._jconf.filesMaxPartitionBytes()))
+    # If opening a file costs as much as a task may read, each task has one split, and its first row starts that split.
+    settings = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], split_bytes)
+    lines = _read_text(derived_session(spark, settings | {"spark.sql.files.maxPartitionNum": str(2**31 - 1)}), path)
+    placed = lines.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS offset",
+        f"monotonically_increasing_id() % {_IDS_PER_TASK} AS place",
+        "value AS line_text",
+    )
+    return placed.where("offset > 0 OR place > 0")
+
+
 def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_data_lines`, for the files that land in a folder."""
     options = {**_WHOLE_LINES, **landing_options(spark, files_per_batch)}
     return spark.readStream.schema("line_text string").options(**options).csv(folder)
 
 
+def read_first_lines(
+    spark: SparkSession, path: str, count: int, choose: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> list[str]:
+    """The first lines, with files in name order, that ``choose`` keeps of ``line_text`` and ``is_header``.
+
+    Spark reads a file's splits from the start and stops once it has enough, so this is not a pass over the input.
+    """
+    found = []
+    for file in filesystem.input_files(_read_text(spark, path)):
+        lines = _read_text(spark, file).selectExpr("value AS line_text", "monotonically_increasing_id() = 0 AS is_header")
+        found += [row.line_text for row in choose(lines).take(count - len(found))]
+        if len(found) == count:
+            break
+    return found
+
+
 def read_header(spark: SparkSession, path: str) -> str:
     """The first line of the first file, in name order, that has one."""
-    for file in filesystem.input_files(_read_text(spark, path)):
-        line = _read_text(spark, file).first()
-        if line is not None:
-            return line.value
+    for line in read_first_lines(spark, path, 1):
+        return line
     raise FileNotFoundError(f"No headed file in {path}")
 
 
+def as_lines(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
+    """A few texts as ``line_text``, in their order."""
+    return spark.createDataFrame(pa.table({"line_text": pa.array(texts, pa.string())})).coalesce(1)
+
+
 def first_header(lines: DataFrame, delimiter: str = COMMA) -> str:
     """The header of the first file in a line table that has one, else the flow column names."""
     headers = header_lines(lines).where(F.col("line_text").rlike(r"\w"))
@@ -157,3 +201,25 @@ def write_per_file(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER
         .partitionBy("file")
         .text(path)
     )
+
+
+def land_new_files(lines: DataFrame, folder: str) -> str:
+    """Write the files of a line table that ``folder`` does not have yet, and return the pattern that reads them all.
+
+    The files and the list of their ids appear together by one rename, so a stop never lands a file twice or in part.
+    """
+    spark = lines.sparkSession
+    new = lines.select("file_id").distinct()
+    if filesystem.list_names(spark, f"{folder}/landed"):
+        new = new.subtract(spark.read.schema(new.schema).parquet(f"{folder}/landed/*/ids"))
+    new = snapshot(new, lowest=F.min("file_id"))
+    if new.rows:
+        draft = f"{folder}/drafts/{uuid.uuid4().hex}"
+        recent = lines.where(F.col("file_id") >= new.metrics["lowest"])
+        recent = join_lookup(recent, new, ["file_id"], "left_semi").select("file_id", "line_no", "line_text")
+        # A file that lost its header gets a plain one, or a reader would skip its first flow.
+        headless = new.frame.join(header_lines(recent), "file_id", "left_anti")
+        write_per_file(recent.union(headless.select("*", F.lit(1), F.lit(COMMA.join(DATA_COLUMNS)))), f"{draft}/files")
+        new.frame.write.parquet(f"{draft}/ids")
+        filesystem.publish(spark, draft, f"{folder}/landed/{uuid.uuid4().hex}")
+    return f"{folder}/landed/*/files"

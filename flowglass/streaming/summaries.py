@@ -12,6 +12,7 @@ from flowglass.functions.times import utc_day, utc_hour
 from flowglass.operators import signals
 from flowglass.operators.frequency import count_values
 from flowglass.operators.ingest import key_fields
+from flowglass.operators.lines import with_flow_columns
 from flowglass.operators.ports import PORT, timed_port_flows, with_port_rank
 from flowglass.operators.quality import flag_malicious, labelled_flows, quality_filter, valid_flows
 from flowglass.sources.stored_table import Batch, StoredTable, hash_bucket
@@ -22,8 +23,8 @@ TOP_PORTS_SCHEMA = "hour_start timestamp, port_rank int, destination_port bigint
 
 
 def label_counts(lines: DataFrame, output: str, interval: str | None = None) -> RunningStream:
-    """Count the valid flows per label in a stream of CSV data lines. Malformed lines are simply not valid."""
-    counts = flag_malicious(count_values(valid_flows(key_fields(lines)), "label"))
+    """Count the valid flows per label in a stream of 79-column CSV lines. A malformed line is simply not valid."""
+    counts = flag_malicious(count_values(valid_flows(key_fields(with_flow_columns(lines))), "label"))
     return upsert_rows(counts, output, ["label"], hash_bucket(["label"], LABEL_BUCKETS), interval)
 
 

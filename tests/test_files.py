@@ -30,6 +30,16 @@ def test_lines_are_numbered_across_splits_files_and_compression(spark, tmp_path,
     assert lines.read_header(spark, str(tmp_path)) == "head"
 
 
+def test_one_pass_skips_exactly_the_header_of_each_file(spark, tmp_path, tiny_splits):
+    bodies = {"long.csv": [*(f"line {number}\r" for number in range(200)), "", "head", "\x00"], "b.csv": [" "], "c.csv": ["c"]}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes("\n".join(["head", *body]).encode())
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"\nzipped\n"))
+    placed = lines.read_placed_lines(spark, str(tmp_path)).orderBy("path", "offset", "place").collect()
+    assert [row.line_text for row in placed] == ["zipped", " ", "c", *bodies["long.csv"]] and placed[-1].offset > 0
+    assert lines.read_first_lines(spark, str(tmp_path / "long.csv"), 150) == ["head", *bodies["long.csv"][:149]]
+
+
 def test_a_change_in_how_files_are_split_raises_instead_of_misnumbering(spark, tmp_path, tiny_splits):
     (tmp_path / "a.csv").write_text("line\n" * 200)
     table = lines.read_line_table(spark, str(tmp_path))

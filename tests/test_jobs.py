@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from flowglass.cli import main
 from flowglass.plans import cleaning, clusters, frequencies
 from tests.builders import HEADER_NAMES, flow_line, written_lines, written_parts
+from tests.recording import recording
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +34,35 @@ def test_summary_reports_the_load_and_a_rerun_replaces_it(tmp_path, caplog):
     assert "Loaded 5 rows and 79 columns" in caplog.text and "malicious: 0.9607" in caplog.text
 
 
+def test_summary_finds_its_columns_by_name_in_a_reordered_file(tmp_path):
+    lines = ["Id, Label, Flow Duration , Destination Port", "1,BENIGN,5,443", "2,Flood,7,22", "3,Flood,9,22"]
+    names = ["--label-column", "label", "--duration-column", "Flow Duration", "--port-column"]
+    out = run_job("summarize", tmp_path, "a.csv", lines, *names, "Destination Port")
+    assert written_lines(out / "top_ports", headed=True) == ["22,2,1", "443,1,2"]
+    assert written_lines(out / "flow_summary", headed=True) == ["0,1,5.0,,5,5", "1,2,8.0,1.4142135623730951,7,9"]
+    with pytest.raises(ValueError, match="no column 'Port'"):
+        run_job("summarize", tmp_path, "a.csv", lines, *names, "Port")
+
+
+@pytest.mark.parametrize(
+    ("command", "delimiter", "passes"), [("summarize", ",", 1), ("clusters", ",", 1), ("explore", ",", 2), ("signals", "\t", 3)]
+)
+def test_passes_over_the_raw_input(spark, tmp_path, command, delimiter, passes):
+    lines = [delimiter.join(HEADER_NAMES), *(flow_line(delimiter, flow_duration=n % 50) for n in range(2000))]
+    with recording(spark, tmp_path) as recorded:
+        run_job(command, tmp_path, "raw.txt", lines)
+    assert recorded.rows_from("Scan", "raw.txt") / len(lines) == pytest.approx(passes, abs=0.02)
+
+
+def test_a_preview_goes_on_through_the_files_until_it_is_full(tmp_path):
+    (tmp_path / "in").mkdir()
+    files = {"a.csv": ["h", "0,a", "1,b"], "b.csv": [], "c.csv": ["h", " ", *(f"{port},c" for port in range(9))]}
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    main(["explore", str(tmp_path / "in"), str(tmp_path / "out")])
+    assert written_lines(tmp_path / "out" / "preview") == ["1,b", "1,c", "2,c", "3,c", "4,c"]
+
+
 def test_exploration_of_a_gzipped_file_with_another_delimiter(tmp_path):
     header = ";".join(HEADER_NAMES)
     ports = [0, 9, 53, 53, 10, 80, 7, 0]
@@ -59,6 +89,8 @@ def test_cluster_discovery_writes_every_stage(tmp_path):
     assert written_lines(out / "entity_counts", headed=True) == ["3\t3", "7\t2", "38\t1"]
     assert written_lines(out / "significant_entities") == ["3"]
     assert written_lines(out / "cluster_sizes", headed=True) == ["3\t3"]
+    assert written_lines(out / "cluster_size_histogram") == ["cluster_size\tcluster_count", "3\t1"]
+    assert written_lines(out / "node_degrees", headed=True) == ["entity\t3\t3\t2", "token\tA\t2\t1", "token\tB\t1\t1"]
     assert written_lines(out / "top_tokens_clusters") == ["      2 A", "      1 B"]
     assert written_lines(out / "top_tokens_overall") == ["      3 B", "      3 A"]
     assert written_lines(out / "top_tokens_only_in_clusters") == []

@@ -3,12 +3,13 @@
 import pytest
 
 from flowglass.plans import catalog
+from flowglass.workspace import materialize
 from tests.comparison import assert_matches_sql, sql_of
 from tests.failures import losing_shuffle_output
+from tests.recording import UNSCALABLE_STEPS, recording
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -18,12 +19,16 @@ def test_matches_sql_on_the_sample_tables(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables_taken_as_large(spark, awkward_dir, as_if_large, capsys, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, sql_of(QUERIES[name]), awkward_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_matches_sql_on_awkward_tables_taken_as_large(spark, awkward_dir, as_if_large, tmp_path, name):
+    with recording(spark, tmp_path) as recorded:
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(QUERIES[name]), awkward_dir)
+    assert "Scan parquet" in recorded.steps() and not recorded.steps() & UNSCALABLE_STEPS
+
+
+def test_the_plan_check_sees_work_behind_a_checkpoint(spark, as_if_large, tmp_path):
+    with recording(spark, tmp_path) as recorded:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert recorded.steps() & UNSCALABLE_STEPS
 
 
 @pytest.mark.parametrize(
@@ -66,3 +71,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<destination_port:bigint,flow_duration:bigint,label:string>" in plan
     assert "LessThanOrEqual(destination_port,65535)" in plan
+    QUERIES["filter_upper_bounds"](spark, data_dir).explain("formatted")
+    assert "LessThanOrEqual(destination_port,1000000)" in capsys.readouterr().out
+
+
+def test_a_sample_is_drawn_on_the_key_alone_and_fetched_by_a_filter(spark, data_dir, tmp_path):
+    with recording(spark, tmp_path) as recorded:
+        QUERIES["exact_size_sample"](spark, data_dir)
+    scans = [node["metadata"] for node in recorded.nodes() if node["nodeName"].startswith("Scan parquet")]
+    assert {scan["ReadSchema"] for scan in scans if "In(flow_id" not in scan["PushedFilters"]} == {"struct<flow_id:bigint>"}
