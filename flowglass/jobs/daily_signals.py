@@ -5,53 +5,62 @@ from pyspark.sql import functions as F
 
 from flowglass.functions.statistics import MOMENTS
 from flowglass.functions.times import utc_day
+from flowglass.jobs.deliveries import file_range, flows_of_files
 from flowglass.operators.signals import TRAFFIC_MEASURES, merge_signals, signals, zero_filled
 from flowglass.sources.stored_table import Batch, StoredTable
-from flowglass.workspace import materialize, snapshot
+from flowglass.workspace import snapshot
 
 KEY = ("capture_day", "label")
 SCHEMA = "capture_day date, label string, flow_count bigint, " + ", ".join(
     f"{name}_{moment} double" for name in TRAFFIC_MEASURES for moment in MOMENTS
 )
+JOURNAL_SCHEMA = f"{SCHEMA}, file_id bigint, last_flow_id bigint, batch bigint"
+SOURCE = "deliveries"
 UNANNOUNCED = "unannounced"
 
 
-def _daily_signals(flows: DataFrame, *also_by: str) -> DataFrame:
-    day = utc_day(F.col("captured_at")).alias("capture_day")
-    return signals(flows, zero_filled(TRAFFIC_MEASURES), [day, "label", *also_by])
-
-
 class DailySignals:
-    """Duration and byte-rate signals per UTC capture day and label, stored under ``path`` by day."""
+    """Duration and byte-rate signals per UTC capture day and label, stored under ``path`` by day.
+
+    New flows are first summarized per file into a journal, which numbers their batches and tells a later run how far
+    each file has been taken in. Batches go from there into the table, so a stop between the two loses nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SCHEMA)
+        self.table = StoredTable(spark, f"{path}/signals", SCHEMA)
+        self.journal = StoredTable(spark, f"{path}/journal", JOURNAL_SCHEMA)
 
-    def apply(self, name: str, flows: DataFrame) -> None:
-        """Merge in a batch of flows, unless one of that name is in already. Late flows count on their own day."""
-        batch_signals = snapshot(_daily_signals(flows), flows=F.zeroifnull(F.sum("flow_count")))
-        self._merge(name, batch_signals.frame, batch_signals.metrics["flows"])
+    def catch_up(self, flows: DataFrame, cards: DataFrame) -> DataFrame:
+        """Merge the new flows, one batch per UTC day of delivery and then those without a card; return the table.
 
-    def _merge(self, name: str, batch_signals: DataFrame, flow_count: int) -> None:
-        # Merged flows cannot be taken out again, so a changed batch can neither be applied nor ignored.
-        merged_count = self.table.last_number(name)
-        if merged_count not in (-1, flow_count):
-            raise ValueError(f"Batch {name} was merged with {merged_count} flows and now has {flow_count}")
+        ``flows`` may hold all files or only some, each of them whole. Of those already merged, only the ids are read.
+        A merged file may grow by flows with higher ids. Any other change to it raises, as flows cannot be taken out.
+        """
+        self._summarize_new_flows(flows, cards)
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return merge_signals(stored.unionByName(new), TRAFFIC_MEASURES, KEY)
+            return merge_signals(stored.unionByName(new.select(stored.columns)), TRAFFIC_MEASURES, KEY)
 
-        self.table.merge(Batch(name, flow_count), batch_signals, F.col("capture_day"), combine)
-
-    def catch_up(self, flows: DataFrame, cards: DataFrame) -> DataFrame:
-        """Merge one batch per UTC day of delivery, then the flows without a card, and return the table.
-
-        Batches must be complete. They are all summarized in one pass, per file, before they meet the cards.
-        """
-        delivered = _daily_signals(flows, "file_id").join(cards.select("file_id", "delivered_at"), "file_id", "left")
-        batch = F.coalesce(utc_day(F.col("delivered_at")).cast("string"), F.lit(UNANNOUNCED))
-        backlog = merge_signals(delivered.withColumn("batch", batch), TRAFFIC_MEASURES, [*KEY, "batch"])
-        backlog = materialize(backlog)
-        for name, flow_count in sorted(backlog.groupBy("batch").sum("flow_count").collect()):
-            self._merge(name, backlog.where(F.col("batch") == name).drop("batch"), flow_count)
+        for number in range(self.table.last_number(SOURCE) + 1, self.journal.last_number(SOURCE) + 1):
+            batch_signals = self.journal.read().where(F.col("batch") == number)
+            self.table.merge(Batch(SOURCE, number), batch_signals, F.col("capture_day"), combine)
         return self.table.read()
+
+    def _summarize_new_flows(self, flows: DataFrame, cards: DataFrame) -> None:
+        sizes = flows.groupBy("file_id").agg(F.count("*").alias("offered"), F.max("flow_id").alias("last_flow_id"))
+        known = self.journal.read().groupBy("file_id").agg(F.sum("flow_count"), F.max("last_flow_id"))
+        files = sizes.join(known.toDF("file_id", "taken", "taken_through"), "file_id", "left").fillna({"taken": 0})
+        files = files.where("offered != taken").join(cards.select("file_id", "delivered_at"), "file_id", "left")
+        files = files.withColumn("day", F.coalesce(utc_day(F.col("delivered_at")).cast("string"), F.lit(UNANNOUNCED)))
+        files = snapshot(files, days=F.collect_set("day"), added=F.expr("sum(offered - taken)"), **file_range())
+        if not files.rows:
+            return
+        days, last_number = sorted(files.metrics["days"]), self.journal.last_number(SOURCE)
+        new = flows_of_files(flows, files).where("taken = 0 OR flow_id > taken_through")
+        new = new.withColumn("capture_day", utc_day(F.col("captured_at")))
+        new = new.withColumn("batch", last_number + F.array_position(F.lit(days), F.col("day")))
+        entries = signals(new, zero_filled(TRAFFIC_MEASURES), [*KEY, "file_id", "last_flow_id", "batch"])
+        entries = snapshot(entries, added=F.sum("flow_count"))
+        if entries.metrics["added"] != files.metrics["added"]:
+            raise ValueError("A file that was merged has changed other than by growing at its end.")
+        self.journal.append(Batch(SOURCE, last_number + len(days)), entries.frame)

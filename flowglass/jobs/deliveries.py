@@ -1,71 +1,87 @@
 """Keep a stored flow table current as files arrive, so that a resent file replaces its earlier delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowglass.functions.times import utc_day
+from flowglass.operators.frequency import count_values
 from flowglass.operators.joins import join_lookup
 from flowglass.schema import FLOW_SCHEMA
+from flowglass.sources.filesystem import scratch_folder
 from flowglass.sources.stored_table import Batch, StoredTable
-from flowglass.workspace import new_folder, run_concurrently, snapshot
+from flowglass.workspace import Snapshot, shared_folder, snapshot
 
 DELIVERY = ("file_id", "file_name", "delivered_at")
-LEDGER_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, batch string"
-STORED_SCHEMA = f"{FLOW_SCHEMA}, file_name string, delivered_at timestamp, batch string"
+LEDGER_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, batch int, flow_count bigint"
+STORED_SCHEMA = f"{FLOW_SCHEMA}, file_name string, delivered_at timestamp, batch int"
+SOURCE = "deliveries"
 
 
-def _replaced_deliveries(ledger: DataFrame, batch: str) -> DataFrame:
+def file_range() -> dict[str, Column]:
+    """The measurements that :func:`flows_of_files` needs of a snapshot of files."""
+    return {"lowest_file": F.min("file_id"), "highest_file": F.max("file_id")}
+
+
+def flows_of_files(flows: DataFrame, files: Snapshot) -> DataFrame:
+    """The flows of some files, with the files' columns. A filter on their range lets the scan skip older flows."""
+    in_range = F.col("file_id").between(files.metrics["lowest_file"], files.metrics["highest_file"])
+    return join_lookup(flows.where(in_range), files, ["file_id"])
+
+
+def _replaced_deliveries(ledger: DataFrame, batch: int) -> DataFrame:
     """Among all deliveries of the file names in a batch, those that are not the latest. Ties go to the larger id."""
-    names = ledger.groupBy("file_name").agg(
-        F.max(F.struct("delivered_at", "file_id")).alias("latest"), F.bool_or(F.col("batch") == batch).alias("in_batch")
-    )
-    return ledger.join(names, "file_name").where("in_batch AND file_id != latest.file_id").select("file_id", "batch")
+    rank = F.struct("delivered_at", "file_id", "batch")
+    names = ledger.groupBy("file_name").agg(F.max(rank).alias("latest"), F.max("batch").alias("last_batch"))
+    contested = ledger.join(names.where(F.col("last_batch") == batch), "file_name")
+    return contested.where(rank != F.col("latest")).select("file_id", "batch")
 
 
 class DeliveredFlows:
     """The flows of the latest delivery of every file name, stored under ``path``.
 
-    Flows are partitioned by the batch that brought them. A ledger with one row per delivery tells which
-    partitions hold replaced flows, and only those are read and rewritten.
+    Flows are partitioned by the batch that brought them. A ledger with one row per delivery tells which deliveries
+    are new and which partitions hold replaced flows, and only those are read and written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.flows = StoredTable(spark, f"{path}/flows", STORED_SCHEMA)
         self.ledger = StoredTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
 
-    def apply(self, name: str, delivered: DataFrame, revision: int = 0) -> None:
-        """Merge flows that carry their card's ``file_name`` and ``delivered_at``.
-
-        Batches may come in any order. A ``name`` is applied only once, unless it comes again with a
-        higher ``revision``, which must hold the earlier deliveries as well as the added ones.
-        """
-        batch = Batch(name, revision)
-        if self.flows.has_finished(batch):
-            return
-        arrived = delivered.withColumn("batch", F.lit(name))
-        deliveries = arrived.select(*DELIVERY, "batch").distinct()
-        losers = _replaced_deliveries(self.ledger.read().unionByName(deliveries), name)
-        replaced, _ = run_concurrently(
-            arrived.sparkSession,
-            lambda: snapshot(losers, batches=F.collect_set("batch")),
-            lambda: self.ledger.append(batch, deliveries),
-        )
-        rewritten = replaced.metrics["batches"]
-        candidates = self.flows.read(set(rewritten) - {name}).unionByName(arrived)
-        self.flows.commit(batch, join_lookup(candidates, replaced, ["file_id"], "left_anti"), F.col("batch"), rewritten)
-
     def catch_up(self, flows: DataFrame, cards: DataFrame) -> DataFrame:
-        """Apply one batch per UTC day of delivery and return the table. A day that has grown is applied anew.
+        """Apply the deliveries that are new or have grown, one batch per UTC day of delivery, and return the table.
 
-        Flows without a card are left out. The backlog is split by day in one pass, so that each batch
-        reads only its own rows.
+        ``flows`` may hold all files or only some, in any order and any number of times. Of those already applied, only
+        ``file_id`` is read. Flows without a card are left out.
         """
         spark = flows.sparkSession
-        delivered = join_lookup(flows, cards.select(*DELIVERY), ["file_id"])
-        backlog = new_folder(spark, "backlog")
-        dated = delivered.withColumn("day", utc_day(F.col("delivered_at")))
-        dated.write.partitionBy("day").option("parquet.enable.dictionary", False).parquet(backlog)
-        staged = spark.read.schema(dated.schema).parquet(backlog)
-        for day, flow_count in sorted(staged.groupBy("day").count().collect()):
-            self.apply(str(day), staged.where(F.col("day") == day).drop("day"), revision=flow_count)
+        self._complete_ledger()
+        offered = count_values(flows, "file_id").join(cards.select(*DELIVERY), "file_id")
+        applied = self.ledger.read().groupBy("file_id").agg(F.max("flow_count").alias("applied"))
+        pending = offered.join(applied, "file_id", "left").where("flow_count > coalesce(applied, 0)").drop("applied")
+        pending = pending.withColumn("day", F.unix_date(utc_day(F.col("delivered_at"))))
+        pending = snapshot(pending, days=F.collect_set("day"), **file_range())
+        if pending.rows:
+            # The backlog is split by day in one pass, so that each batch reads only its own rows.
+            with scratch_folder(spark, shared_folder(spark)) as folder:
+                backlog = flows_of_files(flows, pending).drop("flow_count")
+                backlog.write.partitionBy("day").option("parquet.enable.dictionary", False).parquet(f"{folder}/backlog")
+                backlog = spark.read.schema(backlog.schema).parquet(f"{folder}/backlog")
+                for day in sorted(pending.metrics["days"]):
+                    self._apply(*(rows.where(F.col("day") == day).drop("day") for rows in (pending.frame, backlog)))
         return self.flows.read()
+
+    def _apply(self, deliveries: DataFrame, delivered: DataFrame) -> None:
+        batch = Batch(SOURCE, self.flows.last_number(SOURCE) + 1)
+        deliveries, delivered = (rows.withColumn("batch", F.lit(batch.number)) for rows in (deliveries, delivered))
+        replaced = _replaced_deliveries(self.ledger.read().unionByName(deliveries), batch.number)
+        replaced = snapshot(replaced, batches=F.collect_set(F.col("batch").cast("string")))
+        rewritten = replaced.metrics["batches"]
+        kept = join_lookup(self.flows.read(rewritten).unionByName(delivered), replaced, ["file_id", "batch"], "left_anti")
+        self.flows.commit(batch, kept, F.col("batch"), rewritten)
+        self.ledger.append(batch, deliveries)
+
+    def _complete_ledger(self) -> None:
+        """After a stop between a batch's two commits, enter the deliveries that it stored."""
+        last = Batch(SOURCE, self.flows.last_number(SOURCE))
+        if not self.ledger.has_finished(last):
+            self.ledger.append(last, count_values(self.flows.read([str(last.number)]), *DELIVERY, "batch"))

@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,6 +20,7 @@ from flowglass.sources import filesystem
 from flowglass.workspace import snapshot
 
 PARTITION = "part"
+APPENDS_PER_COMPACTION = 16
 
 
 class Batch(NamedTuple):
@@ -43,10 +45,28 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        commits = [name for name in filesystem.list_names(spark, f"{path}/commits") if name.endswith(".json")]
         self._state = {"version": 0, "folders": {}, "finished": {}}
-        if commits:
-            self._state = json.loads(filesystem.read_text(spark, f"{path}/commits/{commits[-1]}"))
+        if version := self._latest_version():
+            self._state = json.loads(filesystem.read_text(spark, self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.is_file(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have rows."""
+        return list(self._state["folders"])
 
     def last_number(self, source: str) -> int:
         """The number of a source's latest finished batch; -1 if it has none."""
@@ -81,12 +101,23 @@ class StoredTable:
             "folders": kept | self._partitions_in(folder),
             "finished": self._state["finished"] | {batch.source: batch.number},
         }
-        filesystem.publish_text(self.spark, f"{self.path}/commits/{version:010d}.json", json.dumps(state))
+        filesystem.publish_text(self.spark, self._commit_path(version), json.dumps(state))
         self._state = state
 
-    def append(self, batch: Batch, rows: DataFrame) -> None:
-        """Add a batch's rows as a partition of their own."""
-        self.commit(batch, rows, F.lit(self._state["version"] + 1))
+    def append(self, batch: Batch, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add a batch's rows as a partition of their own, in a table that only ever gets appends.
+
+        Every 16th append takes the 15 before it along, every 256th the 255 before it, and so on, through ``compact``
+        if that is given. So the partitions, and the times that a row is written, grow only logarithmically.
+        """
+        version, reach = self._state["version"] + 1, 1
+        while version % (reach * APPENDS_PER_COMPACTION) == 0:
+            reach *= APPENDS_PER_COMPACTION
+        taken = [name for name in self.partitions if int(name) > version - reach]
+        if taken and not self.has_finished(batch):
+            rows = self.read(taken).unionByName(rows)
+            rows = compact(rows) if compact else rows
+        self.commit(batch, rows, F.lit(version), taken)
 
     def merge(
         self,
@@ -102,9 +133,12 @@ class StoredTable:
         if self._state["folders"]:
             measured = snapshot(changes, touched=F.collect_set(partition_name(partition)))
             changes, touched = measured.frame, measured.metrics["touched"]
-        merged = combine(self.read(touched), changes).withColumn(PARTITION, partition_name(partition))
-        # Rebalancing writes few files per partition, yet splits a large partition over several tasks.
-        self.commit(batch, merged.hint("rebalance", PARTITION), F.col(PARTITION), touched)
+        self.rewrite(batch, combine(self.read(touched), changes), partition, touched)
+
+    def rewrite(self, batch: Batch, rows: DataFrame, partition: Column, replaced: Collection[str]) -> None:
+        """:meth:`commit` with few files per partition, yet with a large partition split over several tasks."""
+        placed = rows.withColumn(PARTITION, partition_name(partition))
+        self.commit(batch, placed.hint("rebalance", PARTITION), F.col(PARTITION), replaced)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to remove while no batch runs."""

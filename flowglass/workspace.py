@@ -3,8 +3,10 @@
 Everything here lives in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -43,7 +45,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for the life of the process.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -53,10 +55,16 @@ def shared_folder(spark: SparkSession) -> str:
             return current
         if not configured and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flowglass-"))
+        context.setCheckpointDir(configured or _temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="flowglass-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

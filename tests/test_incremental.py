@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from flowglass.jobs.daily_signals import DailySignals
 from flowglass.jobs.deliveries import DeliveredFlows
 from flowglass.plans import loading
+from flowglass.sources import stored_table
 from flowglass.sources.stored_table import Batch, StoredTable
-from flowglass.sources.tables import load_table
-from tests.builders import START, flow_frame
-from tests.comparison import assert_matches_sql
+from tests.builders import START, add_file, arrow_table, awkward_cards, awkward_flows, flow_frame, flows
+from tests.comparison import assert_matches_sql, sql_of
 from tests.failures import Stopped, stopping_at_commit
+from tests.recording import recording
 
 EARLY, LATE = "north/08:00", "north/09:00"
 
@@ -37,57 +38,84 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path), "id bigint").read().count() == 1
 
 
+def test_appends_are_compacted_into_few_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "APPENDS_PER_COMPACTION", 3)
+    for number in range(13):
+        (table := StoredTable(spark, str(tmp_path), "id bigint")).append(Batch("a", number), spark.range(number, number + 1))
+    assert table.partitions == ["9", "12", "13"] and sorted(row.id for row in table.read().collect()) == list(range(13))
+
+
 @pytest.fixture
-def delivery_batches(spark):
-    def batch(day, *rows):
-        flows = flow_frame(spark, *(dict(zip(("flow_id", "file_id", "label"), row)) for row in rows))
-        return flows.withColumns({"file_name": F.col("label"), "delivered_at": F.lit(START + timedelta(days=day))})
+def deliver(spark, tmp_path):
+    """Offer one of two batches, of which the later sends a file again, and return the ids of the stored flows."""
+    announced = [(9, "resent", 0), (2, "kept", 0), (3, "resent", 1)]
+    announced = [{"file_id": key, "file_name": name, "delivered_at": START + timedelta(day)} for key, name, day in announced]
+    cards = spark.createDataFrame(arrow_table("capture_files", announced))
+    batches = {EARLY: [(1, 9), (2, 9), (3, 2)], LATE: [(4, 3)], None: []}
+
+    def offer(name):
+        offered = flow_frame(spark, *({"flow_id": flow_id, "file_id": file_id} for flow_id, file_id in batches[name]))
+        stored = DeliveredFlows(spark, str(tmp_path)).catch_up(offered, cards).collect()
+        assert {row.idle_min for row in stored} == {1}
+        return sorted(row.flow_id for row in stored)
 
-    return {EARLY: batch(0, (1, 9, "resent"), (2, 9, "resent"), (3, 2, "kept")), LATE: batch(1, (4, 3, "resent"))}
+    return offer
 
 
 @pytest.mark.parametrize("order", [(EARLY, LATE, EARLY), (LATE, LATE, EARLY)])
-def test_the_latest_delivery_wins_in_any_order(spark, tmp_path, delivery_batches, order):
-    for name in order:
-        DeliveredFlows(spark, str(tmp_path)).apply(name, delivery_batches[name])
-    stored = DeliveredFlows(spark, str(tmp_path)).flows.read()
-    assert sorted(stored.select("flow_id", "idle_min").collect()) == [(3, 1), (4, 1)]
+def test_the_latest_delivery_wins_in_any_order(deliver, order):
+    assert list(map(deliver, order))[-1] == [3, 4]
+
+
+@pytest.mark.parametrize(("table", "meanwhile"), [("flows", [1, 2, 3]), ("ledger", [3, 4])])
+def test_an_interrupted_delivery_leaves_the_table_whole_and_can_be_repeated(deliver, table, meanwhile):
+    deliver(EARLY)
+    with stopping_at_commit(table), pytest.raises(Stopped):
+        deliver(LATE)
+    assert deliver(None) == meanwhile
+    assert deliver(LATE) == [3, 4]
 
 
-def test_an_interrupted_delivery_leaves_the_table_whole_and_can_be_repeated(spark, tmp_path, delivery_batches):
-    def stored_ids():
-        return sorted(row.flow_id for row in DeliveredFlows(spark, str(tmp_path)).flows.read().collect())
+@pytest.mark.parametrize("query", [loading.delivery_upsert, loading.signal_table_merge])
+def test_catching_up_takes_in_what_is_new_and_nothing_else(spark, tmp_path, query):
+    def catch_up(rows):
+        add_file(tmp_path, "flows", rows)
+        return query(spark, str(tmp_path), str(tmp_path / "out"))
 
-    DeliveredFlows(spark, str(tmp_path)).apply(EARLY, delivery_batches[EARLY])
-    with stopping_at_commit("flows"), pytest.raises(Stopped):
-        DeliveredFlows(spark, str(tmp_path)).apply(LATE, delivery_batches[LATE])
-    assert stored_ids() == [1, 2, 3]
-    DeliveredFlows(spark, str(tmp_path)).apply(LATE, delivery_batches[LATE])
-    assert stored_ids() == [3, 4]
+    add_file(tmp_path, "capture_files", awkward_cards())
+    catch_up([row for row in awkward_flows() if row["file_id"] in (1, 2, 4, 99)])
+    # More files on merged days, another file without a card, and two merged files that have grown.
+    added = flows(*({"flow_id": 9000 + file_id, "file_id": file_id} for file_id in (98, 99, 1)))
+    result = catch_up([row for row in awkward_flows() if row["file_id"] in (3, 5, 6)] + added)
+    assert_matches_sql(result, sql_of(query), str(tmp_path))
 
+    with recording(spark, tmp_path) as recorded:
+        result = catch_up([])
+    scans = [node["metadata"] for node in recorded.nodes() if "flows.parquet" in node["metadata"].get("Location", "")]
+    assert recorded.rows_written() == 0
+    assert scans and {scan["ReadSchema"] for scan in scans} <= {"struct<file_id:bigint>", "struct<flow_id:bigint,file_id:bigint>"}
+    assert_matches_sql(result, sql_of(query), str(tmp_path))
 
-def test_catching_up_again_takes_in_files_that_were_added_to_a_day(spark, tmp_path, awkward_dir):
-    flows, cards = (load_table(spark, awkward_dir, name) for name in ("flows", "capture_files"))
-    DeliveredFlows(spark, str(tmp_path)).catch_up(flows, cards.where("file_id IN (2, 4)"))
-    stored = loading.delivery_upsert(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(stored, loading.DELIVERY_UPSERT_SQL, awkward_dir)
 
+def test_daily_signals_refuse_a_merged_file_that_lost_flows(spark, tmp_path):
+    no_cards = spark.createDataFrame(arrow_table("capture_files", []))
+    DailySignals(spark, str(tmp_path)).catch_up(flow_frame(spark, {}, {}), no_cards)
+    with pytest.raises(ValueError, match="has changed other than by growing"):
+        DailySignals(spark, str(tmp_path)).catch_up(flow_frame(spark, {}), no_cards)
 
-def test_daily_signals_refuse_a_batch_that_has_changed(spark, tmp_path):
-    DailySignals(spark, str(tmp_path)).apply("monday", flow_frame(spark, {}))
-    with pytest.raises(ValueError, match="merged with 1 flows and now has 2"):
-        DailySignals(spark, str(tmp_path)).apply("monday", flow_frame(spark, {}, {}))
 
+@pytest.mark.parametrize("stopped_table", ["journal", "signals"])
+def test_daily_signals_take_late_flows_and_count_a_batch_once(spark, tmp_path, stopped_table):
+    def catch_up(offered):
+        return DailySignals(spark, str(tmp_path)).catch_up(offered, spark.createDataFrame(arrow_table("capture_files", [])))
 
-def test_daily_signals_take_late_flows_and_count_a_batch_once(spark, tmp_path):
-    first = flow_frame(spark, {"flow_duration": 1}, {"flow_duration": 5})
     second = flow_frame(spark, {"flow_duration": None}, {"flow_duration": 7, "captured_at": START + timedelta(days=1)})
-    DailySignals(spark, str(tmp_path / "signals")).apply("first", first)
-    with stopping_at_commit("signals"), pytest.raises(Stopped):
-        DailySignals(spark, str(tmp_path / "signals")).apply("second", second)
-    for _ in range(2):
-        DailySignals(spark, str(tmp_path / "signals")).apply("second", second)
-    table = DailySignals(spark, str(tmp_path / "signals")).table.read().orderBy("capture_day")
+    second = second.withColumn("file_id", F.col("file_id") + 1)
+    catch_up(flow_frame(spark, {"flow_duration": 1}, {"flow_duration": 5}))
+    with stopping_at_commit(stopped_table), pytest.raises(Stopped):
+        catch_up(second)
+    catch_up(second)
+    table = catch_up(second).orderBy("capture_day")
     assert table.select("flow_count", "duration_mean", "duration_std", "duration_min").collect() == [
         (3, 2.0, pytest.approx(statistics.pstdev([1, 5, 0])), 0.0),
         (1, 7.0, 0.0, 7.0),
