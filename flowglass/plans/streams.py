@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowglass.detection.first_day import save_first_day_detector
 from flowglass.plans import sql
-from flowglass.sources.lines import restore_files, stream_data_lines
+from flowglass.sources.lines import land_new_files, stream_data_lines
 from flowglass.sources.tables import load_table, stream_table
 from flowglass.streaming import incidents, records, summaries
 from flowglass.workspace import new_folder
 
 
-def stream_csv_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_label_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Valid flows per label, counted as the CSV files land in a folder."""
-    landing = restore_files(load_table(spark, data_dir, "flow_csv_lines"))
-    return summaries.label_counts(stream_data_lines(spark, landing), new_folder(spark, "label-counts")).result()
+    output = output or new_folder(spark, "label-counts")
+    landing = land_new_files(load_table(spark, data_dir, "flow_csv_lines"), f"{output}/landing")
+    return summaries.label_counts(stream_data_lines(spark, landing), output).result()
 
 
 STREAM_CSV_LABEL_COUNTS_SQL = f"""

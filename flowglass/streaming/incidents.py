@@ -5,21 +5,24 @@ one task, so these jobs condense each batch first and keep their state in stored
 For ``output`` and ``interval`` see :func:`flowglass.streaming.runner.update_table`.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowglass.functions.numbers import is_finite
+from flowglass.functions.numbers import floor_divide, is_finite
+from flowglass.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from flowglass.operators import episodes
-from flowglass.operators.clusters import MIN_CLUSTER_EDGES, cluster_sizes, edge_list
+from flowglass.operators.clusters import MIN_CLUSTER_EDGES, edge_list
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.ports import PORT
 from flowglass.operators.signals import beyond_baseline, signals
 from flowglass.schema import BENIGN
-from flowglass.sources.stored_table import Batch, StoredTable, hash_bucket
+from flowglass.sources import filesystem
+from flowglass.sources.stored_table import Batch, StoredTable
 from flowglass.streaming.runner import RunningStream, update_table
-from flowglass.workspace import snapshot
+from flowglass.workspace import materialize, snapshot
 
-STATE_BUCKETS = 16
 EDGE_SCHEMA = "flow_id bigint, entity bigint, token string"
 RATE = "flow_packets_s"
 ALERT_SCHEMA = f"flow_id bigint, {PORT} bigint, {RATE} double, z_score double"
@@ -30,46 +33,64 @@ def attack_episodes(
     output: str,
     interval: str | None = None,
     max_gap_minutes: int = episodes.MAX_GAP_MINUTES,
-    buckets: int = STATE_BUCKETS,
+    period_hours: int = 24,
 ) -> RunningStream:
-    """Keep the table of attack episodes. A late flow may join two stored episodes, which then become one."""
+    """Keep the table of attack episodes. A late flow may join two stored episodes, which then become one.
+
+    Episodes are partitioned by the periods in which they begin and end, and a batch rewrites only the partitions that
+    its flows can reach. A table keeps its ``period_hours`` for life; frequent batches call for short periods.
+    """
 
-    def merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-        return episodes.merge_episodes(stored.unionByName(fragments), max_gap_minutes)
+    def period(instant: str, gaps: int = 0) -> Column:
+        shifted = F.unix_micros(instant) + gaps * max_gap_minutes * MICROS_PER_MINUTE
+        return floor_divide(shifted, period_hours * MICROS_PER_HOUR)
+
+    def reached(partitions: list[str], fragments: DataFrame) -> list[str]:
+        periods = fragments.select(F.explode(F.sequence(period("first_seen", -1), period("last_seen", 1))))
+        periods = [number for (number,) in periods.distinct().collect()]
+        spans = {name: tuple(map(int, name.split("_"))) for name in partitions}
+        return [name for name, (first, last) in spans.items() if any(first <= number <= last for number in periods)]
 
     def update(table: StoredTable, batch: Batch, rows: DataFrame) -> None:
-        fragments = episodes.episode_fragments(rows, max_gap_minutes)
-        table.merge(batch, fragments, hash_bucket(episodes.EPISODE_KEY, buckets), merge)
+        fragments, touched = episodes.episode_fragments(rows, max_gap_minutes), []
+        if table.partitions:
+            fragments = materialize(fragments)
+            touched = reached(table.partitions, fragments)
+        merged = episodes.merge_episodes(table.read(touched).unionByName(fragments), max_gap_minutes)
+        table.rewrite(batch, merged, F.concat_ws("_", period("first_seen"), period("last_seen")), touched)
 
     narrow = flows.select("captured_at", *episodes.EPISODE_KEY)
     return update_table(narrow, output, episodes.EPISODE_SCHEMA, update, interval)
 
 
 def thresholded_edges(
-    flows: DataFrame,
-    output: str,
-    interval: str | None = None,
-    min_edges: int = MIN_CLUSTER_EDGES,
-    buckets: int = STATE_BUCKETS,
+    flows: DataFrame, output: str, interval: str | None = None, min_edges: int = MIN_CLUSTER_EDGES
 ) -> RunningStream:
     """Store each duration-to-label edge in the batch in which its duration is, or becomes, significant.
 
-    A second table, ``pending``, has the edges held back, each with a weight of 1, and for each significant
-    entity one row without a flow whose weight meets the threshold. It is committed after the released
-    edges, so a batch that is repeated after a stop finds it as it was.
+    To a second table, ``pending``, a batch appends the edges that it holds back, and one row without a flow for each
+    entity that it makes significant. That row supersedes the entity's held edges, which a later compaction drops.
+    The table is committed after the released edges, so a batch that is repeated after a stop finds it as it was.
     """
 
-    def update(released: StoredTable, batch: Batch, edges: DataFrame) -> None:
-        def release_and_hold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            waiting = stored.unionByName(arrived)
-            significant = snapshot(cluster_sizes(waiting, min_edges, "weight").toDF("entity", "weight"))
-            undecided = waiting.where("flow_id IS NOT NULL")
-            released.append(batch, join_lookup(undecided, significant, ["entity"], "left_semi").drop("weight"))
-            held = join_lookup(undecided, significant, ["entity"], "left_anti")
-            return held.unionByName(significant.frame, allowMissingColumns=True)
+    def drop_superseded(state: DataFrame) -> DataFrame:
+        marks = snapshot(state.where("flow_id IS NULL"))
+        return join_lookup(state, marks, ["entity"], "left_anti").unionByName(marks.frame)
 
-        pending = StoredTable(flows.sparkSession, f"{output}/pending", f"{EDGE_SCHEMA}, weight bigint")
-        pending.merge(batch, edges.selectExpr("*", "1L AS weight"), hash_bucket(["entity"], buckets), release_and_hold)
+    def update(released: StoredTable, batch: Batch, edges: DataFrame) -> None:
+        pending = StoredTable(flows.sparkSession, f"{output}/pending", EDGE_SCHEMA)
+        if pending.has_finished(batch):
+            return
+        rows = edges.withColumn("is_new", F.lit(True))
+        if pending.partitions:
+            earlier = join_lookup(pending.read(), edges.select("entity").distinct(), ["entity"], "left_semi")
+            rows = rows.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
+        entities = rows.groupBy("entity").agg(F.expr("count(1) AS edges"), F.expr("bool_or(flow_id IS NULL) AS marked"))
+        significant = snapshot(entities.where(F.col("marked") | (F.col("edges") >= min_edges)))
+        released.append(batch, join_lookup(rows, significant, ["entity"]).where("is_new OR NOT marked").select(edges.columns))
+        held = join_lookup(edges, significant, ["entity"], "left_anti")
+        new_marks = significant.frame.where("NOT marked").select("entity")
+        pending.append(batch, held.unionByName(new_marks, allowMissingColumns=True), drop_superseded)
 
     return update_table(edge_list(flows, keep=["flow_id"]), output, EDGE_SCHEMA, update, interval)
 
@@ -79,9 +100,15 @@ def _with_port_and_rate(flows: DataFrame) -> DataFrame:
 
 
 def store_rate_baseline(flows: DataFrame, path: str) -> None:
-    """Replace ``path`` with the packet-rate signals of each port's benign flows, where those rates vary."""
-    benign = _with_port_and_rate(flows).where(F.col("label") == BENIGN)
-    signals(benign, {RATE: F.col(RATE)}, [PORT]).where(F.col(f"{RATE}_std") > 0).write.mode("overwrite").parquet(path)
+    """Store the packet-rate signals of each port's benign flows, where those rates vary.
+
+    A baseline that ``path`` already holds stays, so that all alerts are measured against the same one.
+    """
+    if filesystem.list_names(flows.sparkSession, path):
+        return
+    benign, draft = _with_port_and_rate(flows).where(F.col("label") == BENIGN), f"{path}.{uuid.uuid4().hex}.draft"
+    signals(benign, {RATE: F.col(RATE)}, [PORT]).where(F.col(f"{RATE}_std") > 0).write.parquet(draft)
+    filesystem.publish(flows.sparkSession, draft, path)
 
 
 def rate_alerts(flows: DataFrame, baseline_path: str, output: str, interval: str | None = None) -> RunningStream:

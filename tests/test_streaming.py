@@ -8,12 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowglass.plans import streams
+from flowglass.sources import stored_table
 from flowglass.sources.lines import stream_data_lines
 from flowglass.sources.tables import load_table, stream_table
 from flowglass.streaming import incidents, records, summaries
-from tests.builders import HEADER_NAMES, START, add_file, awkward_flows, awkward_records, flow_line, flows
+from tests.builders import (
+    HEADER_NAMES,
+    START,
+    add_file,
+    awkward_flows,
+    awkward_records,
+    awkward_tables,
+    flow_line,
+    flows,
+)
 from tests.comparison import assert_matches_sql
 from tests.failures import stopping_at_commit
+from tests.recording import recording
 
 
 @pytest.mark.parametrize(
@@ -60,6 +71,60 @@ def test_a_late_flow_joins_two_episodes(spark, tmp_path):
     assert arrive(timedelta(minutes=5)) == [3, 1]
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (incidents.thresholded_edges, streams.STREAM_THRESHOLDED_EDGES_SQL),
+        (incidents.attack_episodes, streams.STREAM_ATTACK_EPISODES_SQL),
+    ],
+    ids=["edges", "episodes"],
+)
+def test_what_a_batch_writes_follows_its_own_size(spark, tmp_path, monkeypatch, job, statement):
+    def arrive(days):
+        for day in days:
+            when = {"label": "Flood", "captured_at": START + timedelta(days=day)}
+            ids = range(40 * day, 40 * day + 40)
+            own = ({"flow_id": n, "destination_port": n, "flow_duration": n if n % 4 else n % 160} for n in ids)
+            add_file(tmp_path, "flows", flows(*(when | changes for changes in own)))
+        return job(stream_table(spark, str(tmp_path), "flows", files_per_batch=1), str(tmp_path / "out")).result()
+
+    monkeypatch.setattr(stored_table, "APPENDS_PER_COMPACTION", 3)
+    arrive(range(12))
+    with recording(spark, tmp_path) as recorded:
+        result = arrive([12])
+    assert 40 <= recorded.rows_written() <= 80
+    assert_matches_sql(result, statement, str(tmp_path))
+
+
+def test_an_episode_grows_across_midnight_from_either_side(spark, tmp_path):
+    for minutes in ([22], [18], [27, 2000], [13], [32, 8]):
+        when = ({"label": "Flood", "captured_at": START + timedelta(minutes=minute)} for minute in minutes)
+        add_file(tmp_path, "flows", flows(*when))
+        episodes = streams.stream_attack_episodes(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [row.flow_count for row in episodes.orderBy("first_seen").collect()] == [6, 1]
+
+
+def test_label_counts_go_on_after_a_stop_and_land_each_delivery_once(spark, tmp_path):
+    def deliver(*file_ids):
+        lines = awkward_tables()["flow_csv_lines"]
+        add_file(tmp_path, "flow_csv_lines", [line for line in lines if line["file_id"] in file_ids])
+        return streams.stream_csv_label_counts(spark, str(tmp_path), str(tmp_path / "out"))
+
+    assert deliver().collect() == []
+    deliver(101, 104)
+    with stopping_at_commit("table", after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver(100)
+    deliver(102, 103)
+    assert_matches_sql(deliver(), streams.STREAM_CSV_LABEL_COUNTS_SQL, str(tmp_path))
+
+
+def test_alerts_keep_their_baseline_when_the_table_grows(spark, tmp_path):
+    for rates in ([1.0, 3.0], [1000.0]):
+        add_file(tmp_path, "flows", flows(*({"flow_packets_s": rate} for rate in rates)))
+        alerts = streams.stream_rate_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+    assert alerts.collect() == [(1, 80, 1000.0, 998.0)]
+
+
 def test_redeliveries_are_recognized_after_a_restart(spark, tmp_path):
     rows = awkward_records()
     for part in (rows[:200], rows[150:]):
