@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowglass.functions.wide import quoted
 from flowglass.llm.arrays import as_lists, as_structs, bounds_of, merge_intervals, owners, portions, ranges
 from flowglass.llm.documents import keyed_texts, select_rows, stored, text_of
-from flowglass.llm.words import NOT_ALPHANUMERIC, as_binaries, chunks, split_words, utf8
+from flowglass.llm.words import NOT_ALPHANUMERIC, WIDE_CHUNKS, as_binaries, chunks, split_words, utf8
 from flowglass.operators.joins import join_lookup
 from flowglass.workspace import snapshot
 
@@ -122,7 +122,7 @@ def drop_contaminated(
 
 
 def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shards = (batch[part] for batch in batches for part in chunks(batch["text"]))
+    shards = (batch[part] for batch in batches for part in chunks(batch["text"], WIDE_CHUNKS))
     for shard, docs in enumerate(shards, TaskContext.get().partitionId() << 32):
         words = split_words(docs["text"], NOT_ALPHANUMERIC, lower=True)
         codes, terms = words.encode()

@@ -4,16 +4,22 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import quoted
-from flowglass.llm.words import chunks
+from flowglass.llm.words import CHUNK_BYTES, WIDE_CHUNKS, chunks
 from flowglass.operators.joins import join_lookup
+from flowglass.session import fill_in_settings
 from flowglass.sources.tables import store_table
 from flowglass.workspace import new_folder
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand Python a few chunks at a time, not 10,000 texts, unless the session has its own limit."""
+    fill_in_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str((WIDE_CHUNKS - 1) * CHUNK_BYTES)})
+
+
 def id_of(name: str) -> Column:
     """A column as a 64-bit id."""
     return F.col(quoted(name)).cast("long")
@@ -31,6 +37,7 @@ def text_key(name: str) -> Column:
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``doc_id``, ``text_key`` and ``text``, so that no other column can get in an operator's way."""
+    keep_batches_small(docs.sparkSession)
     return docs.select(id_of(id_col), text_key(text_col), text_of(text_col)).toDF("doc_id", "text_key", "text")
 
 
@@ -40,7 +47,8 @@ def unused_name() -> str:
 
 
 def chunked_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that hands ``compute`` its arguments as Arrow arrays, a few megabytes of the first at a time."""
+    """A column function that hands ``compute`` Arrow arrays, with one chunk of the first at a time."""
+    keep_batches_small(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in chunks(columns[0])])

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from flowglass.llm.arrays import bounds_of, runs
 
 PACKED = "lane long, records long, payload binary"
-# The records of this much text, about 2.5 million, are sorted in one piece.
-BUCKET_TEXT_BYTES = 16 * 1024**2
-FAN_OUT = 4096
+# The records of this much text, about 1.3 million, are sorted in one piece.
+BUCKET_TEXT_BYTES = 8 * 1024**2
+FAN_OUT = 8192
 
 
 @dataclass(frozen=True)

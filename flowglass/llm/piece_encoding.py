@@ -9,7 +9,6 @@ the lattice meets that condition, and it has the ids that a language model with
 """
 
 import math
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import quoted
-from flowglass.llm.arrays import as_lists, bounds_of, flatten, ranges
-from flowglass.llm.documents import chunked_function, text_of
+from flowglass.llm.arrays import as_lists, as_structs, bounds_of, flatten, ranges
+from flowglass.llm.documents import chunked_function, text_of, with_fields
 from flowglass.llm.vocabulary import PieceModel, Trie
 from flowglass.llm.words import Words, as_binaries, utf8
 
 # A task remembers the ids of this many short stretches of text, and as many verdicts on pairs of pieces.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 170_000
 _CACHED_BYTES = 32
 _NO_PIECE = -1
 
@@ -45,26 +44,51 @@ def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", outpu
 
     Null, control and unknown ids give no text. Byte pieces that do not form UTF-8 give U+FFFD.
     """
-    spellings = [b""] * (len(model.scores) + 1)
-    for piece, number in model.ids.items():
-        spellings[number] = piece.encode()
-    for byte, number in enumerate(model.byte_ids):
-        spellings[number] = bytes([byte])
-    spell = chunked_function(partial(_spell, pa.array(spellings), model.adds_space), "binary")
+    spell = chunked_function(Decoder(model).decode_lists, "binary")
     text = F.make_valid_utf8(spell(F.col(quoted(ids_col))).cast("string"))
     return docs.withColumn(output_col, _unless_null(ids_col, text))
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+    """Add ``piece_ids`` as :func:`encode` does, ``n_pieces``, and ``round_trip``: whether the ids decode to the text.
+
+    Both directions run in one Python worker, where :func:`decode` after :func:`encode` takes two for each core.
+    """
+    encoder, decoder = Encoder(model), Decoder(model)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_texts(texts)
+        is_same = pc.equal(decoder.decode_lists(ids), texts.fill_null("").cast(pa.binary()))
+        return as_structs(piece_ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()), round_trip=is_same)
+
+    result = chunked_function(both_ways, "piece_ids array<int>, n_pieces long, round_trip boolean")(text_of(text_col))
+    return with_fields(docs, result).withColumn("piece_ids", _unless_null(text_col, F.col("piece_ids")))
+
+
 def _unless_null(source: str, value: Column) -> Column:
     return F.when(F.col(quoted(source)).isNotNull(), value)
 
 
-def _spell(spellings: pa.Array, drops_space: bool, lists: pa.Array) -> pa.Array:
-    nothing = len(spellings) - 1
-    ids = lists.flatten().fill_null(nothing).to_numpy()
-    data, offsets = utf8(spellings.take(np.where((ids < 0) | (ids > nothing), nothing, ids)))
-    texts = as_binaries(data, offsets[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
-    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts) if drops_space else texts
+class Decoder:
+    """The bytes of every id of one model, and one empty entry more for the ids that it does not have."""
+
+    def __init__(self, model: PieceModel):
+        spellings = [b""] * (len(model.scores) + 1)
+        for piece, number in model.ids.items():
+            spellings[number] = piece.encode()
+        for byte, number in enumerate(model.byte_ids):
+            spellings[number] = bytes([byte])
+        self.spellings, self.drops_space = pa.array(spellings), model.adds_space
+
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        nothing = len(self.spellings) - 1
+        ids = lists.flatten().fill_null(nothing).to_numpy()
+        data, offsets = utf8(self.spellings.take(np.where((ids < 0) | (ids > nothing), nothing, ids)))
+        texts = as_binaries(data, offsets[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
+        if not self.drops_space:
+            return texts
+        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
 
 class Encoder:

@@ -150,16 +150,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_and_verify(read(spark, data_dir, "documents").select("doc_id", "text"), model_path).drop("text")
-
-
-def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``piece_ids``, ``n_pieces`` (0 for a null text) and ``round_trip``: whether the ids decode to the text."""
-    model = load_piece_model(model_path)
-    decoded = piece_encoding.decode(piece_encoding.encode(docs, model), model, output_col="round_trip")
-    return decoded.withColumns(
-        {"n_pieces": F.expr("bigint(coalesce(array_size(piece_ids), 0))"), "round_trip": F.expr("round_trip <=> text")}
-    )
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return piece_encoding.encode_and_verify(docs, load_piece_model(model_path)).drop("text")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowglass.llm.arrays import as_lists, as_structs, bounds_of, changes, flatten, merge_intervals, mix, owners, runs, sums
 from flowglass.llm.documents import chunked_function, id_of, keyed_texts, text_of, unused_name, with_fields
 from flowglass.llm.packing import PACKED, Buckets, as_records, buckets_for, unpack
-from flowglass.llm.words import as_binaries, chunks, rolling_hashes, split_words, utf8
+from flowglass.llm.words import WIDE_CHUNKS, as_binaries, chunks, rolling_hashes, split_words, utf8
 
 WINDOW_WORDS = 13
 
@@ -88,7 +88,7 @@ def _send_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatc
     of all documents costs its buckets one record per chunk, not one per document.
     """
     for batch in batches:
-        for part in chunks(batch["text"]):
+        for part in chunks(batch["text"], WIDE_CHUNKS):
             words, ids = split_words(batch["text"][part]), batch["doc_id"][part].to_numpy()
             word_hashes, (firsts, counts) = words.hashes(), words.windows(window)
             hashes, doc_ids = rolling_hashes(word_hashes, firsts, window).view(np.int64), np.repeat(ids, counts)

@@ -13,16 +13,18 @@ WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Working on a chunk takes about twenty times its size in memory.
-CHUNK_BYTES = 4 * 1024**2
+CHUNK_BYTES = 1024**2
+# Where more text at once gives fewer rows to store or shuffle, this many chunks are taken together.
+WIDE_CHUNKS = 4
 ROLLING_BASE = 0x9E3779B97F4A7C15
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts, or whole lists, with a total length of at most ``CHUNK_BYTES`` each."""
+def chunks(values: pa.Array, together: int = 1) -> Iterator[slice]:
+    """Slices of whole texts, or whole lists, with a total length of at most ``together`` chunks each."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return portions(measure(values).fill_null(0).to_numpy() + 1, CHUNK_BYTES)
+    return portions(measure(values).fill_null(0).to_numpy() + 1, together * CHUNK_BYTES)
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from flowglass.llm import queries
-from flowglass.llm.piece_encoding import Encoder, decode
+from flowglass.llm.piece_encoding import Encoder, decode, encode, encode_and_verify
 from flowglass.llm.token_counts import PieceCounter, count_tokens, read_word_pieces, word_pieces_of
 from flowglass.llm.vocabulary import SPACE_MARK, PieceModel, default_model_path, load_piece_model
 from tests.llm.corpora import ODD_TEXTS, frame, spaced_words, with_clashing_columns
@@ -57,12 +57,13 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(longer, text):
     assert "".join(pieces) == text and sum(map(scores.get, pieces)) == best(text)
 
 
-def test_odd_and_very_long_texts_survive_the_round_trip(spark):
+def test_odd_and_very_long_texts_survive_the_round_trip(spark, model):
     texts = [*ODD_TEXTS, "<s></s><unk><0x41>", "ab" * 100_000, " " * 5000, "word " * 1_000_000]
     docs = with_clashing_columns(frame(spark, [(1, text) for text in texts]), "piece_ids", "round_trip")
-    rows = queries.encode_and_verify(docs).selectExpr("round_trip", "n_pieces", "piece_ids IS NULL").collect()
+    rows = encode_and_verify(docs, model).selectExpr("round_trip", "n_pieces", "piece_ids IS NULL").collect()
     assert len(rows) == len(texts) and all(row.round_trip for row in rows)
     assert rows[:2] == [(True, 0, True), (True, 0, False)]
+    assert decode(encode(docs, model), model).where("NOT decoded <=> text").isEmpty()
 
 
 def test_decoding_skips_ids_without_text_and_mends_broken_bytes(spark, model):
