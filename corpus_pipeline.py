@@ -1,17 +1,24 @@
 """From raw documents to token ids: drop toxic texts, near copies and benchmark leaks, redact, then tokenize.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables ``documents``, ``labels``
-and ``benchmark``. All stages but the last return the columns that they were given, extra ones included, and an empty
-table stays empty. A row is judged by its own text, also where its id is null or repeated.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables ``documents``,
+``labels`` and ``benchmark``. All stages but the last return the columns that they were given, extra ones included,
+and an empty table stays empty. A row is judged by its own text, also where its id is null or repeated.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowglass.llm import decontamination, jaccard_join, pii, toxicity
+from flowglass.llm import decontamination, jaccard_join, piece_encoding, pii, toxicity
 from flowglass.llm.documents import stored
 from flowglass.llm.pii_examples import planted_examples
-from flowglass.llm.queries import encode_and_verify, read, training_rows
+from flowglass.llm.queries import read, training_rows
+from flowglass.llm.vocabulary import load_piece_model
+from flowglass.session import build_session
+from flowglass.sources.filesystem import scratch_folder
+from flowglass.sources.tables import store_table
+from flowglass.workspace import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ids of each text, their number, and whether they decode to it. All rows stay."""
-    return encode_and_verify(docs)
+    return piece_encoding.encode_and_verify(docs, load_piece_model())
 
 
 STAGES = [
@@ -50,8 +57,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and the next stage reads that."""
+    """Apply the stages to ``documents``, each reading the Parquet table that the one before wrote.
+
+    The tables lie in the shared folder, where only the last one stays.
+    """
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+        for name, stage in earlier:
+            docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        return stored(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the Parquet tables")
+    parser.add_argument("output", help="folder for the tokenized documents, which must not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
