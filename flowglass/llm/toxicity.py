@@ -5,7 +5,7 @@ filters of several widths, max pooling over the whole text and a logistic output
 largest values, so the output can tell one stray word from several.
 
 An embedding has a tuned part and a fixed one. There are no pretrained vectors, so the fixed part is the log ratio of
-how often the word, and its stem, occur in toxic and in clean training texts. It points pooling at the right words from
+how often the word and its stems occur in toxic and in clean training texts. It points pooling at the right words from
 the first step. A training text is left out of the counts for its own words, or rare words would give its label away.
 """
 
@@ -14,10 +14,11 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import quoted
+from flowglass.llm.arrays import mix
 from flowglass.llm.documents import chunked_function, text_of
 from flowglass.llm.training import Adam, SampleBound, batches, labelled_sample, log_odds, sigmoid
 from flowglass.llm.words import NOT_ALPHANUMERIC, chunks, split_words
@@ -25,11 +26,12 @@ from flowglass.llm.words import NOT_ALPHANUMERIC, chunks, split_words
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 POOLED_VALUES = 4
-STEM_BYTES = 6
+STEM_BYTES = (4, 6)
 EVIDENCE_SLOTS = 2**20
 EMBEDDING_SLOTS = 2**16
 EMBEDDING_SIZE = 6
-STEPS = 600
+EPOCHS = 3
+LEAST_STEPS = 200
 BATCH_TEXTS = 32
 
 DEFAULT_THRESHOLD = 0.5
@@ -39,10 +41,11 @@ THRESHOLD_STEPS = 100
 
 _WIDEST = max(FILTER_WIDTHS)
 _FILTERS = len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
-_CHANNELS = 2 + EMBEDDING_SIZE
+_FORMS = 1 + len(STEM_BYTES)
+_CHANNELS = _FORMS + EMBEDDING_SIZE
 # All filters are stored at the widest width; this zeroes what lies beyond each one's own.
 _IN_WIDTH = np.arange(_WIDEST * _CHANNELS) < _CHANNELS * np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
-_PADDING = np.zeros((_WIDEST + POOLED_VALUES - 1, 2), np.int32)
+_PADDING = np.zeros((_WIDEST + POOLED_VALUES - 1, _FORMS), np.int32)
 _STRETCH_WORDS = 2**15
 _PRIOR_TEXTS = 4.0
 
@@ -57,9 +60,9 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def embed(self, slots: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        """The fixed and tuned channels of each word, given as the slots of itself and its stem."""
-        tuned = self.embeddings.take(slots % EMBEDDING_SLOTS, axis=0)
-        return np.concatenate([evidence.take(slots), tuned[..., 0, :] + tuned[..., 1, :]], axis=-1)
+        """The fixed and tuned channels of each word, given as the slots of itself and its stems."""
+        tuned = self.embeddings.take(slots.T & (EMBEDDING_SLOTS - 1), axis=0).sum(axis=0)
+        return np.hstack([evidence.take(slots), tuned])
 
     def convolve(self, channels: np.ndarray) -> np.ndarray:
         """Each filter's response, without its bias, to the window that starts at each word."""
@@ -76,7 +79,8 @@ class ToxicityModel:
         pooled = np.full((len(texts), _FILTERS, POOLED_VALUES), -np.inf, np.float32)
         for largest, slots in zip(pooled, slotted):
             for start in range(0, len(slots) - _WIDEST + 1, _STRETCH_WORDS):
-                responses = self.convolve(self.embed(slots[start : start + _STRETCH_WORDS + _WIDEST - 1], self.evidence))
+                stretch = slots[start : start + _STRETCH_WORDS + _WIDEST - 1]
+                responses = self.convolve(self.embed(stretch, self.evidence))
                 largest[:] = np.partition(np.hstack([largest, responses]), -POOLED_VALUES)[:, -POOLED_VALUES:]
         features = self.features(np.sort(pooled), np.array(list(map(len, slotted))))
         return pa.array(sigmoid((features * self.layers["output"]).sum(axis=1) + self.layers["output_bias"]))
@@ -103,19 +107,22 @@ def fit_toxicity(
 
 
 def calibrate(scored: DataFrame) -> dict[str, float]:
-    """From ``lang``, ``label`` and ``score``, each language's threshold of best F1; of equals, the nearest to 0.5."""
+    """From ``lang``, ``label`` and ``score``, the threshold of each language that has enough labels.
+
+    It is the one nearest to 0.5 among those whose F1 falls short of the best by less than one text's worth.
+    """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1))
     counts = scored.where("lang IS NOT NULL").groupBy("lang", step.alias("step"))
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    trials = counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1)))).groupBy("lang", "cut")
+    trials = counts.selectExpr("*", f"explode(sequence(1, {THRESHOLD_STEPS - 1})) AS cut").groupBy("lang", "cut")
     trials = trials.agg(
         F.expr("try_divide(2 * sum(IF(step >= cut, toxic, 0)), sum(toxic + IF(step >= cut, texts, 0))) AS f1"),
         F.expr("least(sum(toxic), sum(texts - toxic)) AS support"),
     )
     trials = trials.where(F.col("support") >= LEAST_CALIBRATION_TEXTS)
-    order = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("cut") - THRESHOLD_STEPS * DEFAULT_THRESHOLD), "cut")
-    best = trials.withColumn("place", F.row_number().over(order)).where("place = 1")
-    return {row.lang: row.cut / THRESHOLD_STEPS for row in best.collect()}
+    good = trials.withColumn("best", F.max("f1").over(Window.partitionBy("lang"))).where("(best - f1) * support < 1")
+    nearest = F.min_by("cut", F.struct(F.abs(F.col("cut") - THRESHOLD_STEPS * DEFAULT_THRESHOLD), "cut"))
+    return {lang: cut / THRESHOLD_STEPS for lang, cut in good.groupBy("lang").agg(nearest).collect()}
 
 
 def score_toxicity(
@@ -136,11 +143,11 @@ def drop_toxic(
     return docs.where(_score(model, text_col) < _threshold(model, lang_col))
 
 
-def _score(model: ToxicityModel, text_col: str):
+def _score(model: ToxicityModel, text_col: str) -> Column:
     return chunked_function(model.score, "double")(text_of(text_col))
 
 
-def _threshold(model: ToxicityModel, lang_col: str | None):
+def _threshold(model: ToxicityModel, lang_col: str | None) -> Column:
     if lang_col is None or not model.thresholds:
         return F.lit(DEFAULT_THRESHOLD)
     by_language = F.create_map(*map(F.lit, chain.from_iterable(model.thresholds.items())))
@@ -148,11 +155,11 @@ def _threshold(model: ToxicityModel, lang_col: str | None):
 
 
 def _slots(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, the slots of each word and of its stem, followed by padding in slot 0."""
+    """For each text, the slots of each word and of its stems, followed by padding in slot 0."""
     slotted = []
     for part in chunks(texts):
         words = split_words(texts[part], NOT_ALPHANUMERIC, lower=True)
-        hashes = np.column_stack([words.hashes(), words.hashes(STEM_BYTES) >> 24])
+        hashes = np.column_stack([words.hashes(), *(mix(words.hashes(length) + length) for length in STEM_BYTES)])
         slots = (hashes % EVIDENCE_SLOTS).astype(np.int32).clip(min=1)
         slotted += [np.vstack([slots[start:stop], _PADDING]) for start, stop in pairwise(words.bounds)]
     return slotted
@@ -186,9 +193,10 @@ def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
         "output": np.zeros(_FILTERS * POOLED_VALUES + 1),
         "output_bias": np.array([drawn_odds]),
     }
-    model = ToxicityModel(_evidence(clean, toxic, share), np.zeros((EMBEDDING_SLOTS, EMBEDDING_SIZE), np.float32), layers)
-    optimizer = Adam(layers, rate=0.01, decay=0.05, steps=STEPS)
-    for batch in batches(len(texts), BATCH_TEXTS, STEPS, random):
+    embeddings = np.zeros((EMBEDDING_SLOTS, EMBEDDING_SIZE), np.float32)
+    model = ToxicityModel(_evidence(clean, toxic, share), embeddings, layers)
+    optimizer = Adam(layers, rate=0.01, decay=0.05, steps=max(LEAST_STEPS, EPOCHS * len(texts) // BATCH_TEXTS))
+    for batch in batches(len(texts), BATCH_TEXTS, optimizer.steps, random):
         examples = [(texts[row], without_own[labels[row]]) for row in batch]
         gradients, slots, slot_gradients = backpropagate(model, examples, labels[batch])
         optimizer.step(gradients)
@@ -227,4 +235,4 @@ def backpropagate(
         "output_bias": errors.sum(keepdims=True),
     }
     by_word = (by_pooled[..., None] * filters[:, None]).reshape(-1, _CHANNELS)[:, -EMBEDDING_SIZE:]
-    return gradients, np.ravel(picked_slots) % EMBEDDING_SLOTS, np.repeat(by_word, 2, axis=0)
+    return gradients, np.ravel(picked_slots) % EMBEDDING_SLOTS, np.repeat(by_word, _FORMS, axis=0)
