@@ -85,12 +85,13 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     rarest = F.min(F.struct(F.zeroifnull("frequency"), "term"))["term"]
     anchors = rated.groupBy("block", "item_id", "terms").agg(rarest.alias("term"))
     visits = join_lookup(index.select("shard", "term"), anchors, ["term"])
-    visits = visits.selectExpr("shard AS to_shard", "block AS to_block", "item_id", "terms").groupBy("to_shard", "to_block")
+    visits = visits.selectExpr("shard AS to_shard", "block AS to_block", "item_id", "terms")
 
     def match(lists: pa.Table, wanted: pa.Table) -> pa.Table:
         return _match_in_shard(lists, wanted, slop)
 
-    return postings.groupBy("shard", "block").cogroup(visits).applyInArrow(match, _MATCHES)
+    by_shard = postings.groupBy("shard", "block").cogroup(visits.groupBy("to_shard", "to_block"))
+    return by_shard.applyInArrow(match, _MATCHES)
 
 
 def contamination(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:

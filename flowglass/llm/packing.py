@@ -61,7 +61,7 @@ def buckets_for(texts: DataFrame) -> Buckets:
 
 
 def _planes(records: np.ndarray) -> np.ndarray:
-    """A view with the first bytes of all records, then their second bytes, and so on. Most of these rows barely vary."""
+    """A view with the first bytes of all records, then their second bytes, and so on, which compresses well."""
     return records.view(np.uint8).reshape(-1, records.itemsize).T
 
 
@@ -80,7 +80,8 @@ def unpack(rows: pa.Table, record: np.dtype) -> np.ndarray:
     records = np.empty(bounds[-1], record)
     for (start, stop), payload in zip(pairwise(bounds), rows["payload"]):
         planes = _planes(records[start:stop])
-        planes[:] = np.frombuffer(pa.decompress(payload.as_buffer(), planes.size, "zstd"), np.uint8).reshape(planes.shape)
+        unpacked = pa.decompress(payload.as_buffer(), planes.size, "zstd")
+        planes[:] = np.frombuffer(unpacked, np.uint8).reshape(planes.shape)
     return records
 
 

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from flowglass.functions.wide import quoted
 from flowglass.llm.boosting import LEVELS, BoostedTrees, fit_trees
 from flowglass.llm.documents import chunked_function, text_of
-from flowglass.llm.pii_candidates import KINDS, WORTH_SCANNING, Span, base_spans, candidates, context_words, span_features
+from flowglass.llm.pii_candidates import (
+    KINDS,
+    WORTH_SCANNING,
+    Span,
+    base_spans,
+    candidates,
+    context_words,
+    span_features,
+)
 from flowglass.llm.pii_examples import Example
 
 # A word is a cue if it stands before this many candidates, and this share of them are one thing.
@@ -50,7 +58,8 @@ class PiiModel:
         found = [[] for _ in range(len(texts))]
         for row, (text, spans) in zip(rows, scanned):
             rated = [(next(probabilities), span) for span in spans]
-            found[row] = _select(text, [(chance, span) for chance, span in rated if chance >= self.thresholds[span.kind]])
+            accepted = [(chance, span) for chance, span in rated if chance >= self.thresholds[span.kind]]
+            found[row] = _select(text, accepted)
         return found
 
     def find(self, texts: pa.Array) -> pa.Array:

@@ -25,18 +25,20 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT = r"(?: ?@ ?| ?[(\[]at[)\]] ?| at (?=[\w-]{1,63} dot ))"
 _DOT = r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
+_LOOSE_EMAIL = rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,5}}"
+_DIGIT_GROUPS = r"[0-9+(](?<![\w+].)[0-9]{0,4}[ .-]?\(?[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}(?![.-]?[0-9]{9})){1,4}(?!\w)"
 _ASSIGNED = r"""[:=] {0,3}["']?([^\s"':=]{8,200}={0,2})"""
 # The generators: a kind, a quick test for texts that can hold a match, and the pattern. Its last group, if it has
 # one, is the span.
 _GENERATORS = tuple(
     (kind, re.compile(sign), re.compile(pattern))
     for kind, sign, pattern in (
-        ("email", r"(?i)@|at[)\]]| dot ", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,5}}"),
+        ("email", r"(?i)@|at[)\]]| dot ", _LOOSE_EMAIL),
         ("ip", r"\.[0-9\]]", r"[0-9](?<![0-9.]{2})[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
         ("ip", r":[0-9A-Fa-f]{0,4}:", r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![\w:])"),
         ("card", r"[0-9]{12}", r"(?<!\w)[0-9]{12,19}(?!\w)"),
         ("card", r"[0-9][ .-][0-9]{4}[0-9 .-]{6}", r"(?<!\w)(?=([0-9]{4}(?:[ .-][0-9]{4,6}){2,3})(?!\w))"),
-        ("phone", r"[0-9]", r"[0-9+(](?<![\w+].)[0-9]{0,4}[ .-]?\(?[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}(?![.-]?[0-9]{9})){1,4}(?!\w)"),
+        ("phone", r"[0-9]", _DIGIT_GROUPS),
         ("phone", r"[0-9]{4}", r"(?:\+?1[ .-])?\(?(?<!\w)[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?!\w)"),
         ("national_id", r"[0-9]{4}", r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
         ("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
@@ -124,7 +126,7 @@ def span_features(text: str, span: Span, cues: Mapping[str, str | None]) -> list
     groups = _GROUP.findall(value) or [""]
     code = "".join(groups)
     is_code = len(code) <= 34 and code.isascii() and code.isalnum()
-    around = (text[max(span.start - 1, 0) : span.start], text[span.end : span.end + 1], text[span.end + 1 : span.end + 2])
+    around = [text[max(place, 0) : place + 1] for place in (span.start - 1, span.end, span.end + 1)]
     announced = {cues[word] for word in context_words(text, span) if word in cues}
     return [
         *(span.kind == kind for kind in KINDS),

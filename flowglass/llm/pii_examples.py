@@ -26,18 +26,20 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 _CARDS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####")
+_ACCOUNTS = ("DE00" + "#" * 18, "DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "FR00" + "#" * 23)
+_ADDRESSES = ("1##.##.1##.#", "##[.]#[.]##[.]1##", "%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%")
 _KEYS = ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40, "*" * 42 + "==")
 # A kind (None for harmless values), the ways to write a value, and the words that may lead up to it.
 _TEMPLATES = (
     ("email", ("~.##@~.com", "~ @ ~.org", "~ [at] ~ [dot] net", "~(at)~.de", "~ at ~ dot com"), ("", "", "mail ")),
-    ("ip", ("1##.##.1##.#", "##[.]#[.]##[.]1##", "%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%"), ("", "host ")),
+    ("ip", _ADDRESSES, ("", "host ")),
     ("card", _CARDS, ("", "", "", "card ", "visa: ")),
     ("phone", ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####"), ("", "", "call ", "tel: ")),
     ("phone", ("0# ## ## ## ##", "0## ########", "0### ### ####", "+## ### #######"), ("", "phone ", "tel. ")),
     ("phone", ("#" * 10, "### ### ###", "###-####"), ("call ", "tel: ", "phone: ", "mobile ", "fax ")),
     ("national_id", ("###-##-####",), ("", "SSN ")),
     ("national_id", ("#" * 9, "### ## ####"), ("SSN: ", "social security ", "passport ")),
-    ("iban", ("DE00" + "#" * 18, "DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "FR00" + "#" * 23), ("", "IBAN ")),
+    ("iban", _ACCOUNTS, ("", "IBAN ")),
     ("secret", _KEYS, ('token = "', "token: ", "api_key=", 'key = "', "secret: ", "secret = '", "Bearer ")),
     ("secret", ("*" * 10, "~##!***", "*" * 16), ("password: ", 'password = "', "pwd=")),
     (None, (*_CARDS, "#" * 10, "###-###-####"), ("order ", "invoice ", "tracking ", "serial: ", "part ")),

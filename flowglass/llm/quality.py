@@ -7,6 +7,7 @@ their weighted mean is scored, as in Ilse, Tomczak and Welling, "Attention-based
 
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,18 @@ _CLASS_OF_BYTE = bytes(
 _CLASS_OF_LENGTH = np.digitize(np.arange(33), [2, 4, 7, 11, 17, 32])
 
 
+class Activations(NamedTuple):
+    """The steps from the passages of some documents to their scores. The last two have a row per document."""
+
+    inputs: np.ndarray
+    encoded: np.ndarray
+    content: np.ndarray
+    gate: np.ndarray
+    weights: np.ndarray
+    pooled: np.ndarray
+    score: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """How passage features are standardized, and the weights of encoder, attention and output."""
@@ -56,8 +69,7 @@ class QualityModel:
     spread: np.ndarray
     layers: dict[str, np.ndarray]
 
-    def forward(self, features: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
-        """Every step from the passages of some documents to their ``score``."""
+    def forward(self, features: np.ndarray, bounds: np.ndarray) -> Activations:
         layers, document = self.layers, owners(np.diff(bounds))
         inputs = ((features - self.centre) / self.spread).clip(-8, 8)
         encoded = np.tanh(inputs @ layers["encoder"] + layers["encoder_bias"])
@@ -67,12 +79,12 @@ class QualityModel:
         weights = energy / np.add.reduceat(energy, bounds[:-1])[document]
         pooled = np.add.reduceat(weights[:, None] * encoded, bounds[:-1])
         score = sigmoid(pooled @ layers["output"] + layers["output_bias"])
-        return dict(inputs=inputs, encoded=encoded, content=content, gate=gate, weights=weights, pooled=pooled, score=score)
+        return Activations(inputs, encoded, content, gate, weights, pooled, score)
 
     def backpropagate(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean log loss by each layer."""
         layers, document = self.layers, owners(np.diff(bounds))
-        inputs, encoded, content, gate, weights, pooled, score = self.forward(features, bounds).values()
+        inputs, encoded, content, gate, weights, pooled, score = self.forward(features, bounds)
         errors = (score - labels) / len(labels)
         shares = errors[document] * weights
         by_energy = shares * ((encoded - pooled[document]) @ layers["output"])
@@ -93,7 +105,7 @@ class QualityModel:
     def score(self, texts: pa.Array) -> pa.Array:
         features, bounds = passage_features(texts)
         result = self.forward(features, bounds)
-        return as_structs(quality_score=result["score"], passage_weights=as_lists(result["weights"], bounds))
+        return as_structs(quality_score=result.score, passage_weights=as_lists(result.weights, bounds))
 
 
 def fit_quality(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowglass.llm import decontamination, jaccard_join, language, neighbours, piece_encoding, pii, quality, toxicity
+from flowglass.llm.documents import stored
 from flowglass.llm.pii_candidates import BASE_KINDS
 from flowglass.llm.pii_examples import planted_examples
 from flowglass.llm.substring_dedup import remove_repeats
@@ -16,6 +17,7 @@ from flowglass.llm.token_counts import count_tokens, word_pieces_of
 from flowglass.llm.vocabulary import load_piece_model
 from flowglass.operators.joins import join_lookup
 from flowglass.sources.tables import spread_small, table_path
+from flowglass.workspace import snapshot
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,10 +35,19 @@ def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """The documents outside the held-out fifth that have the label. Where its rows disagree, 1 wins."""
     labels = read(spark, data_dir, "labels").where(~_in_fold(5, 0) & F.col(label).isNotNull())
     docs = read(spark, data_dir, "documents").where(~_in_fold(5, 0)).select("doc_id", "text", "lang")
-    return join_lookup(docs, labels.groupBy("doc_id").agg(F.max(label).alias(label)), ["doc_id"])
+    labels = snapshot(labels.groupBy("doc_id").agg(F.max(label).alias(label)))
+    labelled = join_lookup(docs, labels, ["doc_id"])
+    # Training reads these rows several times, so a join that shuffles the texts is done only once.
+    return labelled if labels.fits_broadcast else stored(labelled, "training-rows")
 
 
 _LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS_SQL = f"regexp_extract_all({_LOWERED_SQL}, '{decontamination.WORD_PATTERN}')"
+
+
+def _windows_sql(width: int | str) -> str:
+    """The list of all runs of so many of a row's ``words``, each joined by spaces."""
+    return f"[array_to_string(words[p : p + {width} - 1], ' ') FOR p IN generate_series(1, len(words) - {width} + 1)]"
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,26 +64,20 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BENCHMARK_DECONTAMINATION_SQL = rf"""
-WITH docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all({_LOWERED_SQL}, '{decontamination.WORD_PATTERN}') AS words
-    FROM documents
-),
-items AS (SELECT item_id, regexp_extract_all({_LOWERED_SQL}, '{decontamination.WORD_PATTERN}') AS words FROM benchmark),
-phrases AS (
-    SELECT DISTINCT item_id::VARCHAR AS item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[p : p + 9], ' ') FOR p IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
-    FROM items WHERE len(words) > 0
-),
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row_id, doc_id, {_TERMS_SQL} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_TERMS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
+phrases AS (SELECT DISTINCT item_id, width, unnest({_windows_sql("width")}) AS phrase FROM items WHERE width > 0),
 windows AS (
     SELECT row_id, width, unnest(generate_series(1, len(words) - width + 1)) AS first,
-        unnest([array_to_string(words[p : p + width - 1], ' ') FOR p IN generate_series(1, len(words) - width + 1)]) AS phrase
+        unnest({_windows_sql("width")}) AS phrase
     FROM docs, (SELECT DISTINCT width FROM phrases)
 ),
+matches AS (FROM windows JOIN phrases USING (width, phrase)),
 hits AS (
     SELECT row_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM (SELECT row_id, item_id, unnest(range(first, first + width)) AS word FROM windows JOIN phrases USING (width, phrase))
+    FROM (SELECT row_id, item_id, unnest(range(first, first + width)) AS word FROM matches)
     GROUP BY row_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
@@ -88,14 +93,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
-SUBSTRING_DEDUP_SQL = r"""
+SUBSTRING_DEDUP_SQL = rf"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
 windows AS (
-    SELECT row_id, doc_id, unnest(generate_series(1, len(words) - 12)) AS first,
-        unnest([array_to_string(words[p : p + 12], ' ') FOR p IN generate_series(1, len(words) - 12)]) AS phrase
+    SELECT row_id, doc_id, unnest(generate_series(1, len(words) - 12)) AS first, unnest({_windows_sql(13)}) AS phrase
     FROM docs
 ),
 repeats AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
@@ -119,9 +123,8 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NGRAM_JACCARD_JOIN_SQL = rf"""
 WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, doc_id, list_distinct(
-        [array_to_string(words[p : p + 2], ' ') FOR p IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]
-    ) AS shingles
+    SELECT row_number() OVER () AS row_id, doc_id, greatest(least(len(words), 3), 1) AS width,
+        list_distinct({_windows_sql("width")}) AS shingles
     FROM (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents)
 ),
 entries AS (SELECT row_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
@@ -157,23 +160,23 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. The quarter marked ``held_out`` is not learned from."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(4, 2)
-    return language.identify_language(docs, language.fit_languages(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score")
-    )
+    identified = language.identify_language(docs, language.fit_languages(docs.where(~held_out)))
+    identified = identified.withColumn("held_out", held_out)
+    return identified.selectExpr("doc_id", "held_out", "language AS lang_pred", "language_score AS score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, judged at 0.5 and at its language's threshold. A ``held_out`` fifth is not learned from."""
+    """Each document's toxicity, judged at 0.5 and by its language. A ``held_out`` fifth is not learned from."""
     model = toxicity.fit_toxicity(training_rows(spark, data_dir, "toxic"))
-    return toxicity.score_toxicity(read(spark, data_dir, "documents"), model).select(
-        *_verdict(F.col("toxicity"), 0.5), "toxicity_threshold", "is_toxic"
-    )
+    scored = toxicity.score_toxicity(read(spark, data_dir, "documents"), model)
+    return scored.select(*_verdict(F.col("toxicity"), 0.5), "toxicity_threshold", "is_toxic")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, and whether it reaches 0.3. A ``held_out`` fifth is not learned from."""
     model = quality.fit_quality(training_rows(spark, data_dir, "quality"))
-    return quality.score_quality(read(spark, data_dir, "documents"), model).select(*_verdict(F.col("quality_score"), 0.3))
+    scored = quality.score_quality(read(spark, data_dir, "documents"), model)
+    return scored.select(*_verdict(F.col("quality_score"), 0.3))
 
 
 def _verdict(score: Column, threshold: float) -> list[Column]:
@@ -198,3 +201,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed.format('base')}, 256) AS base_sha256",
         f"{listed.format('pii')} AS spans",
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        benchmark_decontamination,
+        substring_dedup,
+        ngram_jaccard_join,
+        nearest_neighbours,
+        sentencepiece_round_trip,
+        language_id,
+        toxicity_scores,
+        token_counts,
+        quality_scores,
+        personal_data,
+    )
+}

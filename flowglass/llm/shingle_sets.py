@@ -51,7 +51,7 @@ class Similarity:
         return size * self.threshold.denominator // self.threshold.numerator
 
     def links(self, overlap, size, other_size):
-        """Whether sets of these sizes link, for numbers, arrays or columns."""
+        """Whether sets of these sizes link, for numbers or arrays."""
         return overlap * self.threshold.denominator >= (size + other_size - overlap) * self.threshold.numerator
 
 
@@ -133,7 +133,8 @@ def _describe_sets(
     frequencies = np.append(totals["total"], 1)[heard.to_numpy()]
     unique = sums(frequencies == 1, bounds)
 
-    spare = sizes - similarity.least_overlap(sizes) - unique
+    least_overlap = similarity.least_overlap(sizes)
+    spare = sizes - least_overlap - unique
     may_link = (spare >= 0) & (sizes > 0)
     most_matches = SUBSET_SIZE + similarity.largest_partner(sizes) // SHINGLES_PER_EXTRA_MATCH
     lengths = np.minimum(spare + most_matches, sizes - unique) * may_link
@@ -148,7 +149,7 @@ def _describe_sets(
             "set_id": group << 32 | np.arange(len(rows)),
             "size": sizes,
             "unique": unique,
-            "matches_needed": np.minimum(similarity.least_overlap(sizes), SUBSET_SIZE + sizes // SHINGLES_PER_EXTRA_MATCH),
+            "matches_needed": np.minimum(least_overlap, SUBSET_SIZE + sizes // SHINGLES_PER_EXTRA_MATCH),
             "subset_source": np.minimum(spare + SUBSET_SIZE, lengths) * may_link,
             "prefix": as_lists(tokens[prefix], prefix_bounds),
             "frequencies": as_lists(frequencies[prefix], prefix_bounds),

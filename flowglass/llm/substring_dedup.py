@@ -15,7 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowglass.llm.arrays import as_lists, as_structs, bounds_of, changes, flatten, merge_intervals, mix, owners, runs, sums
+from flowglass.llm.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    changes,
+    flatten,
+    merge_intervals,
+    mix,
+    owners,
+    runs,
+    sums,
+)
 from flowglass.llm.documents import chunked_function, id_of, keyed_texts, text_of, unused_name, with_fields
 from flowglass.llm.packing import PACKED, Buckets, as_records, buckets_for, unpack
 from flowglass.llm.words import WIDE_CHUNKS, as_binaries, chunks, rolling_hashes, split_words, utf8
@@ -94,7 +105,8 @@ def _send_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatc
             hashes, doc_ids = rolling_hashes(word_hashes, firsts, window).view(np.int64), np.repeat(ids, counts)
             is_distinct, is_repeat = _count_holders(hashes, doc_ids)
             route = np.where(is_repeat, mix(doc_ids), rolling_hashes(word_hashes, firsts, window, _BUCKET_BASE))
-            records = as_records(_WINDOW, bucket=route % buckets.count, hash=hashes, doc_id=doc_ids, is_repeat=is_repeat)
+            route %= buckets.count
+            records = as_records(_WINDOW, bucket=route, hash=hashes, doc_id=doc_ids, is_repeat=is_repeat)
             yield from buckets.pack(records.compress(is_distinct), int(mix(ids)[0])).to_batches()
 
 

@@ -43,7 +43,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     byte_ids = [pieces.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
     changes_text = normalizer.get(_CHARACTER_MAP) or normalizer.get(_REMOVE_EXTRA_WHITESPACES, True)
-    if changes_text or not all(map(pieces.is_byte, byte_ids)) or kind not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
+    is_known_kind = kind in (_UNIGRAM, _BPE) and not trainer.get(_SPACE_AS_SUFFIX)
+    if changes_text or not all(map(pieces.is_byte, byte_ids)) or not is_known_kind:
         raise ValueError(f"{path} is not a lossless unigram or BPE model.")
     special = (pieces.is_byte, pieces.is_control, pieces.is_unknown, pieces.is_unused)
     numbers = [number for number in range(len(pieces)) if not any(test(number) for test in special)]

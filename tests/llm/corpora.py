@@ -14,7 +14,7 @@ SCHEMAS = {
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
 }
-ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r", "\x00", "...", "x", "É é ÉÉ", "a b c d", "😀 😀😀", "İ ß ẞ", "▁a ▁"]
+ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r", "\x00", "...", "x", "É é ÉÉ", "a\u00a0b c\u2003d", "😀 😀😀", "İ ß ẞ", "▁a ▁"]
 
 
 def words(seed: int, count: int, vocabulary: int = 100_000) -> list[str]:
@@ -50,7 +50,20 @@ def frame(spark, rows: Iterable[tuple], schema: str = "doc_id long, text string"
 
 def with_clashing_columns(docs, *names: str):
     """Extra columns under the names that operators use inside or add."""
-    common = ("text_key", "hashes", "lane", "group", "size", "count", "label", "key", "rank", "shard", "_salt", "_bucket")
+    common = (
+        "text_key",
+        "hashes",
+        "lane",
+        "group",
+        "size",
+        "count",
+        "label",
+        "key",
+        "rank",
+        "shard",
+        "_salt",
+        "_bucket",
+    )
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*common, "_right_0", "a.b", *names)))
 
 
@@ -69,7 +82,14 @@ def awkward_documents() -> list[tuple]:
         *enumerate(ODD_TEXTS, 100),
         *[(1, base), (1, base), (2, base.upper()), (3, edited(base, 3, 1)), (4, base.replace(" ", " \n\t"))],
         *[(5, f"{prose(5, 9)} {passage}"), (5, f"{passage}, {prose(6, 40)}"), (6, f"  {passage} and {passage}\n")],
-        *[(None, passage), (None, None), (None, prose(7, 50)), (7, prose(7, 50)), (-(2**63), "a b"), (2**63 - 1, "A  B")],
+        *[
+            (None, passage),
+            (None, None),
+            (None, prose(7, 50)),
+            (7, prose(7, 50)),
+            (-(2**63), "a b"),
+            (2**63 - 1, "A  B"),
+        ],
         *[(8, "again " * 300), (9, "again " * 13), (10, "again " * 12), (11, "z" * 70_000), (12, "z" * 70_000)],
     ]
     return [(doc_id, text, ["en", "de", None][number % 3]) for number, (doc_id, text) in enumerate(rows)]
@@ -77,4 +97,12 @@ def awkward_documents() -> list[tuple]:
 
 def awkward_benchmark() -> list[tuple]:
     passage = prose(1, 30)
-    return [(9, passage), (10, passage.upper()), (10, "A, b!"), (None, "É"), (11, None), (12, "?!"), (13, "again " * 11)]
+    return [
+        (9, passage),
+        (10, passage.upper()),
+        (10, "A, b!"),
+        (None, "É"),
+        (11, None),
+        (12, "?!"),
+        (13, "again " * 11),
+    ]

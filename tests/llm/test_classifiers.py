@@ -33,7 +33,9 @@ def toxicity_model():
 
 def test_a_sample_is_bounded_balanced_and_the_same_for_any_layout(spark):
     rows = [(prose(number, 5), "rare" if number < 10 else "common") for number in range(400)]
-    docs = frame(spark, [*rows, *[rows[0]] * 300, ("x" * 999, "rare"), ("unlabelled", None)], "text string, kind string")
+    docs = frame(
+        spark, [*rows, *[rows[0]] * 300, ("x" * 999, "rare"), ("unlabelled", None)], "text string, kind string"
+    )
     bound = SampleBound(rows=50, text_bytes=10**6, longest_text_bytes=100)
     sample = labelled_sample(docs, "kind", bound)
     assert sample.equals(labelled_sample(docs.repartition(3), "kind", bound))
@@ -57,7 +59,9 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
 
     rows = [(text(lang, seed), lang) for lang in endings for seed in range(20)] + [(None, "da"), ("12", "zz")]
     model = language.fit_languages(frame(spark, rows, "text string, lang string"))
-    assert {family: vote.weights.shape[1] for family, vote in model.within.items()} == {"germanic": 3, "slavic": 0, "xx": 0}
+    assert {
+        family: vote.weights.shape[1] for family, vote in model.within.items()
+    } == {"germanic": 3, "slavic": 0, "xx": 0}
     texts = [*(text(lang, 99) for lang in endings), f"{text('da', 1)} {'ЧТО ' * 500_000}", None, "", "12 ?! 😀"]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "language")
     assert [row.language for row in language.identify_language(docs, model).collect()] == [*endings, "ru", *["und"] * 3]
@@ -82,8 +86,12 @@ def test_held_out_quality(spark, data_dir, sample_documents):
 def test_held_out_labels_and_other_columns_never_affect_a_score(spark, tmp_path_factory, query):
     def scores(held_out_label, lang):
         documents = [(number, rude(number) if number % 3 else prose(number, 9), lang, lang) for number in range(60)]
-        marks = [int(number % 3 > 0) if zlib.crc32(str(number).encode()) % 5 else held_out_label for number in range(60)]
-        folder = write_corpus(tmp_path_factory.mktemp("folds"), documents=documents, labels=zip(range(60), marks, marks))
+        marks = [
+            int(number % 3 > 0) if zlib.crc32(str(number).encode()) % 5 else held_out_label for number in range(60)
+        ]
+        folder = write_corpus(
+            tmp_path_factory.mktemp("folds"), documents=documents, labels=zip(range(60), marks, marks)
+        )
         return [row.score for row in query(spark, folder).orderBy("doc_id").collect()]
 
     assert scores(0, "en") == scores(1, "de")
@@ -98,7 +106,13 @@ def test_toxicity_pools_over_the_whole_of_a_very_long_text(toxicity_model, monke
 
 
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark, toxicity_model):
-    scores = {"harsh": (0.705, 0.9, 20), "mild": (0.1, 0.305, 20), "even": (0.1, 0.9, 20), "scarce": (0.7, 0.9, 19), None: (0, 1, 20)}
+    scores = {
+        "harsh": (0.705, 0.9, 20),
+        "mild": (0.1, 0.305, 20),
+        "even": (0.1, 0.9, 20),
+        "scarce": (0.7, 0.9, 19),
+        None: (0, 1, 20),
+    }
     rows = [(lang, label, levels[label]) for lang, levels in scores.items() for label in [0, 1] * levels[2]]
     thresholds = toxicity.calibrate(frame(spark, rows, "lang string, label int, score double"))
     assert thresholds == {"harsh": 0.71, "mild": 0.3, "even": 0.5}
@@ -123,27 +137,35 @@ def assert_gradients(gradients, layers, score, labels, step, tolerance):
 
     for name, gradient in gradients.items():
         place = np.abs(gradient).argmax()
-        assert numeric_slope(loss, layers[name], place, step) == pytest.approx(gradient.flat[place], rel=tolerance), name
+        assert numeric_slope(loss, layers[name], place, step) == pytest.approx(
+            gradient.flat[place], rel=tolerance
+        ), name
 
 
 def test_convolution_gradients_equal_numeric_ones(toxicity_model):
     texts, labels = pa.array([rude(1), prose(2, 30, 300)]), np.array([0, 1])
     examples = [(slots, toxicity_model.evidence) for slots in toxicity._slots(texts)]
     gradients = toxicity.backpropagate(toxicity_model, examples, labels)[0]
-    assert_gradients(gradients, toxicity_model.layers, lambda: toxicity_model.score(texts).to_numpy(), labels, 1e-3, 0.02)
+    assert_gradients(
+        gradients, toxicity_model.layers, lambda: toxicity_model.score(texts).to_numpy(), labels, 1e-3, 0.02
+    )
 
 
 def test_attention_finds_the_one_bad_passage_from_document_labels_alone():
     def text(seed, bad_passage=None, passages=6):
-        return " ".join("$$$ " * 64 if place == bad_passage else prose(seed * 9 + place, 64) for place in range(passages))
+        return " ".join(
+            "$$$ " * 64 if place == bad_passage else prose(seed * 9 + place, 64) for place in range(passages)
+        )
 
     texts = [text(number, None if number % 2 else number % 5) for number in range(100)]
     model = quality.train(as_sample(texts, [number % 2 for number in range(100)]))
-    good, bad, long, *odd = model.score(pa.array([text(200), text(201, 4), text(202, None, 5000), *ODD_TEXTS])).to_pylist()
+    good, bad, long, *odd = model.score(
+        pa.array([text(200), text(201, 4), text(202, None, 5000), *ODD_TEXTS])
+    ).to_pylist()
     assert good["quality_score"] > 0.9 > 0.1 > bad["quality_score"] and np.argmax(bad["passage_weights"]) == 4
     assert len(long["passage_weights"]) == 5000 and sum(long["passage_weights"]) == pytest.approx(1)
     assert all(0 <= row["quality_score"] <= 1 and row["passage_weights"] == [1] for row in odd)
 
     bags, wrong_labels = quality.passage_features(pa.array(texts[:4])), np.array([1, 0, 1, 0])
     gradients = model.backpropagate(*bags, wrong_labels)
-    assert_gradients(gradients, model.layers, lambda: model.forward(*bags)["score"], wrong_labels, 1e-4, 0.01)
+    assert_gradients(gradients, model.layers, lambda: model.forward(*bags).score, wrong_labels, 1e-4, 0.01)

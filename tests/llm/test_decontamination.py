@@ -6,6 +6,7 @@ import pytest
 
 from flowglass.llm import decontamination, words
 from flowglass.llm.decontamination import build_index, contamination, drop_contaminated, find_phrases, item_phrases
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import frame, prose, with_clashing_columns
 
 
@@ -64,4 +65,4 @@ def test_a_leak_at_the_end_of_a_very_long_text_drops_only_its_own_row(spark):
     docs = with_clashing_columns(frame(spark, rows), "term", "place")
     kept = drop_contaminated(docs, phrases_of(spark, [(1, leak)]))
     assert kept.columns == docs.columns
-    assert sorted(map(repr, map(tuple, kept.select("doc_id", "text").collect()))) == sorted(map(repr, [rows[1], *rows[3:]]))
+    assert_same_rows(kept.select("doc_id", "text").collect(), [rows[1], *rows[3:]])

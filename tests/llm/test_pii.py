@@ -32,7 +32,12 @@ def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(digits(value))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (form, holds) in rules.items() for match in re.finditer(form, text) if holds(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (form, holds) in rules.items()
+        for match in re.finditer(form, text)
+        if holds(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +70,11 @@ def test_the_sample_documents_keep_their_base_spans_and_clean_ones_get_none(spar
 def test_held_out_examples(documents, model):
     texts, planted = zip(*planted_examples(documents, 2000, seed=1))
     found = model.detect(pa.array(texts))
-    covered = [any(start <= gold.start and gold.end <= end for _, start, end, _ in spans) for spans, own in zip(found, planted) for gold in own]
+    covered = [
+        any(start <= gold.start and gold.end <= end for _, start, end, _ in spans)
+        for spans, own in zip(found, planted)
+        for gold in own
+    ]
     alarms = [any(not is_base for *_, is_base in spans) for spans, own in zip(found, planted) if not own]
     assert np.mean(covered) > 0.97 and np.mean(alarms) < 0.03
 

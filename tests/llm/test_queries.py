@@ -3,6 +3,7 @@
 import pytest
 
 from flowglass.llm import queries
+from flowglass.llm.__main__ import main
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_of
 from tests.llm.corpora import awkward_documents
 
@@ -31,10 +32,17 @@ def test_matches_sql_on_awkward_tables_taken_as_large(spark, awkward_corpus, as_
 def test_every_awkward_row_gets_a_result(spark, awkward_corpus, query):
     result = query(spark, awkward_corpus).toArrow()
     assert_same_rows(zip(result["doc_id"].to_pylist()), [row[:1] for row in awkward_documents()])
-    assert not [name for name in result.column_names[1:] if result[name].null_count and name not in ("held_out", "piece_ids")]
+    assert not [
+        name for name in result.column_names[1:] if result[name].null_count and name not in ("held_out", "piece_ids")
+    ]
     assert all(0 <= score <= 1 for score in result.to_pydict().get("score", []))
 
 
 @pytest.mark.parametrize("query", [*WITH_SQL, *ROW_BY_ROW, queries.nearest_neighbours])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, awkward_corpus, tmp_path):
+    main(["token_counts", awkward_corpus, str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == len(awkward_documents())

@@ -22,7 +22,9 @@ def brute_force(rows, window):
     for doc_id, text in rows:
         repeats = [first for first, seen in enumerate(windows(text)) if doc_id is not None and owners[seen] < doc_id]
         removed = {first + offset for first in repeats for offset in range(window)}
-        yield doc_id, len(removed), " ".join(word for place, word in enumerate(spaced_words(text)) if place not in removed)
+        yield doc_id, len(removed), " ".join(
+            word for place, word in enumerate(spaced_words(text)) if place not in removed
+        )
 
 
 @pytest.mark.parametrize("window", [1, 5])
@@ -50,6 +52,10 @@ def test_intervals_are_maximal_and_the_rest_keeps_its_spacing(spark):
 
 def test_a_very_long_copy_and_a_third_of_all_rows_go_whole(spark):
     long, common = prose(1, 700_000), prose(2, 20)
-    rows = [(0, long), (1, f"new {long}"), *((number, prose(number, 20) if number % 3 else common) for number in range(3, 900))]
+    rows = [
+        (0, long),
+        (1, f"new {long}"),
+        *((number, prose(number, 20) if number % 3 else common) for number in range(3, 900)),
+    ]
     removed = remove_repeats(frame(spark, rows)).where("n_removed > 0").select("doc_id", "n_removed", "kept_text")
     assert sorted(removed.collect()) == [(1, 700_000, "new "), *((number, 20, "") for number in range(6, 900, 3))]

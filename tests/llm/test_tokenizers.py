@@ -16,6 +16,8 @@ from flowglass.llm.token_counts import PieceCounter, count_tokens, read_word_pie
 from flowglass.llm.vocabulary import SPACE_MARK, PieceModel, default_model_path, load_piece_model
 from tests.llm.corpora import ODD_TEXTS, frame, spaced_words, with_clashing_columns
 
+ANY_TEXT = st.text(st.characters(codec="utf-8", exclude_characters=SPACE_MARK))
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -32,14 +34,16 @@ def package():
     return sentencepiece.SentencePieceProcessor(model_file=default_model_path())
 
 
-def test_the_sample_documents_get_the_ids_of_the_package_and_decode_to_themselves(spark, data_dir, sample_documents, package):
+def test_the_sample_documents_get_the_ids_of_the_package_and_decode_to_themselves(
+    spark, data_dir, sample_documents, package
+):
     rows = queries.sentencepiece_round_trip(spark, data_dir).orderBy("doc_id").collect()
     assert [row.piece_ids for row in rows] == package.encode(list(sample_documents.text))
     assert all(row.round_trip and row.n_pieces == len(row.piece_ids) for row in rows)
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("ate =-*\n.é梦😀1") | st.text(st.characters(codec="utf-8", exclude_characters=SPACE_MARK)), min_size=1))
+@given(st.lists(st.text("ate =-*\n.é梦😀1") | ANY_TEXT, min_size=1))
 def test_any_text_gets_the_ids_of_the_package(encoder, package, texts):
     assert encoder.encode_texts(pa.array(texts)).to_pylist() == package.encode(texts)
 
@@ -52,7 +56,9 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(longer, text):
     def best(rest):
         return max((scores[piece] + best(rest[len(piece) :]) for piece in scores if rest.startswith(piece)), default=0)
 
-    unigram = PieceModel({piece: number for number, piece in enumerate(scores)}, list(scores.values()), [], False, False)
+    unigram = PieceModel(
+        {piece: number for number, piece in enumerate(scores)}, list(scores.values()), [], False, False
+    )
     pieces = [list(scores)[number] for number in Encoder(unigram).segment(text)]
     assert "".join(pieces) == text and sum(map(scores.get, pieces)) == best(text)
 
@@ -69,7 +75,7 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, model):
 def test_decoding_skips_ids_without_text_and_mends_broken_bytes(spark, model):
     lists = [[1, model.ids[" the"], None, -5, 10**6, 0, 2], [model.byte_ids[0xC3]], [], None]
     decoded = decode(frame(spark, [(ids,) for ids in lists], "piece_ids array<int>"), model)
-    assert [row.decoded for row in decoded.collect()] == ["the", "�", "", None]
+    assert [row.decoded for row in decoded.collect()] == ["the", "\ufffd", "", None]
 
 
 def test_a_model_that_changes_its_input_is_refused(tmp_path):
@@ -104,5 +110,7 @@ def test_a_word_that_cannot_be_cut_is_one_unknown_token(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("un\n##do\n##done\n##s\n,\na\n##a\n")
     texts = [None, "", "undones,undo", "undon do", "a" * 1_000_000]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "n_tokens")
-    counted = count_tokens(docs, read_word_pieces(str(tmp_path / "vocab.txt"))).select("n_words", "n_tokens", "n_unknown")
+    counted = count_tokens(
+        docs, read_word_pieces(str(tmp_path / "vocab.txt"))
+    ).select("n_words", "n_tokens", "n_unknown")
     assert counted.collect() == [(0, 0, 0), (0, 0, 0), (3, 6, 0), (2, 2, 2), (1, 1_000_000, 0)]
