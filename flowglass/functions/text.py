@@ -57,7 +57,8 @@ def split_fields(line: Column, delimiter: str = COMMA, first: int | None = None)
     inside, field_end = '(?:[^"]++|"")*+', rf"(?={separator}|\z)"
 
     def cut(quoted_field: str) -> Column:
-        marked = F.regexp_replace(F.concat(F.lit(delimiter), line), f"{separator}(?:{quoted_field}{field_end})?", "\n$1")
+        field_start = f"{separator}(?:{quoted_field}{field_end})?"
+        marked = F.regexp_replace(F.concat(F.lit(delimiter), line), field_start, "\n$1")
         return F.split(F.substr(marked, F.lit(2)), "\n", limit)
 
     def unquote(field: Column) -> Column:

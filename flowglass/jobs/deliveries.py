@@ -76,7 +76,8 @@ class DeliveredFlows:
         replaced = _replaced_deliveries(self.ledger.read().unionByName(deliveries), batch.number)
         replaced = snapshot(replaced, batches=F.collect_set(F.col("batch").cast("string")))
         rewritten = replaced.metrics["batches"]
-        kept = join_lookup(self.flows.read(rewritten).unionByName(delivered), replaced, ["file_id", "batch"], "left_anti")
+        candidates = self.flows.read(rewritten).unionByName(delivered)
+        kept = join_lookup(candidates, replaced, ["file_id", "batch"], "left_anti")
         self.flows.commit(batch, kept, F.col("batch"), rewritten)
         self.ledger.append(batch, deliveries)
 

@@ -26,7 +26,8 @@ _PAIRS = "CAST(edge_count AS DECIMAL(38, 0)) * {rows}"
 
 def direct_outcomes(edges: DataFrame, outcome: str, min_edges: int = MIN_CLUSTER_EDGES) -> DataFrame:
     """Per significant entity: its size and the count, mean and exact median of its own edges' outcomes."""
-    counts = join_lookup(edges.groupBy("entity", outcome).count(), cluster_sizes(edges, min_edges), ["entity"], "left_semi")
+    significant = cluster_sizes(edges, min_edges)
+    counts = join_lookup(edges.groupBy("entity", outcome).count(), significant, ["entity"], "left_semi")
     return exact_medians(counts, ["entity"], outcome, "outcome", "count").withColumnRenamed("row_count", "cluster_size")
 
 

@@ -114,7 +114,7 @@ def read_first_lines(
     """
     found = []
     for file in filesystem.input_files(_read_text(spark, path)):
-        lines = _read_text(spark, file).selectExpr("value AS line_text", "monotonically_increasing_id() = 0 AS is_header")
+        lines = _read_text(spark, file).toDF("line_text").withColumn("is_header", F.monotonically_increasing_id() == 0)
         found += [row.line_text for row in choose(lines).take(count - len(found))]
         if len(found) == count:
             break

@@ -87,7 +87,8 @@ def thresholded_edges(
             rows = rows.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
         entities = rows.groupBy("entity").agg(F.expr("count(1) AS edges"), F.expr("bool_or(flow_id IS NULL) AS marked"))
         significant = snapshot(entities.where(F.col("marked") | (F.col("edges") >= min_edges)))
-        released.append(batch, join_lookup(rows, significant, ["entity"]).where("is_new OR NOT marked").select(edges.columns))
+        due = join_lookup(rows, significant, ["entity"]).where("is_new OR NOT marked")
+        released.append(batch, due.select(edges.columns))
         held = join_lookup(edges, significant, ["entity"], "left_anti")
         new_marks = significant.frame.where("NOT marked").select("entity")
         pending.append(batch, held.unionByName(new_marks, allowMissingColumns=True), drop_superseded)

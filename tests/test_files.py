@@ -31,7 +31,11 @@ def test_lines_are_numbered_across_splits_files_and_compression(spark, tmp_path,
 
 
 def test_one_pass_skips_exactly_the_header_of_each_file(spark, tmp_path, tiny_splits):
-    bodies = {"long.csv": [*(f"line {number}\r" for number in range(200)), "", "head", "\x00"], "b.csv": [" "], "c.csv": ["c"]}
+    bodies = {
+        "long.csv": [*(f"line {number}\r" for number in range(200)), "", "head", "\x00"],
+        "b.csv": [" "],
+        "c.csv": ["c"],
+    }
     for name, body in bodies.items():
         (tmp_path / name).write_bytes("\n".join(["head", *body]).encode())
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"\nzipped\n"))

@@ -41,7 +41,8 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
 def test_appends_are_compacted_into_few_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "APPENDS_PER_COMPACTION", 3)
     for number in range(13):
-        (table := StoredTable(spark, str(tmp_path), "id bigint")).append(Batch("a", number), spark.range(number, number + 1))
+        table = StoredTable(spark, str(tmp_path), "id bigint")
+        table.append(Batch("a", number), spark.range(number, number + 1))
     assert table.partitions == ["9", "12", "13"] and sorted(row.id for row in table.read().collect()) == list(range(13))
 
 
@@ -49,7 +50,9 @@ def test_appends_are_compacted_into_few_partitions(spark, tmp_path, monkeypatch)
 def deliver(spark, tmp_path):
     """Offer one of two batches, of which the later sends a file again, and return the ids of the stored flows."""
     announced = [(9, "resent", 0), (2, "kept", 0), (3, "resent", 1)]
-    announced = [{"file_id": key, "file_name": name, "delivered_at": START + timedelta(day)} for key, name, day in announced]
+    announced = [
+        {"file_id": key, "file_name": name, "delivered_at": START + timedelta(day)} for key, name, day in announced
+    ]
     cards = spark.createDataFrame(arrow_table("capture_files", announced))
     batches = {EARLY: [(1, 9), (2, 9), (3, 2)], LATE: [(4, 3)], None: []}
 
@@ -93,7 +96,10 @@ def test_catching_up_takes_in_what_is_new_and_nothing_else(spark, tmp_path, quer
         result = catch_up([])
     scans = [node["metadata"] for node in recorded.nodes() if "flows.parquet" in node["metadata"].get("Location", "")]
     assert recorded.rows_written() == 0
-    assert scans and {scan["ReadSchema"] for scan in scans} <= {"struct<file_id:bigint>", "struct<flow_id:bigint,file_id:bigint>"}
+    assert scans and {scan["ReadSchema"] for scan in scans} <= {
+        "struct<file_id:bigint>",
+        "struct<flow_id:bigint,file_id:bigint>",
+    }
     assert_matches_sql(result, sql_of(query), str(tmp_path))
 
 
@@ -107,7 +113,9 @@ def test_daily_signals_refuse_a_merged_file_that_lost_flows(spark, tmp_path):
 @pytest.mark.parametrize("stopped_table", ["journal", "signals"])
 def test_daily_signals_take_late_flows_and_count_a_batch_once(spark, tmp_path, stopped_table):
     def catch_up(offered):
-        return DailySignals(spark, str(tmp_path)).catch_up(offered, spark.createDataFrame(arrow_table("capture_files", [])))
+        return DailySignals(spark, str(tmp_path)).catch_up(
+            offered, spark.createDataFrame(arrow_table("capture_files", []))
+        )
 
     second = flow_frame(spark, {"flow_duration": None}, {"flow_duration": 7, "captured_at": START + timedelta(days=1)})
     second = second.withColumn("file_id", F.col("file_id") + 1)

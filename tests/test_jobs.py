@@ -45,7 +45,12 @@ def test_summary_finds_its_columns_by_name_in_a_reordered_file(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "delimiter", "passes"), [("summarize", ",", 1), ("clusters", ",", 1), ("explore", ",", 2), ("signals", "\t", 3)]
+    ("command", "delimiter", "passes"), [
+        ("summarize", ",", 1),
+        ("clusters", ",", 1),
+        ("explore", ",", 2),
+        ("signals", "\t", 3),
+    ]
 )
 def test_passes_over_the_raw_input(spark, tmp_path, command, delimiter, passes):
     lines = [delimiter.join(HEADER_NAMES), *(flow_line(delimiter, flow_duration=n % 50) for n in range(2000))]

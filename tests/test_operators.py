@@ -80,7 +80,9 @@ def test_rules_reject_text_that_is_no_number_and_measures_take_its_leading_numbe
     assert values(ratios.with_ratio(table, "y", "x"), "ratio")[4:] == [2, 0.05, 2, 2, 2, 2, 2]
     [summary] = signals.signals(table, signals.zero_filled({"x": "x"})).collect()
     assert (summary.flow_count, summary.x_mean, summary.x_min) == (11, pytest.approx(1057.5 / 11), -3)
-    ports = spark.createDataFrame([("80", " -1"), ("80", "1.5"), ("n/a", "1"), ("65536", "1")], "port string, time string")
+    ports = spark.createDataFrame(
+        [("80", " -1"), ("80", "1.5"), ("n/a", "1"), ("65536", "1")], "port string, time string"
+    )
     assert quality.valid_flows(ports, "port", "port", "time").collect() == [("80", " -1")]
 
 
@@ -168,7 +170,9 @@ def test_pair_counts_may_exceed_64_bits(spark, edges):
     links = spark.createDataFrame([(1, "a", edges), (1, "b", edges)], "entity int, token string, edge_count bigint")
     rows = [("a", 10.0, 25 * 10**8), ("b", 20.0, 10**9), ("b", 40.0, 15 * 10**8)]
     payloads = spark.createDataFrame(rows, "token string, outcome double, rows bigint")
-    assert_same_rows(outcomes.token_outcomes(links, payloads, fanout=2).collect(), [(1, 2 * edges, 5 * 10**9 * edges, 21.0, 15.0)])
+    assert_same_rows(
+        outcomes.token_outcomes(links, payloads, fanout=2).collect(), [(1, 2 * edges, 5 * 10**9 * edges, 21.0, 15.0)]
+    )
 
 
 def test_only_significant_entities_are_sorted_for_their_median(spark, tmp_path):

@@ -79,4 +79,6 @@ def test_a_sample_is_drawn_on_the_key_alone_and_fetched_by_a_filter(spark, data_
     with recording(spark, tmp_path) as recorded:
         QUERIES["exact_size_sample"](spark, data_dir)
     scans = [node["metadata"] for node in recorded.nodes() if node["nodeName"].startswith("Scan parquet")]
-    assert {scan["ReadSchema"] for scan in scans if "In(flow_id" not in scan["PushedFilters"]} == {"struct<flow_id:bigint>"}
+    assert {
+        scan["ReadSchema"] for scan in scans if "In(flow_id" not in scan["PushedFilters"]
+    } == {"struct<flow_id:bigint>"}

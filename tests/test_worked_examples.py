@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from flowglass.plans import catalog
-from flowglass.schema import BACKWARD_BYTES, FORWARD_BYTES, TCP_FLAGS
+from flowglass.schema import FORWARD_BYTES, TCP_FLAGS
 from tests.builders import START, flow_line, flows, line_rows, write_data_dir, written_lines, written_parts
 from tests.comparison import assert_same_rows
 
@@ -36,7 +36,9 @@ def cards(columns: str, *rows: tuple) -> list[dict]:
 
 def test_data_card_check(run):
     files = dict.fromkeys(range(1, 7), ["a,b", "1,2", " ", "3,4"])
-    stated = cards("file_id stated_rows stated_columns", (1, 2, 2), (2, 3, None), (3, 4, 2), (4, 1, 3), (5, None, None), (9, 1, 2))
+    stated = cards(
+        "file_id stated_rows stated_columns", (1, 2, 2), (2, 3, None), (3, 4, 2), (4, 1, 3), (5, None, None), (9, 1, 2)
+    )
     result = run("data_card_check", flow_csv_lines=line_rows(files), capture_files=stated).orderBy("file_id").collect()
     assert [row.status for row in result] == ["ok", "ok", "row_mismatch", "column_mismatch", "ok", "no_card", "no_data"]
     assert (result[0][:3], result[-1][:3]) == ((1, 2, 2), (9, 0, None))
@@ -49,11 +51,13 @@ def test_mixed_format_scan(run):
         flow_tsv_lines=line_rows({3: ["p\tl", '80\t"A,B"']}),
         capture_files=cards("file_id file_name", (1, "a.csv.gz"), (3, "c.tsv")),
     )
-    assert_same_rows(result.collect(), [("csv", True, "A,B", 3, 2), ("csv", False, "C", 1, 1), ("tsv", False, '"A,B"', 1, 1)])
+    assert_same_rows(
+        result.collect(), [("csv", True, "A,B", 3, 2), ("csv", False, "C", 1, 1), ("tsv", False, '"A,B"', 1, 1)]
+    )
 
 
 def test_header_normalization(run):
-    result = run("header_normalization", flow_csv_lines=line_rows({7: ["﻿ Flow Bytes/s,FLOW bytes s ,?\r", "x"]}))
+    result = run("header_normalization", flow_csv_lines=line_rows({7: ["\ufeff Flow Bytes/s,FLOW bytes s ,?\r", "x"]}))
     assert sorted(result.collect()) == [
         (7, 1, " Flow Bytes/s", "Flow Bytes/s", "flow_bytes_s"),
         (7, 2, "FLOW bytes s ", "FLOW bytes s", "flow_bytes_s_2"),
@@ -69,7 +73,14 @@ def test_lines_without_port_zero(run):
 
 
 def test_quality_rule_audit(run):
-    sound = {"protocol_type": "tcp", "service": "web", "flag": "DONE", "duration": 1, "src_bytes": 0, "dst_bytes": 10**8}
+    sound = {
+        "protocol_type": "tcp",
+        "service": "web",
+        "flag": "DONE",
+        "duration": 1,
+        "src_bytes": 0,
+        "dst_bytes": 10**8,
+    }
     faults = [{}, {"flag": ""}, {"duration": -1}, {"duration": None}, {"src_bytes": 10**8 + 1, "flag": "SELFTEST"}]
     records = [sound | fault | {"record_id": number} for number, fault in enumerate(faults)]
     assert run("quality_rule_audit", service_records=records).collect() == [
@@ -82,7 +93,9 @@ def test_quality_rule_audit(run):
 
 
 def test_missing_value_profile(run):
-    table = flows_with("flow_bytes_s label", (None, " \t"), (math.nan, ""), (-math.inf, None), (math.inf, "NaN"), (0, " "))
+    table = flows_with(
+        "flow_bytes_s label", (None, " \t"), (math.nan, ""), (-math.inf, None), (math.inf, "NaN"), (0, "\u00a0")
+    )
     result = run("missing_value_profile", flows=table).collect()
     assert len(result) == 79 and {row.total_rows for row in result} == {5}
     assert sorted(row for row in result if any(row[2:])) == [("flow_bytes_s", 5, 1, 0, 1, 2), ("label", 5, 1, 2, 0, 0)]
@@ -117,7 +130,9 @@ def test_cluster_degrees_histogram_and_overlap(run):
         *[("entity", "1", 3, 2), ("entity", "2", 3, 3), ("entity", "99", 4, 1)],
         *[("token", "A", 7, 3), ("token", "B", 2, 2), ("token", "C", 1, 1)],
     ]
-    assert_same_rows(run("label_overlap", flows=table).collect(), [("A", "B", 2, 2 / 3), ("A", "C", 1, 1 / 3), ("B", "C", 1, 0.5)])
+    assert_same_rows(
+        run("label_overlap", flows=table).collect(), [("A", "B", 2, 2 / 3), ("A", "C", 1, 1 / 3), ("B", "C", 1, 0.5)]
+    )
 
 
 def test_a_label_can_stand_out_only_inside_clusters(run):
@@ -148,11 +163,22 @@ def test_daily_port_shift(run):
     table = flows_with("captured_at destination_port", *monday, *((THREE_DAYS_ON, port) for port in (21, 21, 20, 500)))
     result = sorted(run("daily_port_shift", flows=table).collect())
     assert result[:20] == [(MONDAY, port, 1, port, None, None, None) for port in range(1, 21)]
-    assert result[20:] == [(THURSDAY, 20, 1, 2, 20, 1, False), (THURSDAY, 21, 2, 1, 21, 1, True), (THURSDAY, 500, 1, 3, None, 0, True)]
+    assert result[20:] == [
+        (THURSDAY, 20, 1, 2, 20, 1, False),
+        (THURSDAY, 21, 2, 1, 21, 1, True),
+        (THURSDAY, 500, 1, 3, None, 0, True),
+    ]
 
 
 def test_port_attack_profile_and_top_ports_per_label(run):
-    rows = [(22, "Probe", 1), (22, "Flood", 2), (22, "BENIGN", 3), (22, "BENIGN", 6), (80, "BENIGN", 5), (70000, "Flood", 1)]
+    rows = [
+        (22, "Probe", 1),
+        (22, "Flood", 2),
+        (22, "BENIGN", 3),
+        (22, "BENIGN", 6),
+        (80, "BENIGN", 5),
+        (70000, "Flood", 1),
+    ]
     table = flows_with("destination_port label flow_duration", *rows, (53, "BENIGN", 7))
     profile = [(22, 4, 2, 0.5, 2, "Flood", 3.0), (53, 1, 0, 0.0, 0, None, 7.0), (80, 1, 0, 0.0, 0, None, 5.0)]
     assert sorted(run("port_attack_profile", flows=table).collect()) == profile
@@ -165,26 +191,53 @@ def test_port_attack_profile_and_top_ports_per_label(run):
 def test_tcp_flag_patterns(run):
     syn = dict.fromkeys(TCP_FLAGS, 0) | {"syn_flag_count": 3}
     table = flows(syn | {"label": "Probe"}, syn, {"ece_flag_count": None}, {"ece_flag_count": None})
-    expected = [("Probe", "01000000", 1, 1.0, 2.0), ("BENIGN", "01000000", 1, 1 / 3, 2 / 3), ("BENIGN", "1111111?", 2, 2 / 3, 4 / 3)]
+    expected = [
+        ("Probe", "01000000", 1, 1.0, 2.0),
+        ("BENIGN", "01000000", 1, 1 / 3, 2 / 3),
+        ("BENIGN", "1111111?", 2, 2 / 3, 4 / 3),
+    ]
     assert_same_rows(run("tcp_flag_patterns", flows=table).collect(), expected)
 
 
+def test_duration_threshold_sweep(run):
+    rows = [(9, "Flood"), (5, "Flood"), (5, "BENIGN"), *[(-1, "BENIGN")] * 3, (None, "Flood"), (7, None)]
+    result = run("duration_threshold_sweep", flows=flows_with("flow_duration label", *rows))
+    assert sorted(result.collect()) == [(-1, 2, 4, 1.0, 1.0), (5, 2, 1, 1.0, 0.25), (9, 1, 0, 0.5, 0.0)]
+
+
 def test_payload_duration_regression(run):
-    points = [("rising", 0, 0), ("rising", 1, 4), ("rising", 2, 2), ("rising", -1, 9), ("flat", 1, 5), ("flat", 2, 5), ("one", 1, 5)]
+    points = [
+        ("rising", 0, 0),
+        ("rising", 1, 4),
+        ("rising", 2, 2),
+        ("rising", -1, 9),
+        ("flat", 1, 5),
+        ("flat", 2, 5),
+        ("one", 1, 5),
+    ]
     table = flows_with(f"label flow_duration {FORWARD_BYTES}", *((label, x * 10**6, y) for label, x, y in points))
     expected = [("rising", 3, 1.0, 1.0, 0.25), ("flat", 2, 0.0, 5.0, None), ("one", 1, None, None, None)]
     assert_same_rows(run("payload_duration_regression", flows=table).collect(), expected)
 
 
 def test_service_family_ratios(run):
-    rows = [(1, "Web-1", 6, 0), (1, "Web-1", 6, 0), (2, "WEB-2-x", 1, 4), (3, "web", 2, 4), (4, None, None, 3), (5, "-a", 4, 2)]
+    rows = [
+        (1, "Web-1", 6, 0),
+        (1, "Web-1", 6, 0),
+        (2, "WEB-2-x", 1, 4),
+        (3, "web", 2, 4),
+        (4, None, None, 3),
+        (5, "-a", 4, 2),
+    ]
     records = [dict(zip(("record_id", "service", "src_bytes", "dst_bytes"), row)) for row in rows]
     expected = [("", 2, 1.0, 1, 0, 0, 1), ("web", 3, 2.25, 0, 1, 1, 1)]
     assert sorted(run("service_family_ratios", service_records=records).collect()) == expected
 
 
 def test_signals_and_class_correlation_of_every_measure(run):
-    table = flows_with("label idle_mean", ("BENIGN", 1), ("BENIGN", 3), ("BENIGN", math.inf), ("Flood", 3), ("Flood", 5))
+    table = flows_with(
+        "label idle_mean", ("BENIGN", 1), ("BENIGN", 3), ("BENIGN", math.inf), ("Flood", 3), ("Flood", 5)
+    )
     signals = {row[:2]: row[2:] for row in run("all_measure_signals", flows=table).collect()}
     assert len(signals) == 2 * 78 and signals["BENIGN", "idle_mean"] == (2, 2.0, 1.0, 1.0, 3.0, 1.0)
     assert signals["Flood", "idle_max"] == (2, 1.0, 0.0, 1.0, 1.0, None)
