@@ -6,6 +6,9 @@ scans the inverted lists of its prefix and counts matches. The boundary between
 
 No list is expanded into pairs. Alike sets are dealt into blocks of bounded size, a list names blocks instead of sets,
 and one task compares the sets of two blocks. Candidates are verified on their whole sets of 64-bit shingle hashes.
+
+Groups need only enough links to connect them. So each block is first compared within itself, which takes linear time
+and settles even a huge group of near copies, and then two blocks meet only for the sets that are still unconnected.
 """
 
 from fractions import Fraction
@@ -20,12 +23,15 @@ from flowglass.llm.documents import keyed_texts, select_rows
 from flowglass.llm.shingle_sets import SUBSET_SIZE, Similarity, shingle_sets
 from flowglass.operators.graph import smallest_reachable
 from flowglass.operators.joins import join_lookup
+from flowglass.operators.ordering import first_places
 from flowglass.workspace import Snapshot, materialize, snapshot
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
+LONG_LIST = 32
+GUESTS_PER_BLOCK = 8
 # Shuffling one signature takes about as long as scanning this many list entries inside a task.
 SIGNATURE_COST = 100
 
@@ -130,7 +136,7 @@ def _group_members(texts: DataFrame, similarity: Similarity, boundary: int | Non
     """Each row's ``doc_id``, ``text_key``, set ``size`` and ``component``, which is named by one of its sets."""
     sets = shingle_sets(texts, similarity)
     search = _Search(sets, similarity, boundary)
-    roots = _roots(search.link_to_hubs())
+    roots = _roots(search.link_within_blocks())
     further = snapshot(search.scan_lists(roots, spanning=True).select("set_id", "other_id"))
     if further.rows:
         roots = _roots(further.frame.union(roots.frame))
@@ -165,69 +171,84 @@ def _signatures(similarity: Similarity, boundary: int) -> Column:
     )
 
 
+def _cut_into_blocks(members: DataFrame, *family: str) -> DataFrame:
+    """Add ``block``, dealing each family by hash over as many as keep them small."""
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
+    large = members.groupBy(*family).agg(needed.alias("blocks")).where("blocks > 1")
+    members = join_lookup(members, large, family, "left")
+    return members.withColumn("block", F.xxhash64(*family, F.pmod(F.hash("set_id"), "blocks")))
+
+
 class _Search:
     """The inverted lists over the sets that may have a partner.
 
     The *hub* of a list is its member with the smallest share of unique shingles. A set belongs to the *family* of
-    the hub of its longest list.
+    the hub of its longest list. Its ``tolerance`` is the most unique shingles that a partner can have; that clears the
+    lists of pages which share a template but each have too much text of their own.
     """
 
     def __init__(self, sets: DataFrame, similarity: Similarity, boundary: int | None):
         sets = sets.where("subset_source > 0")
+        signatures = _signatures(similarity, boundary or choose_boundary(sets)).alias("signatures")
         self.similarity = similarity
-        self.sets = sets.withColumn("signatures", _signatures(similarity, boundary or choose_boundary(sets)))
-        entries = self.sets.selectExpr("set_id", "size", "unique", "explode(signatures) AS signature")
+        self.sets = sets.select("set_id", "size", "unique", "matches_needed", signatures, "shingles")
+
+        numerator, denominator = similarity.threshold.as_integer_ratio()
+        tolerance = f"(size - unique) * {denominator} DIV {numerator} - size AS tolerance"
+        entries = self.sets.selectExpr("set_id", "size", "unique", tolerance, "explode(signatures) AS signature")
         lists = entries.groupBy("signature").agg(
-            F.count("*").alias("length"), F.expr("min(struct(unique / size, set_id)).set_id AS hub")
+            F.count("*").alias("length"),
+            F.min("unique").alias("least_unique"),
+            F.expr("min(struct(unique / size, set_id)).set_id AS hub"),
         )
-        self.entries = materialize(join_lookup(entries.drop("unique"), lists.where("length > 1"), ["signature"]))
+        entries = join_lookup(entries, lists.where("length > 1"), ["signature"])
+        self.entries = materialize(entries.where("least_unique <= tolerance").drop("least_unique"))
         longest = F.max(F.struct("length", "signature", "hub"))
         self.families = materialize(self.entries.groupBy("set_id", "size").agg(longest["hub"].alias("hub")))
 
-    def link_to_hubs(self) -> DataFrame:
-        """Compare each set with the hub of its family. That connects a large group of near copies in linear time."""
-        shingles = self.sets.select("set_id", "shingles")
-        spokes = self.families.where("set_id != hub").selectExpr("set_id", "hub AS other_id")
-        hubs = shingles.toDF("other_id", "others").join(spokes.select("other_id").distinct(), "other_id")
-        pairs = join_lookup(spokes.join(shingles, "set_id"), hubs, ["other_id"])
-        sizes = (F.size(of).cast("long") for of in (F.array_intersect("shingles", "others"), "shingles", "others"))
-        return pairs.where(self.similarity.links(*sizes)).select("set_id", "other_id")
+    def link_within_blocks(self) -> DataFrame:
+        """Spanning links within each block. The hubs of its long lists are guests in it and tie it to others."""
+        members = materialize(_cut_into_blocks(self.families, "hub").select("set_id", "block"))
+        hubs = self.entries.where(F.col("length") > LONG_LIST).join(members, "set_id").groupBy("block", "hub").count()
+        guests = first_places(hubs, [F.desc("count"), "hub"], GUESTS_PER_BLOCK, ["block"])
+        guests = materialize(guests.selectExpr("hub AS set_id", "block"))
+        guests = join_lookup(guests, self.sets.join(guests.select("set_id").distinct(), "set_id"), ["set_id"])
+        rows = members.join(self.sets, "set_id").unionByName(guests)
+        return self._compare(rows.selectExpr("*", "set_id AS component", "block AS other_block"), spanning=True)
 
     def scan_lists(self, roots: Snapshot, spanning: bool) -> DataFrame:
-        """All links between sets that ``roots`` does not connect yet, or only enough ``spanning`` ones to connect them."""
-        members = snapshot(self._blocks(roots))
-        entries = _with_component(self.entries.join(members.frame, "set_id"), roots, "hub", "main")
-        entries = entries.selectExpr("signature", "set_id", "component", "block", "component = main AS with_hub")
+        """All links between sets that ``roots`` does not connect yet, or only a ``spanning`` forest of them."""
+
+        def marked(rows: DataFrame) -> DataFrame:
+            return _with_component(rows, roots, "hub", "main").withColumn("with_hub", F.expr("component = main"))
+
+        members = materialize(marked(_with_component(self.families, roots, "set_id", "component")))
+        members = materialize(_cut_into_blocks(members, "hub", "with_hub").select("set_id", "component", "block"))
+        entries = marked(self.entries.join(members, "set_id"))
+        open_lists = entries.where("NOT with_hub").select("signature").distinct()
+        entries = materialize(join_lookup(entries, open_lists, ["signature"]).drop("size", "length", "hub", "main"))
         # Sets that are connected with the hub of a list need to meet only the blocks with a member that is not.
         offers = entries.groupBy("signature", F.col("block").alias("other_block")).agg(
+            F.min("unique").alias("least_unique"),
             F.expr("IF(min(component) = max(component), min(component), NULL) AS sole_component"),
-            F.expr("IF(bool_and(with_hub), array(false), array(false, true)) AS visitors"),
+            F.expr("explode(IF(bool_and(with_hub), array(false), array(false, true))) AS with_hub"),
         )
-        open_lists = entries.where("NOT with_hub").select("signature").distinct()
-        offers = offers.join(open_lists, "signature").withColumn("with_hub", F.explode("visitors")).drop("visitors")
-        met = join_lookup(entries, offers, ["signature", "with_hub"]).where("NOT component <=> sole_component")
+        met = join_lookup(entries, offers, ["signature", "with_hub"])
+        met = met.where("least_unique <= tolerance AND NOT component <=> sole_component")
         visits = met.groupBy("set_id", "component", "block", "other_block").agg(
             F.expr(f"sum(IF(signature < 0, {SUBSET_SIZE}, 1)) AS matches")
         )
-        sets = self.sets.select("set_id", "size", "unique", "matches_needed", "signatures", "shingles")
-        visits = visits.join(sets, "set_id").where("matches >= matches_needed")
-        tile = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
+        return self._compare(visits.join(self.sets, "set_id").where("matches >= matches_needed"), spanning)
+
+    def _compare(self, visits: DataFrame, spanning: bool) -> DataFrame:
+        """Bring the sets of ``block`` together with those of ``other_block`` that return the visit."""
         similarity = self.similarity
 
         def compare(rows: pa.Table) -> pa.Table:
             return _compare_blocks(rows, similarity, spanning)
 
-        return visits.withColumns(tile).groupBy(*tile).applyInArrow(compare, _LINKS)
-
-    def _blocks(self, roots: Snapshot) -> DataFrame:
-        """Cut each family into blocks, keeping the sets that are connected with its hub apart from the rest."""
-        members = _with_component(_with_component(self.families, roots, "set_id", "component"), roots, "hub", "main")
-        members = members.withColumn("with_hub", F.expr("component = main"))
-        cuts = members.groupBy("hub", "with_hub").agg(
-            F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
-        )
-        members = join_lookup(members, cuts.where("blocks > 1"), ["hub", "with_hub"], "left")
-        return members.selectExpr("set_id", "component", "xxhash64(hub, with_hub, pmod(hash(set_id), blocks)) AS block")
+        pair = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
+        return visits.withColumns(pair).groupBy(*pair).applyInArrow(compare, _LINKS)
 
 
 def _compare_blocks(rows: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
@@ -245,13 +266,15 @@ def _compare_blocks(rows: pa.Table, similarity: Similarity, spanning: bool) -> p
 
     links = []
     for row in np.flatnonzero(blocks == low):
+        is_due = (ids > ids[row] if low == high else blocks == high) & (components != components[row])
+        is_due &= similarity.links(np.minimum(sizes - unique, sizes[row] - unique[row]), sizes, sizes[row])
+        if not is_due.any():
+            continue
         own = signatures[slice(*signature_bounds[row : row + 2])]
         starts, stops = np.searchsorted(listed, own), np.searchsorted(listed, own, "right")
         weights = np.repeat(np.where(own < 0, SUBSET_SIZE, 1), stops - starts)
         matches = np.bincount(holders[ranges(starts, stops - starts)], weights, len(rows))
-        is_due = (ids > ids[row] if low == high else blocks == high) & (components != components[row])
-        may_link = similarity.links(np.minimum(sizes - unique, sizes[row] - unique[row]), sizes, sizes[row])
-        others = np.flatnonzero(is_due & may_link & (matches >= np.maximum(needed, needed[row])))
+        others = np.flatnonzero(is_due & (matches >= np.maximum(needed, needed[row])))
 
         marks[codes[slice(*bounds[row : row + 2])]] = row
         overlaps = sums(marks[codes[ranges(bounds[others], sizes[others])]] == row, bounds_of(sizes[others]))

@@ -10,6 +10,7 @@ from flowglass.llm import jaccard_join, packing
 from flowglass.llm.jaccard_join import choose_boundary, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ascii_lower, edited, frame, prose, spaced_words, with_clashing_columns, words
+from tests.recording import recording
 
 
 def shingles(text, width):
@@ -20,7 +21,8 @@ def shingles(text, width):
 def all_links(rows, width, threshold):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     for one, other in combinations(sorted(sets), 2):
-        if sets[one] and (jaccard := Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))) >= Fraction(str(threshold)):
+        jaccard = Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]) or 1)
+        if jaccard >= Fraction(str(threshold)):
             yield one, other, float(jaccard)
 
 
@@ -67,14 +69,20 @@ def test_the_threshold_itself_links_and_very_long_texts_are_compared_whole(spark
     assert [name for *_, name in all_groups(rows, 1, 0.9)] == [1, 1, 3, 4, 4, 6]
 
 
-def test_a_large_group_of_near_copies_is_settled_without_comparing_blocks(spark, monkeypatch):
-    def never(*_):
-        raise AssertionError("Blocks were compared.")
-
-    monkeypatch.setattr(jaccard_join, "_compare_blocks", never)
-    base = prose(1, 150)
-    rows = [(number, edited(base, number, 1) if number % 3 else base) for number in range(3000)]
-    assert near_duplicate_groups(frame(spark, rows)).groupBy("component_id").count().collect() == [(0, 3000)]
+@pytest.mark.parametrize(
+    ("text", "groups"),
+    [
+        (lambda number: edited(prose(1, 150), number, 1) if number % 3 else prose(1, 150), 1),
+        (lambda number: " ".join(words(1, 190)[number % 40 :][:150]) + f" own{number}", 1),
+        (lambda number: f"{prose(1, 130)} {prose(10 + number, 20)}", 4000),
+    ],
+    ids=["near_copies", "near_copies_without_a_centre", "one_template"],
+)
+def test_a_large_group_is_settled_without_comparing_its_blocks_with_each_other(spark, tmp_path, text, groups):
+    with recording(spark, tmp_path) as recorded:
+        result = near_duplicate_groups(frame(spark, [(number, text(number)) for number in range(4000)])).collect()
+    assert len({row.component_id for row in result}) == groups
+    assert recorded.rows_from("Exchange", "hashpartitioning(low") < 1.1 * len(result)
 
 
 def test_the_boundary_follows_the_costs(spark):
