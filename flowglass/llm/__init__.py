@@ -12,5 +12,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need NumPy and PyArrow but not this package.
+# Task code travels with its job, so executors need the packages that it uses, but not this one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -35,6 +35,8 @@ GUESTS_PER_BLOCK = 8
 # Shuffling one signature takes about as long as scanning this many list entries inside a task.
 SIGNATURE_COST = 100
 
+# What one common subset counts as: it makes a candidate on its own.
+_ENOUGH_MATCHES = 2**30
 _LINKS = "set_id long, other_id long, jaccard double"
 
 
@@ -236,7 +238,7 @@ class _Search:
         met = join_lookup(entries, offers, ["signature", "with_hub"])
         met = met.where("least_unique <= tolerance AND NOT component <=> sole_component")
         visits = met.groupBy("set_id", "component", "block", "other_block").agg(
-            F.expr(f"sum(IF(signature < 0, {SUBSET_SIZE}, 1)) AS matches")
+            F.expr(f"sum(IF(signature < 0, {_ENOUGH_MATCHES}, 1)) AS matches")
         )
         return self._compare(visits.join(self.sets, "set_id").where("matches >= matches_needed"), spanning)
 
@@ -272,7 +274,7 @@ def _compare_blocks(rows: pa.Table, similarity: Similarity, spanning: bool) -> p
             continue
         own = signatures[slice(*signature_bounds[row : row + 2])]
         starts, stops = np.searchsorted(listed, own), np.searchsorted(listed, own, "right")
-        weights = np.repeat(np.where(own < 0, SUBSET_SIZE, 1), stops - starts)
+        weights = np.repeat(np.where(own < 0, _ENOUGH_MATCHES, 1), stops - starts)
         matches = np.bincount(holders[ranges(starts, stops - starts)], weights, len(rows))
         others = np.flatnonzero(is_due & (matches >= np.maximum(needed, needed[row])))
 

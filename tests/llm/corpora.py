@@ -14,7 +14,7 @@ SCHEMAS = {
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
 }
-ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r", "\x00", "...", "x", "É é ÉÉ", "a\u00a0b c\u2003d", "😀 😀😀", "İ ß ẞ", "▁a ▁"]
+ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r", "\x00", "...", "x", "É é ÉÉ", "a\xa0b\u2003c", "😀 😀😀", "İ ẞ", "▁a ▁"]
 
 
 def words(seed: int, count: int, vocabulary: int = 100_000) -> list[str]:

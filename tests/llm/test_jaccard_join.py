@@ -42,6 +42,8 @@ def tangled_texts() -> list[tuple[int, str]]:
     texts |= {" ".join(chain[first : first + 40 + first % 3]) for first in range(0, 150, 2)}
     texts |= {edited(base, number, 1 + number % 9) for number in range(70)}
     texts |= {f"{prose(3, 60)} {prose(number, number % 12 + 1, vocabulary=9)}" for number in range(40)}
+    # A text and its beginning, exactly at the thresholds for shingles of two and of three words.
+    texts |= {prose(seed, count) for seed, counts in {4: (101, 81), 5: (202, 182)}.items() for count in counts}
     return list(enumerate(chance.sample(sorted(texts), len(texts))))
 
 
