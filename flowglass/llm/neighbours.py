@@ -28,8 +28,9 @@ from flowglass.workspace import snapshot
 NEIGHBOURS = 10
 TREES = 4
 TARGET_RECALL = 0.98
-# The trees are grown on at most this many numbers, 65,536 vectors of 64, and recall is measured on this many rows.
-SAMPLE_VALUES = 2**22
+# The trees are grown on at most so many vectors with so many numbers in all, and recall is measured on so many.
+SAMPLE_ROWS = 2**15
+SAMPLE_VALUES = 2**23
 CALIBRATION_ROWS = 256
 # What one task reranks: so many numbers of indexed vectors, against so many queries.
 CELL_VALUES = 2**19
@@ -61,9 +62,16 @@ def usable_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     A row is left out if its id is null, or its vector is null, empty, zero or has a null or non-finite component.
     Rows that share an id count once, with the vector that sorts first.
     """
+    return _one_per_id(_sound_rows(vectors, id_col, vector_col))
+
+
+def _sound_rows(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(id_of(id_col), F.col(quoted(vector_col))).toDF("vec_id", "vector")
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"
-    rows = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
+    return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -72,17 +80,20 @@ def build_index(
     trees: int = TREES,
     target_recall: float = TARGET_RECALL,
     k: int = NEIGHBOURS,
-    sample_values: int = SAMPLE_VALUES,
+    sample_rows: int = SAMPLE_ROWS,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> VectorIndex:
     """Index all :func:`usable_vectors` of the commonest length, to find ``target_recall`` of the ``k`` nearest."""
-    usable = usable_vectors(vectors, id_col, vector_col)
+    usable = _sound_rows(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == dimensions)
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(max(1, sample_values // dimensions)).toArrow()
+    draw = F.xxhash64(F.lit(seed), "vec_id").alias("draw")
+    sample_rows = min(sample_rows, math.ceil(SAMPLE_VALUES / dimensions))
+    drawn = usable.select("vec_id", draw).distinct().orderBy("draw").limit(sample_rows)
+    sample = _one_per_id(usable.join(F.broadcast(drawn), "vec_id")).select("*", draw).toArrow().sort_by("draw")
     leaves_per_tree = max(1, min(2 * math.sqrt(count), len(sample) / _LEAST_SAMPLE_PER_LEAF))
     forest = grow_forest(_matrix(sample, dimensions), trees, int(math.log2(leaves_per_tree)), seed)
 
@@ -91,7 +102,8 @@ def build_index(
             leaves = forest.leaves_of(_matrix(batch, dimensions))
             yield batch.append_column("leaves", as_lists(leaves.ravel(), trees * np.arange(len(batch) + 1)))
 
-    rows = stored(usable.mapInArrow(place, f"{usable.schema.toDDL()}, leaves array<long>"), "vector-index")
+    placed = _one_per_id(usable).mapInArrow(place, f"{usable.schema.toDDL()}, leaves array<long>")
+    rows = stored(placed, "vector-index")
     counted = rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
     leaf_sizes = np.zeros(forest.offsets.size, np.int64)
     leaf_sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
@@ -232,4 +244,5 @@ class _Nearest:
 
     def table(self) -> pa.Table:
         found = np.nonzero(~np.isnan(self.distances))
-        return pa.table({"query_id": self.query_ids[found[0]], "vec_id": self.ids[found], "distance": self.distances[found]})
+        columns = [self.query_ids[found[0]], self.ids[found], self.distances[found]]
+        return pa.table(columns, ["query_id", "vec_id", "distance"])
