@@ -52,11 +52,12 @@ _PRIOR_TEXTS = 4.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights, and the threshold of each language that has its own."""
+    """The network's weights, the ``longest`` text it has seen, and the threshold of each language that has its own."""
 
     evidence: np.ndarray
     embeddings: np.ndarray
     layers: dict[str, np.ndarray]
+    longest: int
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def embed(self, slots: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -70,9 +71,12 @@ class ToxicityModel:
         return self.layers["filters"] @ windows.T
 
     def features(self, pooled: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """What the output sees of each text: the pooled responses, and the length that they had to arise by chance."""
+        """What the output sees of each text: the pooled responses, and the length that they had to arise by chance.
+
+        Nothing was learned about lengths beyond those of the training texts, so these do not move the score further.
+        """
         active = (pooled + self.layers["filter_bias"][:, None]).clip(min=0)
-        return np.column_stack([active.reshape(len(pooled), -1), np.log(lengths.clip(min=64) / 256)])
+        return np.column_stack([active.reshape(len(pooled), -1), np.log(lengths.clip(64, self.longest) / 256)])
 
     def score(self, texts: pa.Array) -> pa.Array:
         slotted = _slots(texts)
@@ -194,7 +198,7 @@ def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
         "output_bias": np.array([drawn_odds]),
     }
     embeddings = np.zeros((EMBEDDING_SLOTS, EMBEDDING_SIZE), np.float32)
-    model = ToxicityModel(_evidence(clean, toxic, share), embeddings, layers)
+    model = ToxicityModel(_evidence(clean, toxic, share), embeddings, layers, max(map(len, texts), default=1))
     optimizer = Adam(layers, rate=0.01, decay=0.05, steps=max(LEAST_STEPS, EPOCHS * len(texts) // BATCH_TEXTS))
     for batch in batches(len(texts), BATCH_TEXTS, optimizer.steps, random):
         examples = [(texts[row], without_own[labels[row]]) for row in batch]
