@@ -47,7 +47,8 @@ def run(
     ``matching_header``: the header, if it contains ``header_word`` in any case.
     ``preview``: the first five data lines whose port is not 0.
 
-    The input is read twice: once to count and once to draw the sample.
+    The input is read twice: once to count and once to draw the sample, which a seed repeats as long as the files
+    are split alike.
     """
     require_outside(spark, source, output)
     lines, header = without_blanks(read_placed_lines(spark, source)), read_header(spark, source)

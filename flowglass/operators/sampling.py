@@ -16,8 +16,8 @@ from flowglass.workspace import materialize, snapshot
 
 SAMPLE_SIZE = 1000
 SEED = 42
-# Up to this many drawn keys are named in a filter.
-MAX_LISTED_KEYS = 10_000
+# Up to this size, each task keeps its own smallest draws, and the drawn keys are named in a filter.
+MAX_TOP_ROWS = 10_000
 
 
 def _draw(seed: int, *keys: str) -> Column:
@@ -26,7 +26,10 @@ def _draw(seed: int, *keys: str) -> Column:
 
 def sample_in_one_pass(df: DataFrame, keys: Sequence[str], size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer. This suits text, which is read whole."""
-    return first_places(df, [_draw(seed, *keys), *keys], size, name="_place").drop("_place")
+    order = [_draw(seed, *keys), *keys]
+    if size <= MAX_TOP_ROWS:
+        return df.orderBy(*order).limit(size)
+    return first_places(df, order, size, name="_place").drop("_place")
 
 
 def sample_exact(df: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -35,7 +38,7 @@ def sample_exact(df: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = S
     Integer keys are fetched by a filter, with which the scan skips the parts of the table that hold none of them.
     """
     drawn = sample_in_one_pass(df.select(key), [key], size, seed)
-    if size > MAX_LISTED_KEYS or not isinstance(df.schema[key].dataType, IntegralType):
+    if size > MAX_TOP_ROWS or not isinstance(df.schema[key].dataType, IntegralType):
         return materialize(join_lookup(df, drawn, [key], "left_semi"))
     listed = ", ".join(str(row[key]) for row in drawn.collect())
     return materialize(df.where(f"{quoted(key)} IN ({listed})" if listed else "false"))
