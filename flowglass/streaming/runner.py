@@ -4,14 +4,14 @@ No stream here sets a watermark: files arrive days late, and a late flow must st
 therefore kept per result key, and never per flow unless the job is to recognize repeats.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowglass.operators.joins import join_null_safe
+from flowglass.session import temporary_settings
 from flowglass.sources.stored_table import Batch, StoredTable
 from flowglass.workspace import is_local
 
@@ -97,21 +97,6 @@ def _start(
         # Spark never merges state partitions, and more of them than cores only slow one machine down.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _starting_with(spark, settings):
+    # A starting stream takes its own copy of the settings.
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", f"{output}/progress").start()
-
-
-@contextmanager
-def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a moment. A starting stream takes its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
