@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +86,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return kept
 
 
+@cache
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.Runtime.getRuntime().maxMemory()
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A materialized DataFrame with what was measured while it was written."""
@@ -96,8 +102,13 @@ class Snapshot:
 
     @property
     def fits_broadcast(self) -> bool:
-        """True if the measured size is within the session's ``spark.flowglass.broadcastBytes``."""
-        return self.size_bytes <= int(self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        """True if the measured size is within the session's ``spark.flowglass.broadcastBytes``.
+
+        The default is lower where the heap is small, since building a broadcast takes several times its size.
+        """
+        spark = self.frame.sparkSession
+        default = min(DEFAULT_BROADCAST_BYTES, _heap_bytes(spark.sparkContext) // 32)
+        return self.size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
     def spread(self, key: str) -> DataFrame:
         """The rows on all cores, for a step that multiplies them. A small result lies in few tasks."""
