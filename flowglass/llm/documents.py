@@ -51,7 +51,10 @@ def chunked_function(compute: Callable[..., pa.Array], returns: str) -> Callable
     keep_batches_small(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in chunks(columns[0])])
+        result = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in chunks(columns[0])])
+        # Workers outlive their tasks, and Arrow's allocator would keep the most that any of them ever needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, returns)
 
