@@ -27,9 +27,10 @@ from flowglass.llm.arrays import (
     runs,
     sums,
 )
-from flowglass.llm.documents import chunked_function, id_of, keyed_texts, text_of, unused_name, with_fields
+from flowglass.llm.documents import chunked_function, id_of, keyed_texts, stored, text_of, unused_name, with_fields
 from flowglass.llm.packing import PACKED, Buckets, as_records, buckets_for, unpack
 from flowglass.llm.words import WIDE_CHUNKS, as_binaries, chunks, rolling_hashes, split_words, utf8
+from flowglass.session import temporary_settings
 
 WINDOW_WORDS = 13
 
@@ -64,7 +65,11 @@ def remove_repeats(
 def repeated_windows(
     docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """For each ``doc_id`` that has any, the ``hashes`` of its windows that also occur under a smaller id."""
+    """For each ``doc_id`` that has any, the ``hashes`` of its windows that also occur under a smaller id.
+
+    The result is stored and the shuffle of all windows is freed, so that it neither fills the disks while the texts
+    are joined nor has to be repeated for an executor that is lost then.
+    """
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", "text").where("doc_id IS NOT NULL")
     buckets = buckets_for(texts)
     # In a fixed order, a task that is run again forms the same chunks and so sends the same records.
@@ -76,7 +81,9 @@ def repeated_windows(
         return buckets.pack(repeats, key[0].as_py())
 
     returned = buckets.group(packed, _WINDOW).applyInArrow(send_repeats, PACKED)
-    return buckets.group(returned, _WINDOW).applyInArrow(_list_by_document, "doc_id long, hashes array<long>")
+    listed = buckets.group(returned, _WINDOW).applyInArrow(_list_by_document, "doc_id long, hashes array<long>")
+    with temporary_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return stored(listed, "repeated-windows")
 
 
 def _count_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
