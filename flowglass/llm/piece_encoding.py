@@ -97,6 +97,7 @@ class Encoder:
     def __init__(self, model: PieceModel):
         self.model = model
         self.pieces = {number: piece for piece, number in model.ids.items()}
+        self.scores = {piece: model.scores[number] for piece, number in model.ids.items()}
         trie = Trie()
         ends = {trie.add(piece): number for piece, number in model.ids.items()}
         self.children = trie.children
@@ -108,7 +109,7 @@ class Encoder:
             shorter, number = self.outputs[self.failures[state]], ends.get(state)
             own = number is not None and (number, len(self.pieces[number]), model.scores[number], shorter)
             self.outputs[state] = own or shorter
-        self.unknown_score = min(model.scores[number] for number in self.pieces) - 10
+        self.unknown_score = min(self.scores.values()) - 10
 
         # Two bytes that stand side by side in no piece and no character always have a boundary between them.
         self.is_boundary = np.ones((256, 256), bool)
@@ -116,7 +117,7 @@ class Encoder:
         for pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
             self.is_boundary[pair] = False
         self._known_stretches: dict[bytes, tuple[int, ...]] = {}
-        self._known_pairs: dict[tuple[int, int], bool] = {}
+        self._known_pairs: dict[int, bool] = {}
         self._known_merges: dict[int, list[tuple[str, str, float]]] = {}
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
@@ -149,17 +150,20 @@ class Encoder:
 
     def segment(self, text: str) -> tuple[int, ...]:
         """The ids on the best path through a text, in time linear in its length."""
-        ids, is_free = self.model.ids, not self.model.is_bpe
-        best, last, state = [0.0], [_NO_PIECE], 0
+        ids, is_bpe, children, outputs = self.model.ids, self.model.is_bpe, self.children, self.outputs
+        best, last, state, unreached = [0.0], [_NO_PIECE], 0, -math.inf
         for character in text:
-            state = self._step(state, character)
-            top, choice = (-math.inf if character in ids else best[-1] + self.unknown_score), _NO_PIECE
-            output = self.outputs[state]
+            state = children[state].get(character) or self._step(self.failures[state], character)
+            top, choice = (unreached if character in ids else best[-1] + self.unknown_score), _NO_PIECE
+            output = outputs[state]
             while output:
                 number, length, score, output = output
                 score += best[-length]
-                if score > top and (is_free or self._may_follow(last[-length], number)):
+                # Under BPE exactly one piece fits here, so the search ends at it, and a lone character needs no test.
+                if score > top and (not is_bpe or length == 1 or self._may_follow(last[-length], number)):
                     top, choice = score, number
+                    if is_bpe:
+                        break
             best.append(top)
             last.append(choice)
 
@@ -174,11 +178,11 @@ class Encoder:
         return tuple(reversed(backwards))
 
     def _may_follow(self, before: int, after: int) -> bool:
-        verdict = self._known_pairs.get((before, after))
+        verdict = self._known_pairs.get(pair := before << 24 | after)
         if verdict is None:
             verdict = self._stay_apart(before, after)
             if len(self._known_pairs) < CACHE_ENTRIES:
-                self._known_pairs[before, after] = verdict
+                self._known_pairs[pair] = verdict
         return verdict
 
     def _stay_apart(self, before: int, after: int) -> bool:
@@ -188,13 +192,13 @@ class Encoder:
             return False
         if before == _NO_PIECE:
             return True
-        left, left_step, right_step = self._merges(before), 0, 0
+        left, left_step, right_step, never = self._merges(before), 0, 0, -math.inf
         while True:
             (_, left_edge, left_score), (right_edge, _, right_score) = left[left_step], right[right_step]
-            across = self._score(left_edge + right_edge)
+            across = self.scores.get(left_edge + right_edge, never)
             if across > left_score and across >= right_score:
                 return False
-            if left_score == right_score == -math.inf:
+            if left_score == right_score == never:
                 return True
             if left_score >= right_score:
                 left_step += 1
@@ -206,13 +210,9 @@ class Encoder:
         if number not in self._known_merges:
             symbols, steps = list(self.pieces[number]), []
             while not steps or steps[-1][2] > -math.inf:
-                scores = [*(self._score(one + other) for one, other in pairwise(symbols)), -math.inf]
+                scores = [*(self.scores.get(one + other, -math.inf) for one, other in pairwise(symbols)), -math.inf]
                 steps.append((symbols[0], symbols[-1], max(scores)))
                 place = scores.index(max(scores))
                 symbols[place : place + 2] = ["".join(symbols[place : place + 2])]
             self._known_merges[number] = steps
         return self._known_merges[number]
-
-    def _score(self, piece: str) -> float:
-        number = self.model.ids.get(piece)
-        return -math.inf if number is None else self.model.scores[number]
