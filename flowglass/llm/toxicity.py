@@ -6,7 +6,8 @@ largest values, so the output can tell one stray word from several.
 
 An embedding has a tuned part and a fixed one. There are no pretrained vectors, so the fixed part is the log ratio of
 how often the word and its stems occur in toxic and in clean training texts. It points pooling at the right words from
-the first step. A training text is left out of the counts for its own words, or rare words would give its label away.
+the first step. Repeats within a text count too, ever less, so that a few labelled texts suffice to bring a word out.
+A training text is left out of the counts for its own words, or rare words would give its label away.
 """
 
 from dataclasses import dataclass, field, replace
@@ -48,6 +49,11 @@ _IN_WIDTH = np.arange(_WIDEST * _CHANNELS) < _CHANNELS * np.repeat(FILTER_WIDTHS
 _PADDING = np.zeros((_WIDEST + POOLED_VALUES - 1, _FORMS), np.int32)
 _STRETCH_WORDS = 2**15
 _PRIOR_TEXTS = 4.0
+# Each doubling of a slot's uses within one text counts as this many further texts.
+_TEXTS_PER_DOUBLING = 2.0
+
+# The slots of a text's words, and the evidence of each slot.
+Example = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -61,9 +67,9 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def embed(self, slots: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        """The fixed and tuned channels of each word, given as the slots of itself and its stems."""
+        """The fixed and tuned channels of each word, given as the slots of itself and its stems and their evidence."""
         tuned = self.embeddings.take(slots.T & (EMBEDDING_SLOTS - 1), axis=0).sum(axis=0)
-        return np.hstack([evidence.take(slots), tuned])
+        return np.hstack([evidence, tuned])
 
     def convolve(self, channels: np.ndarray) -> np.ndarray:
         """Each filter's response, without its bias, to the window that starts at each word."""
@@ -79,15 +85,18 @@ class ToxicityModel:
         return np.column_stack([active.reshape(len(pooled), -1), np.log(lengths.clip(64, self.longest) / 256)])
 
     def score(self, texts: pa.Array) -> pa.Array:
-        slotted = _slots(texts)
-        pooled = np.full((len(texts), _FILTERS, POOLED_VALUES), -np.inf, np.float32)
-        for largest, slots in zip(pooled, slotted):
+        return pa.array(self.predict([(slots, self.evidence.take(slots)) for slots in _slots(texts)]))
+
+    def predict(self, examples: list[Example]) -> np.ndarray:
+        """The probability that each text is toxic. A long one is convolved stretch by stretch."""
+        pooled = np.full((len(examples), _FILTERS, POOLED_VALUES), -np.inf, np.float32)
+        for largest, (slots, evidence) in zip(pooled, examples):
             for start in range(0, len(slots) - _WIDEST + 1, _STRETCH_WORDS):
-                stretch = slots[start : start + _STRETCH_WORDS + _WIDEST - 1]
-                responses = self.convolve(self.embed(stretch, self.evidence))
+                stretch = slice(start, start + _STRETCH_WORDS + _WIDEST - 1)
+                responses = self.convolve(self.embed(slots[stretch], evidence[stretch]))
                 largest[:] = np.partition(np.hstack([largest, responses]), -POOLED_VALUES)[:, -POOLED_VALUES:]
-        features = self.features(np.sort(pooled), np.array(list(map(len, slotted))))
-        return pa.array(sigmoid((features * self.layers["output"]).sum(axis=1) + self.layers["output_bias"]))
+        features = self.features(np.sort(pooled), np.array([len(slots) for slots, _ in examples]))
+        return sigmoid((features * self.layers["output"]).sum(axis=1) + self.layers["output_bias"])
 
 
 def fit_toxicity(
@@ -173,20 +182,36 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.nd
     """How much likelier a slot is in toxic texts, drawn towards nothing by a few imagined neutral texts."""
     in_toxic = 1 + toxic.clip(min=0) / (_PRIOR_TEXTS * toxic_share)
     in_clean = 1 + clean.clip(min=0) / (_PRIOR_TEXTS * (1 - toxic_share))
-    evidence = np.log(in_toxic / in_clean).clip(min=0).astype(np.float32)
-    evidence[0] = 0
-    return evidence
+    return np.log(in_toxic / in_clean).clip(min=0).astype(np.float32)
+
+
+def _uses(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of a text, and what each adds to the counts. Padding adds nothing."""
+    distinct, repeats = np.unique(slots[slots > 0], return_counts=True)
+    return distinct, 1 + _TEXTS_PER_DOUBLING * np.log2(repeats)
+
+
+def _count_evidence(sample: pa.Table) -> tuple[np.ndarray, list[Example]]:
+    """The evidence of every slot, and each text of the sample with the evidence that only the other texts give."""
+    texts, labels = _slots(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(np.int64)
+    counts = np.zeros((2, EVIDENCE_SLOTS))
+    for (distinct, weights), label in zip(map(_uses, texts), labels):
+        counts[label, distinct] += weights
+    share = (counts[1].sum() + 1) / (counts.sum() + 2)
+
+    examples, from_others = [], np.zeros(EVIDENCE_SLOTS, np.float32)
+    for slots, (distinct, weights), label in zip(texts, map(_uses, texts), labels):
+        others = counts[:, distinct]
+        others[label] -= weights
+        from_others[distinct] = _evidence(*others, share)
+        examples.append((slots, from_others.take(slots)))
+    return _evidence(*counts, share), examples
 
 
 def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
     """Fit the network to a :func:`flowglass.llm.training.labelled_sample`."""
     random = np.random.default_rng(seed)
-    texts, labels = _slots(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(np.int64)
-    counts = np.zeros((2, EVIDENCE_SLOTS), np.int32)
-    for slots, label in zip(texts, labels):
-        counts[label, slots] += 1
-    (clean, toxic), share = counts, (counts[1].sum() + 1) / (counts.sum() + 2)
-    without_own = (_evidence(clean - 1, toxic, share), _evidence(clean, toxic - 1, share))
+    (evidence, examples), labels = _count_evidence(sample), sample["label"].to_numpy().astype(np.int64)
 
     filters = random.normal(0, 0.1, _IN_WIDTH.shape)
     filters[:, ::_CHANNELS] += 1 / np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
@@ -198,11 +223,10 @@ def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
         "output_bias": np.array([drawn_odds]),
     }
     embeddings = np.zeros((EMBEDDING_SLOTS, EMBEDDING_SIZE), np.float32)
-    model = ToxicityModel(_evidence(clean, toxic, share), embeddings, layers, max(map(len, texts), default=1))
-    optimizer = Adam(layers, rate=0.01, decay=0.05, steps=max(LEAST_STEPS, EPOCHS * len(texts) // BATCH_TEXTS))
-    for batch in batches(len(texts), BATCH_TEXTS, optimizer.steps, random):
-        examples = [(texts[row], without_own[labels[row]]) for row in batch]
-        gradients, slots, slot_gradients = backpropagate(model, examples, labels[batch])
+    model = ToxicityModel(evidence, embeddings, layers, max((len(slots) for slots, _ in examples), default=1))
+    optimizer = Adam(layers, rate=0.01, decay=0.05, steps=max(LEAST_STEPS, EPOCHS * len(examples) // BATCH_TEXTS))
+    for batch in batches(len(examples), BATCH_TEXTS, optimizer.steps, random):
+        gradients, slots, slot_gradients = backpropagate(model, [examples[row] for row in batch], labels[batch])
         optimizer.step(gradients)
         for channel, gradient in zip(model.embeddings.T, slot_gradients.T):
             channel -= np.bincount(slots, gradient, EMBEDDING_SLOTS)
@@ -211,9 +235,9 @@ def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
 
 
 def backpropagate(
-    model: ToxicityModel, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
+    model: ToxicityModel, examples: list[Example], labels: np.ndarray
 ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """The gradient of the mean log loss of (slots, evidence) examples: by layer, and by use of an embedding slot.
+    """The gradient of the mean log loss of some examples: by layer, and by use of an embedding slot.
 
     Only the windows that pooling picks get a gradient, so each text is reduced to those first.
     """

@@ -105,6 +105,15 @@ def test_toxicity_pools_over_the_whole_of_a_very_long_text(toxicity_model, monke
     assert toxicity_model.score(texts).to_numpy() == pytest.approx(scores, abs=1e-6)
 
 
+def test_a_repeated_word_is_more_evidence_and_no_text_is_evidence_for_itself():
+    texts = ["oaf oaf oaf plain", "oaf oaf plain own", "calm words", "more calm words"]
+    evidence, examples = toxicity._count_evidence(as_sample(texts, [1, 1, 0, 0]))
+    slots, from_others = examples[1]
+    _, oaf, plain, own = evidence[slots[:4, 0]]
+    assert oaf > plain > own > 0
+    assert list(from_others[:, 0] > 0) == [True] * 3 + [False] * (len(slots) - 3)
+
+
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark, toxicity_model):
     scores = {
         "harsh": (0.705, 0.9, 20),
@@ -144,7 +153,7 @@ def assert_gradients(gradients, layers, score, labels, step, tolerance):
 
 def test_convolution_gradients_equal_numeric_ones(toxicity_model):
     texts, labels = pa.array([rude(1), prose(2, 30, 300)]), np.array([0, 1])
-    examples = [(slots, toxicity_model.evidence) for slots in toxicity._slots(texts)]
+    examples = [(slots, toxicity_model.evidence[slots]) for slots in toxicity._slots(texts)]
     gradients = toxicity.backpropagate(toxicity_model, examples, labels)[0]
     assert_gradients(
         gradients, toxicity_model.layers, lambda: toxicity_model.score(texts).to_numpy(), labels, 1e-3, 0.02
