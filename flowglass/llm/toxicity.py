@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowglass.functions.wide import quoted
 from flowglass.llm.arrays import mix
 from flowglass.llm.documents import chunked_function, text_of
-from flowglass.llm.training import Adam, SampleBound, batches, labelled_sample, log_odds, sigmoid
+from flowglass.llm.training import Adam, SampleBound, batches, labelled_sample, log_odds, sample_key, sigmoid
 from flowglass.llm.words import NOT_ALPHANUMERIC, chunks, split_words
 
 FILTER_WIDTHS = (1, 2, 3)
@@ -82,7 +82,8 @@ class ToxicityModel:
         Nothing was learned about lengths beyond those of the training texts, so these do not move the score further.
         """
         active = (pooled + self.layers["filter_bias"][:, None]).clip(min=0)
-        return np.column_stack([active.reshape(len(pooled), -1), np.log(lengths.clip(64, self.longest) / 256)])
+        length = np.log(lengths.clip(64, self.longest) / 256)
+        return np.column_stack([active.reshape(-1, _FILTERS * POOLED_VALUES), length])
 
     def score(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.predict([(slots, self.evidence.take(slots)) for slots in _slots(texts)]))
@@ -112,11 +113,28 @@ def fit_toxicity(
     Without ``lang_col`` there is one threshold. Without labels, or without toxic ones, every text scores low.
     """
     docs = docs.where(F.col(quoted(label_col)).cast("int").isin(0, 1))
-    model = train(labelled_sample(docs, label_col, bound, text_col), seed)
+    sample = labelled_sample(docs, label_col, bound, text_col)
+    model = train(sample, seed)
     if lang_col is None:
         return model
-    scored = docs.select(text_of(lang_col), F.col(quoted(label_col)).cast("int"), _score(model, text_col))
-    return replace(model, thresholds=calibrate(scored.toDF("lang", "label", "score")))
+    scored = docs.select(
+        text_of(lang_col).alias("lang"),
+        F.col(quoted(label_col)).cast("int").alias("label"),
+        _score(model, text_col).alias("score"),
+        sample_key(label_col, text_col).alias("key"),
+    )
+    # At most ``bound.rows`` rows.
+    drawn = pa.table({"key": sample["key"], "left_out": left_out_scores(model, sample)})
+    scored = scored.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "key", "left")
+    return replace(model, thresholds=calibrate(scored.withColumn("score", F.coalesce("left_out", "score"))))
+
+
+def left_out_scores(model: ToxicityModel, sample: pa.Table) -> np.ndarray:
+    """The score of each training text without its own part in the evidence.
+
+    Its plain score is surer than that of any new text, and would make every threshold look equally good.
+    """
+    return model.predict(_count_evidence(sample)[1])
 
 
 def calibrate(scored: DataFrame) -> dict[str, float]:

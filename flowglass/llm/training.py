@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.functions.wide import quoted
@@ -24,14 +24,20 @@ class SampleBound:
     longest_text_bytes: int = 1024**2
 
 
+def sample_key(label_col: str, text_col: str = "text") -> Column:
+    """The hash by which :func:`labelled_sample` draws a row, and which it returns as ``key``."""
+    return F.xxhash64(F.coalesce(text_of(text_col), F.lit("")), F.col(quoted(label_col)))
+
+
 def labelled_sample(docs: DataFrame, label_col: str, bound: SampleBound, text_col: str = "text") -> pa.Table:
     """Distinct pairs of ``text`` and non-null ``label``, drawn by hash and so the same for any layout of the table.
 
     Labels get equal shares as far as they have texts, so a rare one is not crowded out, and a much copied text counts
     once. ``weight`` is the number of distinct texts that a drawn one stands for. Only hashes are shuffled.
     """
-    rows = docs.select(F.coalesce(text_of(text_col), F.lit("")), F.col(quoted(label_col))).toDF("text", "label")
-    rows = rows.where("label IS NOT NULL").withColumn("key", F.xxhash64("text", "label"))
+    text = F.coalesce(text_of(text_col), F.lit(""))
+    rows = docs.select(text, F.col(quoted(label_col)), sample_key(label_col, text_col)).toDF("text", "label", "key")
+    rows = rows.where("label IS NOT NULL")
     keys = rows.select("key", "label", F.octet_length("text").alias("size"))
     keys = materialize(keys.where(F.col("size") <= bound.longest_text_bytes).distinct())
     turn = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
@@ -42,7 +48,7 @@ def labelled_sample(docs: DataFrame, label_col: str, bound: SampleBound, text_co
     sample = rows.join(wanted, "key").distinct().toArrow().sort_by("key")
     _, label, drawn_per_label = np.unique(sample["label"].to_numpy(), return_inverse=True, return_counts=True)
     weights = sample["count"].to_numpy() / drawn_per_label[label]
-    return sample.select(["text", "label"]).append_column("weight", pa.array(weights))
+    return sample.select(["text", "label", "key"]).append_column("weight", pa.array(weights))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

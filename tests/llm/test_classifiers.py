@@ -114,6 +114,24 @@ def test_a_repeated_word_is_more_evidence_and_no_text_is_evidence_for_itself():
     assert list(from_others[:, 0] > 0) == [True] * 3 + [False] * (len(slots) - 3)
 
 
+def test_thresholds_are_calibrated_on_all_rows_and_on_left_out_scores_for_the_drawn_ones(spark, monkeypatch):
+    rows = [(prose(number, 45, 300), 0, "en") if number % 4 else (rude(number), 1, "en") for number in range(120)]
+    docs, bound, seen = frame(spark, rows, "text string, toxic int, lang string"), SampleBound(rows=80), []
+    monkeypatch.setattr(toxicity, "calibrate", lambda scored: seen.extend(row.score for row in scored.collect()))
+    model, sample = toxicity.fit_toxicity(docs, bound=bound), labelled_sample(docs, "toxic", bound)
+    others = pa.array(sorted({text for text, _, _ in rows} - set(sample["text"].to_pylist())))
+    left_out = toxicity.left_out_scores(model, sample)
+    assert sorted(seen) == pytest.approx(sorted([*left_out, *model.score(others).to_pylist()]))
+
+
+def test_rare_words_give_a_label_away_in_the_plain_score_but_not_in_the_left_out_one():
+    texts = ["quince medlar sloe " * 15, *(prose(n, 45, 300) if n % 4 else rude(n) for n in range(1, 200))]
+    sample = as_sample(texts, [int(number % 4 == 0) for number in range(200)])
+    model = replace(toxicity.train(sample[1:]), evidence=toxicity._count_evidence(sample)[0])
+    plain, left_out = model.score(pa.array(texts)).to_numpy(), toxicity.left_out_scores(model, sample)
+    assert plain[0] > 0.5 > left_out[0] and list(left_out[1:] >= 0.5) == sample["label"].to_pylist()[1:]
+
+
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark, toxicity_model):
     scores = {
         "harsh": (0.705, 0.9, 20),
