@@ -16,6 +16,7 @@ from flowglass.functions.numbers import floor_divide
 from flowglass.functions.text import COMMA
 from flowglass.operators.joins import join_lookup
 from flowglass.operators.lines import data_lines, header_lines
+from flowglass.operators.ordering import with_running_totals
 from flowglass.schema import DATA_COLUMNS
 from flowglass.session import derived_session, fill_in_settings
 from flowglass.sources import filesystem
@@ -53,15 +54,10 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("path", "offset", "split_id").agg(
         F.count("*").alias("lines"), F.max("scan_id").alias("last_scan_id")
     )
-    # These windows see one row per split, a list that Spark holds in one place anyway to plan the scan.
-    splits = splits.selectExpr(
-        "split_id",
-        "lines",
-        "last_scan_id",
-        "bigint(dense_rank() OVER (ORDER BY path)) AS file_id",
-        "sum(lines) OVER (ORDER BY path, offset) AS last_line_id",
-        "sum(lines) OVER (PARTITION BY path ORDER BY offset) AS last_line_no",
-    )
+    splits = splits.selectExpr("*", "sum(lines) OVER (PARTITION BY path ORDER BY offset) AS last_line_no")
+    opens_file = F.expr("bigint(last_line_no = lines)")
+    splits = with_running_totals(splits, ["path", "offset"], {"file_id": opens_file, "last_line_id": F.col("lines")})
+    splits = splits.select("split_id", "lines", "last_scan_id", "file_id", "last_line_id", "last_line_no")
     distance = F.col("last_scan_id") - F.col("scan_id")
     recut = F.raise_error(f"The files in {path} are no longer split as they were when their lines were counted.")
     lines_after = F.when((distance >= 0) & (distance < F.col("lines")), distance).otherwise(recut)

@@ -30,6 +30,16 @@ def test_lines_are_numbered_across_splits_files_and_compression(spark, tmp_path,
     assert lines.read_header(spark, str(tmp_path)) == "head"
 
 
+def test_many_files_are_numbered_in_name_order_across_ranges(spark, tmp_path, tiny_splits, as_if_large):
+    files = {number: [f"file {number} line {line}" for line in range(1 + number * 7 % 60)] for number in range(1, 13)}
+    for number, body in reversed(files.items()):
+        (tmp_path / f"{number:02}.csv").write_text("\n".join(body))
+    table = lines.read_line_table(spark, str(tmp_path)).orderBy("line_id").drop("path").collect()
+    expected = [(number, *line) for number, body in files.items() for line in enumerate(body, start=1)]
+    assert table == [(line_id, *line) for line_id, line in enumerate(expected, start=1)]
+    assert lines.read_first_lines(spark, str(tmp_path), 30) == [text for *_, text in expected[:30]]
+
+
 def test_one_pass_skips_exactly_the_header_of_each_file(spark, tmp_path, tiny_splits):
     bodies = {
         "long.csv": [*(f"line {number}\r" for number in range(200)), "", "head", "\x00"],
