@@ -10,6 +10,7 @@ the first step. Repeats within a text count too, ever less, so that a few labell
 A training text is left out of the counts for its own words, or rare words would give its label away.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from itertools import chain, pairwise
 
@@ -86,17 +87,20 @@ class ToxicityModel:
         return np.column_stack([active.reshape(-1, _FILTERS * POOLED_VALUES), length])
 
     def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.predict([(slots, self.evidence.take(slots)) for slots in _slots(texts)]))
+        return pa.array(self.predict((slots, self.evidence.take(slots)) for slots in _slots(texts)))
 
-    def predict(self, examples: list[Example]) -> np.ndarray:
+    def predict(self, examples: Iterable[Example]) -> np.ndarray:
         """The probability that each text is toxic. A long one is convolved stretch by stretch."""
-        pooled = np.full((len(examples), _FILTERS, POOLED_VALUES), -np.inf, np.float32)
-        for largest, (slots, evidence) in zip(pooled, examples):
+        pooled, lengths = [], []
+        for slots, evidence in examples:
+            largest = np.full((_FILTERS, POOLED_VALUES), -np.inf, np.float32)
             for start in range(0, len(slots) - _WIDEST + 1, _STRETCH_WORDS):
                 stretch = slice(start, start + _STRETCH_WORDS + _WIDEST - 1)
                 responses = self.convolve(self.embed(slots[stretch], evidence[stretch]))
                 largest[:] = np.partition(np.hstack([largest, responses]), -POOLED_VALUES)[:, -POOLED_VALUES:]
-        features = self.features(np.sort(pooled), np.array([len(slots) for slots, _ in examples]))
+            pooled.append(np.sort(largest))
+            lengths.append(len(slots))
+        features = self.features(np.reshape(pooled, (-1, _FILTERS, POOLED_VALUES)), np.array(lengths))
         return sigmoid((features * self.layers["output"]).sum(axis=1) + self.layers["output_bias"])
 
 
@@ -134,7 +138,7 @@ def left_out_scores(model: ToxicityModel, sample: pa.Table) -> np.ndarray:
 
     Its plain score is surer than that of any new text, and would make every threshold look equally good.
     """
-    return model.predict(_count_evidence(sample)[1])
+    return model.predict(map(_SampleCounts(sample).left_out, range(len(sample))))
 
 
 def calibrate(scored: DataFrame) -> dict[str, float]:
@@ -206,30 +210,38 @@ def _evidence(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.nd
 def _uses(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct slots of a text, and what each adds to the counts. Padding adds nothing."""
     distinct, repeats = np.unique(slots[slots > 0], return_counts=True)
-    return distinct, 1 + _TEXTS_PER_DOUBLING * np.log2(repeats)
+    return distinct, 1 + _TEXTS_PER_DOUBLING * np.log2(repeats, dtype=np.float32)
 
 
-def _count_evidence(sample: pa.Table) -> tuple[np.ndarray, list[Example]]:
-    """The evidence of every slot, and each text of the sample with the evidence that only the other texts give."""
-    texts, labels = _slots(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(np.int64)
-    counts = np.zeros((2, EVIDENCE_SLOTS))
-    for (distinct, weights), label in zip(map(_uses, texts), labels):
-        counts[label, distinct] += weights
-    share = (counts[1].sum() + 1) / (counts.sum() + 2)
+class _SampleCounts:
+    """How much each slot is used in the clean and in the toxic texts of a sample."""
 
-    examples, from_others = [], np.zeros(EVIDENCE_SLOTS, np.float32)
-    for slots, (distinct, weights), label in zip(texts, map(_uses, texts), labels):
-        others = counts[:, distinct]
-        others[label] -= weights
-        from_others[distinct] = _evidence(*others, share)
-        examples.append((slots, from_others.take(slots)))
-    return _evidence(*counts, share), examples
+    def __init__(self, sample: pa.Table):
+        self.texts, self.labels = _slots(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(np.int64)
+        self.counts = np.zeros((2, EVIDENCE_SLOTS), np.float32)
+        for (distinct, weights), label in zip(map(_uses, self.texts), self.labels):
+            self.counts[label, distinct] += weights
+        self.share = (self.counts[1].sum(dtype=np.float64) + 1) / (self.counts.sum(dtype=np.float64) + 2)
+        self._by_slot = np.zeros(EVIDENCE_SLOTS, np.float32)
+
+    def evidence(self) -> np.ndarray:
+        """The evidence of every slot."""
+        return _evidence(*self.counts, self.share)
+
+    def left_out(self, row: int) -> Example:
+        """One text of the sample, with the evidence that only the other texts give."""
+        distinct, weights = _uses(self.texts[row])
+        others = self.counts.take(distinct, axis=1)
+        others[self.labels[row]] -= weights
+        self._by_slot[distinct] = _evidence(*others, self.share)
+        return self.texts[row], self._by_slot.take(self.texts[row])
 
 
 def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
     """Fit the network to a :func:`flowglass.llm.training.labelled_sample`."""
     random = np.random.default_rng(seed)
-    (evidence, examples), labels = _count_evidence(sample), sample["label"].to_numpy().astype(np.int64)
+    counted = _SampleCounts(sample)
+    texts, labels = counted.texts, counted.labels
 
     filters = random.normal(0, 0.1, _IN_WIDTH.shape)
     filters[:, ::_CHANNELS] += 1 / np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
@@ -241,10 +253,10 @@ def train(sample: pa.Table, seed: int = 0) -> ToxicityModel:
         "output_bias": np.array([drawn_odds]),
     }
     embeddings = np.zeros((EMBEDDING_SLOTS, EMBEDDING_SIZE), np.float32)
-    model = ToxicityModel(evidence, embeddings, layers, max((len(slots) for slots, _ in examples), default=1))
-    optimizer = Adam(layers, rate=0.01, decay=0.05, steps=max(LEAST_STEPS, EPOCHS * len(examples) // BATCH_TEXTS))
-    for batch in batches(len(examples), BATCH_TEXTS, optimizer.steps, random):
-        gradients, slots, slot_gradients = backpropagate(model, [examples[row] for row in batch], labels[batch])
+    model = ToxicityModel(counted.evidence(), embeddings, layers, max(map(len, texts), default=1))
+    optimizer = Adam(layers, rate=0.01, decay=0.05, steps=max(LEAST_STEPS, EPOCHS * len(texts) // BATCH_TEXTS))
+    for batch in batches(len(texts), BATCH_TEXTS, optimizer.steps, random):
+        gradients, slots, slot_gradients = backpropagate(model, list(map(counted.left_out, batch)), labels[batch])
         optimizer.step(gradients)
         for channel, gradient in zip(model.embeddings.T, slot_gradients.T):
             channel -= np.bincount(slots, gradient, EMBEDDING_SLOTS)

@@ -107,9 +107,9 @@ def test_toxicity_pools_over_the_whole_of_a_very_long_text(toxicity_model, monke
 
 def test_a_repeated_word_is_more_evidence_and_no_text_is_evidence_for_itself():
     texts = ["oaf oaf oaf plain", "oaf oaf plain own", "calm words", "more calm words"]
-    evidence, examples = toxicity._count_evidence(as_sample(texts, [1, 1, 0, 0]))
-    slots, from_others = examples[1]
-    _, oaf, plain, own = evidence[slots[:4, 0]]
+    counted = toxicity._SampleCounts(as_sample(texts, [1, 1, 0, 0]))
+    slots, from_others = counted.left_out(1)
+    _, oaf, plain, own = counted.evidence()[slots[:4, 0]]
     assert oaf > plain > own > 0
     assert list(from_others[:, 0] > 0) == [True] * 3 + [False] * (len(slots) - 3)
 
@@ -127,7 +127,7 @@ def test_thresholds_are_calibrated_on_all_rows_and_on_left_out_scores_for_the_dr
 def test_rare_words_give_a_label_away_in_the_plain_score_but_not_in_the_left_out_one():
     texts = ["quince medlar sloe " * 15, *(prose(n, 45, 300) if n % 4 else rude(n) for n in range(1, 200))]
     sample = as_sample(texts, [int(number % 4 == 0) for number in range(200)])
-    model = replace(toxicity.train(sample[1:]), evidence=toxicity._count_evidence(sample)[0])
+    model = replace(toxicity.train(sample[1:]), evidence=toxicity._SampleCounts(sample).evidence())
     plain, left_out = model.score(pa.array(texts)).to_numpy(), toxicity.left_out_scores(model, sample)
     assert plain[0] > 0.5 > left_out[0] and list(left_out[1:] >= 0.5) == sample["label"].to_pylist()[1:]
 
