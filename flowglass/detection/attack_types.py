@@ -2,15 +2,22 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowglass.detection.detector import fit_forest, forest_learner
 from flowglass.detection.features import MAX_TRAINING_ROWS, SEED, as_target, is_drawn, measure_features, training_set
+from flowglass.detection.sparse_forest import SparseForest
+from flowglass.functions.wide import array_of
 from flowglass.operators.frequency import count_values
+from flowglass.schema import MEASURES
 
 MIN_DEPTH = 8
+# MLlib counts every label at every node. With more labels than this, and the deeper trees that they get, one level's
+# counts can take several times the 256 MB that it allows a task, so the forest is grown from sparse counts instead.
+MAX_DENSE_LABELS = 127
 
 
 @dataclass(frozen=True)
@@ -18,7 +25,7 @@ class AttackClassifier:
     """Proposes one of ``labels``, which are all those of the flows learned from."""
 
     labels: list[str]
-    forest: RandomForestClassificationModel | None
+    forest: RandomForestClassificationModel | SparseForest | None
 
     @classmethod
     def learn(
@@ -30,16 +37,22 @@ class AttackClassifier:
         if len(labels) < 2:
             return cls(labels, None)
         learner = forest_learner(trees, max(MIN_DEPTH, len(labels).bit_length() + 2), seed).setImpurity("entropy")
-        index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("int")
-        drawn = flows.where(index.isNotNull() & is_drawn(F.lit(list(counts.values()))[index], max_rows))
+        known = pa.table({"label": labels, "_index": range(len(labels)), "_flows": list(counts.values())})
+        indexed = flows.join(F.broadcast(flows.sparkSession.createDataFrame(known)), "label")
+        drawn = indexed.where(is_drawn(F.col("_flows"), max_rows))
         rows = sum(min(count, max_rows) for count in counts.values())
-        examples = training_set(drawn, rows, measure_features(), as_target(index, len(labels)))
+        if len(labels) > MAX_DENSE_LABELS:
+            examples = drawn.select("flow_id", array_of(MEASURES).alias("values"), F.col("_index").alias("target"))
+            return cls(labels, SparseForest.fit(learner, examples, rows, len(labels)))
+        examples = training_set(drawn, rows, measure_features(), as_target(F.col("_index"), len(labels)))
         return cls(labels, fit_forest(learner, examples))
 
     def predict(self, flows: DataFrame) -> DataFrame:
         """Add ``predicted_label``, which is null only if there was no labelled flow to learn from."""
         if self.forest is None:
             return flows.withColumn("predicted_label", F.lit(next(iter(self.labels), None)).cast("string"))
+        if isinstance(self.forest, SparseForest):
+            return flows.withColumn("predicted_label", F.lit(self.labels)[self.forest.predict(array_of(MEASURES))])
         predicted = self.forest.transform(flows.select("*", measure_features()))
         named = predicted.withColumn("predicted_label", F.lit(self.labels)[F.col("prediction").cast("int")])
         return named.selectExpr(*flows.columns, "predicted_label")

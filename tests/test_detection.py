@@ -12,12 +12,14 @@ from flowglass.detection import evaluation, explanations
 from flowglass.detection.anomalies import BenignBaseline
 from flowglass.detection.attack_types import AttackClassifier
 from flowglass.detection.behaviour import DIMENSIONS, behaviour_groups
-from flowglass.detection.detector import Detector
+from flowglass.detection.detector import Detector, forest_learner
 from flowglass.detection.features import training_set
+from flowglass.detection.sparse_forest import SparseForest
 from flowglass.jobs import models
 from flowglass.plans import detection, streams
 from flowglass.schema import MEASURES, TCP_FLAGS
 from tests.builders import START, flow_frame
+from tests.recording import recording
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +86,68 @@ def test_the_rarest_of_many_labels_is_predicted(spark):
     assert predicted.predicted_label.equals(predicted.label)
 
 
+def test_hundreds_of_labels_are_learned_in_one_pass_per_tree_level(spark, tmp_path):
+    noisy_bits = (
+        f"16 * getbit(id % 500, {place % 9}) + pmod(hash(id, {place}), 16) AS {name}"
+        for place, name in enumerate(MEASURES)
+    )
+    table = spark.range(8_000).selectExpr("id AS flow_id", *noisy_bits, "concat('Attack ', id % 500) AS label")
+    with recording(spark, tmp_path) as recorded:
+        classifier = AttackClassifier.learn(table)
+    stages = sum(event["Event"] == "SparkListenerStageCompleted" for event in recorded.events)
+    levels, preparation = 11, 8
+    assert stages <= 2 * levels + preparation
+    predicted = by_flow(classifier.predict(table))
+    assert len(predicted) == 8_000 and predicted.predicted_label.equals(predicted.label)
+    broken = flow_frame(spark, dict.fromkeys(MEASURES), {"flow_bytes_s": math.nan, "flow_packets_s": -math.inf})
+    assert by_flow(classifier.predict(broken)).predicted_label.isin(classifier.labels).tolist() == [True, True]
+    assert classifier.predict(table.where("flow_id < 0")).collect() == []
+
+
+@pytest.fixture(scope="module")
+def noisy_examples(spark):
+    values = ", ".join(f"double(pmod(hash(id, {place}), 1000))" for place in range(9))
+    examples = spark.range(15_000, numPartitions=1).selectExpr("id AS flow_id", f"array({values}) AS values")
+    return examples.selectExpr("*", "IF(values[0] < 300, 0, int(values[1] / 6) + pmod(hash(flow_id), 9)) AS target")
+
+
+def test_a_sparse_forest_counts_all_examples_alike_for_any_layout(noisy_examples):
+    def leaves(examples):
+        forest = SparseForest.fit(forest_learner(3, 2), examples, 15_000, 200)
+        return {node: dict(zip(*leaf)) for node, leaf in forest.leaves.items()}
+
+    counted = leaves(noisy_examples)
+    assert counted == leaves(noisy_examples.repartition(70))
+    assert sum(sum(leaf.values()) for leaf in counted.values()) == pytest.approx(3 * 15_000, rel=0.02)
+
+
+def test_a_sparse_forest_predicts_the_class_with_the_largest_sum_of_shares(noisy_examples):
+    forest = SparseForest.fit(forest_learner(4, 5), noisy_examples, 15_000, 200)
+    feature, last_left_bin, left = forest.nodes
+    for values, predicted in noisy_examples.select("values", forest.predict(F.col("values"))).collect():
+        shares = np.zeros(200)
+        for node in range(4):
+            while node not in forest.leaves:
+                node = left[node] + (values[feature[node]] > forest.edges[feature[node]][last_left_bin[node]])
+            classes, counts = forest.leaves[node]
+            shares[classes] += counts / counts.sum()
+        assert predicted == shares.argmax()
+    assert min(counts.sum() for _, counts in forest.leaves.values()) >= 2
+
+
+def test_a_sparse_forest_tells_null_and_nan_from_real_values(spark):
+    value = "array(NULL, -1e20, 0, 1e20, double('NaN'))[id % 5]"
+    examples = spark.range(200).selectExpr("id AS flow_id", f"array({value}) AS values", "id % 5 AS target")
+    forest = SparseForest.fit(forest_learner(3, 4), examples, 200, 5)
+    pairs = examples.select("target", forest.predict(F.col("values"))).collect()
+    assert set(pairs) == {(target, target) for target in range(5)}
+
+
+def test_many_labels_that_no_measure_tells_apart_give_the_commonest(spark):
+    table = flow_frame(spark, *({"label": f"Attack {number}"} for number in range(150)), *[{}] * 30)
+    assert set(by_flow(AttackClassifier.learn(table).predict(table)).predicted_label) == {"BENIGN"}
+
+
 def test_attack_types(spark, data_dir, flows, tmp_path):
     predicted = by_flow(detection.attack_type_classifier(spark, data_dir, str(tmp_path)))
     test = predicted[held_out(flows)]
