language_id: cut the Python overhead paid for every text

Symptom: language_id took 196 CPU seconds per GB of input, 156 of them in Python workers.
Evidence: On 0.51 GB the scoring stage took 84 task seconds, only 6 of them JVM CPU. Every text, however short, was split into word objects, cleared and searched 65,536 counters, and ran two votes of tiny NumPy calls.
Fix: Count a short text's n-grams by sorting them, vote on 64 texts at a time and squeeze spaces without splitting. Models, languages and scores stay exactly the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 418 -> 372 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2142 -> 1621 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 46 -> 33 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 330 -> 259 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,13 +6,14 @@ within a family sees only its two languages, so it spends its weights on what te
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from flowglass.llm.arrays import as_structs
 from flowglass.llm.documents import chunked_function, text_of, with_fields
 from flowglass.llm.training import SampleBound, labelled_sample, sigmoid
 
@@ -40,6 +41,8 @@ EPOCHS = 10
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 _STRETCH_BYTES = 2**18
+# Texts are voted on in groups, which share the cost of each NumPy call and hold only so many vectors at a time.
+_GROUP_TEXTS = 64
 # A margin of 1, which training asks of every example, gives a score of 0.98.
 _MARGIN_SLOPE = 4.0
 
@@ -53,19 +56,18 @@ class Vote:
     choices: list[str]
     weights: np.ndarray
 
-    def decide(self, vector: Vector) -> tuple[str, float]:
-        """The choice with the most wins, then the best worst margin, and the confidence that this margin gives."""
-        count = len(self.choices)
+    def decide(self, vectors: Sequence[Vector]) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, the choice with the most wins, then the best worst margin, and that margin's confidence."""
+        choices, count = np.array(self.choices, object), len(self.choices)
         if count == 1:
-            return self.choices[0], 1.0
-        slots, values = vector
-        margins = np.zeros((count, count))
-        margins[np.less.outer(range(count), range(count))] = values @ self.weights.take(slots, axis=0)
-        margins -= margins.T
-        np.fill_diagonal(margins, np.inf)
-        worst = margins.min(axis=1)
-        winner = np.lexsort((-worst, -(margins > 0).sum(axis=1)))[0]
-        return self.choices[winner], float(sigmoid(_MARGIN_SLOPE * worst[winner]))
+            return choices.repeat(len(vectors)), np.ones(len(vectors))
+        by_pair = np.array([values @ self.weights.take(slots, axis=0) for slots, values in vectors])
+        first, second = np.triu_indices(count, 1)
+        margins = np.full((len(vectors), count, count), np.inf)
+        margins[:, first, second], margins[:, second, first] = by_pair, -by_pair
+        worst = margins.min(axis=2)
+        winners = np.lexsort((-worst, -(margins > 0).sum(axis=2)))[:, 0]
+        return choices[winners], sigmoid(_MARGIN_SLOPE * worst[np.arange(len(vectors)), winners])
 
 
 @dataclass(frozen=True)
@@ -76,17 +78,27 @@ class LanguageModel:
     within: dict[str, Vote]
 
     def identify(self, texts: pa.Array) -> pa.Array:
-        results = []
-        for letters in _letters(texts):
-            if letters is None or not self.within:
-                results.append((UNDETERMINED, UNDETERMINED, 0.0))
-                continue
-            vector = _vector(letters)
-            family, family_score = self.between.decide(vector)
-            language, language_score = self.within[family].decide(vector)
-            results.append((family, language, family_score * language_score))
-        fields = {"language_family": pa.string(), "language": pa.string(), "language_score": pa.float64()}
-        return pa.array(results, pa.struct(fields))
+        letters = _letters(texts)
+        families, languages = np.full((2, len(texts)), UNDETERMINED, object)
+        scores = np.zeros(len(texts))
+        decidable = [row for row, text in enumerate(letters) if text and self.within]
+        for rows in map(list, batched(decidable, _GROUP_TEXTS)):
+            families[rows], languages[rows], scores[rows] = self._decide([_vector(letters[row]) for row in rows])
+        return as_structs(
+            language_family=pa.array(families, pa.string()),
+            language=pa.array(languages, pa.string()),
+            language_score=scores,
+        )
+
+    def _decide(self, vectors: Sequence[Vector]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The family, language and score of each vector."""
+        families, scores = self.between.decide(vectors)
+        languages = np.empty_like(families)
+        for family in set(families):
+            rows = [row for row, own in enumerate(families) if own == family]
+            languages[rows], language_scores = self.within[family].decide([vectors[row] for row in rows])
+            scores[rows] *= language_scores
+        return families, languages, scores
 
 
 def fit_languages(
@@ -126,18 +138,50 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 def _letters(texts: pa.Array) -> list[bytes | None]:
     """Each text in lower case, with one space for each run of other ASCII characters; None if it has no letter."""
     lowered = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), pc.utf8_lower(texts), None).cast(pa.binary())
-    return [text and b" ".join(text.translate(_LETTERS_ONLY).split()) for text in lowered.to_pylist()]
+    return [text and _single_spaced(text.translate(_LETTERS_ONLY)) for text in lowered.to_pylist()]
+
+
+def _single_spaced(text: bytes) -> bytes:
+    """Strip the text and drop each space that another follows. Splitting it would make an object of every word."""
+    padded = np.frombuffer(text.strip() + b" ", np.uint8)
+    in_word = padded != ord(" ")
+    return padded[:-1][in_word[:-1] | in_word[1:]].tobytes()
 
 
 def _vector(letters: bytes) -> Vector:
     """The slots of the hashed 1- to 4-grams, and the square roots of their shares, which have length 1."""
     quads = np.ndarray(len(letters) + 1, "<u4", b" " + letters + b"   ", strides=(1,))
+    grams = len(_GRAM_MASKS) * len(quads)
+    # A counter for every slot has to be cleared and searched, which pays from about half as many grams as slots on.
+    slots, counts = _count_by_sorting(quads) if 2 * grams < 2**FEATURE_BITS else _count_every_slot(quads)
+    return slots.astype(np.int32), np.sqrt(counts / grams, dtype=np.float32)
+
+
+def _gram_slots(quads: np.ndarray) -> np.ndarray:
+    """The slot of each 1- to 4-gram with which the quads begin."""
+    hashed = quads.copy() & _GRAM_MASKS
+    hashed *= np.uint32(0x9E3779B1)
+    hashed >>= 32 - FEATURE_BITS
+    return hashed.ravel()
+
+
+def _count_by_sorting(quads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that occur, ascending, and their counts. ``np.unique`` takes half as long again on so few."""
+    slots = _gram_slots(quads)
+    slots.sort()
+    is_bound = np.ones(len(slots) + 1, bool)
+    is_bound[1:-1] = slots[1:] != slots[:-1]
+    (bounds,) = is_bound.nonzero()
+    return slots.take(bounds[:-1]), bounds[1:] - bounds[:-1]
+
+
+def _count_every_slot(quads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a long text, a stretch at a time."""
     counts = np.zeros(2**FEATURE_BITS, np.int64)
     for start in range(0, len(quads), _STRETCH_BYTES):
-        hashed = (quads[start : start + _STRETCH_BYTES].copy() & _GRAM_MASKS) * np.uint32(0x9E3779B1)
-        np.add.at(counts, hashed.ravel() >> 32 - FEATURE_BITS, 1)
+        np.add.at(counts, _gram_slots(quads[start : start + _STRETCH_BYTES]), 1)
     slots = np.flatnonzero(counts > 0)
-    return slots.astype(np.int32), np.sqrt(counts[slots] / (len(_GRAM_MASKS) * len(quads)), dtype=np.float32)
+    return slots, counts[slots]
 
 
 def _fit_vote(vectors: Sequence[Vector], labels: Sequence[str]) -> Vote:
