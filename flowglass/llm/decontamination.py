@@ -14,15 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowglass.functions.wide import quoted
-from flowglass.llm.arrays import as_lists, as_structs, bounds_of, merge_intervals, owners, portions, ranges
-from flowglass.llm.documents import keyed_texts, select_rows, stored, text_of
+from flowglass.llm.arrays import as_lists, as_structs, bounds_of, merge_intervals, owners, portions, ranges, runs
+from flowglass.llm.documents import keep_batches_small, keyed_texts, select_rows, stored, text_of
 from flowglass.llm.words import NOT_ALPHANUMERIC, WIDE_CHUNKS, as_binaries, chunks, split_words, utf8
 from flowglass.operators.joins import join_lookup
-from flowglass.workspace import snapshot
+from flowglass.workspace import Snapshot, snapshot
 
 WINDOW_WORDS = 10
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -72,26 +74,21 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     With ``slop``, the words must come in order but up to that many others may stand between them in all. Occurrences
     of one item that overlap or touch are merged. ``shard`` and ``place`` name the document's entry in the index.
 
-    A phrase travels only to the shards that have its rarest term, and only the postings of its terms are shuffled.
+    Phrases that measure small enough to broadcast go to the tasks that read the index. Postings are then shuffled only
+    for the shards that no task reads whole: at most one per file split of an index as :func:`build_index` stores it.
     """
     phrases = snapshot(phrases.select("item_id", "terms"))
-    blocks = max(1, math.ceil(phrases.rows / BLOCK_PHRASES))
-    uses = phrases.frame.withColumn("block", F.pmod(F.xxhash64("terms"), F.lit(blocks)))
-    uses = uses.withColumn("term", F.explode(F.array_union("terms", F.array(F.lit(_BOUNDARY)))))
-    postings = join_lookup(index, uses.select("term", "block").distinct(), ["term"])
-
-    frequencies = postings.groupBy("term", "block").agg(F.sum("frequency").alias("frequency"))
-    rated = join_lookup(uses.where(F.col("term") != _BOUNDARY), frequencies, ["term", "block"], "left")
-    rarest = F.min(F.struct(F.zeroifnull("frequency"), "term"))["term"]
-    anchors = rated.groupBy("block", "item_id", "terms").agg(rarest.alias("term"))
-    visits = join_lookup(index.select("shard", "term"), anchors, ["term"])
-    visits = visits.selectExpr("shard AS to_shard", "block AS to_block", "item_id", "terms")
-
-    def match(lists: pa.Table, wanted: pa.Table) -> pa.Table:
-        return _match_in_shard(lists, wanted, slop)
+    if phrases.rows > BLOCK_PHRASES or not phrases.fits_broadcast:
+        return _match_by_shuffle(index, phrases, slop)
 
-    by_shard = postings.groupBy("shard", "block").cogroup(visits.groupBy("to_shard", "to_block"))
-    return by_shard.applyInArrow(match, _MATCHES)
+    postings = join_lookup(index, phrases.frame.select(_needed_term().alias("term")).distinct(), ["term"], "left_semi")
+    found = stored(_match_in_place(postings, phrases, slop), "matches")
+    cut_shards = snapshot(found.where("place IS NULL").select("shard").distinct())
+    if not cut_shards.rows:
+        return found
+    in_whole_shards = join_lookup(found, cut_shards, ["shard"], "left_anti")
+    cut_postings = stored(join_lookup(postings, cut_shards, ["shard"], "left_semi"), "cut-shards")
+    return in_whole_shards.unionByName(_match_by_shuffle(cut_postings, phrases, slop))
 
 
 def contamination(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -109,7 +106,8 @@ def contamination(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
     hits = by_document.agg(F.expr(covered).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
     entries = index.selectExpr("shard", "posexplode(documents) AS (place, document)")
     entries = entries.selectExpr("shard", "bigint(place) AS place", "document.doc_id", "document.n_words")
-    return entries.join(hits, ["shard", "place"], "left").selectExpr(
+    # The hits grow with the corpus. The hint keeps Spark from broadcasting them on a guess from compressed files.
+    return entries.join(hits.hint("merge"), ["shard", "place"], "left").selectExpr(
         "doc_id", "n_words", "coalesce(n_hit, 0) AS n_hit", "coalesce(items, array()) AS items"
     )
 
@@ -142,6 +140,69 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _needed_term() -> Column:
+    """One row for each term whose postings a phrase needs: its own, and the boundary."""
+    return F.explode(F.array_union("terms", F.array(F.lit(_BOUNDARY))))
+
+
+def _match_in_place(postings: DataFrame, phrases: Snapshot, slop: int) -> DataFrame:
+    """Match each shard in the task that reads it, without a shuffle.
+
+    A shard has one boundary row, so if it arrives in several pieces, some piece lacks that row. Such a piece gives a
+    row with nothing but its ``shard``, which says that this shard's matches are incomplete.
+    """
+    keep_batches_small(postings.sparkSession)
+    wanted = phrases.frame.where("size(terms) > 0").toArrow()
+    all_columns = to_arrow_schema(StructType.fromDDL(_MATCHES)).empty_table()
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in _rebatched_by_shard(batches):
+            shards = lists["shard"].to_numpy()
+            with_boundary = shards[pc.equal(lists["term"], _BOUNDARY).to_numpy()]
+            matches = [_match_in_shard(lists.filter(shards == shard), wanted, slop) for shard in with_boundary]
+            cut = pa.table({"shard": np.setdiff1d(shards, with_boundary)})
+            yield from pa.concat_tables([all_columns, *matches, cut], promote_options="default").to_batches()
+
+    return postings.mapInArrow(match, _MATCHES)
+
+
+def _rebatched_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables that end where the shard changes. Each holds at most one shard and one batch."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        last_start = runs(rows["shard"].to_numpy())[-2]
+        if last_start:
+            yield rows[:last_start]
+        unfinished = rows[last_start:].to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _match_by_shuffle(index: DataFrame, phrases: Snapshot, slop: int) -> DataFrame:
+    """Match any number of phrases, wherever the rows of a shard lie.
+
+    A phrase travels only to the shards that have its rarest term, and only the postings of its terms are shuffled.
+    """
+    blocks = max(1, math.ceil(phrases.rows / BLOCK_PHRASES))
+    uses = phrases.frame.withColumn("block", F.pmod(F.xxhash64("terms"), F.lit(blocks)))
+    uses = uses.withColumn("term", _needed_term())
+    postings = join_lookup(index, uses.select("term", "block").distinct(), ["term"])
+
+    frequencies = postings.groupBy("term", "block").agg(F.sum("frequency").alias("frequency"))
+    rated = join_lookup(uses.where(F.col("term") != _BOUNDARY), frequencies, ["term", "block"], "left")
+    rarest = F.min(F.struct(F.zeroifnull("frequency"), "term"))["term"]
+    anchors = rated.groupBy("block", "item_id", "terms").agg(rarest.alias("term"))
+    visits = join_lookup(index.select("shard", "term"), anchors, ["term"])
+    visits = visits.selectExpr("shard AS to_shard", "block AS to_block", "item_id", "terms")
+
+    def match(lists: pa.Table, wanted: pa.Table) -> pa.Table:
+        return _match_in_shard(lists, wanted, slop)
+
+    by_shard = postings.groupBy("shard", "block").cogroup(visits.groupBy("to_shard", "to_block"))
+    return by_shard.applyInArrow(match, _MATCHES)
+
+
 class _Postings:
     """Some posting lists of one shard, as one sorted array of list number and position."""
 

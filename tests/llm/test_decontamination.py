@@ -6,8 +6,11 @@ import pytest
 
 from flowglass.llm import decontamination, words
 from flowglass.llm.decontamination import build_index, contamination, drop_contaminated, find_phrases, item_phrases
+from flowglass.session import temporary_settings
+from flowglass.workspace import BROADCAST_SETTING
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import frame, prose, with_clashing_columns
+from tests.llm.corpora import awkward_benchmark, awkward_documents, frame, prose, with_clashing_columns
+from tests.recording import recording
 
 
 def phrases_of(spark, items, window=10):
@@ -66,3 +69,63 @@ def test_a_leak_at_the_end_of_a_very_long_text_drops_only_its_own_row(spark):
     kept = drop_contaminated(docs, phrases_of(spark, [(1, leak)]))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), [rows[1], *rows[3:]])
+
+
+def shuffled_matches(spark, index, phrases, slop=0) -> list:
+    """The matches as found for phrases that are too large to broadcast."""
+    with temporary_settings(spark, {BROADCAST_SETTING: "-1"}):
+        return find_phrases(index, phrases, slop).collect()
+
+
+@pytest.fixture
+def small_shards(spark, monkeypatch):
+    """Shards of a few texts, each of which reaches Python in several batches."""
+    monkeypatch.setattr(words, "CHUNK_BYTES", 300)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        yield
+
+
+def test_only_the_shards_that_a_file_split_cuts_are_shuffled(spark, tmp_path, small_shards):
+    docs = [(number, f"red green blue {prose(number, 50, vocabulary=40)}") for number in range(200)]
+    index = build_index(frame(spark, docs).coalesce(1))
+    phrases = phrases_of(spark, [(1, "red green blue")])
+
+    def shuffled_shards(stored_index) -> int:
+        with recording(spark, tmp_path) as recorded:
+            found = contamination(stored_index, phrases).collect()
+        assert sorted(found) == [(number, 53, 3, ["1"]) for number in range(200)]
+        assert recorded.rows_from("SortMergeJoin", "place") == len(docs)
+        return recorded.rows_from("Exchange", "hashpartitioning(to_shard")
+
+    assert shuffled_shards(index) == 0
+    shards = index.toArrow()["shard"].to_pylist()
+    within_a_shard = shards.index(shards[len(shards) * 2 // 3]) + 30
+    index.write.option("maxRecordsPerFile", within_a_shard).parquet(str(tmp_path / "cut"))
+    assert shuffled_shards(spark.read.parquet(str(tmp_path / "cut"))) == 1
+
+
+@pytest.mark.parametrize("slop", [0, 2])
+def test_odd_rows_match_alike_in_any_layout_of_the_index(spark, small_shards, slop):
+    docs = [row[:2] for row in awkward_documents()] + [(None, prose(seed, 50, vocabulary=4)) for seed in range(30)]
+    index = build_index(frame(spark, docs).coalesce(2))
+    unmatchable = [("a", None), ("b", []), ("c", [""]), ("d", ["w1", None]), ("e", ["w1", ""])]
+    phrases = phrases_of(spark, [*awkward_benchmark(), (14, prose(99, 8, vocabulary=4))], window=4)
+    phrases = phrases.union(frame(spark, unmatchable, "item_id string, terms array<string>"))
+    expected = shuffled_matches(spark, index, phrases, slop)
+    assert {row.item_id for row in expected} == {"9", "10", "13", "14", None}
+    one_list_apart = index.where("term != 'w1'").union(index.where("term = 'w1'"))
+    interleaved = index.coalesce(1).sortWithinPartitions("term")
+    for layout in (index, one_list_apart, interleaved, index.repartition(3)):
+        assert_same_rows(find_phrases(layout, phrases, slop).collect(), expected)
+
+
+def test_phrases_too_large_to_broadcast_are_never_collected(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(decontamination, "_match_in_place", None, raising=False)
+    index = build_index(frame(spark, [(1, "red green")]))
+    assert contamination(index, phrases_of(spark, [(7, "green")])).collect() == [(1, 2, 1, ["7"])]
+
+
+def test_a_benchmark_without_words_hits_nothing(spark):
+    index = build_index(frame(spark, [(1, "red green"), (1, None), (None, "")]))
+    found = contamination(index, phrases_of(spark, [(1, None), (2, "?!")]))
+    assert_same_rows(found.drop("items").collect(), [(1, 2, 0), (1, 0, 0), (None, 0, 0)])
